@@ -7,6 +7,8 @@ the text was exactly one value, so a single pass both reads and checks a message
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
@@ -23,47 +25,31 @@ _STRICT = {
 }
 
 
-def _parse_framed(text: Column, item_type: DataType) -> Column:
+def _read_framed(
+    text: Column, item_type: DataType, read: Callable[[Column, Column], Column]
+) -> Column:
+    """Apply `read` to the parsed value and the end mark, which is null after any parse error."""
     framed = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f",{_END_MARK}]}}"))
     schema = StructType().add(_ITEMS, ArrayType(item_type)).add(_ERROR, StringType())
-    return F.from_json(framed, schema, _STRICT)
-
-
-def _has_two_clean_items(frame: Column) -> Column:
-    return frame[_ERROR].isNull() & (F.size(frame[_ITEMS]) == 2)
 
+    def read_items(frame: Column) -> Column:
+        items = frame[_ITEMS]
+        clean = F.isnull(frame[_ERROR]) & (F.size(items) == 2)
+        return read(F.get(items, 0), F.when(clean, F.get(items, 1)))
 
-def parse_object(text: Column, schema: StructType) -> Column:
-    """Parse text against a schema. Read the result with `parsed_fields` and `is_flawless`."""
-    return _parse_framed(text, StructType([*schema.fields, StructField(_END, BooleanType())]))
-
-
-def parsed_fields(parsed: Column) -> Column:
-    """The struct that `parse_object` read. A mistyped field is null and the others survive."""
-    return F.get(parsed[_ITEMS], 0)
-
-
-def is_flawless(parsed: Column) -> Column:
-    """Whether `parse_object` saw one complete object in which every field had the right type."""
-    ends_in_place = _has_two_clean_items(parsed) & F.get(parsed[_ITEMS], 1)[_END]
-    return F.coalesce(ends_in_place & parsed_fields(parsed).isNotNull(), F.lit(False))
+    # The one-item array gives the parse result a name, so that it is computed once.
+    return F.get(F.transform(F.array(F.from_json(framed, schema, _STRICT)), read_items), 0)
 
 
 def _sole_value(text: Column, opener: str) -> Column:
     """The one JSON value in the text, if it starts with `opener`. A string loses its quotes."""
-
-    def first_item(frame: Column) -> Column:
-        ends_in_place = _has_two_clean_items(frame) & (F.get(frame[_ITEMS], 1) == _END_MARK)
-        return F.when(ends_in_place, F.get(frame[_ITEMS], 0))
-
-    # The one-item array gives the parse result a name, so that it is computed once.
-    value = F.get(F.transform(F.array(_parse_framed(text, StringType())), first_item), 0)
-    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith(opener), value)
+    value = _read_framed(text, StringType(), lambda item, end: F.when(end == _END_MARK, item))
+    return F.when(F.startswith(F.ltrim(text, F.lit(" \t\r\n")), F.lit(opener)), value)
 
 
 def is_json_object(text: Column) -> Column:
     """Whether the text is exactly one JSON object, whatever its members are."""
-    return _sole_value(text, "{").isNotNull()
+    return F.isnotnull(_sole_value(text, "{"))
 
 
 def json_string_content(text: Column) -> Column:
@@ -71,6 +57,24 @@ def json_string_content(text: Column) -> Column:
     return _sole_value(text, '"')
 
 
+def parse_object(text: Column, schema: StructType) -> Column:
+    """Parse text against a schema into a struct of `is_object`, `flawless` and `fields`.
+
+    `is_object` tells whether the text is exactly one JSON object; only then do the `fields` count.
+    A mistyped field is null there, the others survive, and the object is not `flawless`. Only
+    flawed text is parsed a second time, to tell a wrong type from broken syntax.
+    """
+
+    def assess(fields: Column, end: Column) -> Column:
+        flawless = F.isnotnull(fields) & F.isnotnull(end[_END])
+        is_object = flawless | is_json_object(text)
+        return F.struct(
+            is_object.alias("is_object"), flawless.alias("flawless"), fields.alias("fields")
+        )
+
+    return _read_framed(text, StructType([*schema, StructField(_END, BooleanType())]), assess)
+
+
 def to_compact_json(value: Column) -> Column:
     """A struct as JSON without spacing, with its nulls written out."""
     return F.to_json(value, {"ignoreNullFields": "false"})

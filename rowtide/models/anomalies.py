@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.functions.times import MICROS_PER_HOUR, epoch_periods, from_epoch_millis
+from rowtide.functions.times import MICROS_PER_HOUR, epoch_periods
 from rowtide.operators.changes import DELETE, INSERT, has_op
-from rowtide.operators.envelope import decode, is_sound
+from rowtide.operators.envelope import commit_time, decode, is_sound
 from rowtide.session import materialize
 from rowtide.spec import TableSpec
 
@@ -43,7 +43,7 @@ def hourly_counts(records: DataFrame, spec: TableSpec) -> DataFrame:
     business = F.when(has_op(INSERT), FLASH_SALE).when(has_op(DELETE), MASS_DELETE)
     ticks = F.array(
         tick(F.lit(OUTAGE), F.col("log_time")),
-        tick(F.when(is_sound(), business), from_epoch_millis(F.col("commit_ms"))),
+        tick(F.when(is_sound(), business), commit_time()),
     )
     counted = decode(records, spec).select("topic", F.inline(ticks)).dropna()
     counts = counted.groupBy(*_SERIES, "hour").agg(F.count("*").alias("observed"))

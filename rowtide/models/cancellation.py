@@ -5,23 +5,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import utc_hour_of_day
 from rowtide.operators.changes import INSERT, has_op
 from rowtide.session import materialize
-from rowtide.shop import CANCELLED, order_amount
+from rowtide.shop import CANCELLED, PENDING, order_amount
 
 # Orders younger than this at the cut-off may yet be cancelled, so they would teach optimism.
 SETTLING_TIME = timedelta(days=2)
 FEATURE_SLOTS = 2**15
 # The prior variance of a coefficient; it keeps rarely sold products near the average.
 PRIOR_VARIANCE = 0.5
-# Larger amounts are nearly always typing mistakes and would dominate the fit.
+# Amounts are measured against a typical one. The very largest are nearly always typing mistakes.
+TYPICAL_AMOUNT = 50
 LARGEST_PLAUSIBLE_AMOUNT = 5_000
 
 
@@ -44,18 +46,16 @@ def order_outcomes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return orders.where(F.isnotnull("first")).select(*keys, "first.*", "cancelled_at")
 
 
-def _with_features(orders: DataFrame) -> DataFrame:
-    """Hashed features need no vocabulary, so unseen products cost neither a join nor an error."""
+def _features() -> dict[str, Column]:
+    """What is known at an order's opening, in steps coarse enough for equal orders to be common."""
     amount = F.least(order_amount("opening").cast("double"), F.lit(LARGEST_PLAUSIBLE_AMOUNT))
-    features = {
-        "log_amount": F.when(amount > 0, F.log10(amount)),
-        "has_amount": amount > 0,
+    return {
+        "log_amount": F.when(amount > 0, F.round(F.log10(amount / TYPICAL_AMOUNT), 1)),
+        "lacks_amount": F.when(amount <= 0, 1.0),
         "time_of_day": F.floor(utc_hour_of_day("opened_at") / 3).cast("string"),
-        "status": F.col("opening.status"),
+        "status": F.nullif(F.coalesce("opening.status", F.lit("")), F.lit(PENDING)),
         "product": F.lower(F.trim("opening.product_name")),
     }
-    hasher = FeatureHasher(numFeatures=FEATURE_SLOTS, inputCols=list(features), outputCol="features")
-    return hasher.transform(orders.withColumns(features))
 
 
 def cancellation_scores(changes: DataFrame, keys: Sequence[str], cutoff: datetime) -> DataFrame:
@@ -64,18 +64,32 @@ def cancellation_scores(changes: DataFrame, keys: Sequence[str], cutoff: datetim
     The model is a logistic regression on what is known at the opening: amount, time of day,
     status and product. Without examples of both outcomes, every order gets the smoothed base rate.
     """
-    orders = materialize(order_outcomes(changes, keys), "order-outcomes")
-    label = F.coalesce(F.col("cancelled_at") < cutoff, F.lit(False)).cast("double")
-    examples = orders.where(F.col("opened_at") < cutoff - SETTLING_TIME).withColumn("label", label)
+    features = _features()
+    orders = materialize(order_outcomes(changes, keys).withColumns(features), "order-outcomes")
     new_orders = orders.where(F.col("opened_at") >= cutoff).drop("cancelled_at")
+    label = F.coalesce(F.col("cancelled_at") < cutoff, F.lit(False)).cast("double").alias("label")
+    # Equal examples become one with a weight, so the optimiser's passes do not grow with orders.
+    settled = orders.where(F.col("opened_at") < cutoff - SETTLING_TIME)
+    examples = materialize(settled.groupBy(*features, label).count(), "examples")
 
-    n_examples, n_cancelled = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if 0 < n_cancelled < n_examples:
-        learner = LogisticRegression(
-            regParam=1 / (PRIOR_VARIANCE * n_examples), standardization=False, maxIter=50, tol=1e-4
-        )
-        scored = learner.fit(_with_features(examples)).transform(_with_features(new_orders))
-        probability = vector_to_array(F.col("probability"))[1]
+    outcomes = dict(examples.groupBy("label").sum("count").collect())
+    n_examples = sum(outcomes.values())
+    if len(outcomes) == 2:
+        model = _learner(list(features), n_examples).fit(examples)
+        scored, probability = model.transform(new_orders), vector_to_array(F.col("probability"))[1]
     else:
-        scored, probability = new_orders, F.lit((n_cancelled + 1) / (n_examples + 2))
+        scored, probability = new_orders, F.lit((outcomes.get(1.0, 0) + 1) / (n_examples + 2))
     return scored.select(*keys, "opened_at", probability.alias("cancel_probability"))
+
+
+def _learner(features: list[str], n_examples: int) -> Pipeline:
+    """Hashed features need no vocabulary, so unseen products cost neither a join nor an error."""
+    hasher = FeatureHasher(numFeatures=FEATURE_SLOTS, inputCols=features, outputCol="features")
+    regression = LogisticRegression(
+        weightCol="count",
+        regParam=1 / (PRIOR_VARIANCE * n_examples),
+        standardization=False,
+        maxIter=50,
+        tol=1e-4,
+    )
+    return Pipeline(stages=[hasher, regression])

@@ -53,16 +53,17 @@ def project_totals(orders_by_age: Mapping[int, int], horizon: int) -> list[float
         return [float(observed.mean())] * horizon
 
     weekday = past % WEEK
-    usual, trend = observed, np.full(len(past), observed.mean())
+    fitted = np.array([np.median(observed[weekday == day]) for day in range(WEEK)])[weekday]
+    trend = np.full(len(past), fitted.mean())
     for _ in range(_FIT_PASSES):
-        factors = (np.bincount(weekday, usual) + 1) / (np.bincount(weekday, trend) + 1)
-        line = np.polyfit(past, usual / factors[weekday], 1, w=np.sqrt(factors[weekday]))
-        trend = np.polyval(line, past).clip(min=0)
-        fitted = trend * factors[weekday]
         noise = np.sqrt(fitted + 1)
         spread = max(1.0, _MAD_TO_DEVIATION * np.median(np.abs(observed - fitted) / noise))
         margin = OUTLIER_DEVIATIONS * spread * noise
         usual = observed.clip(fitted - margin, fitted + margin)
+        factors = (np.bincount(weekday, usual) + 1) / (np.bincount(weekday, trend) + 1)
+        line = np.polyfit(past, usual / factors[weekday], 1, w=np.sqrt(factors[weekday]))
+        trend = np.polyval(line, past).clip(min=0)
+        fitted = trend * factors[weekday]
 
     future = np.arange(horizon)
     return (np.polyval(line, future).clip(min=0) * factors[future % WEEK]).tolist()
@@ -71,7 +72,7 @@ def project_totals(orders_by_age: Mapping[int, int], horizon: int) -> list[float
 def product_forecast(
     changes: DataFrame, keys: Sequence[str], first_day: date, horizon: int
 ) -> DataFrame:
-    """`expected_orders` per product for `horizon` days from `first_day`, from earlier events only."""
+    """`expected_orders` per product for `horizon` days from `first_day`, from earlier events."""
     daily = materialize(daily_new_orders(changes, keys, first_day), "daily-orders")
     recent = daily.where(F.col("age") <= TREND_DAYS).groupBy("age").agg(F.sum("n_orders"))
     shop_totals = project_totals(dict(recent.collect()), horizon)
@@ -81,7 +82,8 @@ def product_forecast(
         F.sum("n_orders").alias("past_orders"), weight.alias("weight")
     )
     share = F.zeroifnull(F.try_divide("weight", daily.agg(weight).scalar()))
-    return products.select("*", F.posexplode(F.lit(shop_totals)).alias("ahead", "shop_total")).select(
+    days = F.posexplode(F.lit(shop_totals)).alias("ahead", "shop_total")
+    return products.select("*", days).select(
         "product_name",
         F.date_add(F.lit(first_day), "ahead").alias("forecast_day"),
         "past_orders",

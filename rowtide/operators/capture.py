@@ -80,9 +80,12 @@ def encode_changes(changes: DataFrame, spec: TableSpec) -> DataFrame:
         F.col("op"),
     )
     kinds = F.when(has_op(DELETE), F.lit([False, True])).otherwise(F.lit([False]))
-    return changes.withColumn("tombstone", F.explode(kinds)).withColumns(
-        {"topic": F.lit(spec.topic), "msg_key": key, "msg_value": F.when(~F.col("tombstone"), value)}
-    )
+    record = {
+        "topic": F.lit(spec.topic),
+        "msg_key": key,
+        "msg_value": F.when(~F.col("tombstone"), value),
+    }
+    return changes.withColumn("tombstone", F.explode(kinds)).withColumns(record)
 
 
 def initial_log(

@@ -34,6 +34,16 @@ def distinct_events(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return changes.dropDuplicates([*keys, "lsn"])
 
 
+def with_fields(changes: DataFrame, *names: str) -> DataFrame:
+    """The changes with only some fields in their after images.
+
+    Spark cannot prune the members of a struct that passes through an aggregate, so a job that
+    rebuilds state says beforehand what it needs; the rest is then neither read nor shuffled.
+    """
+    image = F.struct(*(F.col("after_row")[name].alias(name) for name in names))
+    return changes.withColumn("after_row", image)
+
+
 def _pick_per_key(
     rows: DataFrame,
     keys: Sequence[str],
@@ -42,7 +52,8 @@ def _pick_per_key(
     totals: dict[str, Column],
 ) -> DataFrame:
     others = F.struct(*(name for name in rows.columns if name not in keys))
-    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    # Inside a struct a null ranks lowest; on its own it would make the aggregate skip the row.
+    rank = F.struct(*order)
     aggregates = [value.alias(name) for name, value in totals.items()]
     picked = rows.groupBy(*keys).agg(pick(others, rank).alias("_picked"), *aggregates)
     return picked.select(*keys, "_picked.*", *totals)

@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, LongType, StringType, StructType
 
 from rowtide.functions.amounts import total
 from rowtide.functions.times import utc_month
@@ -18,6 +19,14 @@ from rowtide.shop import is_sold, order_amount
 # Cents times a rate with four decimals, so that commission is exact until it is paid out.
 EXACT_SCALE = 6
 
+MOVEMENT_SCHEMA = (
+    StructType()
+    .add("product_name", StringType())
+    .add("net_orders", LongType())
+    .add("net_amount", DecimalType(38, 2))
+    .add("net_commission", DecimalType(38, EXACT_SCALE))
+)
+
 
 def with_rate(orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Add each order's `rate`, null if none applied.
@@ -66,6 +75,21 @@ def adjustments_since(
     return earned.withColumn("adjustment", adjustment).where(F.col("adjustment") != 0)
 
 
+def commission_outlook(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """What unsold orders would earn per product, in full and less their `cancel_probability`."""
+    likely = _commission() * (1 - F.col("cancel_probability")).cast("decimal(5,4)")
+    return (
+        with_rate(orders, rates)
+        .groupBy("product_name")
+        .agg(
+            F.count("*").alias("n_pending"),
+            total(order_amount()).alias("pending_amount"),
+            total(_commission()).alias("full_commission"),
+            total(likely).alias("expected_commission"),
+        )
+    )
+
+
 def commission_movements(events: DataFrame, rates: DataFrame) -> DataFrame:
     """The net effect of distinct events on each product's sales and commission.
 

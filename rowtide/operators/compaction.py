@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.sinks.versioned import FILE, ROW_IN_FILE, Version, VersionedTable, file_sizes
+from rowtide.sinks.versioned import FILE, ROW_IN_FILE, Version, VersionedTable, by_file
 
 TARGET_BYTES = 128 * 1024 * 1024
 
@@ -55,16 +55,17 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_BYTES) -> int:
     nothing, nothing is rewritten. Readers see the old files or the new ones, never a mix.
     """
     base = table.version()
-    small = file_sizes(_rate_files(table, base, target_bytes).where("compact"))
+    small = by_file(_rate_files(table, base, target_bytes).where("compact"), bytes=F.max("bytes"))
     if {name.rpartition("/")[0] for name in small} <= set(base.notes.get(_LAST_OUTPUT, ())):
         return 0
 
+    n_files = math.ceil(sum(file.bytes for file in small.values()) / target_bytes)
     # Ranges that end in a row's place are even under any skew, and keep neighbours together.
     order = [*filter(None, [table.partition_by]), *table.cluster_by, FILE, ROW_IN_FILE]
     rows = (
         table.locate(base, small)
         .withColumn(FILE, F.xxhash64(FILE))
-        .repartitionByRange(math.ceil(sum(small.values()) / target_bytes), *order)
+        .repartitionByRange(n_files, *order)
         .sortWithinPartitions(*order)
         .drop(FILE, ROW_IN_FILE)
     )

@@ -54,9 +54,7 @@ def _value_rules(spec: TableSpec) -> dict[str, Column]:
     return rules
 
 
-def _judge(
-    requests: DataFrame, stored: DataFrame, spec: TableSpec, repeated: Column
-) -> DataFrame:
+def _check(requests: DataFrame, stored: DataFrame, spec: TableSpec, repeated: Column) -> DataFrame:
     """Add `rules`, the rules broken. `repeated` decides which claims on one key are at fault."""
     checked = requests.withColumn("rules", labels_where(_value_rules(spec)))
     claims = checked.select(
@@ -83,8 +81,8 @@ def _judge(
 
 def violations(requests: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per request and `rule` that it breaks. All requests that share a key are reported."""
-    judged = _judge(requests, stored, spec, repeated=F.col("n_claims") > 1)
-    return judged.select("request_id", F.explode("rules").alias("rule"), *spec.keys)
+    checked = _check(requests, stored, spec, repeated=F.col("n_claims") > 1)
+    return checked.select("request_id", F.explode("rules").alias("rule"), *spec.keys)
 
 
 def load_requests(
@@ -101,13 +99,13 @@ def load_requests(
     if rejects.version().number:
         handled = handled.union(rejects.read().select("request_id"))
     fresh = apply_defaults(requests, spec).join(handled, "request_id", "left_anti")
-    judged = _judge(fresh, stored, spec, repeated=F.col("request_id") > F.col("first_clean"))
-    judged = materialize(judged, "requests")
-    if judged.isEmpty():
+    checked = _check(fresh, stored, spec, repeated=F.col("request_id") > F.col("first_clean"))
+    checked = materialize(checked, "requests")
+    if checked.isEmpty():
         return
 
-    rejects.append(judged.where(F.size("rules") > 0))
-    accepted = judged.where(F.size("rules") == 0).select(
+    rejects.append(checked.where(F.size("rules") > 0))
+    accepted = checked.where(F.size("rules") == 0).select(
         *(_stored_value(field).alias(field.name) for field in spec.fields), "request_id"
     )
     table.publish(table.stage_files(base, (), table.arrange(accepted)))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.json_text import is_json_object, json_string_content
-from rowtide.operators.envelope import decode, has_utf8_value, is_rejected, is_sound, key_columns
+from rowtide.operators.envelope import decode, is_rejected, is_sound, key_columns
 from rowtide.sinks.folders import write_folder
 from rowtide.sources.change_log import RECORD_COLUMNS, of_topic
 from rowtide.spec import TableSpec
@@ -26,10 +26,10 @@ def rejection_reason() -> Column:
     return F.when(is_rejected(), F.col("verdict")).alias("reason")
 
 
-def _store(judged: DataFrame, path: str) -> Split:
+def _store(checked: DataFrame, path: str) -> Split:
     """Fill the folders `outcome=accepted` and `outcome=quarantined` in one pass over the log."""
     outcome = F.nvl2("reason", F.lit("quarantined"), F.lit("accepted"))
-    stored = write_folder(judged.withColumn("outcome", outcome), path, partition_by="outcome")
+    stored = write_folder(checked.withColumn("outcome", outcome), path, partition_by="outcome")
     return Split(
         stored.where(F.col("outcome") == "accepted").drop("outcome", "reason"),
         stored.where(F.col("outcome") == "quarantined").select(*RECORD_COLUMNS, "reason"),
@@ -44,7 +44,7 @@ def quarantine(records: DataFrame, spec: TableSpec, path: str) -> Split:
 
 def _repair_attempt() -> Column:
     """The one repair that applies to a record and its result; null if none does."""
-    text = F.when(has_utf8_value(), F.col("msg_value").cast("string"))
+    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
     is_bare = is_json_object(text) & ~F.array_contains(F.json_object_keys(text), "payload")
     wrapped = F.concat(F.lit('{"payload":'), text, F.lit("}"))
     unquoted = json_string_content(text)
@@ -68,11 +68,11 @@ def replay(records: DataFrame, spec: TableSpec, path: str) -> Split:
     attempts = faulty.select(
         *RECORD_COLUMNS, rejection_reason(), _repair_attempt().alias("attempt")
     ).withColumns({"original": F.col("msg_value"), "msg_value": F.col("attempt.value")})
-    judged = decode(attempts, spec).withColumns(
+    checked = decode(attempts, spec).withColumns(
         {
             "msg_value": F.when(is_sound(), F.col("msg_value")).otherwise(F.col("original")),
             "reason": F.when(~is_sound(), F.col("reason")),
         }
     )
     columns = [*RECORD_COLUMNS, "reason", "attempt.repair", *key_columns(spec), "op", "lsn"]
-    return _store(judged.select(*columns), path)
+    return _store(checked.select(*columns), path)

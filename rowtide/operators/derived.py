@@ -80,8 +80,8 @@ def _stale_partitions(table: VersionedTable, base: Version, current: DataFrame)
     folder = f"{table.path}/{base.notes[_SOURCE_CHECKSUMS]}"
     stored = table.spark.read.schema(current.schema).parquet(folder)
     states = compare_checksums(stored, current, table.partition_by)
-    stale = states.where(F.col("state") != UNCHANGED).select(F.col(table.partition_by).cast("string"))
-    return [value for (value,) in stale.collect()]
+    stale = states.where(F.col("state") != UNCHANGED)
+    return [value for (value,) in stale.select(F.col(table.partition_by).cast("string")).collect()]
 
 
 def _within(source: DataFrame, column: str, values: Collection[str | None]) -> DataFrame:

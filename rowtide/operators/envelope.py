@@ -6,59 +6,38 @@ with a null value is a tombstone: it follows a delete and carries nothing.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from rowtide.functions.json_text import is_flawless, is_json_object, parse_object, parsed_fields
+from rowtide.functions.json_text import parse_object
 from rowtide.functions.times import from_epoch_millis
 from rowtide.functions.wire import from_wire, wire_type
 from rowtide.operators.changes import DELETE, OPS
 from rowtide.operators.columns import all_present
 from rowtide.sources.change_log import of_topic
-from rowtide.spec import TableSpec
+from rowtide.spec import Field, TableSpec
 
 AFTER = ("after",)
 BOTH_IMAGES = ("before", "after")
 
-SOUND = "sound"
-TOMBSTONE = "tombstone"
-BAD_UTF8 = "bad_utf8"
-BAD_JSON = "bad_json"
-NO_PAYLOAD = "no_payload"
-MISTYPED = "mistyped"
-BAD_OP = "bad_op"
-NO_KEY = "no_key"
-NO_POSITION = "no_position"
-
-
-def message_text() -> Column:
-    """A record's value as text, with U+FFFD in place of bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.col("msg_value").cast("string"))
-
-
-def has_utf8_value() -> Column:
-    """Whether a record's value is valid UTF-8."""
-    return F.is_valid_utf8(F.col("msg_value").cast("string"))
-
 
 def parse_payload(records: DataFrame, payload: StructType) -> DataFrame:
-    """Read the given members of each message's payload.
+    """Read the given members of each message's payload. Bytes that are not UTF-8 read as U+FFFD.
 
-    Adds `is_object` (the value is one complete JSON object), `flawless` (and no member read is
-    mistyped) and `payload`, which is null unless the message is an object with a payload object.
+    Adds `is_utf8` (null for a tombstone), `is_object` (the value is one complete JSON object),
+    `flawless` (and no member read is mistyped) and `payload`, which is null unless the message is
+    an object with a payload object.
     """
-    parsed = F.col("_parsed")
+    text = F.expr("if(is_utf8, string(msg_value), make_valid_utf8(string(msg_value)))")
+    message = parse_object(text, StructType().add("payload", payload))
     # Spark copies an expression into every filter on its result, but never through a generator.
-    once = F.explode(F.array(parse_object(message_text(), StructType().add("payload", payload))))
     return (
-        records.withColumn("_parsed", once)
-        .withColumn("flawless", is_flawless(parsed))
-        .withColumn("is_object", F.col("flawless") | is_json_object(message_text()))
-        .withColumn("payload", F.when(F.col("is_object"), parsed_fields(parsed)["payload"]))
-        .drop("_parsed")
+        records.selectExpr("*", "is_valid_utf8(string(msg_value)) AS is_utf8")
+        .select("*", F.inline(F.array(message)))
+        .selectExpr("* EXCEPT (fields)", "if(is_object, fields.payload, NULL) AS payload")
     )
 
 
@@ -70,30 +49,32 @@ def _image_schema(spec: TableSpec, whole: bool) -> StructType:
     )
 
 
-def _key_value(name: str) -> Column:
+def _key_sql(name: str) -> str:
     """A key column as sent. Deletes carry it in their before image."""
-    return F.when(F.col("op") == DELETE, F.col("before")[name]).otherwise(F.col("after")[name])
-
-
-def _verdict(spec: TableSpec) -> Column:
-    return (
-        F.when(F.isnull("msg_value"), TOMBSTONE)
-        .when(~has_utf8_value(), BAD_UTF8)
-        .when(~F.col("is_object"), BAD_JSON)
-        .when(F.isnull("payload"), NO_PAYLOAD)
-        .when(~F.col("flawless"), MISTYPED)
-        .when(F.isnull("op") | ~F.col("op").isin(*OPS), BAD_OP)
-        .when(~all_present(map(_key_value, spec.keys)), NO_KEY)
-        .when(~all_present(["lsn", "commit_ms"]), NO_POSITION)
-        .otherwise(SOUND)
-    )
+    return f"if(op = '{DELETE}', before.`{name}`, after.`{name}`)"
+
+
+def _verdict_sql(spec: TableSpec) -> str:
+    lacks_key = " OR ".join(f"{_key_sql(name)} IS NULL" for name in spec.keys)
+    return f"""
+        CASE WHEN is_utf8 IS NULL THEN 'tombstone'
+             WHEN NOT is_utf8 THEN 'bad_utf8'
+             WHEN NOT is_object THEN 'bad_json'
+             WHEN payload IS NULL THEN 'no_payload'
+             WHEN NOT flawless THEN 'mistyped'
+             WHEN op IS NULL OR op NOT IN {OPS} THEN 'bad_op'
+             WHEN {lacks_key} THEN 'no_key'
+             WHEN lsn IS NULL OR commit_ms IS NULL THEN 'no_position'
+             ELSE 'sound'
+        END
+    """
 
 
 def decode(records: DataFrame, spec: TableSpec, images: Collection[str] = ()) -> DataFrame:
     """Add `op`, `lsn`, `commit_ms`, `before`, `after` and a `verdict` to every record.
 
     Values stay as they were sent. An absent or mistyped field is null while the others survive,
-    and unknown fields are ignored. The verdict is `SOUND`, `TOMBSTONE` or the first fault found.
+    and unknown fields are ignored. The verdict is `sound`, `tombstone` or the first fault found.
     Text fields are read only for the `images` named, which saves work where they are not needed.
     """
     payload = (
@@ -103,68 +84,78 @@ def decode(records: DataFrame, spec: TableSpec, images: Collection[str] = ()) ->
         .add("before", _image_schema(spec, "before" in images))
         .add("after", _image_schema(spec, "after" in images))
     )
-    members = {
-        "op": F.col("payload.op"),
-        "lsn": F.col("payload.source.lsn"),
-        "commit_ms": F.col("payload.source.ts_ms"),
-        "before": F.col("payload.before"),
-        "after": F.col("payload.after"),
-    }
-    parsed = parse_payload(records, payload).withColumns(members)
-    return parsed.withColumn("verdict", _verdict(spec)).drop("payload", "flawless", "is_object")
+    members = parse_payload(records, payload).selectExpr(
+        "*",
+        "payload.op",
+        "payload.source.lsn",
+        "payload.source.ts_ms AS commit_ms",
+        "payload.before",
+        "payload.after",
+    )
+    return members.selectExpr(
+        "* EXCEPT (is_utf8, is_object, flawless, payload)", f"{_verdict_sql(spec)} AS verdict"
+    )
 
 
 def is_sound() -> Column:
     """Whether a decoded record is a change that can be acted on."""
-    return F.col("verdict") == SOUND
+    return F.expr("verdict = 'sound'")
+
+
+def is_tombstone() -> Column:
+    """Whether a decoded record has no value."""
+    return F.expr("verdict = 'tombstone'")
 
 
 def is_rejected() -> Column:
     """Whether a decoded record has a fault. Tombstones have none."""
-    return ~F.col("verdict").isin(SOUND, TOMBSTONE)
+    return F.expr("verdict NOT IN ('sound', 'tombstone')")
 
 
 def key_columns(spec: TableSpec) -> list[Column]:
     """The typed primary key of a decoded record."""
-    return [from_wire(_key_value(f.name), f.data_type).alias(f.name) for f in spec.key_fields]
+    return [from_wire(F.expr(_key_sql(f.name)), f.data_type).alias(f.name) for f in spec.key_fields]
+
+
+def commit_time() -> Column:
+    """When the source database committed a decoded record's change."""
+    return from_epoch_millis(F.col("commit_ms")).alias("commit_time")
 
 
 def capture_delay_ms() -> Column:
     """Milliseconds from a decoded record's database commit to its arrival in the log."""
-    return F.try_subtract(F.unix_millis("log_time"), F.col("commit_ms"))
+    return F.try_subtract(F.unix_millis("log_time"), "commit_ms")
+
 
+def _typed(image: str, fields: Iterable[Field], exact: bool = True) -> list[Column]:
+    return [
+        from_wire(F.expr(f"{image}.`{field.name}`"), field.data_type, exact=exact).alias(field.name)
+        for field in fields
+    ]
 
-def _typed_image(image: str, spec: TableSpec) -> Column:
-    sent = F.col(image)
-    values = [from_wire(sent[f.name], f.data_type).alias(f.name) for f in spec.value_fields]
-    return F.when(sent.isNotNull(), F.struct(*values)).alias(f"{image}_row")
+
+def _typed_row(image: str, spec: TableSpec) -> Column:
+    return F.when(F.isnotnull(image), F.struct(*_typed(image, spec.value_fields)))
 
 
 def sound_changes(records: DataFrame, spec: TableSpec, images: Collection[str] = ()) -> DataFrame:
     """A table's sound records as typed changes, with their record columns kept."""
+    rows = [_typed_row(image, spec).alias(f"{image}_row") for image in images]
     sound = decode(of_topic(records, spec.topic), spec, images).where(is_sound())
-    return sound.select(
-        *records.columns,
-        *key_columns(spec),
-        "lsn",
-        "op",
-        from_epoch_millis(F.col("commit_ms")).alias("commit_time"),
-        *(_typed_image(image, spec) for image in images),
-    )
+    return sound.select(*records.columns, *key_columns(spec), "lsn", "op", commit_time(), *rows)
 
 
 def has_row_version(spec: TableSpec) -> Column:
     """Whether a decoded record has an after image with a key, whatever else is wrong with it."""
-    return all_present(F.col("after")[name] for name in spec.keys)
+    return all_present(f"after.`{name}`" for name in spec.keys)
 
 
 def after_images(
     decoded: DataFrame, spec: TableSpec, lineage: Sequence[Column | str] = (), exact: bool = False
 ) -> DataFrame:
     """One typed row per decoded record with a keyed after image, led by the `lineage` columns."""
-    after = F.col("after")
-    values = [from_wire(after[f.name], f.data_type, exact=exact).alias(f.name) for f in spec.fields]
-    return decoded.where(has_row_version(spec)).select(*lineage, *values)
+    versions = decoded.where(has_row_version(spec))
+    return versions.select(*lineage, *_typed("after", spec.fields, exact))
 
 
 def row_versions(

@@ -55,10 +55,10 @@ def chain_faults(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         .when(has_op(UPDATE, DELETE) & ~alive, "no_live_row")
         .when(has_op(UPDATE, DELETE) & ~continues, "before_mismatch")
     )
-    judged = events.select(
+    checked = events.select(
         *keys, "lsn", "op", fault.alias("fault"), F.col("previous.lsn").alias("previous_lsn")
     )
-    return judged.where(F.isnotnull("fault"))
+    return checked.where(F.isnotnull("fault"))
 
 
 def field_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:

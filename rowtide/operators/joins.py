@@ -68,8 +68,8 @@ def _fits_broadcast(versions: DataFrame, keys: Sequence[str]) -> bool:
 
 
 def _attach_by_broadcast(rows: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    until = F.lead("_since").over(Window.partitionBy(*keys).orderBy("_since"))
-    spans = versions.select(F.struct(*keys).alias(_KEY), "_since", until.alias("_until"), "_version")
+    until = F.lead("_since").over(Window.partitionBy(*keys).orderBy("_since")).alias("_until")
+    spans = versions.select(F.struct(*keys).alias(_KEY), "_since", until, "_version")
     at = F.col("_at")
     in_span = (at >= F.col("_since")) & (F.isnull("_until") | (at < F.col("_until")))
     same_key = all_of(F.col(name) == F.col(_KEY)[name] for name in keys)
@@ -82,6 +82,9 @@ def _attach_in_order(rows: DataFrame, versions: DataFrame, keys: Sequence[str])
         {"_at": F.coalesce("_at", F.lit(_EARLIEST)), "_side": F.nvl2("_at", F.lit(1), F.lit(-1))}
     )
     offered = versions.withColumnRenamed("_since", "_at").withColumn("_side", F.lit(0))
-    merged = materialize(asking.unionByName(offered, allowMissingColumns=True), "as-of")
-    scanned = scan_in_order(merged, keys, ["_at", "_side"], _found=last_before(F.col("_version")))
+    merged = asking.unionByName(offered, allowMissingColumns=True)
+    # A serial number, fixed by the write, lets even rows of one key and time be cut into slices.
+    merged = materialize(merged.withColumn("_serial", F.monotonically_increasing_id()), "as-of")
+    order = ["_at", "_side", "_serial"]
+    scanned = scan_in_order(merged, keys, order, _found=last_before(F.col("_version")))
     return scanned.where(F.col("_side") != 0).withColumn("_version", F.col("_found"))

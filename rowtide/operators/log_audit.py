@@ -12,9 +12,9 @@ from pyspark.sql.types import MapType, StringType, StructType, VariantType
 from rowtide.operators.changes import DELETE, INSERT, SNAPSHOT_READ, UPDATE, has_op, last_per_key
 from rowtide.operators.envelope import (
     decode,
-    has_utf8_value,
     is_rejected,
     is_sound,
+    is_tombstone,
     parse_payload,
     sound_changes,
 )
@@ -24,22 +24,36 @@ from rowtide.session import materialize
 from rowtide.sources.change_log import PARTITION, POSITION, of_topic
 from rowtide.spec import TableSpec
 
-_OP_COUNTS = {"n_inserts": INSERT, "n_reads": SNAPSHOT_READ, "n_updates": UPDATE, "n_deletes": DELETE}
+_OP_COUNTS = {
+    "n_inserts": INSERT,
+    "n_reads": SNAPSHOT_READ,
+    "n_updates": UPDATE,
+    "n_deletes": DELETE,
+}
+
+# JSON types by the name of the variant type that holds them. All other variant types are numbers.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "OBJECT": "object",
+    "ARRAY": "array",
+}
 
 
 def partition_metrics(records: DataFrame, spec: TableSpec) -> DataFrame:
     """Records by kind, offset range and bytes per partition. `spec` decides what is sound."""
     return (
-        decode(records, spec)
+        decode(records.withColumn("n_bytes", F.octet_length("msg_value")), spec)
         .groupBy(*PARTITION)
         .agg(
             F.count("*").alias("n_records"),
-            F.count_if(F.isnull("msg_value")).alias("n_tombstones"),
+            F.count_if(is_tombstone()).alias("n_tombstones"),
             *(F.count_if(is_sound() & has_op(op)).alias(name) for name, op in _OP_COUNTS.items()),
             F.count_if(is_rejected()).alias("n_rejected"),
             F.min("log_offset").alias("first_offset"),
             F.max("log_offset").alias("last_offset"),
-            F.zeroifnull(F.sum(F.octet_length("msg_value"))).alias("value_bytes"),
+            F.zeroifnull(F.sum("n_bytes")).alias("value_bytes"),
         )
     )
 
@@ -140,24 +154,26 @@ def late_changes(records: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def _json_type(value: Column) -> Column:
-    """The JSON type of a variant, told from the first character of its JSON text."""
-    types = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
-    by_opener = F.create_map(*(F.lit(text) for pair in types.items() for text in pair))
-    opener = F.substring(F.coalesce(F.to_json(value), F.lit("null")), 1, 1)
-    return F.coalesce(by_opener[opener], F.lit("number"))
+def _json_type(variant_type: Column) -> Column:
+    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    return F.coalesce(names[F.coalesce(variant_type, F.lit("VOID"))], F.lit("number"))
 
 
 def field_inventory(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """Every member name and JSON type in a table's after images, and whether `spec` knows it."""
-    payload = StructType().add("after", MapType(StringType(), VariantType()))
-    messages = parse_payload(of_topic(records, spec.topic).where(has_utf8_value()), payload)
-    members = messages.select("log_time", F.explode("payload.after").alias("field_name", "value"))
-    return members.groupBy(
-        "field_name",
-        _json_type(F.col("value")).alias("json_type"),
+    """Every member name and JSON type in a table's after images, and whether `spec` knows it.
+
+    As in the rest of decoding, a member that is named twice counts with its last value. That takes
+    a session setting, without which Spark refuses such an image.
+    """
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    payload = StructType().add("after", VariantType())
+    messages = parse_payload(of_topic(records, spec.topic), payload).where("is_utf8")
+    image = F.col("payload.after").try_cast(MapType(StringType(), VariantType()))
+    members = messages.select("log_time", F.explode(image).alias("field_name", "value"))
+    variant_type = F.substring_index(F.schema_of_variant("value"), "<", 1)
+    seen = members.groupBy("field_name", _json_type(variant_type).alias("json_type"))
+    return seen.agg(
         F.col("field_name").isin(spec.names).alias("known"),
-    ).agg(
         F.count("*").alias("n_records"),
         F.min("log_time").alias("first_seen"),
         F.max("log_time").alias("last_seen"),

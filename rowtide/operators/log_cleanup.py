@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from rowtide.operators.changes import first_per_key, last_per_key
-from rowtide.operators.envelope import has_utf8_value, parse_payload, sound_changes
+from rowtide.operators.envelope import parse_payload, sound_changes
 from rowtide.sources.change_log import PARTITION, POSITION
 from rowtide.spec import TableSpec
 
@@ -22,7 +22,7 @@ def included_records(records: DataFrame, tables: Collection[str]) -> DataFrame:
     source = StructType().add("schema", StringType()).add("table", StringType())
     payload = StructType().add("source", source).add("op", StringType())
     name = F.concat("payload.source.schema", F.lit("."), "payload.source.table")
-    messages = parse_payload(records.where(has_utf8_value()), payload)
+    messages = parse_payload(records, payload).where("is_utf8")
     named = messages.select(*records.columns, name.alias("table_name"), "payload.op")
     return named.where(F.col("table_name").isin(list(tables)))
 

@@ -1,24 +1,39 @@
 """Row-level changes to stored tables.
 
 Each operator first finds the files that hold an affected row, reading only the columns needed to
-tell, then rewrites just those files and publishes the result as one version.
+tell, then rewrites just those files and publishes the result as one version. The incoming side is
+cached and counted beforehand: knowing its true size, Spark broadcasts a small one instead of
+shuffling the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.operators.changes import last_per_key
 from rowtide.operators.joins import lookup
 from rowtide.operators.state import latest_versions
 from rowtide.session import cached
-from rowtide.sinks.versioned import FILE, ROW_IN_FILE, Notes, Version, VersionedTable, file_names
+from rowtide.sinks.versioned import Notes, VersionedTable, by_file, file_names
 
 
-def _rows_in(table: VersionedTable, base: Version, files: Sequence[str]) -> DataFrame:
-    return table.locate(base, files).drop(FILE, ROW_IN_FILE)
+def rewrite_files(
+    table: VersionedTable,
+    affected: Callable[[DataFrame], DataFrame],
+    resolve: Callable[[DataFrame], DataFrame],
+    notes: Notes | None = None,
+) -> None:
+    """Replace the files that hold an affected row by what `resolve` makes of all their rows.
+
+    `affected` filters the stored rows. `resolve` is called even if none is, so it can add rows.
+    """
+    base = table.version()
+    files = file_names(affected(table.locate(base))) if table.has_files(base) else []
+    rows = resolve(table.read(base, files))
+    table.publish(table.stage_files(base, files, table.arrange(rows)), notes)
 
 
 def upsert(
@@ -33,25 +48,27 @@ def upsert(
     """Store each of `rows`, one per key, unless the table has the same or a later one by `order`.
 
     If `removes` names a boolean column, the rows where it is true delete their key instead. When
-    no row has any effect, nothing is written.
+    no row has any effect, nothing is written. A table clustered by its keys stays so, and is
+    merged in the one shuffle that clusters it.
     """
     base = table.version()
-    removal = F.col(removes) if removes else F.lit(False)
-    columns = [name for name in rows.columns if name != removes]
-    if base.schema is None:
-        table.append(rows.where(~removal).select(*columns), notes)
-        return
-
-    stored = table.locate(base).select(*keys, FILE, F.struct(*order).alias("_stored_order"))
-    is_later = F.struct(*order) > F.col("_stored_order")
-    has_effect = F.when(F.isnull(FILE), ~removal).otherwise(is_later)
-    with cached(lookup(rows, stored, keys).where(has_effect)) as effective:
-        files = file_names(effective)
-        if not files and effective.isEmpty():
+    rows = rows.withColumn("_stays", ~F.col(removes) if removes else F.lit(True))
+    with cached(rows.drop(removes) if removes else rows) as incoming:
+        n_unknown = incoming.agg(F.count_if("_stays")).first()[0]
+        files = {}
+        if table.has_files(base):
+            offers = incoming.select(*keys, F.struct(*order).alias("_offered"), "_stays")
+            files = by_file(
+                lookup(table.locate(base), offers, keys, "inner"),
+                n_known=F.count_if("_stays"),
+                n_outdated=F.count_if(F.col("_offered") > F.struct(*order)),
+            )
+            n_unknown -= sum(file.n_known for file in files.values())
+        if not n_unknown and not any(file.n_outdated for file in files.values()):
             return
-        kept = lookup(_rows_in(table, base, files), effective.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(effective.where(~removal).select(*columns))
-        table.publish(table.stage_files(base, files, table.arrange(merged)), notes)
+        candidates = table.read(base, files).withColumn("_stays", F.lit(True)).unionByName(incoming)
+        merged = last_per_key(table.arrange(candidates), keys, order).where("_stays").drop("_stays")
+        table.publish(table.stage_files(base, files, merged), notes)
 
 
 def merge_changes(table: VersionedTable, changes: DataFrame, keys: Sequence[str]) -> None:
@@ -67,43 +84,27 @@ def delete_keys(table: VersionedTable, doomed: DataFrame, keys: Sequence[str]) -
     """Remove every row whose key is among the distinct keys `doomed`."""
     base = table.version()
     with cached(doomed):
-        present = table.locate(base).select(*keys, FILE).distinct()
-        if files := file_names(lookup(present, doomed, keys, "left_semi")):
-            survivors = lookup(_rows_in(table, base, files), doomed, keys, "left_anti")
+        if not doomed.count():
+            return
+        if files := file_names(lookup(table.locate(base), doomed, keys, "left_semi")):
+            survivors = lookup(table.read(base, files), doomed, keys, "left_anti")
             table.publish(table.stage_files(base, files, table.arrange(survivors)))
 
 
-def rewrite_matches(
-    table: VersionedTable,
-    probe: DataFrame,
-    keys: Sequence[str],
-    resolve: Callable[[DataFrame], DataFrame],
-    *,
-    where: Column | None = None,
-    notes: Notes | None = None,
-) -> None:
-    """Replace the stored rows that match `probe` by whatever `resolve` makes of them.
-
-    `probe` has one row per key. A stored row matches if it has that key and meets `where`, which
-    may use the probe's other columns.
-    """
-    base = table.version()
-    files = file_names(lookup(table.locate(base), probe, keys, "left_semi", where))
-    touched = _rows_in(table, base, files)
-    kept = lookup(touched, probe, keys, "left_anti", where)
-    merged = kept.unionByName(resolve(lookup(touched, probe, keys, "left_semi", where)))
-    table.publish(table.stage_files(base, files, table.arrange(merged)), notes)
-
-
 def add_to_totals(
     table: VersionedTable, totals: DataFrame, keys: Sequence[str], notes: Notes | None = None
 ) -> None:
     """Add `totals`, one row per key, to the stored ones, column by column."""
-    sums = [F.sum(c.name).cast(c.dataType).alias(c.name) for c in totals.schema if c.name not in keys]
-
-    def add(stored: DataFrame) -> DataFrame:
-        return stored.unionByName(totals).groupBy(*keys).agg(*sums)
-
-    table.create(totals.schema)
+    sums = [
+        F.sum(column.name).cast(column.dataType).alias(column.name)
+        for column in totals.schema
+        if column.name not in keys
+    ]
     with cached(totals):
-        rewrite_matches(table, totals.select(*keys), keys, add, notes=notes)
+        if totals.count():
+            rewrite_files(
+                table,
+                affected=lambda stored: lookup(stored, totals.select(*keys), keys, "left_semi"),
+                resolve=lambda stored: stored.unionByName(totals).groupBy(*keys).agg(*sums),
+                notes=notes,
+            )

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from dataclasses import astuple, dataclass, replace
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 from rowtide.operators import ledger
 from rowtide.sinks.versioned import Version, VersionedTable
 
+_SCRIPT_NAME = re.compile(r"V(?P<version>\d+(\.\d+)*)__(?P<title>.+)")
+
 # Type changes that the Parquet reader makes on its own, so that files can stay as they are.
 _WIDENINGS = {("smallint", "int"), ("smallint", "bigint"), ("int", "bigint"), ("float", "double")}
 
@@ -132,6 +136,18 @@ class Step:
         return ledger.checksum_of(json.dumps([type(self.change).__name__, *astuple(self.change)]))
 
 
+def steps_in_folder(folder: str | Path) -> list[Step]:
+    """One `Rewrite` step for each file named like `V1.2__add_region.sql` in a local folder."""
+    steps = []
+    for script in sorted(path for path in Path(folder).iterdir() if path.suffix == ".sql"):
+        name = _SCRIPT_NAME.fullmatch(script.stem)
+        if name is None:
+            raise MigrationError(f"{script.name} is not named like V1.2__description.sql")
+        query = script.read_text(encoding="utf-8")
+        steps.append(Step(name["version"], name["title"].replace("_", " "), Rewrite(query)))
+    return steps
+
+
 def pending_steps(version: Version, steps: Iterable[Step]) -> list[Step]:
     """The steps that have not succeeded yet, in order. Raises if an applied one was edited."""
     ordered = sorted(steps, key=lambda step: step.rank)

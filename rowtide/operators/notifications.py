@@ -53,11 +53,13 @@ def delivery_findings(expected: DataFrame, written: DataFrame) -> DataFrame:
         written.select("body", F.lit(False))
     )
     counts = tagged.groupBy("body").agg(
-        F.count_if("expected").alias("n_expected"), F.count_if(~F.col("expected")).alias("n_written")
+        F.count_if("expected").alias("n_expected"),
+        F.count_if(~F.col("expected")).alias("n_written"),
     )
     n_expected, n_written = F.col("n_expected"), F.col("n_written")
     finding = F.when(n_expected == 0, "unexpected").when(n_written < n_expected, "lost")
-    return counts.where(n_expected != n_written).withColumn("finding", finding.otherwise("repeated"))
+    mismatches = counts.where(n_expected != n_written)
+    return mismatches.withColumn("finding", finding.otherwise("repeated"))
 
 
 def date_message_files(files: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rowtide.session import shuffle_tasks
+
 SLICES_PER_TASK = 4
 MAX_SLICES = 32_768
 MIN_SLICE_ROWS = 1_000
@@ -124,8 +126,8 @@ class SlicedWindow:
         uncut = cls(keys, order)
         n_rows = rows.count()
         if slice_rows is None:
-            tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            slice_rows = max(MIN_SLICE_ROWS, n_rows // min(MAX_SLICES, SLICES_PER_TASK * tasks))
+            slices = min(MAX_SLICES, SLICES_PER_TASK * shuffle_tasks(rows.sparkSession))
+            slice_rows = max(MIN_SLICE_ROWS, n_rows // slices)
         if n_rows <= slice_rows:
             return uncut
         stride = min(PROBES_PER_SLICE, slice_rows)
@@ -162,23 +164,20 @@ class SlicedWindow:
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Count the cuts at or before each row, by a binary search that stays in generated code."""
-        rows = rows.withColumns({"_point": self._point(), _SLICE: F.lit(0)})
         cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
-        found = F.col(_SLICE)
+        rows = rows.withColumns({"_point": self._point(), "_cuts": cuts, _SLICE: F.lit(0)})
         for power in reversed(range(len(self.cuts).bit_length())):
-            further = found + 2**power
-            reached = F.try_element_at(cuts, further) <= F.col("_point")
-            rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(found))
+            further = f"{_SLICE} + {2**power}"
+            step = f"if(try_element_at(_cuts, {further}) <= _point, {further}, {_SLICE})"
+            rows = rows.withColumn(_SLICE, F.expr(step))
         return rows
 
     def _carried(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """For each slice of a key that was cut, the measures over the key's other slices."""
         position = F.struct(*self.order)
-        summaries = (
-            sliced.where(self._key_hash().isin(sorted({cut[0] for cut in self.cuts})))
-            .groupBy(*self.keys, _SLICE)
-            .agg(*(m.summarise(F.col(f"_value_{n}"), position).alias(n) for n, m in measures.items()))
-        )
+        parts = [m.summarise(F.col(f"_value_{n}"), position).alias(n) for n, m in measures.items()]
+        was_cut = self._key_hash().isin(sorted({cut[0] for cut in self.cuts}))
+        summaries = sliced.where(was_cut).groupBy(*self.keys, _SLICE).agg(*parts)
         slices = Window.partitionBy(self._key_hash(), *self.keys).orderBy(_SLICE)
         return summaries.select(
             F.struct(*self.keys, _SLICE).alias(_GROUP),

@@ -59,8 +59,9 @@ def best_sellers(orders: DataFrame, places: int) -> DataFrame:
         F.count("*").alias("n_orders"), total(order_amount()).alias("amount")
     )
     # Spark applies the limit on the rank within each task as well, before the shuffle by day.
-    rank = F.row_number().over(Window.partitionBy("order_day").orderBy(F.desc("amount"), "product_name"))
-    ranked = daily.select("order_day", rank.alias("sales_rank"), "product_name", "n_orders", "amount")
+    by_amount = Window.partitionBy("order_day").orderBy(F.desc("amount"), "product_name")
+    rank = F.row_number().over(by_amount).alias("sales_rank")
+    ranked = daily.select("order_day", rank, "product_name", "n_orders", "amount")
     return ranked.where(F.col("sales_rank") <= places)
 
 
@@ -154,13 +155,9 @@ def status_backlog(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     An order is added on the day it enters a state and subtracted on the day it leaves; running
     totals give the stock. The work thus follows the changes, not orders times days.
     """
-    moves = F.array(
-        F.struct(F.col("day"), F.lit(1).alias("n"), F.col("amount")),
-        F.struct(F.col("until").alias("day"), F.lit(-1).alias("n"), (-F.col("amount")).alias("amount")),
-    )
     flows = (
         _day_end_states(changes, keys)
-        .select("status", F.inline(moves))
+        .selectExpr("status", "stack(2, day, 1, amount, until, -1, -amount) AS (day, n, amount)")
         .where(F.isnotnull("day"))
         .groupBy("status", "day")
         .agg(F.sum("n").alias("n"), total("amount").alias("amount"))

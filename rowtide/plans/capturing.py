@@ -73,6 +73,6 @@ def capture_source_table(spark: SparkSession, data_dir: str) -> DataFrame:
     records = initial_log(dump, changes, ORDERS, taken_at=PREVIOUS_DUMP_TAKEN)
     log = write_folder(records, work_folder(spark, "captured-log"))
     key = F.from_json(F.col("msg_key").cast("string"), "payload struct<id: bigint>")
-    return decode(log, ORDERS, AFTER).select(
-        "log_offset", key["payload"]["id"].alias("id"), "op", "lsn", *prefixed("after", ORDER_FIELDS, "")
-    )
+    image = prefixed("after", ORDER_FIELDS, "")
+    decoded = decode(log, ORDERS, AFTER)
+    return decoded.select("log_offset", key["payload"]["id"].alias("id"), "op", "lsn", *image)

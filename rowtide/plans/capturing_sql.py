@@ -13,7 +13,8 @@ def _json_image(row: str) -> str:
     return f"""if({row} IS NULL, NULL, json_object(
         'id', order_id, 'order_date', epoch_us({row}.order_date),
         'customer_name', {row}.customer_name, 'product_name', {row}.product_name,
-        'price', CAST({row}.price AS VARCHAR), 'quantity', {row}.quantity, 'status', {row}.status))"""
+        'price', CAST({row}.price AS VARCHAR), 'quantity', {row}.quantity,
+        'status', {row}.status))"""
 
 
 APPLY_ORDER_DEFAULTS = """

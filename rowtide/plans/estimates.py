@@ -5,13 +5,17 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.functions.times import utc
 from rowtide.models.anomalies import incidents
 from rowtide.models.cancellation import cancellation_scores
 from rowtide.models.forecast import product_forecast
 from rowtide.operators import sketches
-from rowtide.shop import ORDER_KEY, ORDERS
+from rowtide.operators.changes import with_fields
+from rowtide.operators.commission import commission_outlook
+from rowtide.operators.state import current_state
+from rowtide.shop import ORDER_KEY, ORDERS, PENDING, SALES_FIELDS
 from rowtide.sources.tables import read_table
 
 # A value on 0.5% of the rows is hot. The bar is a little lower, to leave room for sketch error.
@@ -24,7 +28,8 @@ FORECAST_DAYS = 14
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many customers and orders the lake holds per day, per month and in all."""
     counted = {"approx_customers": "customer_name", "approx_orders": "id"}
-    return sketches.distinct_by_period(read_table(spark, data_dir, "lake_orders"), "order_date", counted)
+    lake = read_table(spark, data_dir, "lake_orders")
+    return sketches.distinct_by_period(lake, "order_date", counted)
 
 
 def approx_capture_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +49,15 @@ def predict_order_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
     return cancellation_scores(changes, ORDER_KEY, SCORING_STARTS)
 
 
+def expected_pending_commission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, the commission to expect from pending orders opened since March."""
+    changes = read_table(spark, data_dir, "order_changes")
+    orders = current_state(with_fields(changes, *SALES_FIELDS), ORDER_KEY)
+    pending = orders.where(F.col("status") == PENDING)
+    scored = pending.join(cancellation_scores(changes, ORDER_KEY, SCORING_STARTS), list(ORDER_KEY))
+    return commission_outlook(scored, read_table(spark, data_dir, "commission_rates"))
+
+
 def forecast_product_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's expected new orders per day for two weeks, learned from the time before."""
     changes = read_table(spark, data_dir, "order_changes")

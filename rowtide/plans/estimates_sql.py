@@ -1,6 +1,15 @@
 """The exact figures that `estimates` aims at, stated in DuckDB SQL."""
 
-from rowtide.plans.shared_sql import EVENTS, MESSAGES, instant, utc_day
+from rowtide.plans.shared_sql import (
+    EVENTS,
+    MESSAGES,
+    amount,
+    existing_orders,
+    instant,
+    money,
+    rate_of,
+    utc_day,
+)
 
 DISTINCT_CUSTOMERS_AND_ORDERS = f"""
     SELECT CASE grouping(order_month, order_day)
@@ -40,3 +49,11 @@ NEW_ORDERS_PER_PRODUCT_AND_DAY = f"""
     FROM {EVENTS} WHERE op = 'c' AND prior_id IS NULL AND after_row.product_name IS NOT NULL
     GROUP BY ALL
 """
+
+FULL_COMMISSION_ON_PENDING_ORDERS = f"""
+    SELECT product_name, count(*) AS n_pending, {money(f"sum({amount()})")} AS pending_amount,
+           {money(f"round(sum({amount()} * rate), 2)")} AS full_commission
+    FROM (SELECT *, {rate_of("o")} AS rate FROM {existing_orders()} o WHERE status = 'PENDING')
+    WHERE order_id IN (SELECT order_id FROM ({OUTCOMES_OF_SCORED_ORDERS}))
+    GROUP BY product_name
+"""

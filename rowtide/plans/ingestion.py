@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from rowtide.functions.times import from_epoch_millis, utc, utc_day
+from rowtide.functions.times import utc, utc_day
 from rowtide.operators.columns import prefixed
 from rowtide.operators.compaction import compact
-from rowtide.operators.envelope import BOTH_IMAGES, decode, row_versions
-from rowtide.session import work_folder
+from rowtide.operators.envelope import BOTH_IMAGES, commit_time, decode, row_versions
+from rowtide.session import shuffle_tasks, work_folder
 from rowtide.shop import MONTH_STARTS, ORDERS
+from rowtide.sinks.lake import Lake
 from rowtide.sinks.serving import ServingTable
 from rowtide.sinks.versioned import VersionedTable
 from rowtide.sources.change_log import POSITION, of_topic
-from rowtide.sources.file_stream import deliver, split_at
+from rowtide.sources.file_stream import Replay
 from rowtide.sources.tables import read_table, stream_table
 from rowtide.spec import Field
 from rowtide.streaming.consumer import Consumer
-from rowtide.streaming.ingest import start_ingest
+from rowtide.streaming.ingest import lake_ingest
 from rowtide.streaming.progress import read_progress, recording_progress
 
 INGEST_PAUSED = utc("2024-02-15")
@@ -57,12 +58,16 @@ def parse_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _ingested_lake(spark: SparkSession, data_dir: str) -> Lake:
+    lake = Lake(spark, work_folder(spark, "lake"))
+    writer = lake_ingest(stream_table(spark, data_dir, "change_log"), ORDERS, lake)
+    Consumer(work_folder(spark, "checkpoint")).drain(writer)
+    return lake
+
+
 def stream_orders_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order log into an append-only lake of typed row versions, and return the lake."""
-    work = work_folder(spark, "lake")
-    records = stream_table(spark, data_dir, "change_log")
-    ingest = start_ingest(records, ORDERS, f"{work}/lake", Consumer(f"{work}/checkpoint"))
-    return ingest.finish().read()
+    return _ingested_lake(spark, data_dir).read()
 
 
 def paid_sales_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +75,7 @@ def paid_sales_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every version with status PAID counts, also of orders that were deleted later.
     """
-    work = work_folder(spark, "paid-sales")
-    records = stream_table(spark, data_dir, "change_log")
-    lake = start_ingest(records, ORDERS, f"{work}/lake", Consumer(f"{work}/checkpoint")).finish()
+    lake = _ingested_lake(spark, data_dir)
     orders = ServingTable.in_new_database(lake, "orders", serving_types=False)
     return orders.sql(_PAID_SALES, {"orders": orders.sql_name})
 
@@ -83,18 +86,15 @@ def resume_lake_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     Each row names its record and the run that appended it, which shows that a restart neither
     loses nor repeats one.
     """
-    work = work_folder(spark, "resume-ingest")
-    consumer = Consumer(f"{work}/checkpoint")
-
-    def ingest(records: DataFrame, run_no: int) -> DataFrame:
+    log = Replay(_order_log(spark, data_dir), F.col("log_time"), [INGEST_PAUSED])
+    lake = Lake(spark, work_folder(spark, "lake"))
+    consumer = Consumer(work_folder(spark, "checkpoint"))
+    for run_no in (1, 2, 3):
+        if run_no <= log.parts:
+            log.deliver()
         lineage = [*POSITION, F.lit(run_no).alias("run_no")]
-        return start_ingest(records, ORDERS, f"{work}/lake", consumer, lineage).finish().read()
-
-    early, rest = split_at(_order_log(spark, data_dir), F.col("log_time"), [INGEST_PAUSED])
-    ingest(deliver(early, f"{work}/inbox"), run_no=1)
-    whole_log = deliver(rest, f"{work}/inbox")
-    ingest(whole_log, run_no=2)
-    return ingest(whole_log, run_no=3)
+        consumer.drain(lake_ingest(log.stream, ORDERS, lake, lineage))
+    return lake.read()
 
 
 def ingest_added_column(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,26 +102,26 @@ def ingest_added_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Earlier files stay as they are and read as null for it.
     """
-    work = work_folder(spark, "added-column")
-    consumer = Consumer(f"{work}/checkpoint")
-    parts = split_at(_order_log(spark, data_dir), F.col("log_time"), [CHANNEL_ADOPTED])
-    specs = [ORDERS, ORDERS.with_field(Field("channel", StringType()))]
-    for part, spec in zip(parts, specs, strict=True):
-        records = deliver(part, f"{work}/inbox")
-        lake = start_ingest(records, spec, f"{work}/lake", consumer, POSITION).finish()
+    log = Replay(_order_log(spark, data_dir), F.col("log_time"), [CHANNEL_ADOPTED])
+    lake = Lake(spark, work_folder(spark, "lake"))
+    consumer = Consumer(work_folder(spark, "checkpoint"))
+    for spec in (ORDERS, ORDERS.with_field(Field("channel", StringType()))):
+        log.deliver()
+        consumer.drain(lake_ingest(log.stream, spec, lake, POSITION))
     return lake.read()
 
 
 def compact_lake_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the log month by month, compacting in between, and return the lake by its SQL name."""
-    work = work_folder(spark, "compact-live")
-    consumer = Consumer(f"{work}/checkpoint")
-    months = split_at(_order_log(spark, data_dir), F.col("log_time"), MONTH_STARTS)
-    for month in months:
-        # Several files per delivery give the several small lake files that a live stream leaves.
-        records = deliver(month, f"{work}/inbox", min_files=spark.sparkContext.defaultParallelism)
-        lake = start_ingest(records, ORDERS, f"{work}/lake", consumer, POSITION).finish()
-        if month is not months[-1]:
+    # As with a live log, every task gets a share of every batch and so leaves a small file.
+    spread = _order_log(spark, data_dir).repartition(shuffle_tasks(spark), *POSITION)
+    log = Replay(spread, F.col("log_time"), MONTH_STARTS)
+    lake = Lake(spark, work_folder(spark, "lake"))
+    writer = lake_ingest(log.stream, ORDERS, lake, POSITION)
+    consumer = Consumer(work_folder(spark, "checkpoint"))
+    for month in log.deliveries():
+        consumer.drain(writer)
+        if month < log.parts:
             compact(lake)
     orders = ServingTable.in_new_database(lake, "orders", serving_types=False)
     return orders.sql(f"SELECT * FROM {orders.sql_name}")
@@ -129,12 +129,13 @@ def compact_lake_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the log month by month, and return what each batch read, wrote, dropped and took."""
-    work = work_folder(spark, "ingest-progress")
-    consumer = Consumer(f"{work}/checkpoint")
-    with recording_progress(spark, f"{work}/progress"):
-        for month in split_at(_order_log(spark, data_dir), F.col("log_time"), MONTH_STARTS):
-            start_ingest(deliver(month, f"{work}/inbox"), ORDERS, f"{work}/lake", consumer).finish()
-    return read_progress(spark, f"{work}/progress").drop("stream_id")
+    log = Replay(_order_log(spark, data_dir), F.col("log_time"), MONTH_STARTS)
+    writer = lake_ingest(log.stream, ORDERS, Lake(spark, work_folder(spark, "lake")))
+    journal, consumer = work_folder(spark, "progress"), Consumer(work_folder(spark, "checkpoint"))
+    with recording_progress(spark, journal):
+        for _ in log.deliveries():
+            consumer.drain(writer)
+    return read_progress(spark, journal).drop("stream_id")
 
 
 def backfill_lake_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,13 +143,7 @@ def backfill_lake_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The backfill runs twice, as after a doubtful first attempt: a rerun replaces its days.
     """
-    lineage = [
-        *POSITION,
-        utc_day("log_time").alias("log_day"),
-        "op",
-        "lsn",
-        from_epoch_millis(F.col("commit_ms")).alias("commit_time"),
-    ]
+    lineage = [*POSITION, utc_day("log_time").alias("log_day"), "op", "lsn", commit_time()]
     rows = row_versions(_order_log(spark, data_dir), ORDERS, lineage, exact=True)
     table = VersionedTable(spark, work_folder(spark, "backfill"), partition_by="log_day")
     table.overwrite_partitions(rows)

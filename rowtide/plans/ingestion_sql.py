@@ -38,7 +38,8 @@ RESUME_LAKE_INGEST = f"""
 
 INGEST_ADDED_COLUMN = f"""
     SELECT log_partition, log_offset, {_LAKE_COLUMNS},
-           if(log_time < {instant("2024-03-08")}, NULL, doc ->> '$.payload.after.channel') AS channel
+           if(log_time < {instant("2024-03-08")}, NULL, doc ->> '$.payload.after.channel')
+               AS channel
     {_FROM_VERSIONS}
 """
 

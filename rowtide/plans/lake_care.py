@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.amounts import total
+from rowtide.operators.changes import with_fields
 from rowtide.operators.columns import union_all
 from rowtide.operators.compaction import compact, file_layout
 from rowtide.operators.joins import lookup
 from rowtide.operators.merge import delete_keys
 from rowtide.operators.ordered import scan_in_order, sum_before
 from rowtide.operators.reconcile import lake_discrepancies
+from rowtide.operators.retention import reclaimable_files
 from rowtide.operators.sales import lake_overcount
 from rowtide.operators.state import current_state, deleted_keys
 from rowtide.session import work_folder
 from rowtide.shop import ORDER_KEY, ORDERS, order_amount, order_units
 from rowtide.sinks.lake import Lake
 from rowtide.sinks.serving import ServingTable
-from rowtide.sources.file_stream import split_as_stored
+from rowtide.sources.file_stream import Replay
 from rowtide.sources.tables import read_table
+from rowtide.streaming.fan_out import FanOut
 
 STATUS_OVERVIEW = """
     SELECT status,
@@ -32,7 +37,7 @@ STATUS_OVERVIEW = """
 
 
 def _new_lake(rows: DataFrame) -> Lake:
-    lake = Lake(rows.sparkSession, work_folder(rows.sparkSession, "lake"), rows.schema)
+    lake = Lake(rows.sparkSession, work_folder(rows.sparkSession, "lake"))
     lake.land(rows)
     return lake
 
@@ -46,29 +51,33 @@ def _in_original_files(rows: DataFrame) -> DataFrame:
 
 
 def serve_lake_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register a lake in SQL, land more writes, and return all that the serving table then shows."""
+    """Register a lake of the even writes in SQL, land the odd ones, and return the whole table."""
     rows = read_table(spark, data_dir, "lake_orders")
-    lands_first = F.col("batch_no").bitwiseAND(1) == 0
+    lands_first = F.col("batch_no") % 2 == 0
     lake = _new_lake(rows.where(lands_first).drop("batch_no"))
     orders = ServingTable.in_new_database(lake, "orders")
     orders.register()
-    lake.land(rows.where(~lands_first))
+    lake.land(rows.where(~lands_first).drop("batch_no"))
     return orders.sql(f"SELECT * FROM {orders.sql_name}")
 
 
-def adhoc_sql_over_lake(spark: SparkSession, data_dir: str, query: str = STATUS_OVERVIEW) -> DataFrame:
-    """Run an analyst's SQL on the serving table after each of three deliveries to the lake.
+def adhoc_sql_over_lake(
+    spark: SparkSession, data_dir: str, query: str = STATUS_OVERVIEW
+) -> DataFrame:
+    """Run an analyst's SQL on the serving table three times, while a stream fills the lake.
 
     `IDENTIFIER(:orders)` names the table. `after_delivery` tells the growing answers apart.
     """
-    rows = read_table(spark, data_dir, "lake_orders")
-    lake = Lake(spark, work_folder(spark, "lake"), rows.drop("batch_no").schema)
+    rows = Replay.as_stored(read_table(spark, data_dir, "lake_orders"), parts=3)
+    lake = Lake(spark, work_folder(spark, "lake"))
+    writer = lake.stream_writer(rows.stream.drop("batch_no"))
     orders = ServingTable.in_new_database(lake, "orders")
     answers = []
-    for delivery_no, delivery in enumerate(split_as_stored(rows, 3), start=1):
-        lake.land(delivery)
-        answer = orders.sql(query, {"orders": orders.sql_name})
-        answers.append(answer.select(F.lit(delivery_no).alias("after_delivery"), "*"))
+    with FanOut({"lake": writer}, work_folder(spark, "checkpoints")) as ingest:
+        for delivery_no in rows.deliveries():
+            ingest.catch_up()
+            answer = orders.sql(query, {"orders": orders.sql_name})
+            answers.append(answer.select(F.lit(delivery_no).alias("after_delivery"), "*"))
     return union_all(answers)
 
 
@@ -105,14 +114,25 @@ def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(totals)
 
 
+def _purge(lake: Lake, changes: DataFrame) -> None:
+    delete_keys(lake, deleted_keys(changes, ORDER_KEY).toDF(*ORDERS.keys), ORDERS.keys)
+
+
 def purge_deleted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from the lake every version of the orders that the source has deleted."""
     lake = _new_lake(read_table(spark, data_dir, "lake_orders"))
-    deleted = deleted_keys(read_table(spark, data_dir, "order_changes"), ORDER_KEY)
-    delete_keys(lake, deleted.toDF(*ORDERS.keys), ORDERS.keys)
+    _purge(lake, read_table(spark, data_dir, "order_changes"))
     return lake.read()
 
 
+def list_reclaimable_lake_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purge deleted orders, then list the replaced files that still hold them on storage."""
+    lake = _new_lake(_in_original_files(read_table(spark, data_dir, "lake_orders")))
+    _purge(lake, read_table(spark, data_dir, "order_changes"))
+    files = reclaimable_files(lake, min_age=timedelta(0))
+    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "bytes")
+
+
 def audit_lake_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders of which the lake lost a version, or holds one too often or in a wrong form."""
     changes = read_table(spark, data_dir, "order_changes").withColumnRenamed("order_id", "id")
@@ -121,5 +141,6 @@ def audit_lake_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_overcount_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, how far summing the lake's versions overstates the value of current orders."""
-    orders = current_state(read_table(spark, data_dir, "order_changes"), ORDER_KEY)
+    changes = read_table(spark, data_dir, "order_changes")
+    orders = current_state(with_fields(changes, "product_name", "price", "quantity"), ORDER_KEY)
     return lake_overcount(read_table(spark, data_dir, "lake_orders"), orders)

@@ -6,100 +6,97 @@ restarts the consumer from its checkpoint for each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from rowtide.session import work_folder
 from rowtide.shop import ORDER_KEY, ORDERS
 from rowtide.sinks.lake import Lake
-from rowtide.sinks.versioned import VersionedTable
 from rowtide.sources.change_log import POSITION
-from rowtide.sources.file_stream import deliver, split_as_stored
+from rowtide.sources.file_stream import Replay
 from rowtide.sources.tables import read_table
 from rowtide.streaming.alerts import UnpaidOrderWatch
 from rowtide.streaming.consumer import Consumer
-from rowtide.streaming.dedupe import first_deliveries
-from rowtide.streaming.digests import maintain_digests
-from rowtide.streaming.replica import maintain_history, maintain_replica
-from rowtide.streaming.totals import maintain_commission, maintain_log_health, maintain_net_sales
+from rowtide.streaming.dedupe import without_repeats
+from rowtide.streaming.digests import live_digests
+from rowtide.streaming.replica import live_history, live_replica
+from rowtide.streaming.totals import live_commission, live_log_health, live_net_sales
 
 DELIVERIES = 3
 
 
-def _replay(spark: SparkSession, data_dir: str, name: str) -> Iterator[tuple[DataFrame, Consumer]]:
-    """After each delivery of a table, its stream and the one consumer that reads it."""
-    work = work_folder(spark, "replay")
-    for delivery in split_as_stored(read_table(spark, data_dir, name), DELIVERIES):
-        yield deliver(delivery, f"{work}/inbox"), Consumer(f"{work}/checkpoint")
+def _replay(spark: SparkSession, data_dir: str, name: str) -> Replay:
+    return Replay.as_stored(read_table(spark, data_dir, name), DELIVERIES)
+
+
+def _consume(replay: Replay, writer: DataStreamWriter) -> None:
+    consumer = Consumer(work_folder(replay.stream.sparkSession, "checkpoint"))
+    for _ in replay.deliveries():
+        consumer.drain(writer)
 
 
 def stream_dedupe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each order event to a table once, however late or often it is delivered."""
-    path = work_folder(spark, "events")
-    for changes, consumer in _replay(spark, data_dir, "order_changes"):
-        events = changes.select(*ORDER_KEY, "lsn", "op", "commit_time", "after_row.*")
-        table = Lake(spark, path, events.schema)
-        writer = table.stream_writer(first_deliveries(events, ORDER_KEY))
-        consumer.start(spark, writer).awaitTermination()
+    changes = _replay(spark, data_dir, "order_changes")
+    events = changes.stream.select(*ORDER_KEY, "lsn", "op", "commit_time", "after_row.*")
+    table = Lake(spark, work_folder(spark, "events"))
+    _consume(changes, table.stream_writer(without_repeats(events, ORDER_KEY)))
     return table.read()
 
 
 def stream_upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest version of each order from the raw log, with markers for deleted ones."""
-    table = VersionedTable(spark, work_folder(spark, "orders"), cluster_by=ORDERS.keys)
-    for records, consumer in _replay(spark, data_dir, "change_log"):
-        maintain_replica(records, ORDERS, table, consumer).awaitTermination()
+    log = _replay(spark, data_dir, "change_log")
+    table, writer = live_replica(log.stream, ORDERS, work_folder(spark, "orders"))
+    _consume(log, writer)
     return table.read().drop(*POSITION)
 
 
 def stream_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every order version with its validity, corrected whenever an event arrives late."""
-    table = VersionedTable(spark, work_folder(spark, "history"), cluster_by=[*ORDER_KEY, "lsn"])
-    for changes, consumer in _replay(spark, data_dir, "order_changes"):
-        maintain_history(changes, ORDER_KEY, table, consumer).awaitTermination()
+    changes = _replay(spark, data_dir, "order_changes")
+    table, writer = live_history(changes.stream, ORDER_KEY, work_folder(spark, "history"))
+    _consume(changes, writer)
     return table.read().where(~F.col("deleted")).drop("deleted")
 
 
 def stream_net_sales_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the net change in units and order value for each hour of commit time."""
-    table = VersionedTable(spark, work_folder(spark, "net-sales"), cluster_by=["window_start"])
-    for changes, consumer in _replay(spark, data_dir, "order_changes"):
-        maintain_net_sales(changes, ORDER_KEY, table, consumer).awaitTermination()
+    changes = _replay(spark, data_dir, "order_changes")
+    table, writer = live_net_sales(changes.stream, ORDER_KEY, work_folder(spark, "net-sales"))
+    _consume(changes, writer)
     return table.read()
 
 
 def stream_commission_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep net sales and commission per product, less what refunds, edits and deletes undo."""
-    table = VersionedTable(spark, work_folder(spark, "commission"), cluster_by=["product_name"])
+    changes = _replay(spark, data_dir, "order_changes")
     rates = read_table(spark, data_dir, "commission_rates")
-    for changes, consumer in _replay(spark, data_dir, "order_changes"):
-        maintain_commission(changes, rates, ORDER_KEY, table, consumer).awaitTermination()
+    table, writer = live_commission(changes.stream, rates, ORDER_KEY, work_folder(spark, "totals"))
+    _consume(changes, writer)
     return table.read()
 
 
 def stream_unpaid_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an alert for each new order that was still pending a day after it was placed."""
-    watch = UnpaidOrderWatch.at(spark, work_folder(spark, "unpaid"), ORDER_KEY)
-    for changes, consumer in _replay(spark, data_dir, "order_changes"):
-        watch.start(changes, consumer).awaitTermination()
+    changes = _replay(spark, data_dir, "order_changes")
+    watch = UnpaidOrderWatch(changes.stream, ORDER_KEY, work_folder(spark, "unpaid"))
+    _consume(changes, watch.writer)
     return watch.alerts()
 
 
 def stream_customer_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one digest for each run of a customer's orders placed within 30 minutes of each other."""
-    order = ["last_time", "customer_name"]
-    table = VersionedTable(spark, work_folder(spark, "digests"), cluster_by=order)
-    for changes, consumer in _replay(spark, data_dir, "order_changes"):
-        maintain_digests(changes, ORDER_KEY, table, consumer).awaitTermination()
+    """Keep one digest per run of a customer's orders placed within 30 minutes of each other."""
+    changes = _replay(spark, data_dir, "order_changes")
+    table, writer = live_digests(changes.stream, ORDER_KEY, work_folder(spark, "digests"))
+    _consume(changes, writer)
     return table.read()
 
 
 def stream_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep records, tombstones, rejects and the worst capture delay per topic and hour."""
-    order = ["window_start", "topic"]
-    table = VersionedTable(spark, work_folder(spark, "log-health"), cluster_by=order)
-    for records, consumer in _replay(spark, data_dir, "change_log"):
-        maintain_log_health(records, ORDERS, table, consumer).awaitTermination()
+    log = _replay(spark, data_dir, "change_log")
+    table, writer = live_log_health(log.stream, ORDERS, work_folder(spark, "log-health"))
+    _consume(log, writer)
     return table.read()

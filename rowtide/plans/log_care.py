@@ -31,7 +31,7 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order changes that came after a newer one, and would corrupt an arrival-ordered replica."""
+    """The order changes that came after a newer one, and would corrupt a naive replica."""
     return log_audit.late_changes(read_table(spark, data_dir, "change_log"), ORDERS)
 
 
@@ -42,7 +42,8 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_included_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the records of each included source table in its own folder, and list them."""
-    records = log_cleanup.included_records(read_table(spark, data_dir, "change_log"), INCLUDED_TABLES)
+    log = read_table(spark, data_dir, "change_log")
+    records = log_cleanup.included_records(log, INCLUDED_TABLES)
     routed = write_folder(records, work_folder(spark, "routed"), partition_by="table_name")
     return routed.select("topic", *POSITION, "table_name", "op")
 

@@ -76,7 +76,8 @@ SPLIT_DEAD_LETTERS = f"""
 
 REPLAY_DEAD_LETTERS = f"""
     WITH repaired AS (
-        SELECT log_partition, log_offset, if(json_type(doc) = 'OBJECT', 'wrap', 'unquote') AS repair,
+        SELECT log_partition, log_offset,
+               if(json_type(doc) = 'OBJECT', 'wrap', 'unquote') AS repair,
                encode(if(repair = 'wrap', '{{"payload":' || doc || '}}', doc ->> '$')) AS msg_value
         FROM {ORDER_MESSAGES}
         WHERE reason <> 'bad_utf8' AND (
@@ -97,6 +98,6 @@ DEDUPE_CHANGE_EVENTS = f"""
 COMPACT_CHANGE_LOG = """
     SELECT topic, log_partition, log_offset, log_time, msg_key, msg_value
     FROM change_log WHERE msg_key IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY topic, log_partition, msg_key ORDER BY log_offset DESC) = 1
+    QUALIFY log_offset = max(log_offset) OVER (PARTITION BY topic, log_partition, msg_key)
         AND msg_value IS NOT NULL
 """

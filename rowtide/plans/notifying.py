@@ -12,11 +12,13 @@ from rowtide.operators.notifications import date_message_files, delivery_finding
 from rowtide.session import work_folder
 from rowtide.shop import NEW_ORDER_MESSAGE, ORDER_KEY, ORDERS
 from rowtide.sinks.folders import by_partition, write_folder, write_lines
+from rowtide.sinks.lake import Lake
 from rowtide.sources.change_log import POSITION, of_topic
-from rowtide.sources.file_stream import deliver, split_at
+from rowtide.sources.file_stream import Replay
 from rowtide.sources.tables import read_table, stream_table
 from rowtide.streaming.consumer import Batch, Consumer
 from rowtide.streaming.fan_out import FanOut
+from rowtide.streaming.ingest import lake_ingest
 from rowtide.streaming.notifier import Notifier, from_committed
 
 NOTIFIER_GROUP = "notifier"
@@ -35,10 +37,9 @@ _DRILL_FAILURE = "recovery drill: stopping between a write and its checkpoint"
 
 def notify_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a notification for every new order into an outbox, setting bad messages aside."""
-    work = work_folder(spark, "notify")
-    notifier = Notifier.at(spark, work, ORDERS, NEW_ORDER_MESSAGE)
     records = stream_table(spark, data_dir, "change_log")
-    notifier.start(records, Consumer(f"{work}/checkpoint")).awaitTermination()
+    notifier = Notifier(records, ORDERS, NEW_ORDER_MESSAGE, work_folder(spark, "notifier"))
+    Consumer(work_folder(spark, "checkpoint")).drain(notifier.writer())
     return notifier.outbox.read()
 
 
@@ -52,18 +53,17 @@ def resume_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     def crash(_batch: Batch) -> None:
         raise RuntimeError(_DRILL_FAILURE)
 
-    work = work_folder(spark, "resume-notify")
-    notifier = Notifier.at(spark, work, ORDERS, NEW_ORDER_MESSAGE)
-    consumer = Consumer(f"{work}/checkpoint")
     log = stream_table(spark, data_dir, "change_log")
     commits = read_table(spark, data_dir, "consumer_commits")
     unread = from_committed(log, commits, NOTIFIER_GROUP, ORDERS.topic)
+    notifier = Notifier(unread, ORDERS, NEW_ORDER_MESSAGE, work_folder(spark, "notifier"))
+    consumer = Consumer(work_folder(spark, "checkpoint"))
     try:
-        notifier.start(unread, consumer, after_write=crash).awaitTermination()
+        consumer.drain(notifier.writer(after_write=crash))
     except StreamingQueryException as failure:
         if _DRILL_FAILURE not in str(failure):
             raise
-    notifier.start(unread, consumer).awaitTermination()
+    consumer.drain(notifier.writer())
     return notifier.outbox.read().select(*POSITION, "id", "body")
 
 
@@ -72,20 +72,24 @@ def fan_out_lake_and_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The notifier is down while the second half of the log arrives; the lake ingest runs throughout.
     """
-    work = work_folder(spark, "fan-out")
-    log = of_topic(read_table(spark, data_dir, "change_log"), ORDERS.topic)
-    early, rest = split_at(log, F.col("log_time"), [NOTIFIER_PAUSED])
-    with FanOut(deliver(early, f"{work}/inbox"), ORDERS, NEW_ORDER_MESSAGE, work) as consumers:
-        consumers.notifying.processAllAvailable()
-        consumers.notifying.stop()
-        deliver(rest, f"{work}/inbox")
-        consumers.start_notifier()
+    records = of_topic(read_table(spark, data_dir, "change_log"), ORDERS.topic)
+    log = Replay(records, F.col("log_time"), [NOTIFIER_PAUSED])
+    lake = Lake(spark, work_folder(spark, "lake"))
+    notifier = Notifier(log.stream, ORDERS, NEW_ORDER_MESSAGE, work_folder(spark, "notifier"))
+    writers = {"lake": lake_ingest(log.stream, ORDERS, lake), "notifier": notifier.writer()}
+    log.deliver()
+    with FanOut(writers, work_folder(spark, "checkpoints")) as consumers:
+        consumers.catch_up()
+        consumers.stop("notifier")
+        log.deliver()
+        consumers.start("notifier")
         consumers.catch_up()
 
-    in_lake = consumers.ingest.lake.read().select("id", F.lit(True).alias("in_lake"))
-    stored = in_lake.union(consumers.notifier.outbox.read().select("id", F.lit(False)))
+    in_lake = lake.read().select("id", F.lit(True).alias("in_lake"))
+    stored = in_lake.union(notifier.outbox.read().select("id", F.lit(False)))
     return stored.groupBy("id").agg(
-        F.count_if("in_lake").alias("lake_rows"), F.count_if(~F.col("in_lake")).alias("notifications")
+        F.count_if("in_lake").alias("lake_rows"),
+        F.count_if(~F.col("in_lake")).alias("notifications"),
     )
 
 
@@ -112,6 +116,6 @@ def import_notification_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that the old notifier lost, repeated or garbled, judged by the captured inserts."""
+    """The messages that the old notifier lost, repeated or garbled, given the captured inserts."""
     expected = render_inserts(read_table(spark, data_dir, "order_changes"), ORDER_KEY, OLD_MESSAGE)
     return delivery_findings(expected, read_table(spark, data_dir, "notification_files"))

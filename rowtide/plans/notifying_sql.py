@@ -57,7 +57,8 @@ IMPORT_NOTIFICATION_FILES = r"""
     SELECT notification_id, written_at, CAST(written_at AS DATE) AS written_day, body
     FROM (
         SELECT file_name[1:36] AS notification_id, body,
-               epoch_ms(try_cast('0x' || file_name[1:8] || file_name[10:13] AS BIGINT)) AS written_at
+               epoch_ms(try_cast('0x' || file_name[1:8] || file_name[10:13] AS BIGINT))
+                   AS written_at
         FROM notification_files
         WHERE body <> '' AND regexp_full_match(file_name,
             '[0-9a-f]{8}-[0-9a-f]{4}-7[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}\.txt')

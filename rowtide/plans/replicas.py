@@ -53,8 +53,8 @@ def merge_changes_into_snapshot(spark: SparkSession, data_dir: str) -> DataFrame
 
 def rewind_source_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later dump with its last two weeks of changes undone from their before images."""
-    committed = F.col("commit_time")
-    undone = _changes_by_id(spark, data_dir).where((committed >= REWIND_TO) & (committed < DUMP_TAKEN))
+    in_between = (F.col("commit_time") >= REWIND_TO) & (F.col("commit_time") < DUMP_TAKEN)
+    undone = _changes_by_id(spark, data_dir).where(in_between)
     return state.rewind(read_table(spark, data_dir, "source_orders"), undone, ORDERS.keys)
 
 

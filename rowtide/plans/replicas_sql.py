@@ -3,9 +3,9 @@
 from rowtide.plans.shared_sql import (
     EVENTS,
     LATEST_MESSAGE_PER_ID,
-    MESSAGES,
     ORDER_FIELDS,
     SOUND_ORDER_MESSAGES,
+    decoded,
     existing_orders,
     instant,
     last_events,
@@ -26,7 +26,8 @@ REPLICATE_CUSTOMERS = f"""
            {parsed_amount("doc ->> '$.payload.after.credit_limit'", "DECIMAL(10, 2)")}
                AS credit_limit,
            lsn
-    FROM {MESSAGES} WHERE topic = 'shop.public.customers' AND reason IS NULL
+    FROM ({decoded("change_log", {"id": "BIGINT"})})
+    WHERE topic = 'shop.public.customers' AND reason IS NULL
     QUALIFY {LATEST_MESSAGE_PER_ID} AND op <> 'd'
 """
 
@@ -51,7 +52,8 @@ REWIND_SOURCE_TABLE = f"""
     )
     SELECT order_id AS id, before_row.*, true AS rewound FROM undone WHERE op IN ('u', 'd')
     UNION ALL
-    SELECT id, {ORDER_FIELDS}, false FROM source_orders WHERE id NOT IN (SELECT order_id FROM undone)
+    SELECT id, {ORDER_FIELDS}, false FROM source_orders
+    WHERE id NOT IN (SELECT order_id FROM undone)
 """
 
 _DIFFERING = ", ".join(

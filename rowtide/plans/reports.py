@@ -7,18 +7,23 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.times import utc
 from rowtide.operators import commission, sales
+from rowtide.operators.changes import with_fields
 from rowtide.operators.history import finished_stays
 from rowtide.operators.quantiles import exact_percentiles
 from rowtide.operators.state import current_state
-from rowtide.shop import ORDER_KEY
+from rowtide.shop import ORDER_KEY, SALES_FIELDS
 from rowtide.sources.tables import read_table
 
 BOOKS_CLOSED = utc("2024-03-01")
 BEST_SELLER_PLACES = 10
 
 
+def _sales_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_fields(read_table(spark, data_dir, "order_changes"), *SALES_FIELDS)
+
+
 def _existing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_state(read_table(spark, data_dir, "order_changes"), ORDER_KEY)
+    return current_state(_sales_changes(spark, data_dir), ORDER_KEY)
 
 
 def commission_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +34,7 @@ def commission_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commission_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commission to pay or claw back for orders that changed after the books were closed."""
-    changes = read_table(spark, data_dir, "order_changes")
+    changes = _sales_changes(spark, data_dir)
     rates = read_table(spark, data_dir, "commission_rates")
     return commission.adjustments_since(changes, rates, ORDER_KEY, BOOKS_CLOSED)
 
@@ -46,7 +51,8 @@ def top_products_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each customer: how many orders and products, how much was bought, and when."""
-    return sales.customer_totals(_existing_orders(spark, data_dir))
+    orders = current_state(read_table(spark, data_dir, "order_changes"), ORDER_KEY)
+    return sales.customer_totals(orders)
 
 
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,8 +112,8 @@ DAILY_STATUS_BACKLOG = f"""
     WITH dated AS (
         SELECT *, {utc_day("commit_time")} AS commit_day FROM order_changes
     ), calendar AS (
-        SELECT CAST(unnest(generate_series(min(commit_day), max(commit_day), INTERVAL 1 DAY)) AS DATE)
-            AS report_day
+        SELECT CAST(unnest(generate_series(min(commit_day), max(commit_day), INTERVAL 1 DAY))
+                    AS DATE) AS report_day
         FROM dated
     ), states AS (
         SELECT report_day, after_row.* FROM calendar JOIN dated ON commit_day <= report_day

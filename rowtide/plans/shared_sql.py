@@ -2,6 +2,8 @@
 
 ORDER_FIELDS = "order_date, customer_name, product_name, price, quantity, status"
 
+_ORDER_INTEGERS = {"id": "BIGINT", "order_date": "BIGINT", "quantity": "INTEGER"}
+
 NUMBER_PATTERN = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
 
 # UTF-8 in hexadecimal: the start of a character up to its last byte, and a whole character.
@@ -28,7 +30,7 @@ def instant(day: str) -> str:
 
 
 def amount(row: str = "") -> str:
-    """Exact price times quantity, 0 if either is missing. `row` is a prefix such as `after_row.`."""
+    """Exact price times quantity, 0 if either is missing. `row` is a prefix like `after_row.`."""
     price = f"try_cast(CAST({row}price AS VARCHAR) AS DECIMAL(10, 2))"
     return f"coalesce(CAST({price} AS DECIMAL(24, 2)) * {row}quantity, 0)"
 
@@ -50,12 +52,12 @@ def parsed_amount(text: str, sql_type: str) -> str:
     return f"if(regexp_full_match({digits}, '{pattern}'), try_cast({digits} AS {sql_type}), NULL)"
 
 
-def decoded(records: str) -> str:
+def decoded(records: str, image_integers: dict[str, str] = _ORDER_INTEGERS) -> str:
     """A query that adds the message's fields to `records`, and the `reason` if it is not sound."""
     integers = {"lsn": ("source.lsn", "BIGINT"), "commit_ms": ("source.ts_ms", "BIGINT")}
     texts = {"op": "op"}
     for image in ("before", "after"):
-        for name, sql_type in (("id", "BIGINT"), ("order_date", "BIGINT"), ("quantity", "INTEGER")):
+        for name, sql_type in image_integers.items():
             integers[f"{image}_{name}"] = (f"{image}.{name}", sql_type)
         for name in ("customer_name", "product_name", "price", "status"):
             texts[f"{image}_{name}"] = f"{image}.{name}"

@@ -90,7 +90,7 @@ def _state_after(table: VersionedTable, entry: ledger.Entry) -> DataFrame:
 
 
 def recover_failed_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take a table through four troubled deployments; return its ledger and its state at each entry.
+    """Take a table through four troubled deployments; return its state at each ledger entry.
 
     The first fails on a missing column, which the second adds. The third is refused, because it
     edits an applied step. The fourth restores that step and runs a late one with a low version.

@@ -47,7 +47,8 @@ CHECKSUM_TABLE_DAYS = f"""
 
 COMPARE_DAY_CHECKSUMS = f"""
     WITH placed AS (
-        SELECT *, true AS is_old FROM source_orders_prev UNION ALL SELECT *, false FROM source_orders
+        SELECT *, true AS is_old FROM source_orders_prev
+        UNION ALL SELECT *, false FROM source_orders
     ), versions AS (
         SELECT * EXCLUDE (is_old), bool_or(is_old) AS in_old, bool_or(NOT is_old) AS in_new
         FROM placed GROUP BY ALL

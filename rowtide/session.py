@@ -11,31 +11,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-DEFAULT_SETTINGS = {
-    # Change messages compress tenfold and are costly to parse, so a megabyte is worth a task.
-    "spark.sql.files.openCostInBytes": str(512 * 1024),
-    # Unlike Spark's default encoding, this one has statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A task that splits a log into a few folders need not sort the messages first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Stream state lives on disk instead of the heap, and a batch uploads only what it changed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and cluster settings come from `spark-submit`."""
     spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
-    set_where_unset(spark, {"spark.sql.session.timeZone": "UTC", **DEFAULT_SETTINGS})
+    apply_default_settings(spark)
     return spark
 
 
-def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Apply settings, but never override a choice that the cluster or the caller has made."""
-    for name, value in settings.items():
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session is set up to spread a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def apply_default_settings(spark: SparkSession) -> None:
+    """Tune a session for change data, never overriding a choice of the cluster or the caller.
+
+    These settings affect speed only, not results.
+    """
+    defaults = {
+        # Change messages compress tenfold and are costly to parse, so a megabyte is worth a task.
+        "spark.sql.files.openCostInBytes": 512 * 1024,
+        # Listing a table would otherwise start one task for each of its files or folders.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_tasks(spark),
+        # Unlike Spark's default encoding, this one has statistics, so time filters skip row groups.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # A task that splits a log into a few folders need not sort the messages first.
+        "spark.sql.maxConcurrentOutputFileWriters": 4,
+        # Stream state lives on disk instead of the heap, and a batch uploads only what it changed.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    }
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
@@ -43,12 +52,15 @@ def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a setting for the length of a block."""
-    earlier = spark.conf.get(name)
+    earlier = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, earlier)
+        if earlier is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, earlier)
 
 
 def shared_folder(spark: SparkSession) -> str:

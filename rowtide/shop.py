@@ -17,10 +17,10 @@ CANCELLED = "CANCELLED"
 SOLD_STATUSES = ("PAID", "SHIPPED")
 
 # The sentence sent for a new order, and the word that stands for a missing value in it.
-NEW_ORDER_MESSAGE = Template(
-    "Khách hàng {customer_name} đã mua sản phẩm {product_name} với giá {price} vào lúc {order_date}",
-    null_text="None",
+_NEW_ORDER_TEXT = (
+    "Khách hàng {customer_name} đã mua sản phẩm {product_name} với giá {price} vào lúc {order_date}"
 )
+NEW_ORDER_MESSAGE = Template(_NEW_ORDER_TEXT, null_text="None")
 
 # When the two dumps of the orders table were taken, and where the exported quarter's months meet.
 PREVIOUS_DUMP_TAKEN = utc("2024-03-11")
@@ -44,6 +44,7 @@ ORDERS = TableSpec(
 )
 
 ORDER_FIELDS = tuple(field.name for field in ORDERS.value_fields)
+SALES_FIELDS = ("order_date", "product_name", "price", "quantity", "status")
 # The name of the order's key in the table of typed changes.
 ORDER_KEY = ("order_id",)
 

@@ -30,6 +30,11 @@ class Folder:
         """Whether the name exists and is not a folder."""
         return self._system.isFile(self._child(name))
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is not taken."""
+        if self.has(new_name) or not self._system.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"could not move {name} to {new_name} in {self._root.toString()}")
+
     def matches(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order."""
         depth = pattern.count("/") + 1

@@ -5,24 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.session import setting
+from rowtide.sinks.files import Folder
+
 
 def by_partition(rows: DataFrame, column: str) -> DataFrame:
     """Arrange rows for a partitioned write: few files per value, yet many tasks for a huge one."""
     return rows.hint("rebalance", column)
 
 
+def save(
+    rows: DataFrame, path: str, partition_by: str | None, file_format: str = "parquet"
+) -> None:
+    """Write rows to a new folder."""
+    if partition_by is None:
+        rows.write.save(path, file_format)
+        return
+    # Creating files takes longer than filling small ones, so even little data is worth many tasks.
+    with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b"):
+        rows.write.save(path, file_format, partitionBy=partition_by)
+
+
 def write_folder(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write rows to a new Parquet folder and return what it holds."""
-    rows.write.parquet(path, partitionBy=partition_by)
+    save(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def write_lines(lines: DataFrame, path: str, partition_by: str) -> DataFrame:
     """Write the column `line` as UTF-8 text files, a folder per partition, and read them back."""
+    spark = lines.sparkSession
     text = lines.select(F.col("line").alias("value"), partition_by)
-    by_partition(text, partition_by).write.partitionBy(partition_by).text(path)
-    stored = lines.sparkSession.read.schema(text.schema).text(path, lineSep="\n")
-    if not stored.inputFiles():
+    save(by_partition(text, partition_by), path, partition_by, "text")
+    if not Folder(spark, path).last_match(f"{partition_by}=*"):
         # Without a partition folder, the text reader has nowhere to take the second column from.
-        stored = text.limit(0)
+        return lines.select(partition_by, "line").where(F.lit(False))
+    stored = spark.read.schema(text.schema).text(path, lineSep="\n")
     return stored.select(partition_by, F.col("value").alias("line"))

@@ -7,7 +7,6 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from rowtide.sinks.versioned import Version, VersionedTable
 
@@ -20,30 +19,25 @@ class Lake(VersionedTable):
     """A landing folder that ingestion appends to, plus the files that maintenance made from it.
 
     Ingestion is Spark's own exactly-once file sink. Compaction and purges never touch its folder:
-    they publish their files as a version and note which landed files those stand for. The two
-    share no metadata, so maintenance can run while the stream does.
-
-    The schema is the reader's. Files written before a column was added show null for it.
+    they publish their files as a version and note which landed files those stand for. Landing a
+    batch publishes nothing, so maintenance can run while the stream does.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self.columns = schema
         self.landing_path = f"{self.data_path}/{LANDING}"
 
-    def schema(self, version: Version) -> StructType:
-        """The declared columns, at every version."""
-        return self.columns
-
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that lands each batch of a stream."""
+        self._declare_columns(rows)
         return rows.writeStream.format("parquet").option("path", self.landing_path)
 
     def land(self, rows: DataFrame) -> None:
         """Land rows from a batch job, one file per task."""
         if self._data.has(f"{LANDING}/_spark_metadata"):
-            raise ValueError(f"readers see only a stream's files in {self.landing_path}; use append")
-        rows.select(*self.columns.names).write.mode("append").parquet(self.landing_path)
+            raise ValueError(f"readers see only the stream's files in {self.landing_path}")
+        self._declare_columns(rows)
+        rows.write.mode("append").parquet(self.landing_path)
 
     def absorbed(self, version: Version) -> Sequence[str]:
         """The landed files that maintenance has replaced and that readers must skip."""
@@ -57,15 +51,26 @@ class Lake(VersionedTable):
         """Write rows, and return a draft in which they replace landed or rewritten `files`."""
         landed = [name for name in files if name.startswith(f"{LANDING}/")]
         notes = {**base.notes, _ABSORBED: [*self.absorbed(base), *landed]}
-        base = replace(base, schema=self.columns.jsonValue(), notes=notes)
-        return super().stage_files(base, files, rows)
+        return super().stage_files(replace(base, notes=notes), files, rows)
+
+    def _declare_columns(self, rows: DataFrame) -> None:
+        """Record new columns before any file has them, so that maintenance cannot drop them.
+
+        Earlier files stay as they are and read as null for such columns.
+        """
+        base = self.version()
+        known = self._column_types(base) if base.schema else {}
+        if not known.items() <= dict(rows.dtypes).items():
+            raise ValueError(f"{self.path} has the columns {known}; they can only be added to")
+        if len(known) < len(rows.columns):
+            self.publish(replace(base, schema=rows.schema.jsonValue()))
 
     def _live_paths(self, version: Version) -> Sequence[str]:
         if not self._data.has(LANDING):
             return version.paths
-        if version.number == 0:
+        if not version.paths and not self.absorbed(version):
             return [LANDING]
         # Spark skips a stream's uncommitted files only when their folder is read on its own.
-        committed = self.spark.read.schema(self.columns).parquet(self.landing_path).inputFiles()
-        landed = {f"{LANDING}/{uri.rpartition('/')[2]}" for uri in committed}
+        landing = self.spark.read.schema(self.schema(version)).parquet(self.landing_path)
+        landed = {f"{LANDING}/{uri.rpartition('/')[2]}" for uri in landing.inputFiles()}
         return [*version.paths, *sorted(landed.difference(self.absorbed(version)))]

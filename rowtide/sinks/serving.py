@@ -8,13 +8,14 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType, StringType, StructField, TimestampType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType, TimestampType
 
 from rowtide.sinks.lake import Lake
 from rowtide.sinks.versioned import Version
 
-_LAKE_PROPERTY = "rowtide.lake"
-_STATE_PROPERTY = "rowtide.state"
+# Properties of the view: which lake it shows, and the state of the lake that it was defined for.
+_LAKE_KEY = "rowtide.lake"
+_STATE_KEY = "rowtide.state"
 
 
 @dataclass(frozen=True)
@@ -44,15 +45,15 @@ class ServingTable:
         """Create what is absent, and follow the lake's new columns and maintenance, if any."""
         spark = self.lake.spark
         version = self.lake.version()
-        state = f"{version.number} {self.serving_types} {self.lake.columns.simpleString()}"
+        state = f"{version.number} {self.serving_types}"
         registered = self._properties()
-        if registered is not None and registered.get(_LAKE_PROPERTY) != self.lake.path:
+        if registered is not None and registered.get(_LAKE_KEY) != self.lake.path:
             raise ValueError(f"{self.sql_name} exists and does not show {self.lake.path}")
-        if registered is not None and registered.get(_STATE_PROPERTY) == state:
+        if registered is not None and registered.get(_STATE_KEY) == state:
             return
         home = _text(f"{self.lake.path}/database")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(self.database)} LOCATION {home}")
-        properties = f"'{_LAKE_PROPERTY}' = {_text(self.lake.path)}, '{_STATE_PROPERTY}' = {_text(state)}"
+        properties = f"'{_LAKE_KEY}' = {_text(self.lake.path)}, '{_STATE_KEY}' = '{state}'"
         rows = " UNION ALL ".join(self._selects(version))
         spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name} TBLPROPERTIES ({properties}) AS {rows}")
 
@@ -75,28 +76,31 @@ class ServingTable:
     def _selects(self, version: Version) -> list[str]:
         """SQL for the live rows. Filters on file metadata skip files before they are opened."""
         present = _serving_column if self.serving_types else lambda column: _name(column.name)
-        select = f"SELECT {', '.join(map(present, self.lake.columns))} FROM"
-        landed = f"{select} {self._external_table('landed', self.lake.landing_path)}"
+        columns = self.lake.schema(version)
+        select = f"SELECT {', '.join(map(present, columns))} FROM"
+        landed = f"{select} {self._external_table('landed', columns, self.lake.landing_path)}"
         if absorbed := self.lake.absorbed(version):
             names = _texts(path.rpartition("/")[2] for path in absorbed)
             landed += f" WHERE _metadata.file_name NOT IN ({names})"
         if not version.paths:
             return [landed]
-        rewritten = self._external_table("rewritten", self.lake.data_path, recursive=True)
+        rewritten = self._external_table("rewritten", columns, self.lake.data_path, recursive=True)
         file = "substring_index(_metadata.file_path, '/', -2)"
         live = _texts(version.paths)
         is_live = f"{file} IN ({live}) OR substring_index({file}, '/', 1) IN ({live})"
         return [landed, f"{select} {rewritten} WHERE {is_live}"]
 
-    def _external_table(self, suffix: str, location: str, recursive: bool = False) -> str:
+    def _external_table(
+        self, suffix: str, columns: StructType, location: str, recursive: bool = False
+    ) -> str:
         spark = self.lake.spark
         table = self._qualified(f"{self.name}_{suffix}")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({_definitions(self.lake.columns)}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {table} ({_definitions(columns)}) USING parquet "
             f"OPTIONS (recursiveFileLookup {recursive}) LOCATION {_text(location)}"
         )
         known = spark.table(table).columns
-        if added := [column for column in self.lake.columns if column.name not in known]:
+        if added := [column for column in columns if column.name not in known]:
             spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({_definitions(added)})")
         spark.catalog.refreshTable(table)
         return table

@@ -14,12 +14,12 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.sinks.files import Folder
-from rowtide.sinks.folders import by_partition
+from rowtide.sinks.folders import by_partition, save
 
 FILE = "_file"
 ROW_IN_FILE = "_row_in_file"
@@ -43,6 +43,7 @@ class Version:
 
     number: int = 0
     schema: dict | None = None
+    partition_by: str | None = None
     paths: Sequence[str] = ()
     notes: Notes = field(default_factory=dict)
 
@@ -70,12 +71,16 @@ class VersionedTable:
         self.cluster_by = tuple(cluster_by)
         self._versions = Folder(spark, f"{self.path}/versions")
         self._data = Folder(spark, self.data_path)
-        self._name_depth = 3 if partition_by else 2
 
     def version(self, number: int | None = None) -> Version:
         """The given version or else the latest. A table that was never written is at version 0."""
         name = self._versions.last_match("*.json") if number is None else _version_name(number)
-        return Version(**json.loads(self._versions.read_text(name))) if name else Version()
+        if name is None:
+            return Version(partition_by=self.partition_by)
+        version = Version(**json.loads(self._versions.read_text(name)))
+        if version.partition_by != self.partition_by:
+            raise ValueError(f"{self.path} needs partition_by={version.partition_by!r}")
+        return version
 
     def schema(self, version: Version) -> StructType:
         """The table's columns at a version."""
@@ -83,29 +88,44 @@ class VersionedTable:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         return StructType.fromJson(version.schema)
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the latest."""
-        return self.locate(version or self.version()).drop(FILE, ROW_IN_FILE)
+    def has_files(self, version: Version) -> bool:
+        """Whether anything was stored by a version. This needs no Spark job."""
+        return bool(self._live_paths(version))
+
+    def read(
+        self, version: Version | None = None, files: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows of a version, by default the latest, or of some of its files."""
+        return self.locate(version or self.version(), files).drop(FILE, ROW_IN_FILE)
 
     def locate(self, version: Version, files: Collection[str] | None = None) -> DataFrame:
-        """The rows of a version, or of some of its files, each with its file and place in it."""
+        """Like `read`, but each row also tells its file and its place in it."""
         schema = self.schema(version)
         paths = self._live_paths(version) if files is None else files
-        uri = F.substring_index("_metadata.file_path", "/", -self._name_depth)
         return self._load(self.spark.read.format("parquet").schema(schema), paths).select(
-            *schema.names, uri.alias(FILE), F.col("_metadata.row_index").alias(ROW_IN_FILE)
+            *schema.names, self._file_name(), F.col("_metadata.row_index").alias(ROW_IN_FILE)
         )
 
     def files(self, version: Version) -> DataFrame:
         """The data files of a version and their `bytes`, from a listing that opens none of them."""
         listing = self._load(self.spark.read.format("binaryFile"), self._live_paths(version))
-        uri = F.substring_index("_metadata.file_path", "/", -self._name_depth)
-        return listing.select(uri.alias(FILE), F.col("length").alias("bytes"))
+        return listing.select(self._file_name(), F.col("length").alias("bytes"))
+
+    def stored_files(self) -> DataFrame:
+        """Every data file under the table's folder, in use or not, with `path` and `modified`."""
+        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        return reader.load([self.data_path] if self._data.has(".") else [], "binaryFile").select(
+            self._file_name(),
+            "path",
+            F.col("length").alias("bytes"),
+            F.col("modificationTime").alias("modified"),
+        )
 
     def create(self, schema: StructType) -> None:
         """Make the table exist, without rows, unless it does already."""
-        if self.version().schema is None:
-            self.publish(Version(schema=schema.jsonValue()))
+        base = self.version()
+        if base.schema is None:
+            self.publish(replace(base, schema=schema.jsonValue()))
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> Version:
         """Add rows."""
@@ -162,23 +182,31 @@ class VersionedTable:
     def _live_paths(self, version: Version) -> Sequence[str]:
         return version.paths
 
+    def _file_name(self) -> Column:
+        """A file's path below the data folder, so that a table can be moved or copied whole."""
+        depth = 3 if self.partition_by else 2
+        return F.substring_index("_metadata.file_path", "/", -depth).alias(FILE)
+
     def _load(self, reader: DataFrameReader, paths: Collection[str]) -> DataFrame:
         if self.partition_by and paths:
             reader = reader.option("basePath", self.data_path)
         return reader.load([f"{self.data_path}/{path}" for path in paths])
 
+    def _column_types(self, version: Version) -> dict[str, str]:
+        return {column.name: column.dataType.simpleString() for column in self.schema(version)}
+
     def _accept(self, base: Version, rows: DataFrame) -> Version:
         """Check that rows fit the table. The first rows set its schema."""
         if base.schema is None:
             return replace(base, schema=rows.schema.jsonValue())
-        stored = {column.name: column.dataType.simpleString() for column in self.schema(base)}
+        stored = self._column_types(base)
         if stored != dict(rows.dtypes):
             raise ValueError(f"{self.path} has the columns {stored}, not {dict(rows.dtypes)}")
         return base
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"_write={uuid.uuid4()}"
-        rows.write.parquet(f"{self.data_path}/{folder}", partitionBy=self.partition_by)
+        save(rows, f"{self.data_path}/{folder}", self.partition_by)
         return self._data.matches(f"{folder}/*=*") if self.partition_by else [folder]
 
     def _without(self, paths: Sequence[str], files: set[str]) -> list[str]:
@@ -191,14 +219,15 @@ class VersionedTable:
         return kept
 
 
-def file_names(located: DataFrame) -> list[str]:
-    """The distinct files that located rows lie in: never more than Spark listed to read them."""
-    return [unquote(row[FILE]) for row in located.select(FILE).dropna().distinct().collect()]
+def by_file(located: DataFrame, **aggregates: Column) -> dict[str, Row]:
+    """Aggregates of located rows per file: no more entries than Spark listed to read them."""
+    named = [value.alias(name) for name, value in aggregates.items()]
+    return {unquote(row[FILE]): row for row in located.groupBy(FILE).agg(*named).collect()}
 
 
-def file_sizes(files: DataFrame) -> dict[str, int]:
-    """The bytes of each file in a listing."""
-    return {unquote(name): size for name, size in files.select(FILE, "bytes").collect()}
+def file_names(located: DataFrame) -> list[str]:
+    """The files that located rows lie in."""
+    return list(by_file(located, n_rows=F.count("*")))
 
 
 def _version_name(number: int) -> str:

@@ -2,49 +2,71 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowtide.session import work_folder
 from rowtide.sinks.files import Folder
 
+_PART = "delivery"
+
 
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the files that are in a folder or arrive there later, or else a single file."""
     parent, _, name = path.rstrip("/").rpartition("/")
-    if parent and Folder(spark, parent).has_file(name):
+    if Folder(spark, parent or ".").has_file(name):
         # The file source takes a folder or a pattern, so one file is given as a pattern.
-        path = f"{parent}/{{{name}}}"
+        path = f"{parent or '.'}/{{{name}}}"
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
 
 
-def deliver(rows: DataFrame, inbox: str, min_files: int = 1) -> DataFrame:
-    """Add rows to an inbox folder, and return the stream of all that was ever delivered to it."""
-    if min_files > 1 and len(rows.inputFiles()) < min_files:
-        rows = rows.repartition(min_files)
-    rows.write.mode("append").parquet(inbox)
-    return rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)
+class Replay:
+    """Stored rows that reach `stream` in several deliveries, as if they were arriving now.
+
+    The rows are divided at ascending `bounds` of `position` and staged in one pass, under the
+    shared folder. Every row is in exactly one delivery.
+    """
 
+    def __init__(self, rows: DataFrame, position: Column, bounds: Sequence[object]) -> None:
+        spark = rows.sparkSession
+        path = work_folder(spark, "replay")
+        part = sum((F.when(position >= bound, 1).otherwise(0) for bound in bounds), F.lit(1))
+        rows.withColumn(_PART, part).write.parquet(f"{path}/staged", partitionBy=_PART)
+        Folder(spark, f"{path}/inbox").create()
+        self._folder = Folder(spark, path)
+        self.parts = len(bounds) + 1
+        self.delivered = 0
+        self.stream = spark.readStream.schema(rows.schema).parquet(
+            f"{path}/inbox", recursiveFileLookup=True
+        )
 
-def split_at(rows: DataFrame, position: Column, bounds: Sequence[object]) -> list[DataFrame]:
-    """Divide rows at ascending bounds of a never-null position. Each row is in exactly one part."""
-    between = [(position >= low) & (position < high) for low, high in pairwise(bounds)]
-    return [rows.where(part) for part in (position < bounds[0], *between, position >= bounds[-1])]
+    @classmethod
+    def as_stored(cls, table: DataFrame, parts: int) -> Replay:
+        """Replay a Parquet table in consecutive parts of each of its files.
 
+        This keeps the order of arrival, so late and repeated rows fall into later deliveries.
+        """
+        position = F.col("_metadata.row_index")
+        length = (table.select(position.alias("place")).agg(F.max("place")).first()[0] or 0) + 1
+        return cls(table, position, [length * part // parts for part in range(1, parts)])
 
-def split_as_stored(table: DataFrame, parts: int) -> list[DataFrame]:
-    """Divide a Parquet table into two or more consecutive parts of each of its files.
+    def deliver(self) -> None:
+        """Let the next part arrive. It may hold no rows."""
+        self.delivered += 1
+        staged = f"staged/{_PART}={self.delivered}"
+        if self._folder.has(staged):
+            self._folder.move(staged, f"inbox/{self.delivered}")
 
-    This keeps the order of arrival, so late and repeated rows fall into later parts.
-    """
-    position = F.col("_metadata.row_index")
-    length = (table.select(position.alias("place")).agg(F.max("place")).first()[0] or 0) + 1
-    return split_at(table, position, [length * part // parts for part in range(1, parts)])
+    def deliveries(self) -> Iterator[int]:
+        """Let the remaining parts arrive one by one, yielding the number of each, from 1."""
+        while self.delivered < self.parts:
+            self.deliver()
+            yield self.delivered

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.session import DEFAULT_SETTINGS, set_where_unset
+from rowtide.session import apply_default_settings
 from rowtide.sources.change_log import RECORD_SCHEMA
 from rowtide.sources.file_stream import stream_parquet
 
@@ -46,11 +46,11 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, and fill in the library's session defaults."""
-    set_where_unset(spark, DEFAULT_SETTINGS)
+    apply_default_settings(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like `read_table`, but as a stream that starts with the table's first file."""
-    set_where_unset(spark, DEFAULT_SETTINGS)
+    apply_default_settings(spark)
     return stream_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])

@@ -60,6 +60,11 @@ class TableSpec:
         """The columns outside the primary key."""
         return [field for field in self.fields if field.name not in self.keys]
 
+    def on_topic(self, topic: str) -> TableSpec:
+        """The same columns, captured under another `database.schema.table` topic."""
+        database, schema, name = topic.rsplit(".", 2)
+        return replace(self, database=database, schema=schema, name=name)
+
     def with_field(self, field: Field) -> TableSpec:
         """The same table after the source gained a column."""
         return replace(self, fields=(*self.fields, field))

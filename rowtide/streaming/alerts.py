@@ -3,55 +3,48 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from rowtide.functions.times import in_micros
 from rowtide.operators.changes import DELETE, INSERT, distinct_events, has_op
 from rowtide.operators.joins import lookup
-from rowtide.operators.merge import rewrite_matches
+from rowtide.operators.merge import rewrite_files
 from rowtide.operators.ordered import SlicedWindow, min_before
 from rowtide.session import cached
 from rowtide.shop import PENDING
 from rowtide.sinks.versioned import VersionedTable
-from rowtide.streaming.consumer import Batch, Consumer
+from rowtide.streaming.consumer import Batch, table_writer
 
 _CLOCK = "latest_commit_micros"
 
 
-@dataclass(frozen=True)
 class UnpaidOrderWatch:
     """Watches pending inserts until a later event of the order settles them within `patience`.
 
-    `unsettled` holds the inserts that are still waiting and, marked `overdue`, the alerts. Time is
-    the latest commit seen, not the wall clock, so a replay gives the same alerts. `settlements`
-    remembers settling events for inserts that arrive after them; one that itself arrives late
-    withdraws the alert.
+    Two tables under `path` are the state. `unsettled` holds the inserts that are still waiting
+    and, marked `overdue`, the alerts. `settlements` remembers settling events for inserts that
+    arrive after them; one that itself arrives late withdraws the alert. Time is the latest commit
+    seen, not the wall clock, so a replay gives the same alerts.
     """
 
-    keys: Sequence[str]
-    unsettled: VersionedTable
-    settlements: VersionedTable
-    patience: timedelta = timedelta(hours=24)
-
-    @classmethod
-    def at(cls, spark: SparkSession, path: str, keys: Sequence[str]) -> UnpaidOrderWatch:
-        """A watch whose two tables lie under one folder."""
-        unsettled = VersionedTable(spark, f"{path}/unsettled", cluster_by=["lsn", *keys])
-        return cls(keys, unsettled, VersionedTable(spark, f"{path}/settlements"))
-
-    def alerts(self) -> DataFrame:
-        """The orders that are past their deadline."""
-        return self.unsettled.read().where("overdue").drop("overdue")
-
-    def start(self, changes: DataFrame, consumer: Consumer) -> StreamingQuery:
-        """Start watching a stream of order changes."""
+    def __init__(
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        path: str,
+        patience: timedelta = timedelta(hours=24),
+    ) -> None:
+        spark = changes.sparkSession
+        self._keys = keys
+        self._patience = patience
+        self.unsettled = VersionedTable(spark, f"{path}/unsettled", cluster_by=["lsn", *keys])
+        self.settlements = VersionedTable(spark, f"{path}/settlements")
         settles = has_op(DELETE) | ~F.col("after_row.status").eqNullSafe(PENDING)
         events = changes.select(
-            *self.keys,
+            *keys,
             "lsn",
             "op",
             "commit_time",
@@ -60,14 +53,18 @@ class UnpaidOrderWatch:
             "after_row.product_name",
         )
         self.unsettled.create(self._opened(events).schema)
-        return consumer.maintain(events, [self.settlements, self.unsettled], self._apply)
+        self.writer = table_writer(events, [self.settlements, self.unsettled], self._apply)
+
+    def alerts(self) -> DataFrame:
+        """The orders that are past their deadline."""
+        return self.unsettled.read().where("overdue").drop("overdue")
 
     def _opened(self, events: DataFrame) -> DataFrame:
-        micros = F.unix_micros("commit_time") + self.patience // timedelta(microseconds=1)
+        deadline = F.timestamp_micros(F.unix_micros("commit_time") + in_micros(self._patience))
         return events.where(has_op(INSERT) & ~F.col("settles")).select(
-            *self.keys,
+            *self._keys,
             "lsn",
-            F.timestamp_micros(micros).alias("deadline"),
+            deadline.alias("deadline"),
             "customer_name",
             "product_name",
             F.lit(False).alias("overdue"),
@@ -75,33 +72,42 @@ class UnpaidOrderWatch:
 
     def _apply(self, events: DataFrame, batch: Batch) -> None:
         with cached(events):
-            first_lsn, latest = events.agg(F.min("lsn"), F.unix_micros(F.max("commit_time"))).first()
+            first_lsn, now = events.agg(F.min("lsn"), F.unix_micros(F.max("commit_time"))).first()
             if first_lsn is None:
                 return
-            clock = max(latest, self.unsettled.version().notes.get(_CLOCK, latest))
+            clock = max(now, self.unsettled.version().notes.get(_CLOCK, now))
             is_due = F.col("deadline") < F.timestamp_micros(F.lit(clock))
-
-            settling = events.where("settles").select(*self.keys, "lsn", "commit_time")
+            settling = events.where("settles").select(*self._keys, "lsn", "commit_time")
             batch.append_once(self.settlements, settling)
-            # Stored inserts have met all earlier settlements, and new ones need only later `lsn`s.
-            recent = self.settlements.read().where(F.col("lsn") >= first_lsn)
-            falling_due = self.unsettled.read().where(~F.col("overdue") & is_due)
-            affected = events.select(*self.keys).union(falling_due.select(*self.keys)).distinct()
+
+            def affected(stored: DataFrame) -> DataFrame:
+                soonest = events.groupBy(*self._keys).agg(F.min("commit_time").alias("soonest"))
+                settled_or_repeated = F.col("soonest") <= F.col("deadline")
+                falls_due = is_due & ~F.col("overdue")
+                return lookup(stored, soonest, self._keys).where(settled_or_repeated | falls_due)
 
             def review(stored: DataFrame) -> DataFrame:
+                # Stored inserts have met all earlier settlements; new ones need only later `lsn`s.
+                recent = self.settlements.read().where(F.col("lsn") >= first_lsn)
                 inserts = stored.unionByName(self._opened(events))
-                relevant = lookup(recent, affected, self.keys, "left_semi")
-                return self._still_unsettled(inserts, relevant).withColumn("overdue", is_due)
+                return self._still_unsettled(inserts, recent, events).withColumn("overdue", is_due)
 
-            notes = {**batch.receipt, _CLOCK: clock}
-            rewrite_matches(self.unsettled, affected, self.keys, review, notes=notes)
+            rewrite_files(self.unsettled, affected, review, {**batch.receipt, _CLOCK: clock})
 
-    def _still_unsettled(self, inserts: DataFrame, settlements: DataFrame) -> DataFrame:
+    def _still_unsettled(
+        self, inserts: DataFrame, settlements: DataFrame, batch_events: DataFrame
+    ) -> DataFrame:
         """Walk each order backwards, carrying the earliest settlement, instead of pairing them."""
-        events = inserts.unionByName(settlements, allowMissingColumns=True)
-        events = events.withColumn("backwards", F.bitwise_not("lsn"))
-        scanned = SlicedWindow.fit(events, self.keys, ["backwards"]).scan(
-            distinct_events(events, self.keys), settled_at=min_before(F.col("commit_time"))
+
+        def with_inserts(settling: DataFrame) -> DataFrame:
+            events = inserts.unionByName(settling, allowMissingColumns=True)
+            return events.withColumn("backwards", F.bitwise_not("lsn"))
+
+        in_batch = batch_events.select(*self._keys).distinct()
+        relevant = lookup(settlements, in_batch, self._keys, "left_semi")
+        scanned = SlicedWindow.fit(with_inserts(settlements), self._keys, ["backwards"]).scan(
+            distinct_events(with_inserts(relevant), self._keys),
+            settled_at=min_before(F.col("commit_time")),
         )
         in_time = F.coalesce(F.col("settled_at") <= F.col("deadline"), F.lit(False))
         return scanned.where(F.isnotnull("deadline") & ~in_time).select(*inserts.columns)

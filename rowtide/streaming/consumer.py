@@ -1,22 +1,45 @@
-"""Starting a stream, and applying each of its batches to stored tables exactly once."""
+"""Starting a stream, and applying each of its batches to stored tables exactly once.
+
+The other modules of this package describe a stream as a `DataStreamWriter`; a `Consumer` runs it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowtide.operators.compaction import compact
-from rowtide.session import DEFAULT_SETTINGS, set_where_unset, setting
+from rowtide.session import apply_default_settings, setting
 from rowtide.sinks.versioned import Notes, VersionedTable
 
-CONTINUOUSLY = "0 seconds"
+BACK_TO_BACK = "0 seconds"
+BATCHES_PER_COMPACTION = 100
 
 _STREAM_ID_PROPERTY = "sql.streaming.queryId"
 
 
+@dataclass(frozen=True)
+class Consumer:
+    """A reader's durable position in a stream. Every start continues from `checkpoint`."""
+
+    checkpoint: str
+
+    def start(
+        self, writer: DataStreamWriter, interval: str | None = BACK_TO_BACK
+    ) -> StreamingQuery:
+        """Run a batch every `interval` until stopped. With `None`, end after what has arrived."""
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+
+    def drain(self, writer: DataStreamWriter) -> None:
+        """Process everything that has arrived, and return when that is done."""
+        self.start(writer, interval=None).awaitTermination()
+
+
 @dataclass(frozen=True)
 class Batch:
     """A micro-batch. After a crash, Spark runs the same number again with the same rows.
@@ -43,50 +66,38 @@ class Batch:
             table.append(rows, self.receipt)
 
 
-@dataclass(frozen=True)
-class Consumer:
-    """A reader's durable position in a stream, and how it runs.
+class LiveTable(NamedTuple):
+    """A stored table, and the stream that keeps it up to date."""
 
-    With an `interval` it starts a batch that often until it is stopped; without one it takes what
-    has arrived and ends. Either way, the next start continues from `checkpoint`.
-    """
+    table: VersionedTable
+    writer: DataStreamWriter
 
-    checkpoint: str
-    interval: str | None = None
-    batches_per_compaction: int = 100
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a stream from this consumer's position."""
-        set_where_unset(spark, DEFAULT_SETTINGS)
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+def table_writer(
+    stream: DataFrame,
+    tables: Sequence[VersionedTable],
+    apply: Callable[[DataFrame, Batch], None],
+    batches_per_compaction: int = BATCHES_PER_COMPACTION,
+) -> DataStreamWriter:
+    """Have `apply` bring `tables` up to date with each batch, and publish its receipt in them.
 
-    def maintain(
-        self,
-        stream: DataFrame,
-        tables: Sequence[VersionedTable],
-        apply: Callable[[DataFrame, Batch], None],
-        output_mode: str = "append",
-    ) -> StreamingQuery:
-        """Have `apply` bring `tables` up to date with each batch, and publish its receipt in them.
-
-        A batch that all tables hold is skipped. The stream is their only writer, so it also merges
-        their small files from time to time.
-        """
-
-        def run_batch(rows: DataFrame, number: int) -> None:
-            spark = rows.sparkSession
-            batch = Batch(spark.sparkContext.getLocalProperty(_STREAM_ID_PROPERTY), number)
-            # Stateful streams turn adaptive execution off; the batch jobs in here need it for skew.
-            with setting(spark, "spark.sql.adaptive.enabled", "true"):
-                if all(map(batch.is_in, tables)):
-                    # Reading the batch is what lets the stream's own state catch up.
-                    rows.write.format("noop").mode("append").save()
-                else:
-                    apply(rows, batch)
-            if (number + 1) % self.batches_per_compaction == 0:
-                for table in tables:
-                    compact(table)
-
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(run_batch)
-        return self.start(stream.sparkSession, writer)
+    A batch that all tables hold is skipped. The stream is their only writer, so it also merges
+    their small files from time to time.
+    """
+
+    def run_batch(rows: DataFrame, number: int) -> None:
+        spark = rows.sparkSession
+        batch = Batch(spark.sparkContext.getLocalProperty(_STREAM_ID_PROPERTY), number)
+        # Stateful streams turn adaptive execution off; the batch jobs in here need it for skew.
+        with setting(spark, "spark.sql.adaptive.enabled", "true"):
+            if all(map(batch.is_in, tables)):
+                # Reading the batch is what lets the stream's own state catch up.
+                rows.write.format("noop").mode("append").save()
+            else:
+                apply(rows, batch)
+        if (number + 1) % batches_per_compaction == 0:
+            for table in tables:
+                compact(table)
+
+    apply_default_settings(stream.sparkSession)
+    return stream.writeStream.foreachBatch(run_batch)

@@ -6,8 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from rowtide.session import apply_default_settings
 
-def first_deliveries(
+
+def without_repeats(
     changes: DataFrame, keys: Sequence[str], horizon: str | None = None
 ) -> DataFrame:
     """A stream of changes without its repeats, also those that come after a restart.
@@ -17,6 +19,7 @@ def first_deliveries(
     guarantees a greatest delay, give it as `horizon`, such as "7 days": older events are then
     forgotten, and any that still arrives is dropped.
     """
+    apply_default_settings(changes.sparkSession)
     event = [*keys, "lsn"]
     if horizon is None:
         return changes.dropDuplicates(event)

@@ -12,17 +12,51 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.amounts import total
-from rowtide.functions.times import epoch_periods
+from rowtide.functions.times import epoch_periods, in_micros
 from rowtide.operators.changes import INSERT, has_op
-from rowtide.operators.merge import rewrite_matches
+from rowtide.operators.joins import lookup
+from rowtide.operators.merge import rewrite_files
 from rowtide.session import cached
 from rowtide.shop import order_amount
 from rowtide.sinks.versioned import VersionedTable
-from rowtide.streaming.consumer import Batch, Consumer
-from rowtide.streaming.dedupe import first_deliveries
+from rowtide.streaming.consumer import Batch, LiveTable, table_writer
+from rowtide.streaming.dedupe import without_repeats
+
+
+def live_digests(
+    changes: DataFrame,
+    keys: Sequence[str],
+    path: str,
+    gap: timedelta = timedelta(minutes=30),
+    horizon: str | None = None,
+) -> LiveTable:
+    """One row per customer and run of new orders no more than `gap` apart.
+
+    A late order can extend a digest, or join two into one.
+    """
+    gap_micros = in_micros(gap)
+    named_inserts = changes.where(has_op(INSERT) & F.isnotnull("after_row.customer_name"))
+    amount = order_amount("after_row").alias("amount")
+    orders = named_inserts.select(*keys, "lsn", "commit_time", "after_row.customer_name", amount)
+    table = VersionedTable(changes.sparkSession, path, cluster_by=["last_time", "customer_name"])
+    table.create(_spans(orders, gap_micros).schema)
+
+    def merge(new_orders: DataFrame, batch: Batch) -> None:
+        with cached(_spans(new_orders, gap_micros)) as spans:
+            earliest = spans.agg(F.unix_micros(F.min("first_time"))).first()[0]
+            if earliest is None:
+                return
+            recent = F.col("last_time") >= F.timestamp_micros(F.lit(earliest - gap_micros))
+            rewrite_files(
+                table,
+                affected=lambda stored: _within_reach(stored.where(recent), spans, gap_micros),
+                resolve=lambda stored: _join_close_spans(stored.unionByName(spans), gap_micros),
+                notes=batch.receipt,
+            )
+
+    return LiveTable(table, table_writer(without_repeats(orders, keys, horizon), [table], merge))
 
 
 def _bundle(spans: DataFrame, label: Column) -> DataFrame:
@@ -42,47 +76,17 @@ def _spans(orders: DataFrame, gap_micros: int) -> DataFrame:
     return _bundle(singles, epoch_periods(placed, gap_micros))
 
 
-def _join_close_spans(spans: DataFrame, gap_micros: int) -> DataFrame:
-    in_order = Window.partitionBy("customer_name").orderBy("first_time")
-    reach = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.unix_micros("first_time") - F.unix_micros(reach) > gap_micros
-    return _bundle(spans.withColumn("opens", opens), F.count_if("opens").over(in_order))
-
-
-def maintain_digests(
-    changes: DataFrame,
-    keys: Sequence[str],
-    table: VersionedTable,
-    consumer: Consumer,
-    gap: timedelta = timedelta(minutes=30),
-    horizon: str | None = None,
-) -> StreamingQuery:
-    """Keep one row per customer and run of new orders no more than `gap` apart.
-
-    A late order can extend a digest, or join two into one.
-    """
-    gap_micros = gap // timedelta(microseconds=1)
-    inserts = changes.where(has_op(INSERT) & F.isnotnull("after_row.customer_name")).select(
-        *keys, "lsn", "commit_time", "after_row.customer_name", order_amount("after_row").alias("amount")
-    )
-    within_reach = (F.unix_micros("last_time") >= F.col("earliest") - gap_micros) & (
-        F.unix_micros("first_time") <= F.col("latest") + gap_micros
+def _within_reach(digests: DataFrame, spans: DataFrame, gap_micros: int) -> DataFrame:
+    reach = spans.groupBy("customer_name").agg(
+        (F.unix_micros(F.min("first_time")) - gap_micros).alias("earliest"),
+        (F.unix_micros(F.max("last_time")) + gap_micros).alias("latest"),
     )
+    overlaps = F.expr("unix_micros(last_time) >= earliest AND unix_micros(first_time) <= latest")
+    return lookup(digests, reach, ["customer_name"], "left_semi", overlaps)
 
-    def merge(orders: DataFrame, batch: Batch) -> None:
-        with cached(_spans(orders, gap_micros)) as spans:
-            table.create(spans.schema)
-            extents = spans.groupBy("customer_name").agg(
-                F.unix_micros(F.min("first_time")).alias("earliest"),
-                F.unix_micros(F.max("last_time")).alias("latest"),
-            )
-            rewrite_matches(
-                table,
-                extents,
-                ["customer_name"],
-                lambda stored: _join_close_spans(stored.unionByName(spans), gap_micros),
-                where=within_reach,
-                notes=batch.receipt,
-            )
 
-    return consumer.maintain(first_deliveries(inserts, keys, horizon), [table], merge)
+def _join_close_spans(spans: DataFrame, gap_micros: int) -> DataFrame:
+    in_order = Window.partitionBy("customer_name").orderBy("first_time")
+    reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.unix_micros("first_time") - F.unix_micros(reached) > gap_micros
+    return _bundle(spans.withColumn("opens", opens), F.count_if("opens").over(in_order))

@@ -1,66 +1,64 @@
-"""One log, two consumers: the lake and the notifications."""
+"""Several consumers of one log, side by side."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from typing import Self
 
-from rowtide.functions.text import Template
-from rowtide.spec import TableSpec
-from rowtide.streaming.consumer import CONTINUOUSLY, Consumer
-from rowtide.streaming.ingest import start_ingest
-from rowtide.streaming.notifier import Notifier
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from rowtide.streaming.consumer import BACK_TO_BACK, Consumer
 
 _WATCH_SECONDS = 1
 
 
 class FanOut:
-    """Runs the lake ingest and the notifier side by side for the length of a `with` block.
+    """Runs named streams for the length of a `with` block.
 
-    Each has its own checkpoint under `path`, so one can fall behind, fail or be restarted without
-    the other noticing.
+    Each has its own position, in the folder of its name under `checkpoints`, so one can fall
+    behind or be restarted without the others noticing.
     """
 
     def __init__(
         self,
-        records: DataFrame,
-        spec: TableSpec,
-        template: Template,
-        path: str,
-        interval: str | None = CONTINUOUSLY,
+        writers: Mapping[str, DataStreamWriter],
+        checkpoints: str,
+        interval: str | None = BACK_TO_BACK,
     ) -> None:
-        self._records = records
-        self._path = path
+        self._writers = writers
+        self._checkpoints = checkpoints
         self._interval = interval
-        self.notifier = Notifier.at(records.sparkSession, path, spec, template)
+        self.running: dict[str, StreamingQuery] = {}
 
-    def __enter__(self) -> FanOut:
-        lake_path, spec = f"{self._path}/lake", self.notifier.spec
-        self.ingest = start_ingest(self._records, spec, lake_path, self._consumer("lake"))
+    def __enter__(self) -> Self:
         try:
-            self.start_notifier()
+            for name in self._writers:
+                self.start(name)
         except Exception:
-            self.ingest.query.stop()
+            self.__exit__()
             raise
         return self
 
     def __exit__(self, *_exception: object) -> None:
-        self.ingest.query.stop()
-        self.notifying.stop()
+        for name in list(self.running):
+            self.stop(name)
+
+    def start(self, name: str) -> None:
+        """Start a consumer from its stored position."""
+        consumer = Consumer(f"{self._checkpoints}/{name}")
+        self.running[name] = consumer.start(self._writers[name], self._interval)
 
-    def start_notifier(self) -> None:
-        """Start the notifier, or start it again from its stored position."""
-        self.notifying = self.notifier.start(self._records, self._consumer("notifier"))
+    def stop(self, name: str) -> None:
+        """Stop one consumer and leave the others running."""
+        self.running.pop(name).stop()
 
     def catch_up(self) -> None:
-        """Wait until both consumers have handled everything that has arrived."""
-        self.ingest.query.processAllAvailable()
-        self.notifying.processAllAvailable()
+        """Wait until the running consumers have handled everything that has arrived."""
+        for query in self.running.values():
+            query.processAllAvailable()
 
     def wait(self) -> None:
-        """Wait until both consumers have ended. Raises as soon as either fails."""
-        running = [self.ingest.query, self.notifying]
-        while running:
-            running = [query for query in running if not query.awaitTermination(_WATCH_SECONDS)]
-
-    def _consumer(self, name: str) -> Consumer:
-        return Consumer(f"{self._path}/checkpoints/{name}", self._interval)
+        """Wait until all consumers have ended. Raises as soon as one fails."""
+        active = list(self.running.values())
+        while active:
+            active = [query for query in active if not query.awaitTermination(_WATCH_SECONDS)]

@@ -3,41 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from rowtide.operators.envelope import AFTER, after_images, decode, has_row_version
+from rowtide.sinks.delta import DeltaLake
 from rowtide.sinks.lake import Lake
 from rowtide.sources.change_log import of_topic
 from rowtide.spec import TableSpec
-from rowtide.streaming.consumer import Consumer
 
 METRICS = "lake_ingest"
 
 
-@dataclass(frozen=True)
-class Ingest:
-    """A running ingest and the lake that it feeds."""
-
-    query: StreamingQuery
-    lake: Lake
-
-    def finish(self) -> Lake:
-        """Wait until the ingest has ended."""
-        self.query.awaitTermination()
-        return self.lake
-
-
-def start_ingest(
+def lake_ingest(
     records: DataFrame,
     spec: TableSpec,
-    lake_path: str,
-    consumer: Consumer,
+    lake: Lake | DeltaLake,
     lineage: Sequence[Column | str] = (),
-) -> Ingest:
+) -> DataStreamWriter:
     """Append every version of a table's rows to the lake, exactly once per record.
 
     The stream has no state and no shuffle, and no message can stop it. It may be restarted with a
@@ -50,6 +35,4 @@ def start_ingest(
         F.min("log_offset").alias("first_offset"),
         F.max("log_offset").alias("last_offset"),
     )
-    rows = after_images(decoded, spec, lineage)
-    lake = Lake(records.sparkSession, lake_path, rows.schema)
-    return Ingest(consumer.start(lake.spark, lake.stream_writer(rows)), lake)
+    return lake.stream_writer(after_images(decoded, spec, lineage))

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from rowtide.functions.text import Template
 from rowtide.operators.changes import INSERT, has_op
@@ -19,31 +18,23 @@ from rowtide.session import cached
 from rowtide.sinks.versioned import VersionedTable
 from rowtide.sources.change_log import POSITION, RECORD_COLUMNS, of_topic
 from rowtide.spec import TableSpec
-from rowtide.streaming.consumer import Batch, Consumer
+from rowtide.streaming.consumer import Batch, table_writer
 
 
-@dataclass(frozen=True)
 class Notifier:
-    """Writes a notification per sound insert to `outbox`, and faulty records to `quarantine`."""
-
-    spec: TableSpec
-    template: Template
-    outbox: VersionedTable
-    quarantine: VersionedTable
-
-    @classmethod
-    def at(cls, spark: SparkSession, path: str, spec: TableSpec, template: Template) -> Notifier:
-        """A notifier whose two tables lie under one folder."""
-        outbox, quarantine = (VersionedTable(spark, f"{path}/{n}") for n in ("outbox", "quarantine"))
-        return cls(spec, template, outbox, quarantine)
-
-    def start(
-        self,
-        records: DataFrame,
-        consumer: Consumer,
-        after_write: Callable[[Batch], None] | None = None,
-    ) -> StreamingQuery:
-        """Start notifying. A batch that is run again after a crash is not written twice.
+    """Writes a notification per sound insert to `outbox`, and faulty records to `quarantine`.
+
+    Both tables lie under `path`. Snapshot reads, updates, deletes and tombstones notify nobody.
+    """
+
+    def __init__(self, records: DataFrame, spec: TableSpec, template: Template, path: str) -> None:
+        self.outbox = VersionedTable(records.sparkSession, f"{path}/outbox")
+        self.quarantine = VersionedTable(records.sparkSession, f"{path}/quarantine")
+        self._triaged = _triage(records, spec, template)
+        self._tables = {"dead_letter": self.quarantine, "notification": self.outbox}
+
+    def writer(self, after_write: Callable[[Batch], None] | None = None) -> DataStreamWriter:
+        """The stream to run. A batch that comes again after a crash is not written twice.
 
         `after_write` runs once a batch is stored and before its position is, for example to wake
         the sender.
@@ -51,26 +42,29 @@ class Notifier:
 
         def store(triaged: DataFrame, batch: Batch) -> None:
             with cached(triaged):
-                for table, kind in ((self.quarantine, "dead_letter"), (self.outbox, "notification")):
+                for kind, table in self._tables.items():
                     batch.append_once(table, triaged.where(F.isnotnull(kind)).select(f"{kind}.*"))
             if after_write:
                 after_write(batch)
 
-        return consumer.maintain(self._triage(records), [self.quarantine, self.outbox], store)
+        for kind, table in self._tables.items():
+            table.create(self._triaged.schema[kind].dataType)
+        return table_writer(self._triaged, list(self._tables.values()), store)
+
 
-    def _triage(self, records: DataFrame) -> DataFrame:
-        """Parse once, and keep only what will be written: a notification or a dead letter."""
-        decoded = decode(of_topic(records, self.spec.topic), self.spec, AFTER)
-        notification = F.struct(
-            *POSITION,
-            *key_columns(self.spec),
-            notification_id(self.spec).alias("notification_id"),
-            notification_body(self.spec, self.template).alias("body"),
-        )
-        return decoded.where(is_rejected() | has_op(INSERT)).select(
-            F.when(is_sound(), notification).alias("notification"),
-            F.when(is_rejected(), F.struct(*RECORD_COLUMNS, rejection_reason())).alias("dead_letter"),
-        )
+def _triage(records: DataFrame, spec: TableSpec, template: Template) -> DataFrame:
+    """Parse once, and keep only what will be written: a notification or a dead letter."""
+    notification = F.struct(
+        *POSITION,
+        *key_columns(spec),
+        notification_id(spec).alias("notification_id"),
+        notification_body(spec, template).alias("body"),
+    )
+    decoded = decode(of_topic(records, spec.topic), spec, AFTER)
+    return decoded.where(is_rejected() | has_op(INSERT)).select(
+        F.when(is_sound(), notification).alias("notification"),
+        F.when(is_rejected(), F.struct(*RECORD_COLUMNS, rejection_reason())).alias("dead_letter"),
+    )
 
 
 def from_committed(records: DataFrame, commits: DataFrame, group: str, topic: str) -> DataFrame:
@@ -86,5 +80,5 @@ def from_committed(records: DataFrame, commits: DataFrame, group: str, topic: st
         return records
     partition, offset = F.col("log_partition"), F.col("log_offset")
     start = F.map_from_arrays(F.lit(list(starts)), F.lit(list(starts.values())))[partition]
-    unread = (offset >= min(starts.values())) & (offset >= start)
-    return records.where(~partition.isin(list(starts)) | unread)
+    candidates = records.where(~partition.isin(list(starts)) | (offset >= min(starts.values())))
+    return candidates.where(start.isNull() | (offset >= start))

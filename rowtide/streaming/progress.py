@@ -36,7 +36,7 @@ class _Recorder(StreamingQueryListener):
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
         with self._changed:
-            self._running.add(event.runId)
+            self._running.add(str(event.runId))
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         progress = event.progress
@@ -57,13 +57,13 @@ class _Recorder(StreamingQueryListener):
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         with self._changed:
-            self._running.discard(event.runId)
+            self._running.discard(str(event.runId))
             self._changed.notify_all()
 
     def flush(self, still_active: set[str]) -> None:
         """Wait for the last events of the streams that have ended; events arrive with a delay."""
         with self._changed:
-            self._changed.wait_for(lambda: set(map(str, self._running)) <= still_active, _FLUSH_SECONDS)
+            self._changed.wait_for(lambda: self._running <= still_active, _FLUSH_SECONDS)
 
 
 @contextmanager

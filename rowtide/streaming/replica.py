@@ -6,44 +6,43 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.operators.changes import DELETE, distinct_events, has_op
 from rowtide.operators.envelope import AFTER, sound_changes
-from rowtide.operators.merge import rewrite_matches, upsert
+from rowtide.operators.joins import lookup
+from rowtide.operators.merge import rewrite_files, upsert
 from rowtide.operators.ordered import SlicedWindow, next_row
 from rowtide.operators.state import latest_versions
 from rowtide.session import cached
 from rowtide.sinks.versioned import VersionedTable
 from rowtide.sources.change_log import POSITION
 from rowtide.spec import TableSpec
-from rowtide.streaming.consumer import Batch, Consumer
+from rowtide.streaming.consumer import Batch, LiveTable, table_writer
 
 
-def maintain_replica(
-    records: DataFrame, spec: TableSpec, table: VersionedTable, consumer: Consumer
-) -> StreamingQuery:
-    """Keep one row per key in `table`: its latest version by `lsn`, from a raw log.
+def live_replica(records: DataFrame, spec: TableSpec, path: str) -> LiveTable:
+    """One row per key of a captured table: its latest version by `lsn`, from a raw log.
 
     A deleted key stays as a row marked `deleted`, or a late update would bring it back.
     """
-    changes = sound_changes(records, spec, AFTER).select(*spec.keys, "lsn", "op", "after_row", *POSITION)
+    changes = sound_changes(records, spec, AFTER)
+    changes = changes.select(*spec.keys, "lsn", "op", "after_row", *POSITION)
+    table = VersionedTable(records.sparkSession, path, cluster_by=spec.keys)
+    table.create(latest_versions(changes, spec.keys, POSITION).schema)
 
     def merge(rows: DataFrame, batch: Batch) -> None:
         latest = latest_versions(rows, spec.keys, POSITION)
         upsert(table, latest, spec.keys, ["lsn", *POSITION], notes=batch.receipt)
 
-    return consumer.maintain(changes, [table], merge)
+    return LiveTable(table, table_writer(changes, [table], merge))
 
 
-def maintain_history(
-    changes: DataFrame, keys: Sequence[str], table: VersionedTable, consumer: Consumer
-) -> StreamingQuery:
-    """Keep one row per event in `table`, valid until the key's next event by `lsn`.
+def live_history(changes: DataFrame, keys: Sequence[str], path: str) -> LiveTable:
+    """One row per event, valid until the key's next event by `lsn`.
 
     Deletes are kept as rows marked `deleted`, so that one which arrives early still closes the
-    version before it. A batch relinks only each key's rows from its earliest new event on, not
-    the key's whole past.
+    version before it. Closed versions are filed apart from open ones and in the order in which
+    they closed, so a batch reads and rewrites them only as far back as its latest straggler.
     """
     unlinked = changes.select(
         *keys,
@@ -54,27 +53,41 @@ def maintain_history(
         "after_row.*",
         has_op(DELETE).alias("deleted"),
     )
-    still_open = F.isnull("next_lsn") | (F.col("next_lsn") >= F.col("earliest_new_lsn"))
+    table = VersionedTable(changes.sparkSession, path, cluster_by=["next_lsn", *keys])
+    table.create(unlinked.schema)
 
     def merge(events: DataFrame, batch: Batch) -> None:
         with cached(events):
-            earliest = events.groupBy(*keys).agg(F.min("lsn").alias("earliest_new_lsn"))
-            rewrite_matches(
-                table,
-                earliest,
-                keys,
-                lambda stored: _linked(stored.unionByName(events), keys),
-                where=still_open,
-                notes=batch.receipt,
-            )
-
-    table.create(unlinked.schema)
-    return consumer.maintain(unlinked, [table], merge)
-
-
-def _linked(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+            first_lsn = events.agg(F.min("lsn")).first()[0]
+            if first_lsn is not None:
+                rewrite_files(
+                    table,
+                    affected=lambda stored: _reaching(stored, events, keys, first_lsn),
+                    resolve=lambda stored: _relinked(stored.unionByName(events), keys),
+                    notes=batch.receipt,
+                )
+
+    return LiveTable(table, table_writer(unlinked, [table], merge))
+
+
+def _reaching(
+    stored: DataFrame, events: DataFrame, keys: Sequence[str], first_lsn: int
+) -> DataFrame:
+    """The stored versions that had not ended before their key's earliest new event."""
+    is_open, end = F.isnull("next_lsn"), F.col("next_lsn")
+    earliest = events.groupBy(*keys).agg(F.min("lsn").alias("earliest_new"))
+    candidates = stored.where(is_open | (end >= first_lsn))
+    return lookup(candidates, earliest, keys, "left_semi", is_open | (end >= F.col("earliest_new")))
+
+
+def _relinked(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """End each version at the next of these, unless it ends sooner at one in another file."""
     scanned = SlicedWindow.fit(versions, keys, ["lsn"]).scan(
         distinct_events(versions, keys), successor=next_row("lsn", "valid_from")
     )
-    links = {"next_lsn": F.col("successor.lsn"), "valid_to": F.col("successor.valid_from")}
+    sooner = F.isnull("next_lsn") | (F.col("successor.lsn") < F.col("next_lsn"))
+    links = {
+        "next_lsn": F.least("next_lsn", "successor.lsn"),
+        "valid_to": F.when(sooner, F.col("successor.valid_from")).otherwise(F.col("valid_to")),
+    }
     return scanned.withColumns(links).drop("successor")

@@ -1,4 +1,4 @@
-"""Running totals in stored tables. Without a watermark, a late event corrects its own hour."""
+"""Running totals in stored tables. Without a `horizon`, any late event corrects its own window."""
 
 from __future__ import annotations
 
@@ -6,43 +6,41 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.amounts import total
-from rowtide.operators.commission import commission_movements
-from rowtide.operators.envelope import capture_delay_ms, decode, is_rejected, is_sound
+from rowtide.operators.commission import MOVEMENT_SCHEMA, commission_movements
+from rowtide.operators.envelope import capture_delay_ms, decode, is_rejected, is_sound, is_tombstone
 from rowtide.operators.merge import add_to_totals, upsert
 from rowtide.operators.sales import net_amount
 from rowtide.shop import is_sold, order_units
 from rowtide.sinks.versioned import VersionedTable
 from rowtide.spec import TableSpec
-from rowtide.streaming.consumer import Batch, Consumer
-from rowtide.streaming.dedupe import first_deliveries
+from rowtide.streaming.consumer import Batch, LiveTable, table_writer
+from rowtide.streaming.dedupe import without_repeats
 
 
-def _store_windows(
-    windows: DataFrame, groups: Sequence[str], count: str, table: VersionedTable, consumer: Consumer
-) -> StreamingQuery:
+def _live_windows(windows: DataFrame, groups: Sequence[str], count: str, path: str) -> LiveTable:
     """Upsert the windows that each batch changed. A window's `count` only grows, so it dates it."""
     keys = [*groups, "window_start"]
     figures = [name for name in windows.columns if name not in (*groups, "window")]
     rows = windows.withColumn("window_start", F.col("window.start")).select(*keys, *figures)
+    table = VersionedTable(rows.sparkSession, path, cluster_by=["window_start", *groups])
+    table.create(rows.schema)
 
     def merge(changed: DataFrame, batch: Batch) -> None:
         upsert(table, changed, keys, [count], notes=batch.receipt)
 
-    return consumer.maintain(rows, [table], merge, output_mode="update")
+    return LiveTable(table, table_writer(rows, [table], merge).outputMode("update"))
 
 
-def maintain_net_sales(
+def live_net_sales(
     changes: DataFrame,
     keys: Sequence[str],
-    table: VersionedTable,
-    consumer: Consumer,
+    path: str,
     width: str = "1 hour",
     horizon: str | None = None,
-) -> StreamingQuery:
-    """Keep the net change in units and order value per window of commit time."""
+) -> LiveTable:
+    """The net change in units and order value per window of commit time."""
     effects = changes.select(
         *keys,
         "lsn",
@@ -51,7 +49,7 @@ def maintain_net_sales(
         net_amount().alias("amount"),
     )
     windows = (
-        first_deliveries(effects, keys, horizon)
+        without_repeats(effects, keys, horizon)
         .groupBy(F.window("commit_time", width))
         .agg(
             F.count("*").alias("n_events"),
@@ -59,43 +57,40 @@ def maintain_net_sales(
             total("amount").alias("net_amount"),
         )
     )
-    return _store_windows(windows, [], "n_events", table, consumer)
+    return _live_windows(windows, [], "n_events", path)
 
 
-def maintain_log_health(
-    records: DataFrame,
-    spec: TableSpec,
-    table: VersionedTable,
-    consumer: Consumer,
-    width: str = "1 hour",
-) -> StreamingQuery:
-    """Keep throughput, rejects and the worst capture delay per topic and window of log time."""
+def live_log_health(
+    records: DataFrame, spec: TableSpec, path: str, width: str = "1 hour"
+) -> LiveTable:
+    """Throughput, rejects and the worst capture delay per topic and window of log time."""
     windows = (
         decode(records, spec)
         .groupBy("topic", F.window("log_time", width))
         .agg(
             F.count("*").alias("n_records"),
-            F.count_if(F.isnull("msg_value")).alias("n_tombstones"),
+            F.count_if(is_tombstone()).alias("n_tombstones"),
             F.count_if(is_rejected()).alias("n_rejected"),
             F.max(F.when(is_sound(), capture_delay_ms())).alias("max_delay_ms"),
         )
     )
-    return _store_windows(windows, ["topic"], "n_records", table, consumer)
+    return _live_windows(windows, ["topic"], "n_records", path)
 
 
-def maintain_commission(
+def live_commission(
     changes: DataFrame,
     rates: DataFrame,
     keys: Sequence[str],
-    table: VersionedTable,
-    consumer: Consumer,
+    path: str,
     horizon: str | None = None,
-) -> StreamingQuery:
-    """Keep net sales and commission per product. Only events that touch a sale are remembered."""
+) -> LiveTable:
+    """Net sales and commission per product. Only events that touch a sale are remembered."""
     touching = changes.where(is_sold("before_row") | is_sold("after_row"))
     images = touching.select(*keys, "lsn", "commit_time", "before_row", "after_row")
+    table = VersionedTable(changes.sparkSession, path, cluster_by=["product_name"])
+    table.create(MOVEMENT_SCHEMA)
 
     def add(events: DataFrame, batch: Batch) -> None:
         add_to_totals(table, commission_movements(events, rates), ["product_name"], batch.receipt)
 
-    return consumer.maintain(first_deliveries(images, keys, horizon), [table], add)
+    return LiveTable(table, table_writer(without_repeats(images, keys, horizon), [table], add))
