@@ -3,48 +3,51 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rowtide.sinks.versioned import FILE, ROW_IN_FILE, Version, VersionedTable, by_file
+from rowtide.sinks.versioned import FILE, ROW_IN_FILE, Version, VersionedTable
 
 TARGET_BYTES = 128 * 1024 * 1024
 
 _LAST_OUTPUT = "last_compaction_output"
 
 
-def _rate_files(table: VersionedTable, version: Version, target_bytes: int) -> DataFrame:
-    """The table's files. `compact` marks those under half the target that have such a neighbour."""
-    small = F.col("bytes") * 2 < target_bytes
+def _sized_files(table: VersionedTable, version: Version, target_bytes: int) -> DataFrame:
+    """The table's files with their `partition` folder; `small` ones are under half the target."""
     partition = F.split_part(FILE, F.lit("/"), F.lit(2)) if table.partition_by else F.lit("")
-    files = table.files(version).withColumn("partition", partition)
-    crowded = files.groupBy("partition").agg((F.count_if(small) > 1).alias("crowded"))
-    return files.join(crowded, "partition").select(
-        FILE, "bytes", (small & F.col("crowded")).alias("compact")
-    )
+    small = F.col("bytes") * 2 < target_bytes
+    return table.files(version).withColumns({"partition": partition, "small": small})
+
+
+def _mergeable(files: DataFrame) -> list[Row]:
+    """The small files that have another in their partition. This is a listing, not table data."""
+    small = files.where("small").collect()
+    neighbours = Counter(file.partition for file in small)
+    return [file for file in small if neighbours[file.partition] > 1]
 
 
 def file_layout(
     table: VersionedTable, target_bytes: int = TARGET_BYTES, **statistics: Column
 ) -> DataFrame:
-    """One row per data file: its rows, its size and whether compaction would rewrite it.
+    """One row per data file: its rows, its size and whether it is one to `compact`.
 
     `statistics` are further aggregates over each file's rows.
     """
     version = table.version()
+    files = _sized_files(table, version, target_bytes)
+    crowded = sorted({file.partition for file in _mergeable(files)})
     aggregates = [value.alias(name) for name, value in statistics.items()]
     contents = table.locate(version).groupBy(FILE).agg(F.count("*").alias("n_rows"), *aggregates)
-    return (
-        _rate_files(table, version, target_bytes)
-        .join(contents, FILE, "left")
-        .select(
-            F.substring_index(FILE, "/", -1).alias("file_name"),
-            F.col("bytes").alias("file_bytes"),
-            F.zeroifnull("n_rows").alias("n_rows"),
-            *statistics,
-            "compact",
-        )
+    return files.join(contents, FILE, "left").select(
+        F.substring_index(FILE, "/", -1).alias("file_name"),
+        F.col("bytes").alias("file_bytes"),
+        F.zeroifnull("n_rows").alias("n_rows"),
+        *statistics,
+        (F.col("small") & F.col("partition").isin(crowded)).alias("compact"),
     )
 
 
@@ -55,20 +58,20 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_BYTES) -> int:
     nothing, nothing is rewritten. Readers see the old files or the new ones, never a mix.
     """
     base = table.version()
-    small = by_file(_rate_files(table, base, target_bytes).where("compact"), bytes=F.max("bytes"))
-    if {name.rpartition("/")[0] for name in small} <= set(base.notes.get(_LAST_OUTPUT, ())):
+    files = _mergeable(_sized_files(table, base, target_bytes))
+    names = [unquote(file[FILE]) for file in files]
+    if {name.rpartition("/")[0] for name in names} <= set(base.notes.get(_LAST_OUTPUT, ())):
         return 0
 
-    n_files = math.ceil(sum(file.bytes for file in small.values()) / target_bytes)
     # Ranges that end in a row's place are even under any skew, and keep neighbours together.
-    order = [*filter(None, [table.partition_by]), *table.cluster_by, FILE, ROW_IN_FILE]
+    order = [*table.layout, FILE, ROW_IN_FILE]
     rows = (
-        table.locate(base, small)
+        table.locate(base, names)
         .withColumn(FILE, F.xxhash64(FILE))
-        .repartitionByRange(n_files, *order)
+        .repartitionByRange(math.ceil(sum(file.bytes for file in files) / target_bytes), *order)
         .sortWithinPartitions(*order)
         .drop(FILE, ROW_IN_FILE)
     )
-    draft = table.stage_files(base, small, rows)
+    draft = table.stage_files(base, names, rows)
     table.publish(draft, {_LAST_OUTPUT: sorted(set(draft.paths) - set(base.paths))})
-    return len(small)
+    return len(names)

@@ -145,25 +145,25 @@ def sound_changes(records: DataFrame, spec: TableSpec, images: Collection[str] =
     return sound.select(*records.columns, *key_columns(spec), "lsn", "op", commit_time(), *rows)
 
 
-def has_row_version(spec: TableSpec) -> Column:
-    """Whether a decoded record has an after image with a key, whatever else is wrong with it."""
-    return all_present(f"after.`{name}`" for name in spec.keys)
-
-
 def after_images(
     decoded: DataFrame, spec: TableSpec, lineage: Sequence[Column | str] = (), exact: bool = False
 ) -> DataFrame:
-    """One typed row per decoded record with a keyed after image, led by the `lineage` columns."""
-    versions = decoded.where(has_row_version(spec))
+    """One typed row per decoded record with a keyed after image, whatever else is wrong with it.
+
+    The `lineage` columns come first. Decimals become doubles unless `exact` is set.
+    """
+    versions = decoded.where(all_present(f"after.`{name}`" for name in spec.keys))
     return versions.select(*lineage, *_typed("after", spec.fields, exact))
 
 
 def row_versions(
-    records: DataFrame, spec: TableSpec, lineage: Sequence[Column | str] = (), exact: bool = False
+    records: DataFrame, spec: TableSpec, lineage: Sequence[Column | str] = ()
 ) -> DataFrame:
     """The lake rows for a log: one per inserted, read or updated version of a table's rows.
 
-    Deletes, tombstones and unreadable messages give no row, and redeliveries give one each.
-    Decimals become doubles unless `exact` is set.
+    Deletes, tombstones and unreadable messages give no row, and redeliveries give one each. Only
+    the after image is read, so `lineage` can use the record's own columns but not the message's.
     """
-    return after_images(decode(of_topic(records, spec.topic), spec, AFTER), spec, lineage, exact)
+    payload = StructType().add("after", _image_schema(spec, whole=True))
+    messages = parse_payload(of_topic(records, spec.topic), payload)
+    return after_images(messages.selectExpr("*", "payload.after"), spec, lineage)

@@ -139,7 +139,7 @@ class SlicedWindow:
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure. Rows of a key that tie in the order come in any order."""
         values = {f"_value_{name}": measure.value for name, measure in measures.items()}
-        sliced = self._with_slice(rows).withColumns(values)
+        sliced = rows.withColumns({_SLICE: self._slice_number(), **values})
         window = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
         scanned = sliced.withColumns(
             {name: m.within(F.col(f"_value_{name}"), window) for name, m in measures.items()}
@@ -162,22 +162,28 @@ class SlicedWindow:
     def _point(self) -> Column:
         return F.array(self._key_hash(), *(F.col(name).cast("bigint") for name in self.order))
 
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Count the cuts at or before each row, by a binary search that stays in generated code."""
+    def _was_cut(self) -> Column:
+        return self._key_hash().isin(sorted({cut[0] for cut in self.cuts}))
+
+    def _slice_number(self) -> Column:
+        """The number of cuts at or before a row, by binary search; 0 if its key was not cut."""
+        if not self.cuts:
+            return F.lit(0)
         cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
-        rows = rows.withColumns({"_point": self._point(), "_cuts": cuts, _SLICE: F.lit(0)})
-        for power in reversed(range(len(self.cuts).bit_length())):
-            further = f"{_SLICE} + {2**power}"
-            step = f"if(try_element_at(_cuts, {further}) <= _point, {further}, {_SLICE})"
-            rows = rows.withColumn(_SLICE, F.expr(step))
-        return rows
+        steps = F.lit([2**power for power in reversed(range(len(self.cuts).bit_length()))])
+
+        def advance(found: Column, step: Column) -> Column:
+            further = found + step
+            reached = F.try_element_at(cuts, further) <= self._point()
+            return F.when(reached, further).otherwise(found)
+
+        return F.when(self._was_cut(), F.aggregate(steps, F.lit(0), advance)).otherwise(0)
 
     def _carried(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """For each slice of a key that was cut, the measures over the key's other slices."""
         position = F.struct(*self.order)
         parts = [m.summarise(F.col(f"_value_{n}"), position).alias(n) for n, m in measures.items()]
-        was_cut = self._key_hash().isin(sorted({cut[0] for cut in self.cuts}))
-        summaries = sliced.where(was_cut).groupBy(*self.keys, _SLICE).agg(*parts)
+        summaries = sliced.where(self._was_cut()).groupBy(*self.keys, _SLICE).agg(*parts)
         slices = Window.partitionBy(self._key_hash(), *self.keys).orderBy(_SLICE)
         return summaries.select(
             F.struct(*self.keys, _SLICE).alias(_GROUP),

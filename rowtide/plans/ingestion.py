@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 from rowtide.functions.times import utc, utc_day
 from rowtide.operators.columns import prefixed
 from rowtide.operators.compaction import compact
-from rowtide.operators.envelope import BOTH_IMAGES, commit_time, decode, row_versions
+from rowtide.operators.envelope import AFTER, BOTH_IMAGES, after_images, commit_time, decode
 from rowtide.session import shuffle_tasks, work_folder
 from rowtide.shop import MONTH_STARTS, ORDERS
 from rowtide.sinks.lake import Lake
@@ -144,7 +144,8 @@ def backfill_lake_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     The backfill runs twice, as after a doubtful first attempt: a rerun replaces its days.
     """
     lineage = [*POSITION, utc_day("log_time").alias("log_day"), "op", "lsn", commit_time()]
-    rows = row_versions(_order_log(spark, data_dir), ORDERS, lineage, exact=True)
+    messages = decode(_order_log(spark, data_dir), ORDERS, AFTER)
+    rows = after_images(messages, ORDERS, lineage, exact=True)
     table = VersionedTable(spark, work_folder(spark, "backfill"), partition_by="log_day")
     table.overwrite_partitions(rows)
     return table.read(table.overwrite_partitions(rows))

@@ -18,7 +18,7 @@ from rowtide.operators.reconcile import lake_discrepancies
 from rowtide.operators.retention import reclaimable_files
 from rowtide.operators.sales import lake_overcount
 from rowtide.operators.state import current_state, deleted_keys
-from rowtide.session import work_folder
+from rowtide.session import materialize, work_folder
 from rowtide.shop import ORDER_KEY, ORDERS, order_amount, order_units
 from rowtide.sinks.lake import Lake
 from rowtide.sinks.serving import ServingTable
@@ -44,7 +44,7 @@ def _new_lake(rows: DataFrame) -> Lake:
 
 def _in_original_files(rows: DataFrame) -> DataFrame:
     """Give each of the exported lake's writes a task of its own, and so its own file again."""
-    batches = rows.select("batch_no").distinct()
+    batches = materialize(rows.select("batch_no").distinct(), "lake-writes")
     numbered = scan_in_order(batches, [], ["batch_no"], task=sum_before(F.lit(1)))
     placed = lookup(rows, numbered, ["batch_no"], "inner")
     return placed.repartitionById(max(batches.count(), 1), F.col("task").cast("int")).drop("task")

@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Unlike Spark's default encoding, this one has statistics, so time filters skip row groups.
+TIMESTAMP_ENCODING = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and cluster settings come from `spark-submit`."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(*TIMESTAMP_ENCODING)
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
     apply_default_settings(spark)
     return spark
 
@@ -34,8 +38,6 @@ def apply_default_settings(spark: SparkSession) -> None:
         "spark.sql.files.openCostInBytes": 512 * 1024,
         # Listing a table would otherwise start one task for each of its files or folders.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_tasks(spark),
-        # Unlike Spark's default encoding, this one has statistics, so time filters skip row groups.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # A task that splits a log into a few folders need not sort the messages first.
         "spark.sql.maxConcurrentOutputFileWriters": 4,
         # Stream state lives on disk instead of the heap, and a batch uploads only what it changed.
@@ -59,7 +61,7 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     finally:
         if earlier is None:
             spark.conf.unset(name)
-        else:
+        elif earlier != value:
             spark.conf.set(name, earlier)
 
 

@@ -26,9 +26,9 @@ class Folder:
         """Whether a file or folder of this name exists."""
         return self._system.exists(self._child(name))
 
-    def has_file(self, name: str) -> bool:
-        """Whether the name exists and is not a folder."""
-        return self._system.isFile(self._child(name))
+    def is_file(self) -> bool:
+        """Whether the path turns out to name a single file."""
+        return self._system.isFile(self._root)
 
     def move(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is not taken."""

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.session import setting
+from rowtide.session import TIMESTAMP_ENCODING, setting
 from rowtide.sinks.files import Folder
 
+# A file per partition takes longer to create than to fill, so even little data is worth many tasks.
+_SMALLEST_TASK = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
+
 
 def by_partition(rows: DataFrame, column: str) -> DataFrame:
     """Arrange rows for a partitioned write: few files per value, yet many tasks for a huge one."""
@@ -18,11 +23,10 @@ def save(
     rows: DataFrame, path: str, partition_by: str | None, file_format: str = "parquet"
 ) -> None:
     """Write rows to a new folder."""
-    if partition_by is None:
-        rows.write.save(path, file_format)
-        return
-    # Creating files takes longer than filling small ones, so even little data is worth many tasks.
-    with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b"):
+    with ExitStack() as settings:
+        settings.enter_context(setting(rows.sparkSession, *TIMESTAMP_ENCODING))
+        if partition_by:
+            settings.enter_context(setting(rows.sparkSession, *_SMALLEST_TASK))
         rows.write.save(path, file_format, partitionBy=partition_by)
 
 

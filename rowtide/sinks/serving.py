@@ -30,11 +30,12 @@ class ServingTable:
     database: str
     name: str
     serving_types: bool = True
+    database_path: str | None = None
 
     @classmethod
     def in_new_database(cls, lake: Lake, name: str, serving_types: bool = True) -> ServingTable:
         """A table in a database of its own, for a run that must not meet any other."""
-        return cls(lake, f"rowtide_{uuid.uuid4().hex}", name, serving_types)
+        return cls(lake, f"rowtide_{uuid.uuid4().hex}", name, serving_types, f"{lake.path}/sql")
 
     @property
     def sql_name(self) -> str:
@@ -51,8 +52,8 @@ class ServingTable:
             raise ValueError(f"{self.sql_name} exists and does not show {self.lake.path}")
         if registered is not None and registered.get(_STATE_KEY) == state:
             return
-        home = _text(f"{self.lake.path}/database")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(self.database)} LOCATION {home}")
+        location = f"LOCATION {_text(self.database_path)}" if self.database_path else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(self.database)} {location}")
         properties = f"'{_LAKE_KEY}' = {_text(self.lake.path)}, '{_STATE_KEY}' = '{state}'"
         rows = " UNION ALL ".join(self._selects(version))
         spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name} TBLPROPERTIES ({properties}) AS {rows}")
@@ -61,7 +62,8 @@ class ServingTable:
         """Run SQL that sees every row landed so far. `args` fill its `:name` markers."""
         self.register()
         # Spark lists a table's files once per session, which would hide later batches.
-        self.lake.spark.catalog.refreshTable(self._qualified(f"{self.name}_landed"))
+        for table in (self._qualified(f"{self.name}_landed"), self.sql_name):
+            self.lake.spark.catalog.refreshTable(table)
         return self.lake.spark.sql(query, args=dict(args or {}))
 
     def _qualified(self, name: str) -> str:

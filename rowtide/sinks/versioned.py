@@ -69,6 +69,7 @@ class VersionedTable:
         self.data_path = f"{self.path}/data"
         self.partition_by = partition_by
         self.cluster_by = tuple(cluster_by)
+        self.layout = (partition_by, *cluster_by) if partition_by else self.cluster_by
         self._versions = Folder(spark, f"{self.path}/versions")
         self._data = Folder(spark, self.data_path)
 
@@ -175,8 +176,7 @@ class VersionedTable:
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Distribute rows over tasks, and so over files, in the table's layout."""
         if self.cluster_by:
-            order = [name for name in (self.partition_by, *self.cluster_by) if name]
-            return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            return rows.repartitionByRange(*self.layout).sortWithinPartitions(*self.layout)
         return by_partition(rows, self.partition_by) if self.partition_by else rows
 
     def _live_paths(self, version: Version) -> Sequence[str]:

@@ -18,10 +18,10 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the files that are in a folder or arrive there later, or else a single file."""
-    parent, _, name = path.rstrip("/").rpartition("/")
-    if Folder(spark, parent or ".").has_file(name):
+    if Folder(spark, path).is_file():
         # The file source takes a folder or a pattern, so one file is given as a pattern.
-        path = f"{parent or '.'}/{{{name}}}"
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

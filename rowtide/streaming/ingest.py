@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rowtide.operators.envelope import AFTER, after_images, decode, has_row_version
+from rowtide.operators.envelope import row_versions
 from rowtide.sinks.delta import DeltaLake
 from rowtide.sinks.lake import Lake
 from rowtide.sources.change_log import of_topic
 from rowtide.spec import TableSpec
 
-METRICS = "lake_ingest"
+READ_METRICS = "lake_ingest_read"
+WRITE_METRICS = "lake_ingest_written"
 
 
 def lake_ingest(
@@ -28,11 +29,11 @@ def lake_ingest(
     The stream has no state and no shuffle, and no message can stop it. It may be restarted with a
     `spec` that has gained columns. Each batch reports its counts in the query's progress.
     """
-    decoded = decode(of_topic(records, spec.topic), spec, AFTER).observe(
-        METRICS,
+    read = of_topic(records, spec.topic).observe(
+        READ_METRICS,
         F.count("*").alias("records_read"),
-        F.count_if(has_row_version(spec)).alias("rows_written"),
         F.min("log_offset").alias("first_offset"),
         F.max("log_offset").alias("last_offset"),
     )
-    return lake.stream_writer(after_images(decoded, spec, lineage))
+    rows = row_versions(read, spec, lineage)
+    return lake.stream_writer(rows.observe(WRITE_METRICS, F.count("*").alias("rows_written")))

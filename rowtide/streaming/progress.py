@@ -16,7 +16,7 @@ from pyspark.sql.streaming.listener import (
 )
 
 from rowtide.sinks.files import Folder
-from rowtide.streaming.ingest import METRICS
+from rowtide.streaming.ingest import READ_METRICS, WRITE_METRICS
 
 _SCHEMA = (
     "stream_id string, batch_id bigint, started_at timestamp, duration_ms bigint, "
@@ -40,17 +40,18 @@ class _Recorder(StreamingQueryListener):
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         progress = event.progress
-        counts = progress.observedMetrics.get(METRICS)
-        if counts is None:
+        if READ_METRICS not in progress.observedMetrics:
             return
+        read, written = (progress.observedMetrics[name] for name in (READ_METRICS, WRITE_METRICS))
         entry = {
             "stream_id": str(progress.id),
             "batch_id": progress.batchId,
             "started_at": progress.timestamp,
             "duration_ms": progress.batchDuration,
-            "rows_dropped": counts.records_read - counts.rows_written,
+            "rows_dropped": read.records_read - written.rows_written,
             "source_position": progress.sources[0].endOffset,
-            **counts.asDict(),
+            **read.asDict(),
+            **written.asDict(),
         }
         with suppress(FileExistsError):
             self._folder.publish_text(f"{progress.id}-{progress.batchId}.json", json.dumps(entry))

@@ -70,6 +70,13 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
     assert max(task[2] for task in tasks) == 99_999
 
 
+def test_as_many_cuts_as_a_large_cluster_needs_can_be_planned_and_run(spark):
+    rows = spark.range(4 * ordered.MAX_SLICES)
+    window = SlicedWindow.fit(rows, [], ["id"], slice_rows=4)
+    assert len(window.cuts) == ordered.MAX_SLICES
+    assert window.scan(rows, n=ordered.sum_before(F.lit(1))).where("n <> id").count() == 0
+
+
 @pytest.mark.parametrize("limit", ["none", "BROADCAST_BYTES", "BROADCAST_VERSIONS_PER_KEY"])
 def test_as_of_join_is_the_same_within_and_beyond_the_broadcast_limits(spark, monkeypatch, limit):
     random = Random(3)

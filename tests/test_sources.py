@@ -70,4 +70,4 @@ def test_default_settings_yield_to_the_callers(spark):
     session.conf.set("spark.sql.files.openCostInBytes", "123")
     apply_default_settings(session)
     assert session.conf.get("spark.sql.files.openCostInBytes") == "123"
-    assert session.conf.get("spark.sql.parquet.outputTimestampType") == "TIMESTAMP_MICROS"
+    assert "RocksDB" in session.conf.get("spark.sql.streaming.stateStore.providerClass")
