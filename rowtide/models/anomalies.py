@@ -16,6 +16,7 @@ from rowtide.session import materialize
 from rowtide.spec import TableSpec
 
 OUTAGE = "capture_outage"
+BULK_INSERT = "bulk_insert"
 FLASH_SALE = "flash_sale"
 MASS_DELETE = "mass_delete"
 
@@ -25,6 +26,8 @@ SURGE_FACTOR = 2.0
 SILENCE_FACTOR = 0.1
 # With fewer weeks than this, an hour is compared with the same hour of all days.
 MIN_WEEKS = 4
+# A longer silence means that the topic was not in use, or that a record has a stray timestamp.
+LONGEST_OUTAGE_HOURS = 28 * 24
 
 _MAD_TO_DEVIATION = 1.4826
 _SERIES = ("topic", "kind")
@@ -40,7 +43,7 @@ def hourly_counts(records: DataFrame, spec: TableSpec) -> DataFrame:
     def tick(kind: Column, moment: Column) -> Column:
         return F.struct(kind.alias("kind"), epoch_periods(moment, MICROS_PER_HOUR).alias("hour"))
 
-    business = F.when(has_op(INSERT), FLASH_SALE).when(has_op(DELETE), MASS_DELETE)
+    business = F.when(has_op(INSERT), BULK_INSERT).when(has_op(DELETE), MASS_DELETE)
     ticks = F.array(
         tick(F.lit(OUTAGE), F.col("log_time")),
         tick(F.when(is_sound(), business), commit_time()),
@@ -48,12 +51,14 @@ def hourly_counts(records: DataFrame, spec: TableSpec) -> DataFrame:
     counted = decode(records, spec).select("topic", F.inline(ticks)).dropna()
     counts = counted.groupBy(*_SERIES, "hour").agg(F.count("*").alias("observed"))
     counts = materialize(counts, "hourly-counts")
+    hour = F.col("hour")
+    resumed = F.lead(hour).over(Window.partitionBy("topic").orderBy(hour))
+    silent_until = F.when(resumed - hour <= LONGEST_OUTAGE_HOURS, resumed - 1).otherwise(hour)
     hours = (
         counts.where(F.col("kind") == OUTAGE)
-        .groupBy("topic")
-        .agg(F.sequence(F.min("hour"), F.max("hour")).alias("hours"))
-        .select("topic", F.explode("hours").alias("hour"))
-        .withColumn("kind", F.explode(F.lit([OUTAGE, FLASH_SALE, MASS_DELETE])))
+        .withColumn("silent_until", silent_until)
+        .select("topic", F.explode(F.sequence(hour, "silent_until")).alias("hour"))
+        .withColumn("kind", F.explode(F.lit([OUTAGE, BULK_INSERT, MASS_DELETE])))
     )
     return hours.join(counts, [*_SERIES, "hour"], "left").fillna(0, "observed")
 
@@ -81,7 +86,8 @@ def with_rhythm(counts: DataFrame) -> DataFrame:
 def incidents(records: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per run of unusual hours that, taken together, is too unusual to be chance.
 
-    Judging whole runs finds an outage in a quiet night, in which no single hour would stand out.
+    Scoring whole runs finds an outage in a quiet night, in which no single hour would stand out.
+    `spec` is the orders table: a surge of inserts is a flash sale there, a bulk insert elsewhere.
     """
     observed, expected = F.col("observed"), F.col("expected")
     unusual = F.when(F.col("kind") == OUTAGE, observed <= SILENCE_FACTOR * expected).otherwise(
@@ -101,4 +107,6 @@ def incidents(records: DataFrame, spec: TableSpec) -> DataFrame:
         )
     )
     scored = runs.withColumn("score", F.abs(_surprise()) / F.col("spread"))
-    return scored.where(F.col("score") >= MIN_SCORE).drop("run", "spread")
+    is_sale = (F.col("kind") == BULK_INSERT) & (F.col("topic") == spec.topic)
+    named = scored.withColumn("kind", F.when(is_sale, FLASH_SALE).otherwise(F.col("kind")))
+    return named.where(F.col("score") >= MIN_SCORE).drop("run", "spread")

@@ -15,6 +15,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of one or more conditions."""
+    return reduce(operator.or_, conditions)
+
+
 def all_present(columns: Iterable[Column | str]) -> Column:
     """Whether none of the columns is null."""
     return all_of(map(F.isnotnull, columns))

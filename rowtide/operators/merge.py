@@ -12,12 +12,36 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from rowtide.operators.changes import last_per_key
+from rowtide.operators.columns import any_of
 from rowtide.operators.joins import lookup
 from rowtide.operators.state import latest_versions
 from rowtide.session import cached
-from rowtide.sinks.versioned import Notes, VersionedTable, by_file, file_names
+from rowtide.sinks.versioned import Notes, Version, VersionedTable, by_file, file_names
+
+# A search for keys is narrowed to this many ranges, in tables with more files than that.
+KEY_RANGES = 32
+
+_STAYS = "_stays"
+
+
+def near_keys(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """Narrow stored rows to a few ranges of an integer key that cover all `incoming` ones.
+
+    Unlike a join, the ranges reach the scan. In a table clustered by the key, the search for a
+    batch of recent rows and a few old ones thus skips all the files in between.
+    """
+    is_integer = isinstance(incoming.schema[key].dataType, IntegralType)
+    if not is_integer or len(stored.inputFiles()) <= KEY_RANGES:
+        return stored
+    lowest, highest = incoming.agg(F.min(key), F.max(key)).first()
+    width = ((highest or 0) - (lowest or 0)) // KEY_RANGES + 1
+    by_range = incoming.dropna(subset=key).groupBy(F.call_function("div", F.col(key), F.lit(width)))
+    ranges = by_range.agg(F.min(key).alias("low"), F.max(key).alias("high")).collect()
+    covered = [F.col(key).between(span.low, span.high) for span in ranges]
+    return stored.where(any_of([F.isnull(key), *covered]))
 
 
 def rewrite_files(
@@ -52,25 +76,36 @@ def upsert(
     merged in the one shuffle that clusters it.
     """
     base = table.version()
-    rows = rows.withColumn("_stays", ~F.col(removes) if removes else F.lit(True))
-    with cached(rows.drop(removes) if removes else rows) as incoming:
-        n_unknown = incoming.agg(F.count_if("_stays")).first()[0]
-        files = {}
-        if table.has_files(base):
-            offers = incoming.select(*keys, F.struct(*order).alias("_offered"), "_stays")
-            files = by_file(
-                lookup(table.locate(base), offers, keys, "inner"),
-                n_known=F.count_if("_stays"),
-                n_outdated=F.count_if(F.col("_offered") > F.struct(*order)),
-            )
-            n_unknown -= sum(file.n_known for file in files.values())
-        if not n_unknown and not any(file.n_outdated for file in files.values()):
+    if removes:
+        rows = rows.withColumn(_STAYS, ~F.col(removes)).drop(removes)
+    else:
+        rows = rows.withColumn(_STAYS, F.lit(True))
+    with cached(rows):
+        files = _files_to_merge(table, base, rows, keys, order)
+        if files is None:
             return
-        candidates = table.read(base, files).withColumn("_stays", F.lit(True)).unionByName(incoming)
-        merged = last_per_key(table.arrange(candidates), keys, order).where("_stays").drop("_stays")
+        candidates = table.read(base, files).withColumn(_STAYS, F.lit(True)).unionByName(rows)
+        merged = last_per_key(table.arrange(candidates), keys, order).where(_STAYS).drop(_STAYS)
         table.publish(table.stage_files(base, files, merged), notes)
 
 
+def _files_to_merge(
+    table: VersionedTable, base: Version, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> list[str] | None:
+    """The files that hold a key of `rows`; `None` if no row would add, change or remove one."""
+    n_staying = rows.agg(F.count_if(_STAYS)).first()[0]
+    files = {}
+    if table.has_files(base):
+        offers = rows.select(*keys, F.struct(*order).alias("_offered"), _STAYS)
+        files = by_file(
+            lookup(near_keys(table.locate(base), rows, keys[0]), offers, keys, "inner"),
+            n_staying=F.count_if(_STAYS),
+            outdated=F.bool_or(F.col("_offered") > F.struct(*order)),
+        )
+    adds_keys = n_staying > sum(file.n_staying for file in files.values())
+    return list(files) if adds_keys or any(file.outdated for file in files.values()) else None
+
+
 def merge_changes(table: VersionedTable, changes: DataFrame, keys: Sequence[str]) -> None:
     """Apply inserts, updates and deletes to a copy of a table that has an `lsn` column.
 

@@ -11,22 +11,18 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.columns import union_all
 from rowtide.sinks.versioned import FILE, VersionedTable
 
 
-def reclaimable_files(
-    table: VersionedTable, keep_versions: int = 1, min_age: timedelta = timedelta(days=7)
-) -> DataFrame:
-    """The `path` and `bytes` of data files that none of the latest `keep_versions` versions uses.
+def reclaimable_files(table: VersionedTable, retention: timedelta = timedelta(days=7)) -> DataFrame:
+    """The `path` and `bytes` of the data files that no version has used for `retention`.
 
-    These are files that were replaced, and leftovers of failed writes. A write that is still
-    running looks the same, so `min_age` must exceed the longest job.
+    These are files that were replaced, and leftovers of failed writes. `retention` must exceed the
+    longest job that reads or writes the table.
     """
-    if keep_versions < 1:
-        raise ValueError("the latest version must be kept")
-    aged = table.stored_files().where(F.col("modified") <= datetime.now(UTC) - min_age)
-    latest = table.version().number
-    kept = range(max(1, latest - keep_versions + 1), latest + 1)
-    in_use = union_all(table.files(table.version(number)) for number in kept)
-    return aged.join(in_use, FILE, "left_anti").select("path", "bytes")
+    old_enough = table.publications().where(F.col("published") <= datetime.now(UTC) - retention)
+    number, micros = old_enough.agg(F.max("number"), F.unix_micros(F.max("published"))).first()
+    # A file that a later version added was written after this one, so those need not be opened.
+    older = table.stored_files().where(F.unix_micros("modified") < F.lit(micros))
+    in_use = table.files(table.version(number)).union(table.files(table.version()))
+    return older.join(in_use, FILE, "left_anti").select("path", "bytes")

@@ -129,7 +129,7 @@ def list_reclaimable_lake_files(spark: SparkSession, data_dir: str) -> DataFrame
     """Purge deleted orders, then list the replaced files that still hold them on storage."""
     lake = _new_lake(_in_original_files(read_table(spark, data_dir, "lake_orders")))
     _purge(lake, read_table(spark, data_dir, "order_changes"))
-    files = reclaimable_files(lake, min_age=timedelta(0))
+    files = reclaimable_files(lake, retention=timedelta(0))
     return files.select(F.substring_index("path", "/", -1).alias("file_name"), "bytes")
 
 

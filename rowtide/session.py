@@ -14,6 +14,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Unlike Spark's default encoding, this one has statistics, so time filters skip row groups.
 TIMESTAMP_ENCODING = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
+_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and cluster settings come from `spark-submit`."""
@@ -23,9 +25,13 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session is set up to spread a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_TASKS))
 
 
 def apply_default_settings(spark: SparkSession) -> None:
@@ -33,6 +39,8 @@ def apply_default_settings(spark: SparkSession) -> None:
 
     These settings affect speed only, not results.
     """
+    if _is_local(spark) and spark.conf.get(_SHUFFLE_TASKS, None) is None:
+        spark.conf.set(_SHUFFLE_TASKS, spark.sparkContext.defaultParallelism)
     defaults = {
         # Change messages compress tenfold and are costly to parse, so a megabyte is worth a task.
         "spark.sql.files.openCostInBytes": 512 * 1024,
@@ -73,7 +81,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rowtide-"))
     return spark.sparkContext.getCheckpointDir()

@@ -72,13 +72,14 @@ class VersionedTable:
         self.layout = (partition_by, *cluster_by) if partition_by else self.cluster_by
         self._versions = Folder(spark, f"{self.path}/versions")
         self._data = Folder(spark, self.data_path)
+        self._last_seen = 0
 
     def version(self, number: int | None = None) -> Version:
         """The given version or else the latest. A table that was never written is at version 0."""
-        name = self._versions.last_match("*.json") if number is None else _version_name(number)
-        if name is None:
+        number = self._latest_number() if number is None else number
+        if number == 0:
             return Version(partition_by=self.partition_by)
-        version = Version(**json.loads(self._versions.read_text(name)))
+        version = Version(**json.loads(self._versions.read_text(_version_name(number))))
         if version.partition_by != self.partition_by:
             raise ValueError(f"{self.path} needs partition_by={version.partition_by!r}")
         return version
@@ -122,6 +123,14 @@ class VersionedTable:
             F.col("modificationTime").alias("modified"),
         )
 
+    def publications(self) -> DataFrame:
+        """The `number` of each version and when it was `published`, by the storage's clock."""
+        listing = self.spark.read.load(
+            f"{self.path}/versions", "binaryFile", pathGlobFilter="*.json"
+        )
+        number = F.substring_index("_metadata.file_name", ".", 1).cast("bigint")
+        return listing.select(number.alias("number"), F.col("modificationTime").alias("published"))
+
     def create(self, schema: StructType) -> None:
         """Make the table exist, without rows, unless it does already."""
         base = self.version()
@@ -179,6 +188,14 @@ class VersionedTable:
             return rows.repartitionByRange(*self.layout).sortWithinPartitions(*self.layout)
         return by_partition(rows, self.partition_by) if self.partition_by else rows
 
+    def _latest_number(self) -> int:
+        """List the versions once; after that, look only for the next one. Streams make many."""
+        number = self._last_seen or int((self._versions.last_match("*.json") or "0").split(".")[0])
+        while self._versions.has(_version_name(number + 1)):
+            number += 1
+        self._last_seen = number
+        return number
+
     def _live_paths(self, version: Version) -> Sequence[str]:
         return version.paths
 

@@ -8,24 +8,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.session import work_folder
+from rowtide.session import shuffle_tasks, work_folder
 from rowtide.sinks.files import Folder
 
+BATCH_BYTES_PER_TASK = 256 * 1024 * 1024
+
 _PART = "delivery"
 
 
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the files that are in a folder or arrive there later, or else a single file."""
+    """Stream the files that are in a folder or arrive there later, or else a single file.
+
+    Unless a number of files is given, batches are limited by size, so that a long backlog is
+    worked off in steps that each store their position.
+    """
     if Folder(spark, path).is_file():
         # The file source takes a folder or a pattern, so one file is given as a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
     reader = spark.readStream.schema(schema)
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    batch_bytes = BATCH_BYTES_PER_TASK * shuffle_tasks(spark)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 class Replay:
@@ -44,9 +51,7 @@ class Replay:
         self._folder = Folder(spark, path)
         self.parts = len(bounds) + 1
         self.delivered = 0
-        self.stream = spark.readStream.schema(rows.schema).parquet(
-            f"{path}/inbox", recursiveFileLookup=True
-        )
+        self.stream = stream_parquet(spark, f"{path}/inbox/*", rows.schema)
 
     @classmethod
     def as_stored(cls, table: DataFrame, parts: int) -> Replay:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowtide.operators.changes import DELETE, distinct_events, has_op
 from rowtide.operators.envelope import AFTER, sound_changes
 from rowtide.operators.joins import lookup
-from rowtide.operators.merge import rewrite_files, upsert
+from rowtide.operators.merge import near_keys, rewrite_files, upsert
 from rowtide.operators.ordered import SlicedWindow, next_row
 from rowtide.operators.state import latest_versions
 from rowtide.session import cached
@@ -76,7 +76,7 @@ def _reaching(
     """The stored versions that had not ended before their key's earliest new event."""
     is_open, end = F.isnull("next_lsn"), F.col("next_lsn")
     earliest = events.groupBy(*keys).agg(F.min("lsn").alias("earliest_new"))
-    candidates = stored.where(is_open | (end >= first_lsn))
+    candidates = near_keys(stored, events, keys[0]).where(is_open | (end >= first_lsn))
     return lookup(candidates, earliest, keys, "left_semi", is_open | (end >= F.col("earliest_new")))
 
 

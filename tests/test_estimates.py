@@ -140,7 +140,7 @@ def test_the_projection_follows_trend_and_weekdays_but_not_a_flash_sale():
 def test_planted_incidents_are_found_and_the_daily_rhythm_is_not(spark):
     random = Random(6)
     outage, sale, purge = range(300, 304), 500, 650
-    records = []
+    records = [(ORDERS.topic, 0, 0, START.replace(year=1970), None, None)]
     for hour in range(35 * 24):
         n_inserts = random.randint(16, 24) if 8 <= hour % 24 < 20 else random.randint(1, 3)
         n_deletes = 15 if hour % 24 == 2 else 0

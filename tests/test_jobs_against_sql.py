@@ -1,12 +1,15 @@
 """Each job with a fixed result, against the DuckDB SQL that states that result."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from rowtide.plans.index import all_jobs
 from tests.comparison import assert_matches_sql
 
+JOBS_AT_ONCE = 4
+
 
 def _sql_of(job) -> str | None:
     return getattr(importlib.import_module(f"{job.__module__}_sql"), job.__name__.upper(), None)
@@ -16,11 +19,28 @@ EXACT_JOBS = [job for job in all_jobs().values() if _sql_of(job)]
 OTHER_JOBS = [job for job in all_jobs().values() if not _sql_of(job)]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, started side by side, since on small tables jobs mostly wait."""
+
+    def compare(job, data_dir):
+        assert_matches_sql(job(spark, data_dir), data_dir, _sql_of(job))
+
+    cases = [t.callspec.params for t in request.session.items if "comparisons" in t.fixturenames]
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield {
+        (case["job"], case["tables"]): pool.submit(
+            compare, case["job"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("job", EXACT_JOBS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), data_dir, _sql_of(job))
+def test_job_matches_its_sql(comparisons, job, tables):
+    comparisons[job, tables].result()
 
 
 @pytest.mark.parametrize("job", OTHER_JOBS, ids=lambda job: job.__name__)

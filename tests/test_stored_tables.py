@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rowtide.operators.compaction import compact, file_layout
 from rowtide.operators.constraints import load_requests
-from rowtide.operators.merge import delete_keys, merge_changes, upsert
+from rowtide.operators.merge import KEY_RANGES, delete_keys, merge_changes, near_keys, upsert
 from rowtide.operators.retention import reclaimable_files
 from rowtide.operators.state import current_state
 from rowtide.shop import ORDER_KEY, ORDERS
@@ -18,7 +18,7 @@ from rowtide.sinks.lake import Lake
 from rowtide.sinks.serving import ServingTable
 from rowtide.sinks.versioned import ConcurrentChange, VersionedTable
 from rowtide.sources.tables import read_table
-from tests.builders import change, changes_of, frame, rows_of
+from tests.builders import change, changes_of, final_plan, frame, rows_of
 
 
 def numbers(spark, start, end, files=1):
@@ -90,6 +90,19 @@ def test_upsert_rewrites_only_the_files_it_touches_and_keeps_later_rows(spark, t
     assert rows_of(table.read()) == [(n, 5 if n == 1 else 1) for n in [*range(40), 99]]
 
 
+def test_the_search_in_a_table_of_many_files_reaches_the_scan_and_misses_nothing(spark, table):
+    table.overwrite(numbers(spark, -200, 200, files=KEY_RANGES + 8))
+    keys = [-(2**63), -150, 198, 199, 2**63 - 1]
+    batch = frame(spark, "id long, lsn long", [(key, 2) for key in keys])
+    narrowed = near_keys(table.read(), batch.where("id BETWEEN -200 AND 200"), "id")
+    assert rows_of(narrowed, "id") == [(-150,), (198,), (199,)]
+    assert "PushedFilters: [Or(" in final_plan(narrowed)
+
+    upsert(table, batch, ["id"], ["lsn"])
+    expected = dict.fromkeys(range(-200, 200), 1) | dict.fromkeys(keys, 2)
+    assert rows_of(table.read()) == sorted(expected.items())
+
+
 def test_a_repeated_merge_writes_nothing(spark, table):
     first = changes_of(spark, [change(1, 1, "c"), change(2, 2, "c")])
     table.overwrite(current_state(first, ORDER_KEY))
@@ -111,8 +124,9 @@ def test_a_purge_spares_other_files_and_names_those_to_erase(spark, lake):
     assert len(before & files_of(lake)) == 3
 
     assert reclaimable_files(lake).count() == 0
-    assert reclaimable_files(lake, keep_versions=2, min_age=timedelta(0)).count() == 0
-    ((replaced,),) = rows_of(reclaimable_files(lake, min_age=timedelta(0)), "path")
+    # A write that is staged but not yet published must not be taken for a leftover.
+    lake.stage_files(purged, (), numbers(spark, 50, 51))
+    ((replaced,),) = rows_of(reclaimable_files(lake, retention=timedelta(0)), "path")
     Path(urlparse(replaced).path).unlink()
     served = ServingTable.in_new_database(lake, "orders")
     for rows in (lake.read(), served.sql(f"SELECT * FROM {served.sql_name}")):

@@ -157,6 +157,29 @@ def test_totals_count_an_event_once_despite_a_crash_and_a_redelivery(spark, chan
     assert rows_of(table.read()) == [("lamp", 2, Decimal(4), Decimal(2))]
 
 
+def test_a_batch_that_loses_its_cached_blocks_gives_the_same_totals(spark, changes, monkeypatch):
+    monkeypatch.setattr(type(changes.stream), "persist", lambda rows: rows)
+    table, writer = live_net_sales(changes.stream, ORDER_KEY, changes.output)
+    for orders in ((1, 1, 2), (2, 3)):
+        changes.run(writer, changes_of(spark, [change(n, n, "c") for n in orders]))
+    assert rows_of(table.read()) == [(START, 3, 3, Decimal(6))]
+
+
+def test_extreme_numbers_in_a_message_stop_neither_consumer(spark, log):
+    lake = Lake(spark, f"{log.output}/lake")
+    notifier = Notifier(log.stream, ORDERS, NEW_ORDER_MESSAGE, log.output)
+    extremes = [
+        envelope(key=n, lsn=n, order_date=n, price="9" * 500).replace(b"1704067200000", b"%d" % n)
+        for n in (2**63 - 1, -(2**63))
+    ]
+    log.send(log_of(spark, extremes))
+    writers = {"lake": lake_ingest(log.stream, ORDERS, lake), "notifier": notifier.writer()}
+    with FanOut(writers, log.consumer.checkpoint, interval=None) as consumers:
+        consumers.wait()
+    assert lake.read().where("unix_micros(order_date) = id").count() == 2
+    assert notifier.outbox.read().dropna().count() == 2
+
+
 @pytest.mark.parametrize(("horizon", "first_hour"), [(None, 2), ("1 day", 1)])
 def test_only_a_horizon_makes_an_event_too_late(spark, changes, horizon, first_hour):
     table, writer = live_net_sales(changes.stream, ORDER_KEY, changes.output, horizon=horizon)
