@@ -13,27 +13,16 @@ _TIME_MASK = (1 << 48) - 1
 def uuid7(millis: Column, *identity: Column) -> Column:
     """A version 7 UUID for a moment in epoch milliseconds.
 
-    The 74 bits that are usually random come from a hash of the arguments. A retried task or a
+    The bits that are usually random come from a hash of the arguments. A retried task or a
     redelivered event therefore gets the same id again, and a receiver can discard the repeat.
     """
     digest = F.md5(F.to_json(F.array(*(part.cast("string") for part in (millis, *identity)))))
     time = F.lower(F.lpad(F.hex(millis.bitwiseAND(_TIME_MASK)), 12, "0"))
-    variant = F.translate(F.substring(digest, 4, 1), "0123456789abcdef", "89ab" * 4)
-    return F.concat(
-        F.substring(time, 1, 8),
-        F.lit("-"),
-        F.substring(time, 9, 4),
-        F.lit("-7"),
-        F.substring(digest, 1, 3),
-        F.lit("-"),
-        variant,
-        F.substring(digest, 5, 3),
-        F.lit("-"),
-        F.substring(digest, 8, 12),
-    )
+    groups = "(.{8})(.{4})(.{3})(.{3})(.{12}).*"
+    return F.regexp_replace(F.concat(time, digest), groups, "$1-$2-7$3-8$4-$5")
 
 
 def uuid7_millis(identifier: Column) -> Column:
     """The epoch milliseconds in the first 48 bits of a version 7 UUID."""
     digits = F.concat(F.substring(identifier, 1, 8), F.substring(identifier, 10, 4))
-    return F.conv(digits, 16, 10).cast("bigint")
+    return F.conv(digits, 16, 10).try_cast("bigint")

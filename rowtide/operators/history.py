@@ -95,7 +95,7 @@ def finished_stays(changes: DataFrame, keys: Sequence[str], state: Column) -> Da
         deleted.alias("deleted"),
         F.when(~deleted, state).alias("state"),
     ).distinct()
-    compared = window.scan(events, previous=previous_row("deleted", "state"))
+    compared = window.scan(window.sliced(events), previous=previous_row("deleted", "state"))
     turns = compared.where(~F.col("previous").eqNullSafe(F.struct("deleted", "state")))
     ended = window.scan(turns.drop("previous"), end=next_row("deleted", "state", "micros"))
     return ended.where(~F.col("deleted") & F.isnotnull("end")).select(

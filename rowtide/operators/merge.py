@@ -44,20 +44,22 @@ def near_keys(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     return stored.where(any_of([F.isnull(key), *covered]))
 
 
-def rewrite_files(
-    table: VersionedTable,
-    affected: Callable[[DataFrame], DataFrame],
-    resolve: Callable[[DataFrame], DataFrame],
-    notes: Notes | None = None,
-) -> None:
-    """Replace the files that hold an affected row by what `resolve` makes of all their rows.
+class TouchedFiles:
+    """The files of a table that hold an affected row. `affected` filters the stored rows.
 
-    `affected` filters the stored rows. `resolve` is called even if none is, so it can add rows.
+    `rows` are all rows of those files, affected or not.
     """
-    base = table.version()
-    files = file_names(affected(table.locate(base))) if table.has_files(base) else []
-    rows = resolve(table.read(base, files))
-    table.publish(table.stage_files(base, files, table.arrange(rows)), notes)
+
+    def __init__(self, table: VersionedTable, affected: Callable[[DataFrame], DataFrame]) -> None:
+        base = table.version()
+        self._table, self._base = table, base
+        self._files = file_names(affected(table.locate(base))) if table.has_files(base) else []
+        self.rows = table.read(base, self._files)
+
+    def replace_with(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Publish `rows` in place of the files. If there were none, this only adds them."""
+        draft = self._table.stage_files(self._base, self._files, self._table.arrange(rows))
+        self._table.publish(draft, notes)
 
 
 def upsert(
@@ -136,10 +138,8 @@ def add_to_totals(
         if column.name not in keys
     ]
     with cached(totals):
-        if totals.count():
-            rewrite_files(
-                table,
-                affected=lambda stored: lookup(stored, totals.select(*keys), keys, "left_semi"),
-                resolve=lambda stored: stored.unionByName(totals).groupBy(*keys).agg(*sums),
-                notes=notes,
-            )
+        if not totals.count():
+            return
+        changed = totals.select(*keys)
+        touched = TouchedFiles(table, lambda stored: lookup(stored, changed, keys, "left_semi"))
+        touched.replace_with(touched.rows.unionByName(totals).groupBy(*keys).agg(*sums), notes)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,15 @@ from rowtide.operators.changes import INSERT, has_op
 from rowtide.operators.envelope import key_columns
 from rowtide.spec import TableSpec
 
-_FILE_NAME = rf"\A({UUID7_PATTERN})\.txt\z"
-_LAST_YEAR = 9999
+_FILE_NAME = rf"\A{UUID7_PATTERN}\.txt\z"
+_YEAR_10000_MILLIS = 253_402_300_800_000
+
+
+class MessageFiles(NamedTuple):
+    """Files that hold a notification, and the others with their `problem`."""
+
+    notifications: DataFrame
+    unusable: DataFrame
 
 
 def _readable(value: Column, data_type: DataType) -> Column:
@@ -62,17 +70,17 @@ def delivery_findings(expected: DataFrame, written: DataFrame) -> DataFrame:
     return mismatches.withColumn("finding", finding.otherwise("repeated"))
 
 
-def date_message_files(files: DataFrame) -> DataFrame:
-    """Read `notification_id`, `written_at` and `written_day` from names like `<uuid7>.txt`.
-
-    `problem` is `bad_name` or `empty` for a file that is no notification, else null.
-    """
-    identifier = F.nullif(F.regexp_extract("file_name", _FILE_NAME, 1), F.lit(""))
-    dated = (
-        files.withColumn("notification_id", identifier)
-        .withColumn("written_at", F.timestamp_millis(uuid7_millis(F.col("notification_id"))))
-        .withColumn("written_day", utc_day("written_at"))
+def sort_message_files(files: DataFrame) -> MessageFiles:
+    """Tell notifications, which are named `<uuid7>.txt` and so dated, from other files."""
+    name = F.col("file_name")
+    is_dated = name.rlike(_FILE_NAME) & (uuid7_millis(name) < _YEAR_10000_MILLIS)
+    problem = F.when(~is_dated, "bad_name").when(F.col("body") == "", "empty")
+    written_at = F.timestamp_millis(uuid7_millis(name))
+    notifications = files.where(problem.isNull()).select(
+        F.substring_index(name, ".", 1).alias("notification_id"),
+        written_at.alias("written_at"),
+        utc_day(written_at).alias("written_day"),
+        "body",
     )
-    misnamed = F.isnull("written_day") | (F.year("written_day") > _LAST_YEAR)
-    problem = F.when(misnamed, "bad_name").when(F.col("body") == "", "empty")
-    return dated.withColumn("problem", problem)
+    unusable = files.withColumn("problem", problem).where(F.isnotnull("problem"))
+    return MessageFiles(notifications, unusable)

@@ -136,10 +136,14 @@ class SlicedWindow:
         cuts = probes.withColumn("rank", rank).where(F.col("rank") % stride == 0)
         return cls(keys, order, sorted({tuple(cut.point) for cut in cuts.collect()}))
 
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Label rows with their slice. Successive scans of labelled rows share one shuffle."""
+        return rows if _SLICE in rows.columns else rows.withColumn(_SLICE, self._slice_number())
+
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure. Rows of a key that tie in the order come in any order."""
         values = {f"_value_{name}": measure.value for name, measure in measures.items()}
-        sliced = rows.withColumns({_SLICE: self._slice_number(), **values})
+        sliced = self.sliced(rows).withColumns(values)
         window = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
         scanned = sliced.withColumns(
             {name: m.within(F.col(f"_value_{name}"), window) for name, m in measures.items()}

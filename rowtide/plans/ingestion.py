@@ -113,9 +113,11 @@ def ingest_added_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_lake_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the log month by month, compacting in between, and return the lake by its SQL name."""
-    # As with a live log, every task gets a share of every batch and so leaves a small file.
-    spread = _order_log(spark, data_dir).repartition(shuffle_tasks(spark), *POSITION)
-    log = Replay(spread, F.col("log_time"), MONTH_STARTS)
+    records = _order_log(spark, data_dir)
+    if len(records.inputFiles()) < shuffle_tasks(spark):
+        # A live log gives every task a share of every batch, which is what leaves small files.
+        records = records.repartition(shuffle_tasks(spark), *POSITION)
+    log = Replay(records, F.col("log_time"), MONTH_STARTS)
     lake = Lake(spark, work_folder(spark, "lake"))
     writer = lake_ingest(log.stream, ORDERS, lake, POSITION)
     consumer = Consumer(work_folder(spark, "checkpoint"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.text import Template, single_line
 from rowtide.functions.times import utc, utc_day
-from rowtide.operators.notifications import date_message_files, delivery_findings, render_inserts
+from rowtide.operators.notifications import delivery_findings, render_inserts, sort_message_files
 from rowtide.session import work_folder
 from rowtide.shop import NEW_ORDER_MESSAGE, ORDER_KEY, ORDERS
 from rowtide.sinks.folders import by_partition, write_folder, write_lines
@@ -107,11 +107,8 @@ def export_notification_texts(
 def import_notification_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the old notifier's one-message files in an outbox by day, and set aside the rest."""
     work = work_folder(spark, "import-notifications")
-    files = date_message_files(read_table(spark, data_dir, "notification_files"))
-    unusable = files.where(F.isnotnull("problem")).select("file_name", "body", "problem")
+    outbox, unusable = sort_message_files(read_table(spark, data_dir, "notification_files"))
     write_folder(unusable, f"{work}/set-aside")
-    usable = files.where(F.isnull("problem"))
-    outbox = usable.select("notification_id", "written_at", "written_day", "body")
     return write_folder(by_partition(outbox, "written_day"), f"{work}/outbox", "written_day")
 
 

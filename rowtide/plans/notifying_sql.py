@@ -14,8 +14,7 @@ _BODY = f"""
 NOTIFY_NEW_ORDERS = f"""
     SELECT log_partition, log_offset, id,
            concat_ws('-', clock[1:8], clock[9:12], '7' || digest[1:3],
-                     '89ab'[CAST('0x' || digest[4] AS INTEGER) % 4 + 1] || digest[5:7],
-                     digest[8:19]) AS notification_id,
+                     '8' || digest[4:6], digest[7:18]) AS notification_id,
            {_BODY} AS body
     FROM (
         SELECT *, printf('%012x', commit_ms & 281474976710655) AS clock,

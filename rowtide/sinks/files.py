@@ -15,6 +15,11 @@ class Folder:
         self._root = self._path_class(path)
         self._system = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The full path, with its file system. It means the same wherever it is used."""
+        return self._system.makeQualified(self._root).toString()
+
     def _child(self, name: str):
         return self._path_class(self._root, name)
 

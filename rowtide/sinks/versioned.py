@@ -65,7 +65,7 @@ class VersionedTable:
         cluster_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = Folder(spark, path).uri
         self.data_path = f"{self.path}/data"
         self.partition_by = partition_by
         self.cluster_by = tuple(cluster_by)

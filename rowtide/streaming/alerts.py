@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import in_micros
 from rowtide.operators.changes import DELETE, INSERT, distinct_events, has_op
 from rowtide.operators.joins import lookup
-from rowtide.operators.merge import rewrite_files
-from rowtide.operators.ordered import SlicedWindow, min_before
+from rowtide.operators.merge import TouchedFiles
+from rowtide.operators.ordered import min_before, scan_in_order
 from rowtide.session import cached
 from rowtide.shop import PENDING
 from rowtide.sinks.versioned import VersionedTable
@@ -80,34 +81,35 @@ class UnpaidOrderWatch:
             settling = events.where("settles").select(*self._keys, "lsn", "commit_time")
             batch.append_once(self.settlements, settling)
 
-            def affected(stored: DataFrame) -> DataFrame:
-                soonest = events.groupBy(*self._keys).agg(F.min("commit_time").alias("soonest"))
-                settled_or_repeated = F.col("soonest") <= F.col("deadline")
-                falls_due = is_due & ~F.col("overdue")
-                return lookup(stored, soonest, self._keys).where(settled_or_repeated | falls_due)
-
-            def review(stored: DataFrame) -> DataFrame:
-                # Stored inserts have met all earlier settlements; new ones need only later `lsn`s.
-                recent = self.settlements.read().where(F.col("lsn") >= first_lsn)
-                inserts = stored.unionByName(self._opened(events))
-                return self._still_unsettled(inserts, recent, events).withColumn("overdue", is_due)
-
-            rewrite_files(self.unsettled, affected, review, {**batch.receipt, _CLOCK: clock})
-
-    def _still_unsettled(
-        self, inserts: DataFrame, settlements: DataFrame, batch_events: DataFrame
-    ) -> DataFrame:
+            touched = TouchedFiles(self.unsettled, partial(self._affected, events, is_due))
+            inserts = touched.rows.unionByName(self._opened(events))
+            with cached(self._with_settlements(inserts, first_lsn)) as histories:
+                waiting = self._not_settled_in_time(histories).select(*inserts.columns)
+                notes = {**batch.receipt, _CLOCK: clock}
+                touched.replace_with(waiting.withColumn("overdue", is_due), notes)
+
+    def _affected(self, events: DataFrame, is_due: Column, stored: DataFrame) -> DataFrame:
+        """The stored inserts that a batch may settle or repeat, or that fall due with it."""
+        soonest = events.groupBy(*self._keys).agg(F.min("commit_time").alias("soonest"))
+        concerned = F.col("soonest") <= F.col("deadline")
+        return lookup(stored, soonest, self._keys).where(concerned | (is_due & ~F.col("overdue")))
+
+    def _with_settlements(self, inserts: DataFrame, first_lsn: int) -> DataFrame:
+        """The inserts, and the settlements of their orders from the batch's `first_lsn` on.
+
+        Earlier ones do not matter: stored inserts have met them, and new ones came after them.
+        """
+        recent = self.settlements.read().where(F.col("lsn") >= first_lsn)
+        relevant = lookup(recent, inserts.select(*self._keys).distinct(), self._keys, "left_semi")
+        return distinct_events(inserts.unionByName(relevant, allowMissingColumns=True), self._keys)
+
+    def _not_settled_in_time(self, histories: DataFrame) -> DataFrame:
         """Walk each order backwards, carrying the earliest settlement, instead of pairing them."""
-
-        def with_inserts(settling: DataFrame) -> DataFrame:
-            events = inserts.unionByName(settling, allowMissingColumns=True)
-            return events.withColumn("backwards", F.bitwise_not("lsn"))
-
-        in_batch = batch_events.select(*self._keys).distinct()
-        relevant = lookup(settlements, in_batch, self._keys, "left_semi")
-        scanned = SlicedWindow.fit(with_inserts(settlements), self._keys, ["backwards"]).scan(
-            distinct_events(with_inserts(relevant), self._keys),
+        scanned = scan_in_order(
+            histories.withColumn("backwards", F.bitwise_not("lsn")),
+            self._keys,
+            ["backwards"],
             settled_at=min_before(F.col("commit_time")),
         )
         in_time = F.coalesce(F.col("settled_at") <= F.col("deadline"), F.lit(False))
-        return scanned.where(F.isnotnull("deadline") & ~in_time).select(*inserts.columns)
+        return scanned.where(F.isnotnull("deadline") & ~in_time)

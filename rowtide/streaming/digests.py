@@ -17,7 +17,7 @@ from rowtide.functions.amounts import total
 from rowtide.functions.times import epoch_periods, in_micros
 from rowtide.operators.changes import INSERT, has_op
 from rowtide.operators.joins import lookup
-from rowtide.operators.merge import rewrite_files
+from rowtide.operators.merge import TouchedFiles
 from rowtide.session import cached
 from rowtide.shop import order_amount
 from rowtide.sinks.versioned import VersionedTable
@@ -49,12 +49,11 @@ def live_digests(
             if earliest is None:
                 return
             recent = F.col("last_time") >= F.timestamp_micros(F.lit(earliest - gap_micros))
-            rewrite_files(
-                table,
-                affected=lambda stored: _within_reach(stored.where(recent), spans, gap_micros),
-                resolve=lambda stored: _join_close_spans(stored.unionByName(spans), gap_micros),
-                notes=batch.receipt,
+            touched = TouchedFiles(
+                table, lambda stored: _within_reach(stored.where(recent), spans, gap_micros)
             )
+            digests = _join_close_spans(touched.rows.unionByName(spans), gap_micros)
+            touched.replace_with(digests, batch.receipt)
 
     return LiveTable(table, table_writer(without_repeats(orders, keys, horizon), [table], merge))
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from rowtide.operators.changes import DELETE, distinct_events, has_op
 from rowtide.operators.envelope import AFTER, sound_changes
 from rowtide.operators.joins import lookup
-from rowtide.operators.merge import near_keys, rewrite_files, upsert
-from rowtide.operators.ordered import SlicedWindow, next_row
+from rowtide.operators.merge import TouchedFiles, near_keys, upsert
+from rowtide.operators.ordered import next_row, scan_in_order
 from rowtide.operators.state import latest_versions
 from rowtide.session import cached
 from rowtide.sinks.versioned import VersionedTable
@@ -58,36 +58,30 @@ def live_history(changes: DataFrame, keys: Sequence[str], path: str) -> LiveTabl
 
     def merge(events: DataFrame, batch: Batch) -> None:
         with cached(events):
-            first_lsn = events.agg(F.min("lsn")).first()[0]
-            if first_lsn is not None:
-                rewrite_files(
-                    table,
-                    affected=lambda stored: _reaching(stored, events, keys, first_lsn),
-                    resolve=lambda stored: _relinked(stored.unionByName(events), keys),
-                    notes=batch.receipt,
-                )
+            _extend_history(table, events, keys, batch)
 
     return LiveTable(table, table_writer(unlinked, [table], merge))
 
 
-def _reaching(
-    stored: DataFrame, events: DataFrame, keys: Sequence[str], first_lsn: int
-) -> DataFrame:
-    """The stored versions that had not ended before their key's earliest new event."""
-    is_open, end = F.isnull("next_lsn"), F.col("next_lsn")
+def _extend_history(
+    table: VersionedTable, events: DataFrame, keys: Sequence[str], batch: Batch
+) -> None:
+    """Relink each key's versions from the one in which its earliest new event falls."""
+    first_lsn = events.agg(F.min("lsn")).first()[0]
+    if first_lsn is None:
+        return
     earliest = events.groupBy(*keys).agg(F.min("lsn").alias("earliest_new"))
-    candidates = near_keys(stored, events, keys[0]).where(is_open | (end >= first_lsn))
-    return lookup(candidates, earliest, keys, "left_semi", is_open | (end >= F.col("earliest_new")))
-
-
-def _relinked(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """End each version at the next of these, unless it ends sooner at one in another file."""
-    scanned = SlicedWindow.fit(versions, keys, ["lsn"]).scan(
-        distinct_events(versions, keys), successor=next_row("lsn", "valid_from")
-    )
-    sooner = F.isnull("next_lsn") | (F.col("successor.lsn") < F.col("next_lsn"))
-    links = {
-        "next_lsn": F.least("next_lsn", "successor.lsn"),
-        "valid_to": F.when(sooner, F.col("successor.valid_from")).otherwise(F.col("valid_to")),
-    }
-    return scanned.withColumns(links).drop("successor")
+    is_open, end = F.isnull("next_lsn"), F.col("next_lsn")
+    is_reached = is_open | (end >= F.col("earliest_new"))
+
+    def reached(stored: DataFrame) -> DataFrame:
+        candidates = stored.where(is_open | (end >= first_lsn))
+        return lookup(candidates, earliest, keys, "left_semi", is_reached)
+
+    touched = TouchedFiles(table, lambda stored: reached(near_keys(stored, events, keys[0])))
+    unchanged = lookup(touched.rows, earliest, keys, "left_anti", is_reached)
+    with cached(distinct_events(reached(touched.rows).unionByName(events), keys)) as versions:
+        scanned = scan_in_order(versions, keys, ["lsn"], successor=next_row("lsn", "valid_from"))
+        links = {"next_lsn": F.col("successor.lsn"), "valid_to": F.col("successor.valid_from")}
+        relinked = scanned.withColumns(links).drop("successor")
+        touched.replace_with(unchanged.unionByName(relinked), batch.receipt)

@@ -1,5 +1,6 @@
 """Versioned tables, the lake, and the operators that change them."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 from urllib.parse import urlparse
@@ -175,6 +176,13 @@ def test_the_serving_table_follows_appends_compaction_and_new_columns(spark, lak
     assert kinds == {"EXTERNAL", "VIEW"}
 
 
+def test_a_lake_named_by_a_relative_path_is_served_too(spark, tmp_path):
+    lake = Lake(spark, os.path.relpath(tmp_path))
+    lake.land(numbers(spark, 0, 2))
+    served = ServingTable(lake, "by_relative_path", "orders")
+    assert served.sql("SELECT * FROM by_relative_path.orders").count() == 2
+
+
 def test_a_sql_name_cannot_be_taken_by_a_second_lake(spark, lake, tmp_path):
     other = Lake(spark, str(tmp_path / "other"))
     for each in (lake, other):
