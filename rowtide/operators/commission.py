@@ -12,7 +12,7 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructType
 from rowtide.functions.amounts import total
 from rowtide.functions.times import utc_month
 from rowtide.operators.changes import last_per_key
-from rowtide.operators.joins import as_of_join
+from rowtide.operators.joins import AsOfLookup
 from rowtide.operators.state import states_as_of
 from rowtide.shop import is_sold, order_amount
 
@@ -28,30 +28,29 @@ MOVEMENT_SCHEMA = (
 )
 
 
-def with_rate(orders: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add each order's `rate`, null if none applied.
+def rate_card(entries: DataFrame) -> AsOfLookup:
+    """Each product's `rate` over time, from hand-kept entries.
 
     Entries without a rate are skipped. Of several for one product and date, the last one entered
     is a correction and wins.
     """
-    entered = rates.where(F.isnotnull("rate"))
-    return as_of_join(
-        orders,
-        last_per_key(entered, ["product_name", "valid_from"], ["rate_id"]),
-        ["product_name"],
-        at=F.unix_micros("order_date"),
-        since=F.unix_micros("valid_from"),
-        values=["rate"],
-    )
+    rated = entries.where(F.isnotnull("rate"))
+    corrected = last_per_key(rated, ["product_name", "valid_from"], ["rate_id"])
+    since = F.unix_micros("valid_from")
+    return AsOfLookup(corrected, ["product_name"], since=since, values=["rate"])
+
+
+def _with_rate(orders: DataFrame, rates: AsOfLookup) -> DataFrame:
+    return rates.attach(orders, at=F.unix_micros("order_date"))
 
 
 def _commission() -> Column:
     return order_amount() * F.col("rate")
 
 
-def monthly_commission(orders: DataFrame, rates: DataFrame) -> DataFrame:
+def monthly_commission(orders: DataFrame, rates: AsOfLookup) -> DataFrame:
     """Sales and commission per month and product. Commission is rounded once, after summing."""
-    rated = with_rate(orders.where(is_sold()), rates)
+    rated = _with_rate(orders.where(is_sold()), rates)
     return rated.groupBy(utc_month("order_date").alias("order_month"), "product_name").agg(
         F.count("*").alias("n_orders"),
         F.count_if(F.isnull("rate")).alias("n_unrated"),
@@ -61,11 +60,11 @@ def monthly_commission(orders: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def adjustments_since(
-    changes: DataFrame, rates: DataFrame, keys: Sequence[str], closing: datetime
+    changes: DataFrame, rates: AsOfLookup, keys: Sequence[str], closing: datetime
 ) -> DataFrame:
     """The orders of a closed period whose commission is no longer what it was at closing."""
     states = states_as_of(changes, keys, [closing, None])
-    rated = with_rate(states.where(is_sold() & (F.col("order_date") < closing)), rates)
+    rated = _with_rate(states.where(is_sold() & (F.col("order_date") < closing)), rates)
     at_closing = F.isnotnull("as_of")
     earned = rated.groupBy(*keys).agg(
         total(F.when(at_closing, _commission()), EXACT_SCALE).alias("closed_commission"),
@@ -75,11 +74,11 @@ def adjustments_since(
     return earned.withColumn("adjustment", adjustment).where(F.col("adjustment") != 0)
 
 
-def commission_outlook(orders: DataFrame, rates: DataFrame) -> DataFrame:
+def commission_outlook(orders: DataFrame, rates: AsOfLookup) -> DataFrame:
     """What unsold orders would earn per product, in full and less their `cancel_probability`."""
     likely = _commission() * (1 - F.col("cancel_probability")).cast("decimal(5,4)")
     return (
-        with_rate(orders, rates)
+        _with_rate(orders, rates)
         .groupBy("product_name")
         .agg(
             F.count("*").alias("n_pending"),
@@ -90,7 +89,7 @@ def commission_outlook(orders: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def commission_movements(events: DataFrame, rates: DataFrame) -> DataFrame:
+def commission_movements(events: DataFrame, rates: AsOfLookup) -> DataFrame:
     """The net effect of distinct events on each product's sales and commission.
 
     A sold after image adds and a sold before image subtracts, each under its own product and
@@ -103,7 +102,7 @@ def commission_movements(events: DataFrame, rates: DataFrame) -> DataFrame:
     sold = events.select(F.inline(images)).select("sign", "image.*").where(is_sold())
     sign = F.col("sign").cast("decimal(1,0)")
     return (
-        with_rate(sold, rates)
+        _with_rate(sold, rates)
         .groupBy("product_name")
         .agg(
             F.sum("sign").alias("net_orders"),

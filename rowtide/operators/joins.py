@@ -38,26 +38,26 @@ def lookup(
     return rows.join(keyed, same_key if where is None else same_key & where, how).drop(_KEY)
 
 
-def as_of_join(
-    rows: DataFrame,
-    versions: DataFrame,
-    keys: Sequence[str],
-    *,
-    at: Column,
-    since: Column,
-    values: Sequence[str],
-) -> DataFrame:
-    """Add to each row the `values` of its key's latest version with `since` at or before `at`.
+class AsOfLookup:
+    """Values that change over time: each of a key's versions holds from its `since` on.
 
-    `at` and `since` are integers, and a key has one version per `since`. Null keys and times
-    match nothing; a row without a version gets nulls. The versions are measured first: a small
-    set is broadcast, and any other is merged with the rows in order, which forms no pairs.
+    Times are integers, and a key has one version per time. The versions are measured once, here.
+    A small set is broadcast; any other is merged with the rows in order, which forms no pairs.
     """
-    versions = versions.select(*keys, since.alias("_since"), F.struct(*values).alias("_version"))
-    versions = versions.where(all_present([*keys, "_since"]))
-    attach = _attach_by_broadcast if _fits_broadcast(versions, keys) else _attach_in_order
-    matched = attach(rows.withColumn("_at", at), versions, keys)
-    return matched.select(*rows.columns, "_version.*")
+
+    def __init__(
+        self, versions: DataFrame, keys: Sequence[str], *, since: Column, values: Sequence[str]
+    ) -> None:
+        dated = versions.select(*keys, since.alias("_since"), F.struct(*values).alias("_version"))
+        self._keys = keys
+        self._versions = dated.where(all_present([*keys, "_since"]))
+        self._is_small = _fits_broadcast(self._versions, keys)
+
+    def attach(self, rows: DataFrame, at: Column) -> DataFrame:
+        """Add the values that held `at` each row's time, or nulls. Nulls match nothing."""
+        attach = _attach_by_broadcast if self._is_small else _attach_in_order
+        matched = attach(rows.withColumn("_at", at), self._versions, self._keys)
+        return matched.select(*rows.columns, "_version.*")
 
 
 def _fits_broadcast(versions: DataFrame, keys: Sequence[str]) -> bool:

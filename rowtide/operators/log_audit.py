@@ -18,7 +18,7 @@ from rowtide.operators.envelope import (
     parse_payload,
     sound_changes,
 )
-from rowtide.operators.joins import as_of_join, lookup
+from rowtide.operators.joins import AsOfLookup, lookup
 from rowtide.operators.ordered import max_before, next_row, scan_in_order
 from rowtide.session import materialize
 from rowtide.sources.change_log import PARTITION, POSITION, of_topic
@@ -113,14 +113,10 @@ def group_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     stretch, however many groups wait for it; a group's lag adds up the stretches ahead of it.
     """
     positions = committed_positions(commits)
-    stretches = as_of_join(
-        records.select(*PARTITION, "log_offset", "log_time"),
-        positions.select(*PARTITION, "next_offset").distinct(),
-        PARTITION,
-        at=F.col("log_offset"),
-        since=F.col("next_offset"),
-        values=["next_offset"],
-    )
+    marks = positions.select(*PARTITION, "next_offset").distinct()
+    starts = AsOfLookup(marks, PARTITION, since=F.col("next_offset"), values=["next_offset"])
+    placed = records.select(*PARTITION, "log_offset", "log_time")
+    stretches = starts.attach(placed, at=F.col("log_offset"))
     totals = stretches.groupBy(*PARTITION, "next_offset").agg(
         F.count("*").alias("n_records"),
         F.min("log_time").alias("oldest"),

@@ -47,13 +47,17 @@ def near_keys(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
 class TouchedFiles:
     """The files of a table that hold an affected row. `affected` filters the stored rows.
 
-    `rows` are all rows of those files, affected or not.
+    `rows` are all rows of those files, affected or not. A table that is still one file is not
+    searched, but taken whole.
     """
 
     def __init__(self, table: VersionedTable, affected: Callable[[DataFrame], DataFrame]) -> None:
         base = table.version()
         self._table, self._base = table, base
-        self._files = file_names(affected(table.locate(base))) if table.has_files(base) else []
+        stored = table.locate(base)
+        self._files = table.names_of(stored.inputFiles())
+        if len(self._files) > 1:
+            self._files = file_names(affected(stored))
         self.rows = table.read(base, self._files)
 
     def replace_with(self, rows: DataFrame, notes: Notes | None = None) -> None:
@@ -97,10 +101,11 @@ def _files_to_merge(
     """The files that hold a key of `rows`; `None` if no row would add, change or remove one."""
     n_staying = rows.agg(F.count_if(_STAYS)).first()[0]
     files = {}
-    if table.has_files(base):
+    stored = table.locate(base)
+    if stored.inputFiles():
         offers = rows.select(*keys, F.struct(*order).alias("_offered"), _STAYS)
         files = by_file(
-            lookup(near_keys(table.locate(base), rows, keys[0]), offers, keys, "inner"),
+            lookup(near_keys(stored, rows, keys[0]), offers, keys, "inner"),
             n_staying=F.count_if(_STAYS),
             outdated=F.bool_or(F.col("_offered") > F.struct(*order)),
         )
@@ -137,9 +142,11 @@ def add_to_totals(
         for column in totals.schema
         if column.name not in keys
     ]
+
+    def with_new_totals(stored: DataFrame) -> DataFrame:
+        totals.count()
+        return lookup(stored, totals.select(*keys), keys, "left_semi")
+
     with cached(totals):
-        if not totals.count():
-            return
-        changed = totals.select(*keys)
-        touched = TouchedFiles(table, lambda stored: lookup(stored, changed, keys, "left_semi"))
+        touched = TouchedFiles(table, with_new_totals)
         touched.replace_with(touched.rows.unionByName(totals).groupBy(*keys).agg(*sums), notes)

@@ -188,7 +188,8 @@ class SlicedWindow:
         position = F.struct(*self.order)
         parts = [m.summarise(F.col(f"_value_{n}"), position).alias(n) for n, m in measures.items()]
         summaries = sliced.where(self._was_cut()).groupBy(*self.keys, _SLICE).agg(*parts)
-        slices = Window.partitionBy(self._key_hash(), *self.keys).orderBy(_SLICE)
+        # This window holds one row per slice, so about `MAX_SLICES` even if all rows have one key.
+        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         return summaries.select(
             F.struct(*self.keys, _SLICE).alias(_GROUP),
             *(m.within(F.col(n), slices).alias(f"_carried_{n}") for n, m in measures.items()),

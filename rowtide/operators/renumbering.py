@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtide.operators.changes import INSERT, has_op
 from rowtide.operators.columns import union_all
-from rowtide.operators.joins import as_of_join, lookup
+from rowtide.operators.joins import AsOfLookup, lookup
 from rowtide.session import materialize
 
 
@@ -22,16 +22,10 @@ def trace_key_changes(changes: DataFrame, key: str) -> DataFrame:
     doubles, so a chain of a million hops takes twenty passes, and finished rows are not rewritten.
     """
     moves = changes.where(has_op(INSERT) & F.isnotnull("prior_id"))
-    moves = moves.select(key, "lsn", "prior_id").distinct()
+    moves = materialize(moves.select(key, "lsn", "prior_id").distinct(), "key-changes")
     arrivals = moves.select(F.col(key).alias("prior_id"), F.col("lsn").alias("link_lsn"))
-    linked = as_of_join(
-        moves,
-        arrivals,
-        ["prior_id"],
-        at=F.try_subtract("lsn", F.lit(1)),
-        since=F.col("link_lsn"),
-        values=["link_lsn"],
-    )
+    predecessors = AsOfLookup(arrivals, ["prior_id"], since=F.col("link_lsn"), values=["link_lsn"])
+    linked = predecessors.attach(moves, at=F.try_subtract("lsn", F.lit(1)))
     # While `link_lsn` is set, it and `original_id` name the key change to continue from.
     tracing = linked.withColumns({"original_id": F.col("prior_id"), "hops": F.lit(1)})
     finished = []

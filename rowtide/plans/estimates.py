@@ -13,7 +13,7 @@ from rowtide.models.cancellation import cancellation_scores
 from rowtide.models.forecast import product_forecast
 from rowtide.operators import sketches
 from rowtide.operators.changes import with_fields
-from rowtide.operators.commission import commission_outlook
+from rowtide.operators.commission import commission_outlook, rate_card
 from rowtide.operators.state import current_state
 from rowtide.shop import ORDER_KEY, ORDERS, PENDING, SALES_FIELDS
 from rowtide.sources.tables import read_table
@@ -55,7 +55,7 @@ def expected_pending_commission(spark: SparkSession, data_dir: str) -> DataFrame
     orders = current_state(with_fields(changes, *SALES_FIELDS), ORDER_KEY)
     pending = orders.where(F.col("status") == PENDING)
     scored = pending.join(cancellation_scores(changes, ORDER_KEY, SCORING_STARTS), list(ORDER_KEY))
-    return commission_outlook(scored, read_table(spark, data_dir, "commission_rates"))
+    return commission_outlook(scored, rate_card(read_table(spark, data_dir, "commission_rates")))
 
 
 def forecast_product_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from rowtide.operators.commission import rate_card
 from rowtide.session import work_folder
 from rowtide.shop import ORDER_KEY, ORDERS
-from rowtide.sinks.lake import Lake
 from rowtide.sources.change_log import POSITION
 from rowtide.sources.file_stream import Replay
 from rowtide.sources.tables import read_table
 from rowtide.streaming.alerts import UnpaidOrderWatch
 from rowtide.streaming.consumer import Consumer
-from rowtide.streaming.dedupe import without_repeats
+from rowtide.streaming.dedupe import live_events
 from rowtide.streaming.digests import live_digests
 from rowtide.streaming.replica import live_history, live_replica
 from rowtide.streaming.totals import live_commission, live_log_health, live_net_sales
@@ -40,8 +40,8 @@ def stream_dedupe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each order event to a table once, however late or often it is delivered."""
     changes = _replay(spark, data_dir, "order_changes")
     events = changes.stream.select(*ORDER_KEY, "lsn", "op", "commit_time", "after_row.*")
-    table = Lake(spark, work_folder(spark, "events"))
-    _consume(changes, table.stream_writer(without_repeats(events, ORDER_KEY)))
+    table, writer = live_events(events, ORDER_KEY, work_folder(spark, "events"))
+    _consume(changes, writer)
     return table.read()
 
 
@@ -72,7 +72,7 @@ def stream_net_sales_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_commission_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep net sales and commission per product, less what refunds, edits and deletes undo."""
     changes = _replay(spark, data_dir, "order_changes")
-    rates = read_table(spark, data_dir, "commission_rates")
+    rates = rate_card(read_table(spark, data_dir, "commission_rates"))
     table, writer = live_commission(changes.stream, rates, ORDER_KEY, work_folder(spark, "totals"))
     _consume(changes, writer)
     return table.read()

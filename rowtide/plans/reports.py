@@ -28,14 +28,14 @@ def _existing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commission_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and commission per month and product, from the orders that are sold now."""
-    rates = read_table(spark, data_dir, "commission_rates")
+    rates = commission.rate_card(read_table(spark, data_dir, "commission_rates"))
     return commission.monthly_commission(_existing_orders(spark, data_dir), rates)
 
 
 def commission_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commission to pay or claw back for orders that changed after the books were closed."""
     changes = _sales_changes(spark, data_dir)
-    rates = read_table(spark, data_dir, "commission_rates")
+    rates = commission.rate_card(read_table(spark, data_dir, "commission_rates"))
     return commission.adjustments_since(changes, rates, ORDER_KEY, BOOKS_CLOSED)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
@@ -72,6 +72,7 @@ class VersionedTable:
         self.layout = (partition_by, *cluster_by) if partition_by else self.cluster_by
         self._versions = Folder(spark, f"{self.path}/versions")
         self._data = Folder(spark, self.data_path)
+        self._name_depth = 3 if partition_by else 2
         self._last_seen = 0
 
     def version(self, number: int | None = None) -> Version:
@@ -90,9 +91,9 @@ class VersionedTable:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         return StructType.fromJson(version.schema)
 
-    def has_files(self, version: Version) -> bool:
-        """Whether anything was stored by a version. This needs no Spark job."""
-        return bool(self._live_paths(version))
+    def names_of(self, uris: Iterable[str]) -> list[str]:
+        """The names by which the table knows some of its files."""
+        return [unquote("/".join(uri.split("/")[-self._name_depth :])) for uri in uris]
 
     def read(
         self, version: Version | None = None, files: Collection[str] | None = None
@@ -201,8 +202,7 @@ class VersionedTable:
 
     def _file_name(self) -> Column:
         """A file's path below the data folder, so that a table can be moved or copied whole."""
-        depth = 3 if self.partition_by else 2
-        return F.substring_index("_metadata.file_path", "/", -depth).alias(FILE)
+        return F.substring_index("_metadata.file_path", "/", -self._name_depth).alias(FILE)
 
     def _load(self, reader: DataFrameReader, paths: Collection[str]) -> DataFrame:
         if self.partition_by and paths:

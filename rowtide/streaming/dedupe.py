@@ -1,26 +1,79 @@
-"""Passing each event of a stream on once."""
+"""Acting on each event of a stream once, however late or often it is delivered.
+
+Without a limit on lateness, Spark's streaming `dropDuplicates` would keep every key in its state
+store for ever, and it sends all copies of an event to one task. Here copies are merged before the
+shuffle, and the keys seen so far are a Parquet table. Only an event at or below the highest `lsn`
+seen can be a repeat, so just those few are looked up, and only in files recent enough to hold them.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from rowtide.operators.changes import distinct_events
+from rowtide.session import cached
+from rowtide.sinks.versioned import VersionedTable
+from rowtide.streaming.consumer import Batch, LiveTable, table_writer
+
+# Up to this many possible repeats are broadcast; more are joined through a shuffle.
+BROADCAST_KEYS = 500_000
 
-from rowtide.session import apply_default_settings
+_HIGHEST_LSN = "highest_lsn"
 
 
-def without_repeats(
-    changes: DataFrame, keys: Sequence[str], horizon: str | None = None
-) -> DataFrame:
-    """A stream of changes without its repeats, also those that come after a restart.
+def once_per_event(
+    changes: DataFrame,
+    keys: Sequence[str],
+    table: VersionedTable,
+    apply: Callable[[DataFrame, Batch], None],
+    horizon: str | None = None,
+) -> DataStreamWriter:
+    """Have `apply` bring `table` up to date with the events of each batch that are new.
 
-    The state store holds only key and `lsn`, and spreads by both, so a busy key does not burden
-    one task. By default it remembers every event and nothing is ever too late. Where the source
-    guarantees a greatest delay, give it as `horizon`, such as "7 days": older events are then
-    forgotten, and any that still arrives is dropped.
+    Where the source guarantees a greatest delay, give it as `horizon`, such as "7 days". A
+    watermark then bounds what is remembered, and an event that arrives later still is dropped.
     """
-    apply_default_settings(changes.sparkSession)
     event = [*keys, "lsn"]
-    if horizon is None:
-        return changes.dropDuplicates(event)
-    return changes.withWatermark("commit_time", horizon).dropDuplicatesWithinWatermark(event)
+    if horizon is not None:
+        recent = changes.withWatermark("commit_time", horizon)
+        return table_writer(recent.dropDuplicatesWithinWatermark(event), [table], apply)
+
+    seen = VersionedTable(changes.sparkSession, f"{table.path}/seen")
+
+    def apply_to_new(rows: DataFrame, batch: Batch) -> None:
+        if batch.is_in(seen):
+            return
+        mark = seen.version().notes.get(_HIGHEST_LSN)
+        suspect = F.col("lsn") <= F.lit(mark)
+        with cached(distinct_events(rows, keys)) as events:
+            extent = [F.min("lsn"), F.greatest(F.max("lsn"), F.lit(mark)), F.count_if(suspect)]
+            lowest, highest, n_suspects = events.agg(*extent).first()
+            new = events
+            if n_suspects:
+                suspects = events.where(suspect).select(*event)
+                suspects = F.broadcast(suspects) if n_suspects <= BROADCAST_KEYS else suspects
+                known = seen.read().where(F.col("lsn") >= lowest)
+                new = events.join(known.join(suspects, event, "left_semi"), event, "left_anti")
+            if not batch.is_in(table):
+                apply(new, batch)
+            # The keys are stored last: after a crash in between, the events must still be new.
+            seen.append(events.select(*event), {**batch.receipt, _HIGHEST_LSN: highest})
+
+    return table_writer(changes, [table, seen], apply_to_new)
+
+
+def live_events(
+    changes: DataFrame, keys: Sequence[str], path: str, horizon: str | None = None
+) -> LiveTable:
+    """The first delivery of each event, appended as it arrives."""
+    table = VersionedTable(changes.sparkSession, path)
+    table.create(changes.schema)
+
+    def append(events: DataFrame, batch: Batch) -> None:
+        table.append(events, batch.receipt)
+
+    return LiveTable(table, once_per_event(changes, keys, table, append, horizon))

@@ -21,8 +21,8 @@ from rowtide.operators.merge import TouchedFiles
 from rowtide.session import cached
 from rowtide.shop import order_amount
 from rowtide.sinks.versioned import VersionedTable
-from rowtide.streaming.consumer import Batch, LiveTable, table_writer
-from rowtide.streaming.dedupe import without_repeats
+from rowtide.streaming.consumer import Batch, LiveTable
+from rowtide.streaming.dedupe import once_per_event
 
 
 def live_digests(
@@ -55,7 +55,7 @@ def live_digests(
             digests = _join_close_spans(touched.rows.unionByName(spans), gap_micros)
             touched.replace_with(digests, batch.receipt)
 
-    return LiveTable(table, table_writer(without_repeats(orders, keys, horizon), [table], merge))
+    return LiveTable(table, once_per_event(orders, keys, table, merge, horizon))
 
 
 def _bundle(spans: DataFrame, label: Column) -> DataFrame:

@@ -10,27 +10,19 @@ from pyspark.sql import functions as F
 from rowtide.functions.amounts import total
 from rowtide.operators.commission import MOVEMENT_SCHEMA, commission_movements
 from rowtide.operators.envelope import capture_delay_ms, decode, is_rejected, is_sound, is_tombstone
+from rowtide.operators.joins import AsOfLookup
 from rowtide.operators.merge import add_to_totals, upsert
 from rowtide.operators.sales import net_amount
 from rowtide.shop import is_sold, order_units
 from rowtide.sinks.versioned import VersionedTable
 from rowtide.spec import TableSpec
 from rowtide.streaming.consumer import Batch, LiveTable, table_writer
-from rowtide.streaming.dedupe import without_repeats
+from rowtide.streaming.dedupe import once_per_event
 
 
-def _live_windows(windows: DataFrame, groups: Sequence[str], count: str, path: str) -> LiveTable:
-    """Upsert the windows that each batch changed. A window's `count` only grows, so it dates it."""
-    keys = [*groups, "window_start"]
-    figures = [name for name in windows.columns if name not in (*groups, "window")]
-    rows = windows.withColumn("window_start", F.col("window.start")).select(*keys, *figures)
-    table = VersionedTable(rows.sparkSession, path, cluster_by=["window_start", *groups])
-    table.create(rows.schema)
-
-    def merge(changed: DataFrame, batch: Batch) -> None:
-        upsert(table, changed, keys, [count], notes=batch.receipt)
-
-    return LiveTable(table, table_writer(rows, [table], merge).outputMode("update"))
+def _by_start(windows: DataFrame) -> DataFrame:
+    starts = windows.withColumn("window", F.col("window.start"))
+    return starts.withColumnRenamed("window", "window_start")
 
 
 def live_net_sales(
@@ -48,38 +40,26 @@ def live_net_sales(
         (order_units("after_row") - order_units("before_row")).alias("units"),
         net_amount().alias("amount"),
     )
-    windows = (
-        without_repeats(effects, keys, horizon)
-        .groupBy(F.window("commit_time", width))
-        .agg(
+
+    def per_window(events: DataFrame) -> DataFrame:
+        windows = events.groupBy(F.window("commit_time", width)).agg(
             F.count("*").alias("n_events"),
             F.sum("units").alias("net_units"),
             total("amount").alias("net_amount"),
         )
-    )
-    return _live_windows(windows, [], "n_events", path)
+        return _by_start(windows)
 
+    def add(events: DataFrame, batch: Batch) -> None:
+        add_to_totals(table, per_window(events), ["window_start"], batch.receipt)
 
-def live_log_health(
-    records: DataFrame, spec: TableSpec, path: str, width: str = "1 hour"
-) -> LiveTable:
-    """Throughput, rejects and the worst capture delay per topic and window of log time."""
-    windows = (
-        decode(records, spec)
-        .groupBy("topic", F.window("log_time", width))
-        .agg(
-            F.count("*").alias("n_records"),
-            F.count_if(is_tombstone()).alias("n_tombstones"),
-            F.count_if(is_rejected()).alias("n_rejected"),
-            F.max(F.when(is_sound(), capture_delay_ms())).alias("max_delay_ms"),
-        )
-    )
-    return _live_windows(windows, ["topic"], "n_records", path)
+    table = VersionedTable(changes.sparkSession, path, cluster_by=["window_start"])
+    table.create(per_window(effects).schema)
+    return LiveTable(table, once_per_event(effects, keys, table, add, horizon))
 
 
 def live_commission(
     changes: DataFrame,
-    rates: DataFrame,
+    rates: AsOfLookup,
     keys: Sequence[str],
     path: str,
     horizon: str | None = None,
@@ -93,4 +73,32 @@ def live_commission(
     def add(events: DataFrame, batch: Batch) -> None:
         add_to_totals(table, commission_movements(events, rates), ["product_name"], batch.receipt)
 
-    return LiveTable(table, table_writer(without_repeats(images, keys, horizon), [table], add))
+    return LiveTable(table, once_per_event(images, keys, table, add, horizon))
+
+
+def live_log_health(
+    records: DataFrame, spec: TableSpec, path: str, width: str = "1 hour"
+) -> LiveTable:
+    """Throughput, rejects and the worst capture delay per topic and window of log time.
+
+    The stream's state is one row per topic and window. Each batch upserts the windows that it
+    changed; `n_records` only grows, so it tells which of two states of a window is the later.
+    """
+    windows = _by_start(
+        decode(records, spec)
+        .groupBy("topic", F.window("log_time", width))
+        .agg(
+            F.count("*").alias("n_records"),
+            F.count_if(is_tombstone()).alias("n_tombstones"),
+            F.count_if(is_rejected()).alias("n_rejected"),
+            F.max(F.when(is_sound(), capture_delay_ms())).alias("max_delay_ms"),
+        )
+    )
+    keys = ["window_start", "topic"]
+    table = VersionedTable(records.sparkSession, path, cluster_by=keys)
+    table.create(windows.schema)
+
+    def merge(changed: DataFrame, batch: Batch) -> None:
+        upsert(table, changed, keys, ["n_records"], notes=batch.receipt)
+
+    return LiveTable(table, table_writer(windows, [table], merge).outputMode("update"))

@@ -92,14 +92,9 @@ def test_as_of_join_is_the_same_within_and_beyond_the_broadcast_limits(spark, mo
 
     if limit != "none":
         monkeypatch.setattr(joins, limit, 1)
-    joined = joins.as_of_join(
-        frame(spark, "n int, key string, at bigint", rows),
-        frame(spark, "key string, since bigint, v int", [(*k, v) for k, v in versions.items()]),
-        ["key"],
-        at=F.col("at"),
-        since=F.col("since"),
-        values=["v"],
-    )
+    dated = frame(spark, "key string, since bigint, v int", [(*k, v) for k, v in versions.items()])
+    values = joins.AsOfLookup(dated, ["key"], since=F.col("since"), values=["v"])
+    joined = values.attach(frame(spark, "n int, key string, at bigint", rows), at=F.col("at"))
     assert rows_of(joined) == [(n, key, at, latest(key, at)) for n, key, at in rows]
     assert ("_until" in final_plan(joined)) == (limit == "none")
 

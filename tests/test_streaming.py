@@ -4,16 +4,19 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rowtide.operators.commission import rate_card
 from rowtide.operators.compaction import compact
 from rowtide.shop import NEW_ORDER_MESSAGE, ORDER_KEY, ORDERS
 from rowtide.sinks.lake import Lake
 from rowtide.sinks.versioned import VersionedTable
 from rowtide.sources.file_stream import stream_parquet
 from rowtide.sources.tables import SCHEMAS
+from rowtide.streaming import dedupe
 from rowtide.streaming.alerts import UnpaidOrderWatch
 from rowtide.streaming.consumer import Consumer, table_writer
 from rowtide.streaming.digests import live_digests
@@ -92,7 +95,7 @@ def test_files_of_a_failed_ingest_task_stay_invisible(spark, log):
     writer = lake_ingest(log.stream, ORDERS, lake)
     for key in (1, 2):
         log.run(writer, log_of(spark, [envelope(key=key)]))
-    landed = next(Path(lake.landing_path).glob("*.parquet"))
+    landed = next(Path(urlparse(lake.landing_path).path).glob("*.parquet"))
     landed.with_name("part-uncommitted.parquet").write_bytes(landed.read_bytes())
     assert compact(lake) == 2
     assert rows_of(lake.read(), "id") == [(1,), (2,)]
@@ -149,7 +152,7 @@ def test_a_late_event_splits_the_version_that_it_falls_into(spark, changes):
 
 def test_totals_count_an_event_once_despite_a_crash_and_a_redelivery(spark, changes):
     rates = frame(spark, SCHEMAS["commission_rates"], [(1, "lamp", START, Decimal("0.5"))])
-    table, writer = live_commission(changes.stream, rates, ORDER_KEY, changes.output)
+    table, writer = live_commission(changes.stream, rate_card(rates), ORDER_KEY, changes.output)
     paid_lamp = {"status": "PAID", "product_name": "lamp", "order_date": START}
     sales = [change(n, n, "c", **paid_lamp) for n in (1, 2)]
     changes.crash_after(writer, changes_of(spark, sales[:1]), table)
@@ -157,9 +160,30 @@ def test_totals_count_an_event_once_despite_a_crash_and_a_redelivery(spark, chan
     assert rows_of(table.read()) == [("lamp", 2, Decimal(4), Decimal(2))]
 
 
-def test_a_batch_that_loses_its_cached_blocks_gives_the_same_totals(spark, changes, monkeypatch):
+@pytest.mark.parametrize("broadcast_keys", [0, dedupe.BROADCAST_KEYS])
+def test_repeats_are_dropped_and_late_first_deliveries_kept(
+    spark, changes, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr(dedupe, "BROADCAST_KEYS", broadcast_keys)
+    table, writer = dedupe.live_events(changes.stream, ORDER_KEY, changes.output)
+    changes.run(writer, changes_of(spark, [change(1, 5, "r")] * 500 + [change(1, 9, "u")]))
+    changes.run(writer, changes_of(spark, []))
+    changes.crash_after(writer, changes_of(spark, [change(2, 5, "r"), change(1, 5, "r")]), table)
+    changes.run(writer, changes_of(spark, [change(1, 9, "u"), change(2, 5, "r")]))
+    assert rows_of(table.read(), "order_id", "lsn") == [(1, 5), (1, 9), (2, 5)]
+
+
+def test_a_replayed_batch_still_reaches_the_state_store(spark, changes):
+    table, writer = dedupe.live_events(changes.stream, ORDER_KEY, changes.output, horizon="1 day")
+    changes.crash_after(writer, changes_of(spark, [change(1, 1, "c")]), table)
+    changes.run(writer, changes_of(spark, [change(1, 1, "c")]))
+    assert table.read().count() == 1
+
+
+@pytest.mark.parametrize("horizon", [None, "1 day"])
+def test_losing_cached_blocks_does_not_change_totals(spark, changes, monkeypatch, horizon):
     monkeypatch.setattr(type(changes.stream), "persist", lambda rows: rows)
-    table, writer = live_net_sales(changes.stream, ORDER_KEY, changes.output)
+    table, writer = live_net_sales(changes.stream, ORDER_KEY, changes.output, horizon=horizon)
     for orders in ((1, 1, 2), (2, 3)):
         changes.run(writer, changes_of(spark, [change(n, n, "c") for n in orders]))
     assert rows_of(table.read()) == [(START, 3, 3, Decimal(6))]
