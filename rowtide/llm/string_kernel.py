@@ -19,6 +19,7 @@ from rowtide.llm.arrays import offsets_of, ranges, scramble
 MAX_LANDMARKS = 4096
 
 _WORDS_PER_BLOCK = 1024
+_NEWTON_STEPS = 15
 
 
 @dataclass(frozen=True)
@@ -74,12 +75,14 @@ class SubsequenceKernel:
 
 @dataclass(frozen=True)
 class KernelMachine:
-    """A word's margin is its kernel values at the landmarks times `coefficients`, plus `bias`."""
+    """A word's margin is its kernel values at the landmarks times `coefficients`, less 1.
+
+    The offset is not learned, so a word unlike any landmark is firmly of the negative class.
+    """
 
     kernel: SubsequenceKernel
     landmarks: Sequence[str]
     coefficients: np.ndarray
-    bias: float
 
     @classmethod
     def fit(
@@ -92,26 +95,26 @@ class KernelMachine:
         """Minimise the squared hinge loss. The sign of a word's cost is its class."""
         spectrum, basis = np.linalg.eigh(np.vstack(list(kernel.blocks(landmarks, landmarks))))
         whitening = basis[:, spectrum > 1e-6] / np.sqrt(spectrum[spectrum > 1e-6])
-        mapped = [(block @ whitening).astype(np.float32) for block in kernel.blocks(words, landmarks)]
-        points = np.pad(np.vstack(mapped), ((0, 0), (0, 1)), constant_values=1)
+        blocks = kernel.blocks(words, landmarks)
+        points = np.vstack([(block @ whitening).astype(np.float32) for block in blocks])
         weights = _fit_squared_hinge(points, np.sign(costs), np.abs(costs))
-        return cls(kernel, landmarks, whitening @ weights[:-1], float(weights[-1]))
+        return cls(kernel, landmarks, whitening @ weights)
 
     def margins(self, words: Sequence[str]) -> np.ndarray:
-        """Positive for words of the positive class; about -1 for words unlike any landmark."""
+        """Positive for words of the positive class."""
         blocks = self.kernel.blocks(words, self.landmarks)
-        return np.concatenate([[], *(block @ self.coefficients for block in blocks)]) + self.bias
+        return np.concatenate([[], *(block @ self.coefficients for block in blocks)]) - 1
 
 
 def _fit_squared_hinge(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """Newton's method in the primal: ridge regression on the points inside the margin, repeated."""
     inside = np.ones(len(points), bool)
-    for _ in range(12):
+    for _ in range(_NEWTON_STEPS):
         roots = np.sqrt(costs[inside]).astype(np.float32)
-        scaled = points[inside] * roots[:, None]
+        scaled, targets = points[inside] * roots[:, None], roots * (signs[inside] + 1)
         hessian = np.eye(points.shape[1]) + scaled.T @ scaled
-        weights = np.linalg.solve(hessian, (roots * signs[inside]).astype(np.float32) @ scaled)
-        before, inside = inside, signs * (points @ weights.astype(np.float32)) < 1
+        weights = np.linalg.solve(hessian, targets.astype(np.float32) @ scaled)
+        before, inside = inside, signs * (points @ weights.astype(np.float32) - 1) < 1
         if (before == inside).all():
             break
     return weights

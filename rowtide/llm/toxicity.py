@@ -117,7 +117,7 @@ def fit_toxicity(
     (clean, toxic), log_odds_shift = _sample(texts, labels, training)
     witnesses, clean_words = _label_sentences(clean, toxic)
     if not witnesses or not clean_words:
-        blind = KernelMachine(training.kernel, [""], np.zeros(1), -1.0)
+        blind = KernelMachine(training.kernel, [""], np.zeros(1))
         return ToxicityModel(blind, np.array([-np.inf, 0, 0, 0, 0]))
     model = ToxicityModel(_fit_machine(witnesses, clean_words, training), np.zeros(5))
     labels = np.repeat([0, 1], [len(clean), len(toxic)])
@@ -251,21 +251,17 @@ def _fit_machine(witnesses: Counter, clean_words: Counter, training: Training) -
     ranking = np.argsort(-closeness * (1 + np.log(counts)), kind="stable")[: training.n_examples]
     rivals = [harmless[index] for index in ranking]
     dice = random.Random(0)
-    disguised = [
-        word[:place] + dice.choice(string.ascii_lowercase) + word[place:]
+    costs = {
+        word[:place] + dice.choice(string.ascii_lowercase) + word[place:]: math.log(witnesses[word])
         for word in anchors
         for place in range(1, len(word))
-    ]
-    costs = np.concatenate(
-        (
-            np.sqrt([witnesses[word] for word in insults]),
-            np.full(len(disguised), 0.1),
-            -np.sqrt(counts[ranking]),
-        )
-    )
+        if witnesses[word] > 1
+    }
+    costs |= {word: math.sqrt(witnesses[word]) for word in insults}
+    costs |= {word: -math.sqrt(clean_words[word]) for word in rivals}
     landmarks = (anchors + rivals)[: training.n_landmarks]
-    words = insults + disguised + rivals
-    return KernelMachine.fit(training.kernel, landmarks, words, training.cost * costs)
+    scaled = training.cost * np.array(list(costs.values()))
+    return KernelMachine.fit(training.kernel, landmarks, list(costs), scaled)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

@@ -102,6 +102,9 @@ def test_a_bounded_sample_gives_the_same_model_in_any_layout(sentences):
 def test_held_out_documents_are_classified_well(spark, large_dir):
     labels = queries.read_corpus_table(spark, large_dir, "labels")
     held_out = queries.score_toxicity(spark, large_dir).where("held_out").join(labels, "doc_id")
-    outcomes = Counter(rows_of(held_out, "toxic", "predicted"))
-    assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) > 0.95
+    verdicts = rows_of(held_out, "quality", "toxic", "predicted")
+    outcomes, in_prose = Counter(row[1:] for row in verdicts), Counter(verdicts)
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[0, 1]) > 0.97
+    assert in_prose[1, 1, 1] / (in_prose[1, 1, 1] + in_prose[1, 1, 0]) > 0.95
+    # About one toxic label in twenty is on a garbled text in which no insult is left.
+    assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) > 0.93
