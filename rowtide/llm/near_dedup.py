@@ -6,9 +6,9 @@ are settled without listing their pairs:
 1. Documents with the same shingle set are represented by one of them.
 2. Each member of a bucket is compared with the bucket's first. That connects groups of near
    copies of any size with a linear number of comparisons.
-3. Where a bucket still spans components, as when its members merely share a passage, each member
-   gets an exact upper bound on its overlap with any document outside its component. Members whose
-   bound is too low are done.
+3. Where a bucket still spans components, as when its members merely share a passage, those members
+   are bucketed again, now exactly: by their rarest shingles (prefix and position filtering; Xiao
+   et al., WWW 2008). That also bounds each pair's overlap, which rules most pairs out.
 4. The rest are compared with a few pivots at a time, across components only, until none is left.
 
 So two similar documents that share any bucket always end up in one component.
@@ -22,7 +22,7 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.llm.components import connected_components
@@ -68,7 +68,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     copies = materialize(_equal_sets(worded), "equal-sets")
     members = _bucket_members(Sieve(copies.select("doc_id")).remove_from(worded, "doc_id"))
     stars = _confirm(members.select("doc_id", "first_id"), texts, similarity)
-    crowded = members.where(F.col("n_members") > 2).select("bucket", "doc_id", "n_shingles")
+    crowded = members.where(F.col("n_members") > 2).withColumn("reach", F.col("n_shingles"))
     components = _settle(crowded, connected_components(stars), texts, similarity)
 
     represented = sketches.select("doc_id", "n_shingles").join(copies, "doc_id", "left")
@@ -140,68 +140,89 @@ def _settle(
     members: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """Merge `components` along every link that two members of one bucket still have."""
-    members = _divided_buckets(members, components)
-    if members.isEmpty():
+    undecided = _divided_buckets(members, components).select("doc_id", "component").distinct()
+    undecided = materialize(undecided, "undecided")
+    if undecided.isEmpty():
         return components
-    reach, size = F.col("reach"), F.col("n_shingles")
-    members = members.join(_overlap_bounds(members, texts, similarity), "doc_id")
-    members = members.where(similarity.is_met(reach, size, F.greatest(reach, "least_size")))
+    members = materialize(_rare_shingle_buckets(undecided, texts, similarity), "rare-shingles")
+    reach, size, n_outside = F.col("reach"), F.col("n_shingles"), F.col("n_outside")
     n_pivots = FIRST_PIVOTS
     while not members.isEmpty():
         members = _divided_buckets(members.select("bucket", "doc_id", size, reach), components)
+        can_link = similarity.is_met(reach, size, F.greatest(reach, "least_size"))
+        # A crowded bucket first tries its centre alone, which links most of what can be linked.
         draw = F.pmod(F.xxhash64("doc_id", F.lit(n_pivots)), 2**32) / 2**32
+        is_drawn = (n_outside <= n_pivots) | (draw * n_outside < n_pivots - FIRST_PIVOTS)
         is_outside = F.col("component") != F.col("main_component")
-        is_pivot = is_outside & (draw * F.col("n_outside") < n_pivots)
-        links = _confirm(_pivot_pairs(members, members.where(is_pivot), similarity), texts, similarity)
+        is_pivot = (is_outside & is_drawn) | (F.col("doc_id") == F.col("centre"))
+        members = materialize(members.where(can_link).withColumn("is_pivot", is_pivot), "divided")
+        links = _confirm(_pivot_pairs(members, similarity), texts, similarity)
         components = connected_components(components.union(links))
-        members = members.where(~is_pivot & (F.col("n_outside") > n_pivots))
+        members = members.where(~F.col("is_pivot") & (n_outside > n_pivots))
         n_pivots *= PIVOT_GROWTH
     return components
 
 
 def _divided_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets that span several components, with a summary of their bucket."""
+    """The members of buckets that span several components, with a summary of their bucket.
+
+    Its `centre` is the member that has the greatest share of its shingles within `reach`.
+    """
     labelled = members.join(components, F.col("doc_id") == F.col("node"), "left").select(
         *members.columns, F.coalesce("root", "doc_id").alias("component")
     )
     parts = labelled.groupBy("bucket", "component").agg(
-        F.count("*").alias("n"), F.min("n_shingles").alias("least_size")
+        F.count("*").alias("n"),
+        F.min("n_shingles").alias("least_size"),
+        F.max(F.struct(F.col("reach") / F.col("n_shingles"), "doc_id")).alias("central"),
     )
     buckets = parts.groupBy("bucket").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main_component"),
+        F.max(F.struct("n", "component"))["component"].alias("main_component"),
         (F.sum("n") - F.max("n")).alias("n_outside"),
         F.min("least_size").alias("least_size"),
+        F.max("central")["doc_id"].alias("centre"),
     )
-    divided = lookup(labelled, buckets.where(F.col("n_outside") > 0), ["bucket"], "inner")
-    return materialize(divided, "divided-buckets")
+    return lookup(labelled, buckets.where(F.col("n_outside") > 0), ["bucket"], "inner")
 
 
-def _overlap_bounds(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each member's `reach`: how many of its shingles a member of another component has too."""
-    ids = materialize(members.select("doc_id", "component").distinct(), "undecided")
+def _rare_shingle_buckets(ids: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """A `bucket` per shingle that several components have, with the documents it could link.
+
+    Shingles are ordered from rare to frequent. Two documents overlap at most in their first common
+    shingle and those after it, whose number is each one's `reach` in that bucket. Shingles that
+    occur in the very same documents, like those of a passage, form a single bucket.
+    """
 
     def compute(batch: pa.RecordBatch) -> list:
         sets = shingle_hashes(batch["text"], similarity.shingle_words)
-        owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))
-        shingles = np.concatenate(sets).view(np.int64)
-        return [batch["doc_id"].take(owners), batch["component"].take(owners), shingles]
+        sizes = np.array([len(members) for members in sets])
+        owners = np.repeat(np.arange(len(sets)), sizes)
+        described = batch.select(["doc_id", "component"]).take(owners).columns
+        return [*described, sizes[owners], np.concatenate(sets).view(np.int64)]
 
     needed = Sieve(ids.select("doc_id")).narrow(texts, "doc_id").join(ids, "doc_id")
-    shingles = map_slices(needed, compute, "doc_id bigint, component bigint, shingle bigint")
-    shingles = materialize(shingles, "shingles")
-    spans = (F.min("component") < F.max("component")).alias("spans")
-    shared = shingles.groupBy("shingle").agg(spans).where("spans")
-    reaching = lookup(shingles, shared, ["shingle"], "left_semi")
-    return materialize(reaching.groupBy("doc_id").agg(F.count("*").alias("reach")), "reach")
+    schema = "doc_id bigint, component bigint, n_shingles bigint, shingle bigint"
+    shingles = materialize(map_slices(needed, compute, schema), "shingles")
+    shared = shingles.groupBy("shingle").agg(
+        F.count("*").alias("frequency"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("bucket"),
+        (F.min("component") < F.max("component")).alias("spans"),
+    )
+    placed = lookup(shingles, shared.where("spans"), ["shingle"], "inner")
+    runs = placed.groupBy("doc_id", "n_shingles", "frequency", "bucket").count()
+    backwards = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "bucket")
+    members = runs.withColumn("reach", F.sum("count").over(backwards))
+    return members.where(similarity.is_met(F.col("reach"), F.col("n_shingles"), F.col("reach")))
 
 
-def _pivot_pairs(members: DataFrame, pivots: DataFrame, similarity: Similarity) -> DataFrame:
+def _pivot_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Members and their bucket's pivots of other components, where the bounds allow a link."""
     described = F.struct("doc_id", "component", "n_shingles", "reach").alias("pivot")
     overlap = F.least("reach", "pivot.reach")
     return (
-        members.join(pivots.select("bucket", described), "bucket")
+        members.join(members.where("is_pivot").select("bucket", described), "bucket")
         .where(F.col("component") != F.col("pivot.component"))
+        .where(~F.col("is_pivot") | (F.col("doc_id") > F.col("pivot.doc_id")))
         .where(similarity.is_met(overlap, F.col("n_shingles"), F.col("pivot.n_shingles")))
         .select("doc_id", "pivot.doc_id")
     )
