@@ -2,51 +2,79 @@
 
 On its own, `from_json` stops after the first value and accepts whatever follows it. Here the text
 is parsed as the first of two array items. The second, an end mark, comes out in its place only if
-the text was exactly one value, so a single pass both reads and checks a message.
+the text was exactly one value, so a single pass both reads and checks a message. The names in this
+frame are drawn anew for each plan, so no message can imitate them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+import secrets
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
-_ITEMS = "_framed_items"
-_END = "_frame_end"
-_ERROR = "_frame_error"
-_END_MARK = f'{{"{_END}":true}}'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _ERROR,
-}
+_SPACE = r"[ \t\r\n]*+"
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 
 
-def _read_framed(
-    text: Column, item_type: DataType, read: Callable[[Column, Column], Column]
-) -> Column:
-    """Apply `read` to the parsed value and the end mark, which is null after any parse error."""
-    framed = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f",{_END_MARK}]}}"))
-    schema = StructType().add(_ITEMS, ArrayType(item_type)).add(_ERROR, StringType())
+class _Frame:
+    """The JSON that is put around a text, under names that nobody can guess."""
 
-    def read_items(frame: Column) -> Column:
-        items = frame[_ITEMS]
-        clean = F.isnull(frame[_ERROR]) & (F.size(items) == 2)
-        return read(F.get(items, 0), F.when(clean, F.get(items, 1)))
+    def __init__(self) -> None:
+        self._items, self._error, self.end = (f"_{secrets.token_hex(8)}" for _ in range(3))
+        self.end_mark = f'{{"{self.end}":true}}'
 
-    # The one-item array gives the parse result a name, so that it is computed once.
-    return F.get(F.transform(F.array(F.from_json(framed, schema, _STRICT)), read_items), 0)
+    def read(
+        self, text: Column, item_type: DataType, read: Callable[[Column, Column], Column]
+    ) -> Column:
+        """Apply `read` to the parsed value and the end mark, which is null after a parse error."""
+        framed = F.concat(F.lit(f'{{"{self._items}":['), text, F.lit(f",{self.end_mark}]}}"))
+        schema = StructType().add(self._items, ArrayType(item_type)).add(self._error, StringType())
+        parsed = F.from_json(framed, schema, {**_STRICT, "columnNameOfCorruptRecord": self._error})
+
+        def read_items(frame: Column) -> Column:
+            items = frame[self._items]
+            clean = F.isnull(frame[self._error]) & (F.size(items) == 2)
+            return read(F.get(items, 0), F.when(clean, F.get(items, 1)))
+
+        # The one-item array gives the parse result a name, so that it is computed once.
+        return F.get(F.transform(F.array(parsed), read_items), 0)
 
 
 def _sole_value(text: Column, opener: str) -> Column:
     """The one JSON value in the text, if it starts with `opener`. A string loses its quotes."""
-    value = _read_framed(text, StringType(), lambda item, end: F.when(end == _END_MARK, item))
+    frame = _Frame()
+    value = frame.read(text, StringType(), lambda item, end: F.when(end == frame.end_mark, item))
     return F.when(F.startswith(F.ltrim(text, F.lit(" \t\r\n")), F.lit(opener)), value)
 
 
+def _members(schema: StructType) -> Iterator[StructField]:
+    for member in schema:
+        yield member
+        if isinstance(member.dataType, StructType):
+            yield from _members(member.dataType)
+
+
+def _any_spelling(name: str) -> str:
+    """A pattern for a member's name, in which any character may be escaped."""
+    return "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in name)
+
+
+def _with_quoted_numbers(text: Column, schema: StructType) -> Column:
+    """Quote the bare numbers in text members, which the parser would respell: 19.90 as 19.9."""
+    typed = {member.name for member in _members(schema) if member.dataType != StringType()}
+    names = sorted({member.name for member in _members(schema)} - typed)
+    if not names:
+        return text
+    member = f'"(?:{"|".join(map(_any_spelling, names))})"{_SPACE}:{_SPACE}'
+    return F.regexp_replace(text, f"({member})({_NUMBER})(?={_SPACE}[,}}])", '$1"$2"')
+
+
 def is_json_object(text: Column) -> Column:
     """Whether the text is exactly one JSON object, whatever its members are."""
     return F.isnotnull(_sole_value(text, "{"))
@@ -62,17 +90,20 @@ def parse_object(text: Column, schema: StructType) -> Column:
 
     `is_object` tells whether the text is exactly one JSON object; only then do the `fields` count.
     A mistyped field is null there, the others survive, and the object is not `flawless`. Only
-    flawed text is parsed a second time, to tell a wrong type from broken syntax.
+    flawed text is parsed a second time, to tell a wrong type from broken syntax. A number in a
+    text field keeps its spelling.
     """
+    frame = _Frame()
 
     def assess(fields: Column, end: Column) -> Column:
-        flawless = F.isnotnull(fields) & F.isnotnull(end[_END])
+        flawless = F.isnotnull(fields) & F.isnotnull(end[frame.end])
         is_object = flawless | is_json_object(text)
         return F.struct(
             is_object.alias("is_object"), flawless.alias("flawless"), fields.alias("fields")
         )
 
-    return _read_framed(text, StructType([*schema, StructField(_END, BooleanType())]), assess)
+    marked = StructType([*schema, StructField(frame.end, BooleanType())])
+    return frame.read(_with_quoted_numbers(text, schema), marked, assess)
 
 
 def to_compact_json(value: Column) -> Column:

@@ -1,6 +1,7 @@
 """Decoding and encoding of change messages. The damaged messages are made up for the tests."""
 
 import json
+import re
 from datetime import date
 from decimal import Decimal
 from random import Random
@@ -20,7 +21,7 @@ from rowtide.sources.change_log import of_topic
 from rowtide.sources.tables import read_table
 from rowtide.spec import Field, TableSpec
 from tests.awkward_tables import message
-from tests.builders import START, envelope, frame, log_of, rows_of
+from tests.builders import START, envelope, final_plan, frame, log_of, rows_of
 
 STOCK = TableSpec(
     "depot",
@@ -99,6 +100,29 @@ def test_a_mistyped_field_is_null_and_the_others_survive(spark):
     assert rows_of(decode(log, ORDERS, AFTER), *fields) == [("mistyped", 1, None, None, "PAID", 10)]
 
 
+@pytest.mark.parametrize("name", ['"price": ', '"pr\\u0069ce"\n:'])
+def test_a_number_in_a_text_field_keeps_its_spelling(spark, name):
+    prices = ["19.90", "12345678.90", "1e2", "-0", "1E+400", "0.10000000000000000001"]
+    quoting = envelope(status='"price": 1.50,', price="#").decode()
+    values = [quoting.replace('"price": "#"', name + price).encode() for price in [*prices, "01.5"]]
+    found = decode(log_of(spark, values), ORDERS, AFTER)
+    assert [row[1:] for row in rows_of(found, "log_offset", "after.price", "after.status")] == [
+        *((price, '"price": 1.50,') for price in prices),
+        (None, None),
+    ]
+
+
+def test_no_message_can_imitate_the_end_of_the_parsers_frame(spark):
+    earlier_plan = final_plan(decode(log_of(spark, [envelope()]), ORDERS))
+    marks = {"_frame_end", *re.findall(r'\{"(_\w+)":true\}', earlier_plan)}
+    assert len(marks) > 1
+    for mark in marks:
+        values = [envelope() + f',{{"{mark}":true}}]}} junk'.encode()]
+        values.append(f'{{"{mark}":"x",'.encode() + envelope()[1:])
+        found = decode(log_of(spark, values), ORDERS)
+        assert rows_of(found, "log_offset", "verdict") == [(0, "bad_json"), (1, "sound")]
+
+
 def test_the_lake_takes_every_keyed_after_image(spark):
     values = [
         envelope("c", status="new"),
