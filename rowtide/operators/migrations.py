@@ -12,6 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, FloatType, NumericType, StringType
 
 from rowtide.operators import ledger
 from rowtide.sinks.versioned import Version, VersionedTable
@@ -78,16 +79,24 @@ class RenameColumn(Change):
 
 @dataclass(frozen=True)
 class ChangeType(Change):
-    """Cast a column. A value that the new type cannot hold fails the step."""
+    """Cast a column. A value that the new type cannot hold exactly fails the step."""
 
     name: str
     data_type: str
 
     def apply(self, rows: DataFrame) -> DataFrame:
         old = F.col(self.name)
+        old_type, new_type = rows.select(old).schema[0].dataType, DataType.fromDDL(self.data_type)
+        new = old.try_cast(new_type)
+        is_whole = new.try_cast(old_type).eqNullSafe(old)
+        if isinstance(old_type, StringType):
+            # Text may be spelled differently afterwards, as long as it means the same.
+            is_whole = old.isNull() | new.isNotNull()
+            if isinstance(new_type, NumericType):
+                common = new_type if isinstance(new_type, FloatType) else "double"
+                is_whole &= new.cast(common).eqNullSafe(old.try_cast(common))
         refusal = F.raise_error(F.lit(f"a value of {self.name} does not fit {self.data_type}"))
-        new = F.coalesce(old.try_cast(self.data_type), F.when(old.isNotNull(), refusal))
-        return rows.withColumn(self.name, new)
+        return rows.withColumn(self.name, F.when(is_whole, new).otherwise(refusal))
 
     def keeps_files(self, rows: DataFrame) -> bool:
         return (dict(rows.dtypes).get(self.name), self.data_type.lower()) in _WIDENINGS
@@ -128,7 +137,7 @@ class Step:
     @property
     def rank(self) -> tuple[int, ...]:
         """The step's place in numeric order, in which 1.2 precedes 1.10."""
-        return tuple(int(number) for number in self.version.split("."))
+        return _rank_of(self.version)
 
     @property
     def checksum(self) -> str:
@@ -136,6 +145,10 @@ class Step:
         return ledger.checksum_of(json.dumps([type(self.change).__name__, *astuple(self.change)]))
 
 
+def _rank_of(version: str) -> tuple[int, ...]:
+    return tuple(int(number) for number in version.split("."))
+
+
 def steps_in_folder(folder: str | Path) -> list[Step]:
     """One `Rewrite` step for each file named like `V1.2__add_region.sql` in a local folder."""
     steps = []
@@ -153,10 +166,11 @@ def pending_steps(version: Version, steps: Iterable[Step]) -> list[Step]:
     ordered = sorted(steps, key=lambda step: step.rank)
     if len({step.rank for step in ordered}) < len(ordered):
         raise MigrationError(f"two steps share a version: {[step.version for step in ordered]}")
-    applied = {entry.version: entry.checksum for entry in ledger.entries(version) if entry.success}
-    if edited := [s.version for s in ordered if applied.get(s.version, s.checksum) != s.checksum]:
+    succeeded = [entry for entry in ledger.entries(version) if entry.success and entry.version]
+    applied = {_rank_of(entry.version): entry.checksum for entry in succeeded}
+    if edited := [s.version for s in ordered if applied.get(s.rank, s.checksum) != s.checksum]:
         raise StepEdited(f"steps {edited} changed after they were applied; add new ones instead")
-    return [step for step in ordered if step.version not in applied]
+    return [step for step in ordered if step.rank not in applied]
 
 
 def _stage(table: VersionedTable, base: Version, change: Change) -> Version:

@@ -1,5 +1,7 @@
 """Migrations, derived tables and the ledger that they share."""
 
+from contextlib import nullcontext
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -48,6 +50,34 @@ def test_steps_run_once_in_numeric_order_and_are_logged(table):
     assert all(value is not None for row in rows_of(ledger) for value in row)
 
 
+def test_respelling_a_version_does_not_apply_its_step_again(table):
+    double = Rewrite("SELECT n * 2 AS n FROM {table}")
+    assert migrate(table, [Step("1", "double", double)]) == ["1"]
+    assert migrate(table, [Step("01", "double", double)]) == []
+    with pytest.raises(StepEdited):
+        migrate(table, [Step("01", "double", FillNulls("n", "0"))])
+
+
+@pytest.mark.parametrize(
+    ("value", "data_type", "fits"),
+    [
+        ("12.99", "int", False),
+        ("12.00", "int", True),
+        ("12.999D", "decimal(10,2)", False),
+        ("12.99D", "decimal(10,2)", True),
+        ("9007199254740993L", "double", False),
+        ("'12.999'", "decimal(10,2)", False),
+        ("' 012.5'", "decimal(10,2)", True),
+        ("'0.1'", "float", True),
+    ],
+)
+def test_a_cast_that_would_lose_something_fails_its_step(spark, table, value, data_type, fits):
+    table.overwrite(spark.sql(f"SELECT {value} AS price UNION ALL SELECT NULL"))
+    with nullcontext() if fits else pytest.raises(StepFailed):
+        migrate(table, [Step("1", "retype", ChangeType("price", data_type))])
+    assert (table.read().dtypes == [("price", data_type)]) == fits
+
+
 def test_a_step_that_fails_on_the_data_changes_nothing_and_ends_the_run(table):
     before = rows_of(table.read())
     steps = [Step("1", "retype", ChangeType("text", "int")), Step("2", "fill", FillNulls("n", "0"))]
