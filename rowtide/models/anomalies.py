@@ -24,20 +24,20 @@ MASS_DELETE = "mass_delete"
 MIN_SCORE = 6.0
 SURGE_FACTOR = 2.0
 SILENCE_FACTOR = 0.1
-# With fewer weeks than this, an hour is compared with the same hour of all days.
-MIN_WEEKS = 4
-# A longer silence means that the topic was not in use, or that a record has a stray timestamp.
-LONGEST_OUTAGE_HOURS = 28 * 24
+# With this many weeks, the same hour of the week and the same hour of all days count equally.
+BALANCE_WEEKS = 3
 
+_DAY, _WEEK = 24, 7 * 24
 _MAD_TO_DEVIATION = 1.4826
 _SERIES = ("topic", "kind")
 
 
 def hourly_counts(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """`observed` per topic, kind of incident and hour of the topic's life, silent hours included.
+    """`observed` per topic, kind of incident and hour of the days on which the topic was active.
 
     Outages show in all records by log time. Sales and deletes are counted by commit time, so that
-    the backlog which follows an outage is not taken for a sale.
+    the backlog which follows an outage is not taken for a sale; for them a day counts if either
+    clock shows activity.
     """
 
     def tick(kind: Column, moment: Column) -> Column:
@@ -51,62 +51,88 @@ def hourly_counts(records: DataFrame, spec: TableSpec) -> DataFrame:
     counted = decode(records, spec).select("topic", F.inline(ticks)).dropna()
     counts = counted.groupBy(*_SERIES, "hour").agg(F.count("*").alias("observed"))
     counts = materialize(counts, "hourly-counts")
-    hour = F.col("hour")
-    resumed = F.lead(hour).over(Window.partitionBy("topic").orderBy(hour))
-    silent_until = F.when(resumed - hour <= LONGEST_OUTAGE_HOURS, resumed - 1).otherwise(hour)
-    hours = (
-        counts.where(F.col("kind") == OUTAGE)
-        .withColumn("silent_until", silent_until)
-        .select("topic", F.explode(F.sequence(hour, "silent_until")).alias("hour"))
-        .withColumn("kind", F.explode(F.lit([OUTAGE, BULK_INSERT, MASS_DELETE])))
-    )
+    business_kinds = [BULK_INSERT, MASS_DELETE]
+    kinds = F.when(F.col("kind") == OUTAGE, F.lit([OUTAGE, *business_kinds]))
+    midnight = F.col("hour") - F.pmod("hour", F.lit(_DAY))
+    days = counts.select(
+        "topic", F.explode(kinds.otherwise(F.lit(business_kinds))).alias("kind"), midnight.alias("hour")
+    ).distinct()
+    hours = days.withColumn("hour", F.explode(F.sequence("hour", F.col("hour") + _DAY - 1)))
     return hours.join(counts, [*_SERIES, "hour"], "left").fillna(0, "observed")
 
 
-def _surprise() -> Column:
+def _surprise(expected: Column | None = None) -> Column:
     """Observed less expected after the Anscombe transform, which gives counts unit variance."""
-    return 2 * (F.sqrt(F.col("observed") + 3 / 8) - F.sqrt(F.col("expected") + 3 / 8))
+    expected = F.col("expected") if expected is None else expected
+    return 2 * (F.sqrt(F.col("observed") + 3 / 8) - F.sqrt(expected + 3 / 8))
 
 
 def with_rhythm(counts: DataFrame) -> DataFrame:
     """Add each hour's `expected` count, and the `spread` of its series beyond pure chance.
 
     Medians are used throughout, so the incidents themselves do not shift what counts as normal.
+    The fewer weeks there are, the more the weekly rhythm is drawn towards the daily one.
     """
-    daily = Window.partitionBy(*_SERIES, F.pmod("hour", F.lit(24)))
-    weekly = Window.partitionBy(*_SERIES, F.pmod("hour", F.lit(24 * 7)))
-    typical = F.percentile("observed", 0.5)
-    expected = F.when(F.count("*").over(weekly) >= MIN_WEEKS, typical.over(weekly))
+    daily = Window.partitionBy(*_SERIES, F.pmod("hour", F.lit(_DAY)))
+    weekly = Window.partitionBy(*_SERIES, F.pmod("hour", F.lit(_WEEK)))
+    # Of two middle values this takes the lower, so one surge in two weeks is not half normal.
+    typical, evidence = F.percentile_approx("observed", 0.5), F.count("*").over(weekly) ** 2
+    trust = evidence / (evidence + BALANCE_WEEKS**2)
+    expected = trust * typical.over(weekly) + (1 - trust) * typical.over(daily)
     deviation = F.percentile(F.abs(_surprise()), 0.5).over(Window.partitionBy(*_SERIES))
-    return counts.withColumn("expected", expected.otherwise(typical.over(daily))).withColumn(
+    return counts.withColumn("expected", expected).withColumn(
         "spread", F.greatest(deviation * _MAD_TO_DEVIATION, F.lit(1.0))
     )
 
 
+def _with_silent_days(hours: DataFrame) -> DataFrame:
+    """Intervals from `hour` to `end`: the hours, and each stretch of silent days as a single one."""
+    series = Window.partitionBy(*_SERIES)
+    resumed = F.lead("hour").over(series.orderBy("hour"))
+    gaps = hours.where(F.col("kind") == OUTAGE).select(
+        *_SERIES,
+        (F.col("hour") + 1).alias("hour"),
+        resumed.alias("end"),
+        F.lit(0).alias("observed"),
+        (F.avg("expected").over(series) * (resumed - F.col("hour") - 1)).alias("expected"),
+        "spread",
+    )
+    return hours.withColumn("end", F.col("hour") + 1).unionByName(gaps.where("end > hour"))
+
+
 def incidents(records: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per run of unusual hours that, taken together, is too unusual to be chance.
 
     Scoring whole runs finds an outage in a quiet night, in which no single hour would stand out.
+    A silence of any length counts, but for no more records than the topic had before it and after
+    it, so the years between a stray timestamp and the real log are no outage.
     `spec` is the orders table: a surge of inserts is a flash sale there, a bulk insert elsewhere.
     """
-    observed, expected = F.col("observed"), F.col("expected")
-    unusual = F.when(F.col("kind") == OUTAGE, observed <= SILENCE_FACTOR * expected).otherwise(
+    observed, expected, is_outage = F.col("observed"), F.col("expected"), F.col("kind") == OUTAGE
+    unusual = F.when(is_outage, observed <= SILENCE_FACTOR * expected).otherwise(
         (observed >= SURGE_FACTOR * expected) & (_surprise() / F.col("spread") >= MIN_SCORE / 2)
     )
-    run = F.col("hour") - F.row_number().over(Window.partitionBy(*_SERIES).orderBy("hour"))
+    in_order = Window.partitionBy(*_SERIES).orderBy("hour")
+    so_far, in_all = (F.sum(observed).over(w) for w in (in_order, Window.partitionBy(*_SERIES)))
+    context = {
+        "run": F.count_if(~unusual).over(in_order),
+        "witnessed": F.least(so_far - observed, in_all - so_far),
+    }
     runs = (
-        with_rhythm(hourly_counts(records, spec))
+        _with_silent_days(with_rhythm(hourly_counts(records, spec)))
+        .withColumns(context)
         .where(unusual)
-        .withColumn("run", run)
         .groupBy(*_SERIES, "run", "spread")
         .agg(
             F.timestamp_micros(F.min("hour") * MICROS_PER_HOUR).alias("window_start"),
-            F.timestamp_micros((F.max("hour") + 1) * MICROS_PER_HOUR).alias("window_end"),
+            F.timestamp_micros(F.max("end") * MICROS_PER_HOUR).alias("window_end"),
             F.sum("observed").alias("observed"),
             F.sum("expected").alias("expected"),
+            F.min("witnessed").alias("witnessed"),
         )
     )
-    scored = runs.withColumn("score", F.abs(_surprise()) / F.col("spread"))
+    credible = F.when(is_outage, F.least(expected, observed + F.col("witnessed"))).otherwise(expected)
+    scored = runs.withColumn("score", F.abs(_surprise(credible)) / F.col("spread"))
     is_sale = (F.col("kind") == BULK_INSERT) & (F.col("topic") == spec.topic)
     named = scored.withColumn("kind", F.when(is_sale, FLASH_SALE).otherwise(F.col("kind")))
-    return named.where(F.col("score") >= MIN_SCORE).drop("run", "spread")
+    return named.where(F.col("score") >= MIN_SCORE).drop("run", "spread", "witnessed")

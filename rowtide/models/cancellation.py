@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -22,9 +23,8 @@ SETTLING_TIME = timedelta(days=2)
 FEATURE_SLOTS = 2**15
 # The prior variance of a coefficient; it keeps rarely sold products near the average.
 PRIOR_VARIANCE = 0.5
-# Amounts are measured against a typical one. The very largest are nearly always typing mistakes.
+# Amounts are measured against a typical one.
 TYPICAL_AMOUNT = 50
-LARGEST_PLAUSIBLE_AMOUNT = 5_000
 
 
 def order_outcomes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,9 +48,11 @@ def order_outcomes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _features() -> dict[str, Column]:
     """What is known at an order's opening, in steps coarse enough for equal orders to be common."""
-    amount = F.least(order_amount("opening").cast("double"), F.lit(LARGEST_PLAUSIBLE_AMOUNT))
+    amount = order_amount("opening").cast("double")
+    magnitude = F.when(amount > 0, F.log10(amount / TYPICAL_AMOUNT))
     return {
-        "log_amount": F.when(amount > 0, F.round(F.log10(amount / TYPICAL_AMOUNT), 1)),
+        "log_amount": F.round(magnitude, 1),
+        "amount_band": F.floor(magnitude).cast("string"),
         "lacks_amount": F.when(amount <= 0, 1.0),
         "time_of_day": F.floor(utc_hour_of_day("opened_at") / 3).cast("string"),
         "status": F.nullif(F.coalesce("opening.status", F.lit("")), F.lit(PENDING)),
@@ -58,28 +60,63 @@ def _features() -> dict[str, Column]:
     }
 
 
-def cancellation_scores(changes: DataFrame, keys: Sequence[str], cutoff: datetime) -> DataFrame:
-    """Learn from the events before `cutoff`, and score each order opened from then on.
+@dataclass(frozen=True)
+class CancellationModel:
+    """A logistic regression on what is known at an opening: amount, time of day, status, product.
 
-    The model is a logistic regression on what is known at the opening: amount, time of day,
-    status and product. Without examples of both outcomes, every order gets the smoothed base rate.
+    Without examples of both outcomes there is no `regression`, only the smoothed `base_rate`.
     """
-    features = _features()
-    orders = materialize(order_outcomes(changes, keys).withColumns(features), "order-outcomes")
-    new_orders = orders.where(F.col("opened_at") >= cutoff).drop("cancelled_at")
-    label = F.coalesce(F.col("cancelled_at") < cutoff, F.lit(False)).cast("double").alias("label")
-    # Equal examples become one with a weight, so the optimiser's passes do not grow with orders.
-    settled = orders.where(F.col("opened_at") < cutoff - SETTLING_TIME)
-    examples = materialize(settled.groupBy(*features, label).count(), "examples")
-
-    outcomes = dict(examples.groupBy("label").sum("count").collect())
-    n_examples = sum(outcomes.values())
-    if len(outcomes) == 2:
-        model = _learner(list(features), n_examples).fit(examples)
-        scored, probability = model.transform(new_orders), vector_to_array(F.col("probability"))[1]
-    else:
-        scored, probability = new_orders, F.lit((outcomes.get(1.0, 0) + 1) / (n_examples + 2))
-    return scored.select(*keys, "opened_at", probability.alias("cancel_probability"))
+
+    regression: PipelineModel | None
+    base_rate: float
+
+    @classmethod
+    def fit(
+        cls, outcomes: DataFrame, cutoff: Column, settling_time: timedelta = SETTLING_TIME
+    ) -> CancellationModel:
+        """Learn from `order_outcomes` as they stood at `cutoff`."""
+        features = _features()
+        cancelled = F.coalesce(F.col("cancelled_at") < cutoff, F.lit(False))
+        settled = outcomes.where(F.col("opened_at") < cutoff - settling_time)
+        labelled = settled.withColumns({**features, "label": cancelled.cast("double")})
+        # Equal examples become one with a weight, so the optimiser's passes do not grow with orders.
+        examples = materialize(labelled.groupBy(*features, "label").count(), "examples")
+        counts = dict(examples.groupBy("label").sum("count").collect())
+        n_examples = sum(counts.values())
+        regression = _learner(list(features), n_examples).fit(examples) if len(counts) == 2 else None
+        return cls(regression, (counts.get(1.0, 0) + 1) / (n_examples + 2))
+
+    def score(self, orders: DataFrame) -> DataFrame:
+        """Add a `cancel_probability` to every row with `opening` and `opened_at`, even if null."""
+        if self.regression is None:
+            return orders.withColumn("cancel_probability", F.lit(self.base_rate))
+        scored = self.regression.transform(orders.withColumns(_features()))
+        probability = vector_to_array(F.col("probability"))[1]
+        return scored.select(*orders.columns, probability.alias("cancel_probability"))
+
+
+def cancellation_scores(
+    changes: DataFrame,
+    keys: Sequence[str],
+    cutoff: datetime,
+    settling_time: timedelta = SETTLING_TIME,
+) -> DataFrame:
+    """Learn from the events before `cutoff`, and score each order opened from then on."""
+    orders = materialize(order_outcomes(changes, keys), "order-outcomes")
+    model = CancellationModel.fit(orders, F.lit(cutoff), settling_time)
+    scored = model.score(orders.where(F.col("opened_at") >= cutoff))
+    return scored.select(*keys, "opened_at", "cancel_probability")
+
+
+def score_open_orders(orders: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Learn from all of `changes`, and add a `cancel_probability` to each of `orders`.
+
+    An order is judged as it stands now, so it needs no insert among the changes.
+    """
+    now = F.timestamp_micros(F.lit(changes.agg(F.unix_micros(F.max("commit_time"))).first()[0] or 0))
+    model = CancellationModel.fit(order_outcomes(changes, keys), now)
+    standing = orders.select(F.struct("*").alias("opening"), F.col("order_date").alias("opened_at"))
+    return model.score(standing).select("opening.*", "cancel_probability")
 
 
 def _learner(features: list[str], n_examples: int) -> Pipeline:

@@ -18,7 +18,7 @@ from rowtide.operators.changes import INSERT, has_op
 from rowtide.session import materialize
 
 WEEK = 7
-TREND_DAYS = 26 * WEEK
+TREND_HALF_LIFE_DAYS = 13 * WEEK
 SHARE_HALF_LIFE_DAYS = 28
 # A day further from the fit than this many robust deviations, such as a flash sale, is pulled in.
 OUTLIER_DEVIATIONS = 2.5
@@ -43,30 +43,43 @@ def daily_new_orders(changes: DataFrame, keys: Sequence[str], first_day: date) -
 def project_totals(orders_by_age: Mapping[int, int], horizon: int) -> list[float]:
     """Continue daily totals as a linear trend times a factor per weekday.
 
-    Less than three weeks of history cannot tell these apart, and gives the plain mean.
+    All days count, the older ones less. A short history cannot tell trend from weekday, so the
+    result is drawn towards the plain weighted mean: half way for one week, hardly at all for ten.
     """
-    if not orders_by_age:
-        return [0.0] * horizon
-    past = np.arange(-max(orders_by_age), 0)
+    past = np.arange(-max(orders_by_age, default=1), 0)
     observed = np.array([orders_by_age.get(-day, 0) for day in past], dtype=float)
-    if len(past) < 3 * WEEK:
-        return [float(observed.mean())] * horizon
+    weights, weekday = 0.5 ** (-past / TREND_HALF_LIFE_DAYS), past % WEEK
 
-    weekday = past % WEEK
-    fitted = np.array([np.median(observed[weekday == day]) for day in range(WEEK)])[weekday]
-    trend = np.full(len(past), fitted.mean())
+    def median(values: np.ndarray, emphasis: np.ndarray | float = 1.0) -> float:
+        return np.quantile(values, 0.5, weights=weights * emphasis, method="inverted_cdf")
+
+    def per_weekday(values: np.ndarray) -> np.ndarray:
+        return np.bincount(weekday, weights * values, WEEK) + 1
+
+    # The trace of weight on other days gives a weekday that has not occurred the overall median.
+    fitted = np.array([median(observed, (weekday == day) + 1e-9) for day in range(WEEK)])[weekday]
+    trend = np.full(len(past), np.average(fitted, weights=weights))
     for _ in range(_FIT_PASSES):
         noise = np.sqrt(fitted + 1)
-        spread = max(1.0, _MAD_TO_DEVIATION * np.median(np.abs(observed - fitted) / noise))
+        spread = max(1.0, _MAD_TO_DEVIATION * median(np.abs(observed - fitted) / noise))
         margin = OUTLIER_DEVIATIONS * spread * noise
         usual = observed.clip(fitted - margin, fitted + margin)
-        factors = (np.bincount(weekday, usual) + 1) / (np.bincount(weekday, trend) + 1)
-        line = np.polyfit(past, usual / factors[weekday], 1, w=np.sqrt(factors[weekday]))
+        factors = per_weekday(usual) / per_weekday(trend)
+        line = _fit_line(past, usual / factors[weekday], weights * factors[weekday])
         trend = np.polyval(line, past).clip(min=0)
         fitted = trend * factors[weekday]
 
     future = np.arange(horizon)
-    return (np.polyval(line, future).clip(min=0) * factors[future % WEEK]).tolist()
+    modelled = np.polyval(line, future).clip(min=0) * factors[future % WEEK]
+    trust = weights.sum() ** 2 / (weights.sum() ** 2 + WEEK**2)
+    return (trust * modelled + (1 - trust) * np.average(usual, weights=weights)).tolist()
+
+
+def _fit_line(days: np.ndarray, values: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+    """Slope and intercept by weighted least squares, with a slight pull towards no slope."""
+    middle, level = np.average(days, weights=weights), np.average(values, weights=weights)
+    slope = weights @ ((days - middle) * (values - level)) / (weights @ (days - middle) ** 2 + WEEK)
+    return slope, level - slope * middle
 
 
 def product_forecast(
@@ -74,8 +87,7 @@ def product_forecast(
 ) -> DataFrame:
     """`expected_orders` per product for `horizon` days from `first_day`, from earlier events."""
     daily = materialize(daily_new_orders(changes, keys, first_day), "daily-orders")
-    recent = daily.where(F.col("age") <= TREND_DAYS).groupBy("age").agg(F.sum("n_orders"))
-    shop_totals = project_totals(dict(recent.collect()), horizon)
+    shop_totals = project_totals(dict(daily.groupBy("age").sum("n_orders").collect()), horizon)
 
     weight = F.sum(F.col("n_orders") * F.pow(F.lit(0.5), F.col("age") / SHARE_HALF_LIFE_DAYS))
     products = daily.groupBy("product_name").agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.times import utc
 from rowtide.models.anomalies import incidents
-from rowtide.models.cancellation import cancellation_scores
+from rowtide.models.cancellation import cancellation_scores, score_open_orders
 from rowtide.models.forecast import product_forecast
 from rowtide.operators import sketches
 from rowtide.operators.changes import with_fields
@@ -50,11 +50,11 @@ def predict_order_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expected_pending_commission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per product, the commission to expect from pending orders opened since March."""
+    """Per product, the commission to expect from all orders that are still pending."""
     changes = read_table(spark, data_dir, "order_changes")
     orders = current_state(with_fields(changes, *SALES_FIELDS), ORDER_KEY)
     pending = orders.where(F.col("status") == PENDING)
-    scored = pending.join(cancellation_scores(changes, ORDER_KEY, SCORING_STARTS), list(ORDER_KEY))
+    scored = score_open_orders(pending, changes, ORDER_KEY)
     return commission_outlook(scored, rate_card(read_table(spark, data_dir, "commission_rates")))
 
 

@@ -54,6 +54,5 @@ FULL_COMMISSION_ON_PENDING_ORDERS = f"""
     SELECT product_name, count(*) AS n_pending, {money(f"sum({amount()})")} AS pending_amount,
            {money(f"round(sum({amount()} * rate), 2)")} AS full_commission
     FROM (SELECT *, {rate_of("o")} AS rate FROM {existing_orders()} o WHERE status = 'PENDING')
-    WHERE order_id IN (SELECT order_id FROM ({OUTCOMES_OF_SCORED_ORDERS}))
     GROUP BY product_name
 """

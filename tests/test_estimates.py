@@ -13,11 +13,12 @@ from rowtide.models.anomalies import incidents
 from rowtide.models.cancellation import cancellation_scores
 from rowtide.models.forecast import product_forecast, project_totals
 from rowtide.operators.history import sample_histories
+from rowtide.operators.state import current_state
 from rowtide.plans import estimates, estimates_sql, live_tables_sql, replicas
 from rowtide.plans.estimates import FORECAST_DAYS, FORECAST_STARTS, SCORING_STARTS
 from rowtide.shop import ORDER_KEY, ORDERS
 from rowtide.sources.tables import SCHEMAS, read_table
-from tests.builders import START, envelope, frame, rows_of
+from tests.builders import START, change, changes_of, envelope, frame, rows_of
 from tests.comparison import assert_matches_sql, run_sql
 
 
@@ -102,6 +103,9 @@ def test_expected_commission_discounts_the_full_commission(spark, large_dir):
     outlook = estimates.expected_pending_commission(spark, large_dir)
     exact = outlook.drop("expected_commission")
     assert_matches_sql(exact, large_dir, estimates_sql.FULL_COMMISSION_ON_PENDING_ORDERS)
+    orders = current_state(read_table(spark, large_dir, "order_changes"), ORDER_KEY)
+    pending = orders.where("status = 'PENDING'")
+    assert sum(n for (n,) in rows_of(outlook, "n_pending")) == pending.count()
     pairs = rows_of(outlook, "full_commission", "expected_commission")
     assert 0 < sum(expected for _, expected in pairs) < sum(full for full, _ in pairs)
 
@@ -133,10 +137,44 @@ def test_the_projection_follows_trend_and_weekdays_but_not_a_flash_sale():
 
     history = {age: usual(-age) for age in range(1, 71)} | {3: 20_000}
     assert project_totals(history, 7) == pytest.approx([usual(day) for day in range(7)], rel=0.02)
-    assert project_totals({2: 6}, 2) == [3.0, 3.0]
+    assert project_totals({2: 6}, 2) == pytest.approx([3.0, 3.0], rel=0.1)
+    assert project_totals({}, 2) == [0, 0]
     assert min(project_totals({age: age * age for age in range(1, 60)}, 14)) >= 0
 
 
+def test_old_history_counts_in_the_forecast(spark):
+    recent = dict.fromkeys(range(1, 183), 100)
+    assert project_totals(recent | dict.fromkeys(range(183, 300), 80), 1) > project_totals(recent, 1)
+    old = changes_of(spark, [change(n, n, "c", 60 * n, product_name="lamp") for n in range(228)])
+    a_year_later = (START + timedelta(days=365)).date()
+    ((_, _, past_orders, expected),) = rows_of(product_forecast(old, ORDER_KEY, a_year_later, 1))
+    assert past_orders == 228 and expected > 0
+
+
+def inserts(hours, committed_hour=None):
+    """One insert per given hour of log time, committed then or else all in `committed_hour`."""
+    for offset, hour in enumerate(hours):
+        committed = START + timedelta(hours=hour if committed_hour is None else committed_hour)
+        value = envelope().replace(b"1704067200000", b"%d" % (committed.timestamp() * 1000))
+        yield ORDERS.topic, 0, offset, START + timedelta(hours=hour), None, value
+
+
+def test_an_outage_of_sixty_days_is_one_incident(spark):
+    stopped, resumed = 10 * 24 + 5, 70 * 24 + 9
+    hours = [*range(stopped), *range(resumed, 80 * 24)] * 10
+    found = incidents(frame(spark, SCHEMAS["change_log"], inserts(hours)), ORDERS)
+    window = START + timedelta(hours=stopped), START + timedelta(hours=resumed)
+    assert rows_of(found, "kind", "window_start", "window_end", "expected") == [
+        ("capture_outage", *window, pytest.approx(10 * (resumed - stopped), rel=0.01))
+    ]
+
+
+def test_a_sale_committed_before_the_log_began_is_found(spark):
+    records = [*inserts([*range(14 * 24)] * 5), *inserts([0] * 300, committed_hour=-100)]
+    found = incidents(frame(spark, SCHEMAS["change_log"], records), ORDERS)
+    assert rows_of(found, "kind", "window_start") == [("flash_sale", START - timedelta(hours=100))]
+
+
 def test_planted_incidents_are_found_and_the_daily_rhythm_is_not(spark):
     random = Random(6)
     outage, sale, purge = range(300, 304), 500, 650
