@@ -19,7 +19,7 @@ def version_history(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     A delete is no version; it ends the one before it. Numbering continues if the key comes back.
     """
     events = SlicedWindow.fit(changes, keys, ["lsn"]).scan(
-        distinct_events(changes, keys),
+        changes.select(*keys, "lsn", "op", "commit_time", "after_row").distinct(),
         successor=next_row("op", "commit_time"),
         earlier_versions=sum_before((~has_op(DELETE)).cast("int")),
     )
@@ -43,7 +43,8 @@ def chain_faults(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     is not the previous after image.
     """
     events = SlicedWindow.fit(changes, keys, ["lsn"]).scan(
-        distinct_events(changes, keys), previous=previous_row("lsn", "op", "after_row")
+        changes.select(*keys, "lsn", "op", "before_row", "after_row").distinct(),
+        previous=previous_row("lsn", "op", "after_row"),
     )
     alive = F.coalesce(F.col("previous.op") != DELETE, F.lit(False))
     continues = all_of(

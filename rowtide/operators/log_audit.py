@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructType, VariantType
 
 from rowtide.operators.changes import DELETE, INSERT, SNAPSHOT_READ, UPDATE, has_op, last_per_key
+from rowtide.operators.columns import prefixed
 from rowtide.operators.envelope import (
     decode,
     is_rejected,
@@ -20,7 +21,7 @@ from rowtide.operators.envelope import (
 )
 from rowtide.operators.joins import AsOfLookup, lookup
 from rowtide.operators.ordered import max_before, next_row, scan_in_order
-from rowtide.session import materialize
+from rowtide.session import materialize, setting
 from rowtide.sources.change_log import PARTITION, POSITION, of_topic
 from rowtide.spec import TableSpec
 
@@ -61,26 +62,24 @@ def partition_metrics(records: DataFrame, spec: TableSpec) -> DataFrame:
 def _unbroken_runs(records: DataFrame) -> DataFrame:
     """Runs of consecutive offsets that together cover the records.
 
-    Offsets are first folded into 64-bit masks, which shrinks the log before any shuffle. A block
-    without a hole is one run; only the few others are looked at record by record.
+    One aggregate gathers the records in blocks of 4,096 offsets, and each block is cut at its own
+    holes. So the log is read once, and a block without a hole leaves a single row.
     """
-    offset = F.col("log_offset")
-    placed = records.select(*PARTITION, offset, "log_time", F.shiftright(offset, 6).alias("block"))
-    blocks = placed.groupBy(*PARTITION, "block").agg(
-        F.min(offset).alias("first_offset"),
-        F.min_by("log_time", offset).alias("first_time"),
-        F.max(offset).alias("last_offset"),
-        F.max_by("log_time", offset).alias("last_time"),
-        F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(log_offset & 63))"))).alias("n_present"),
-    )
-    blocks = materialize(blocks, "offset-blocks")
-    unbroken = F.col("n_present") == F.col("last_offset") - F.col("first_offset") + 1
-    holed = blocks.where(~unbroken).select(*PARTITION, "block")
-    singles = placed.join(holed, holed.columns, "left_semi")
-    return (
-        blocks.where(unbroken)
-        .drop("block", "n_present")
-        .union(singles.select(*PARTITION, offset, "log_time", offset, "log_time"))
+    entry = F.struct(F.col("log_offset").alias("offset"), F.col("log_time").alias("time"))
+    blocks = records.groupBy(*PARTITION, F.shiftright("log_offset", 12))
+    blocks = blocks.agg(F.sort_array(F.collect_set(entry)).alias("entries"))
+
+    def without_neighbour(step: int) -> Column:
+        def is_edge(entry: Column, index: Column) -> Column:
+            return ~(F.get("entries", index + step).offset - entry.offset).eqNullSafe(step)
+
+        return F.filter("entries", is_edge)
+
+    ends = F.arrays_zip(without_neighbour(-1), without_neighbour(1))
+    runs = blocks.select(*PARTITION, F.inline(ends).alias("first", "last"))
+    members = ("offset", "time")
+    return runs.select(
+        *PARTITION, *prefixed("first", members, "first_"), *prefixed("last", members, "last_")
     )
 
 
@@ -159,18 +158,19 @@ def field_inventory(records: DataFrame, spec: TableSpec) -> DataFrame:
     """Every member name and JSON type in a table's after images, and whether `spec` knows it.
 
     As in the rest of decoding, a member that is named twice counts with its last value. That takes
-    a session setting, without which Spark refuses such an image.
+    a session setting, so the result is computed at once and the setting is put back.
     """
-    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     payload = StructType().add("after", VariantType())
     messages = parse_payload(of_topic(records, spec.topic), payload).where("is_utf8")
     image = F.col("payload.after").try_cast(MapType(StringType(), VariantType()))
     members = messages.select("log_time", F.explode(image).alias("field_name", "value"))
     variant_type = F.substring_index(F.schema_of_variant("value"), "<", 1)
     seen = members.groupBy("field_name", _json_type(variant_type).alias("json_type"))
-    return seen.agg(
+    inventory = seen.agg(
         F.col("field_name").isin(spec.names).alias("known"),
         F.count("*").alias("n_records"),
         F.min("log_time").alias("first_seen"),
         F.max("log_time").alias("last_seen"),
     )
+    with setting(records.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        return materialize(inventory, "field-inventory")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtide.operators.envelope import row_versions
 from rowtide.operators.joins import lookup
+from rowtide.operators.log_audit import _unbroken_runs
 from rowtide.plans import replicas, reports
 from rowtide.session import setting
 from rowtide.shop import ORDERS
@@ -41,6 +42,17 @@ def test_current_state_is_reduced_before_its_only_shuffle(spark, sample_dir):
     assert "partial_max_by" in plan and "Window" not in plan
 
 
+def test_gaps_inside_blocks_are_found_in_one_pass(spark, sample_dir):
+    plan = final_plan(_unbroken_runs(read_table(spark, sample_dir, "change_log")))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+    assert "msg_value" not in plan and "Join" not in plan
+
+
+def test_a_history_drops_repeats_by_hashing_and_skips_before_images(spark, sample_dir):
+    plan = final_plan(replicas.order_history(spark, sample_dir))
+    assert "SortAggregate" not in plan and "before_row" not in plan
+
+
 def test_a_report_reads_only_the_fields_that_it_uses(spark, sample_dir):
     (columns,) = re.findall("ReadSchema: (.*)", final_plan(reports.sales_rollup(spark, sample_dir)))
     assert "before_row" not in columns and "customer_name" not in columns
