@@ -4,24 +4,33 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import os
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
-from rowtide.operators.compaction import TARGET_BYTES, compact
+from rowtide.operators.capture import ordered_records, snapshot_events
+from rowtide.operators.compaction import TARGET_BYTES
 from rowtide.operators.ledger import read_ledger
 from rowtide.operators.migrations import migrate, steps_in_folder
 from rowtide.plans.index import all_jobs
-from rowtide.session import build_session
+from rowtide.session import build_session, materialize
 from rowtide.shop import NEW_ORDER_MESSAGE, ORDERS
-from rowtide.sinks.delta import DeltaLake
-from rowtide.sinks.lake import Lake
+from rowtide.sinks.folders import write_folder
+from rowtide.sinks.lake import LAKE_FORMATS
 from rowtide.sinks.serving import ServingTable
+from rowtide.sinks.texts import TextOutbox
 from rowtide.sinks.versioned import VersionedTable
 from rowtide.sources.change_log import ArchivedLog, KafkaLog
+from rowtide.sources.database import SourceDatabase
 from rowtide.streaming.consumer import BACK_TO_BACK
 from rowtide.streaming.fan_out import FanOut
 from rowtide.streaming.ingest import lake_ingest
 from rowtide.streaming.notifier import Notifier
 from rowtide.streaming.progress import recording_progress
+from rowtide.streaming.replica import live_replica
+
+# JDBC properties, and the environment variables that hold them so that no command line does.
+_CREDENTIALS = {"user": "ROWTIDE_JDBC_USER", "password": "ROWTIDE_JDBC_PASSWORD"}
 
 
 def list_jobs(_args: argparse.Namespace) -> None:
@@ -39,6 +48,16 @@ def run_job(args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def snapshot(args: argparse.Namespace) -> None:
+    """Start an archived order log with a dump of the source database's table."""
+    spark, spec = build_session("rowtide-snapshot"), ORDERS.on_topic(args.topic)
+    properties = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
+    taken_at = datetime.now(UTC)
+    dump = SourceDatabase(args.url, args.connections, properties=properties).read(spark, spec)
+    events = snapshot_events(materialize(dump, "dump"), spec, taken_at, args.lsn)
+    write_folder(ordered_records(events, spec), args.archive)
+
+
 def consume(args: argparse.Namespace) -> None:
     """Feed the lake and the notification outbox from the order log."""
     spark = build_session("rowtide-consume")
@@ -48,11 +67,14 @@ def consume(args: argparse.Namespace) -> None:
     else:
         log = ArchivedLog(args.archive, files_per_batch=args.batch_limit)
     records = log.stream(spark)
-    lake = (DeltaLake if args.delta else Lake)(spark, f"{args.output}/lake")
+    lake = LAKE_FORMATS[args.table_format](spark, f"{args.output}/lake")
+    texts = TextOutbox(spark, f"{args.output}/texts") if args.texts else None
     writers = {
         "lake": lake_ingest(records, spec, lake),
-        "notifier": Notifier(records, spec, NEW_ORDER_MESSAGE, args.output).writer(),
+        "notifier": Notifier(records, spec, NEW_ORDER_MESSAGE, args.output, texts).writer(),
     }
+    if args.replica:
+        writers["replica"] = live_replica(records, spec, f"{args.output}/replica").writer
     interval = None if args.once else args.interval
     with (
         recording_progress(spark, f"{args.output}/progress"),
@@ -63,16 +85,13 @@ def consume(args: argparse.Namespace) -> None:
 
 def compact_lake(args: argparse.Namespace) -> None:
     """Merge a lake's small files. This is safe while `consume` runs."""
-    spark = build_session("rowtide-compact")
-    if args.delta:
-        DeltaLake(spark, args.lake).compact()
-    else:
-        print(f"merged {compact(Lake(spark, args.lake), args.target_bytes)} files")
+    lake = LAKE_FORMATS[args.table_format](build_session("rowtide-compact"), args.lake)
+    print(f"merged {lake.compact(args.target_bytes)} files")
 
 
 def query_lake(args: argparse.Namespace) -> None:
     """Register a lake as the table `orders` of a database, and run SQL."""
-    lake = Lake(build_session("rowtide-sql"), args.lake)
+    lake = LAKE_FORMATS[args.table_format](build_session("rowtide-sql"), args.lake)
     ServingTable(lake, args.database, "orders").sql(args.query).show(args.rows, truncate=False)
 
 
@@ -99,6 +118,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir")
     run.add_argument("--output", help="new Parquet folder for the result; by default it is shown")
 
+    dump = command("snapshot", snapshot)
+    dump.add_argument("url", help=f"JDBC address; set {' and '.join(_CREDENTIALS.values())}")
+    dump.add_argument("archive", help="new folder for the log's Parquet files")
+    dump.add_argument("--lsn", type=int, default=0, help="the database's position before the dump")
+    dump.add_argument("--topic", default=ORDERS.topic, help="as prefix.schema.table")
+    dump.add_argument("--connections", type=int, default=8)
+
     stream = command("consume", consume)
     source = stream.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")
@@ -108,12 +134,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", default=BACK_TO_BACK, help='such as "30 seconds"')
     stream.add_argument("--once", action="store_true", help="end after what has arrived")
     stream.add_argument("--batch-limit", type=int, help="Kafka records or files per batch")
-    stream.add_argument("--delta", action="store_true", help="keep the lake as a Delta table")
+    stream.add_argument("--texts", action="store_true", help="also write notifications as text")
+    stream.add_argument("--replica", action="store_true", help="also keep the current orders")
 
     merge = command("compact", compact_lake)
     merge.add_argument("lake")
     merge.add_argument("--target-bytes", type=int, default=TARGET_BYTES)
-    merge.add_argument("--delta", action="store_true", help="the lake is a Delta table")
 
     sql = command("sql", query_lake)
     sql.add_argument("lake")
@@ -121,6 +147,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--database", default="sales")
     sql.add_argument("--rows", type=int, default=20, help="how many rows to show")
 
+    for on_lake in (stream, merge, sql):
+        formats = {"dest": "table_format", "const": "delta", "default": "parquet"}
+        on_lake.add_argument("--delta", action="store_const", help="a Delta lake", **formats)
+
     steps = command("migrate", migrate_table)
     steps.add_argument("table")
     steps.add_argument("steps", help="folder of files named like V1.2__add_region.sql")

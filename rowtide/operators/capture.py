@@ -64,10 +64,11 @@ def _message(*members: Column) -> Column:
     return to_compact_json(F.struct(F.struct(*members).alias("payload")))
 
 
-def encode_changes(changes: DataFrame, spec: TableSpec) -> DataFrame:
+def encode_changes(changes: DataFrame, spec: TableSpec, origin: Sequence[Column] = ()) -> DataFrame:
     """Add `topic`, `msg_key` and `msg_value` as JSON text, and a `tombstone` row per delete.
 
     The messages carry a position if the changes have an `lsn` column; bare snapshots do not.
+    `origin` are further members of their `source`.
     """
     source = [F.lit(spec.schema).alias("schema"), F.lit(spec.name).alias("table")]
     if "lsn" in changes.columns:
@@ -76,7 +77,7 @@ def encode_changes(changes: DataFrame, spec: TableSpec) -> DataFrame:
     value = _message(
         _wire_image(F.col("before_row"), spec).alias("before"),
         _wire_image(F.col("after_row"), spec).alias("after"),
-        F.struct(*source).alias("source"),
+        F.struct(*source, *origin).alias("source"),
         F.col("op"),
     )
     kinds = F.when(has_op(DELETE), F.lit([False, True])).otherwise(F.lit([False]))
@@ -88,6 +89,44 @@ def encode_changes(changes: DataFrame, spec: TableSpec) -> DataFrame:
     return changes.withColumn("tombstone", F.explode(kinds)).withColumns(record)
 
 
+def records_per_event() -> Column:
+    """How many offsets a change takes: a delete is followed by its tombstone."""
+    return F.when(has_op(DELETE), 2).otherwise(1)
+
+
+def ordered_records(
+    events: DataFrame, spec: TableSpec, first_offset: int = 0, spread_like: DataFrame | None = None
+) -> DataFrame:
+    """Distinct events as the records of a one-partition log, by `lsn` and then by key.
+
+    Offsets have no gaps. They are a running total over slices of the log, so no task sees all of
+    it. `spread_like` is a frame with about the same rows that is cheaper to find the slices in.
+    """
+    place = {
+        f"_by_{key.name}": (F.col if isinstance(key.data_type, IntegralType) else F.xxhash64)(key.name)
+        for key in spec.key_fields
+    }
+    probed = events if spread_like is None else spread_like
+    window = SlicedWindow.fit(probed.withColumns(place), [], ["lsn", *place])
+    numbered = window.scan(events.withColumns(place), n_before=sum_before(records_per_event()))
+    known = {"tx_id": "txId", "in_snapshot": "snapshot"}
+    origin = [F.col(name).alias(member) for name, member in known.items() if name in events.columns]
+    return encode_changes(numbered, spec, [F.lit(spec.database).alias("db"), *origin]).select(
+        "topic",
+        F.lit(0).alias("log_partition"),
+        (first_offset + F.col("n_before") + F.col("tombstone").cast("int")).alias("log_offset"),
+        F.col("commit_time").alias("log_time"),
+        F.col("msg_key").cast("binary"),
+        F.col("msg_value").cast("binary"),
+    )
+
+
+def snapshot_events(table: DataFrame, spec: TableSpec, taken_at: datetime, lsn: int) -> DataFrame:
+    """A dump as snapshot reads that share the database's time and position when it was taken."""
+    position = {"lsn": F.lit(lsn).cast("bigint"), "commit_time": F.lit(taken_at)}
+    return snapshot_reads(table, spec).withColumns({**position, "in_snapshot": F.lit(True)})
+
+
 def initial_log(
     table: DataFrame,
     changes: DataFrame,
@@ -97,35 +136,12 @@ def initial_log(
 ) -> DataFrame:
     """The records of a new one-partition log: a dump by key, then the later changes in order.
 
-    Offsets count from 0 without gaps. They are a running total over slices of the log, so no task
-    sees all of it. Consumers that need a position accept the dump's rows only if they are given
-    `snapshot_lsn`, the database's position when the dump was taken.
+    Unless it is known, the dump's position is taken to be just before the first later change.
     """
-    moment = F.lit(taken_at)
-    snapshot = snapshot_reads(table, spec).withColumns(
-        {"lsn": F.lit(snapshot_lsn).cast("bigint"), "commit_time": moment}
-    )
-    later = changes.where(F.col("commit_time") >= moment).select(*snapshot.columns)
-
-    place = {"_lsn": F.zeroifnull("lsn")}
-    for key in spec.key_fields:
-        is_number = isinstance(key.data_type, IntegralType)
-        place[f"_by_{key.name}"] = F.col(key.name) if is_number else F.xxhash64(key.name)
-
-    def after_snapshot(events: DataFrame) -> DataFrame:
-        first, second = snapshot.withColumn("_part", F.lit(0)), events.withColumn("_part", F.lit(1))
-        return first.unionByName(second).withColumns(place)
-
-    window = SlicedWindow.fit(after_snapshot(later), [], ["_part", *place])
-    numbered = window.scan(
-        after_snapshot(distinct_events(later, spec.keys)),
-        first_offset=sum_before(F.when(has_op(DELETE), 2).otherwise(1)),
-    )
-    return encode_changes(numbered, spec).select(
-        "topic",
-        F.lit(0).alias("log_partition"),
-        (F.col("first_offset") + F.col("tombstone").cast("int")).alias("log_offset"),
-        F.col("commit_time").alias("log_time"),
-        F.col("msg_key").cast("binary"),
-        F.col("msg_value").cast("binary"),
-    )
+    later = changes.where(F.col("commit_time") >= taken_at).withColumn("in_snapshot", F.lit(False))
+    if snapshot_lsn is None:
+        snapshot_lsn = later.agg(F.zeroifnull(F.min("lsn") - 1)).first()[0]
+    snapshot = snapshot_events(table, spec, taken_at, snapshot_lsn)
+    events = snapshot.unionByName(distinct_events(later, spec.keys), allowMissingColumns=True)
+    with_repeats = snapshot.unionByName(later, allowMissingColumns=True)
+    return ordered_records(events, spec, spread_like=with_repeats)

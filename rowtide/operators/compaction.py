@@ -2,32 +2,41 @@
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.sinks.versioned import FILE, ROW_IN_FILE, Version, VersionedTable
+from rowtide.operators.columns import union_all
+from rowtide.session import setting
+from rowtide.sinks.versioned import FILE, Version, VersionedTable
 
 TARGET_BYTES = 128 * 1024 * 1024
-
-_LAST_OUTPUT = "last_compaction_output"
+FILES_PER_PASS = 256
 
 
 def _sized_files(table: VersionedTable, version: Version, target_bytes: int) -> DataFrame:
-    """The table's files with their `partition` folder; `small` ones are under half the target."""
+    """The table's files with their `partition` folder, and whether each is one to `compact`.
+
+    That is a file under half the target that has another such in its partition.
+    """
     partition = F.split_part(FILE, F.lit("/"), F.lit(2)) if table.partition_by else F.lit("")
     small = F.col("bytes") * 2 < target_bytes
-    return table.files(version).withColumns({"partition": partition, "small": small})
+    has_company = F.count_if(small).over(Window.partitionBy("partition")) > 1
+    files = table.files(version).withColumn("partition", partition)
+    return files.withColumn("compact", small & has_company)
 
 
-def _mergeable(files: DataFrame) -> list[Row]:
-    """The small files that have another in their partition. This is a listing, not table data."""
-    small = files.where("small").collect()
-    neighbours = Counter(file.partition for file in small)
-    return [file for file in small if neighbours[file.partition] > 1]
+def _neighbours(table: VersionedTable, version: Version, target_bytes: int) -> list[list[str]]:
+    """The next groups of small files to merge: equal shares of each partition's, by their age."""
+    partition = Window.partitionBy("partition")
+    total = F.sum("bytes").over(partition)
+    middle = F.sum("bytes").over(partition.orderBy(FILE)) - F.col("bytes") / 2
+    group = F.floor(F.try_divide(middle, total) * F.ceil(total / target_bytes))
+    small = _sized_files(table, version, target_bytes).where("compact").withColumn("group", group)
+    groups = small.groupBy("partition", "group").agg(F.collect_list(FILE).alias("files"))
+    chosen = groups.where(F.size("files") > 1).orderBy("partition", "group").take(FILES_PER_PASS)
+    return [list(map(unquote, group.files)) for group in chosen]
 
 
 def file_layout(
@@ -39,7 +48,6 @@ def file_layout(
     """
     version = table.version()
     files = _sized_files(table, version, target_bytes)
-    crowded = sorted({file.partition for file in _mergeable(files)})
     aggregates = [value.alias(name) for name, value in statistics.items()]
     contents = table.locate(version).groupBy(FILE).agg(F.count("*").alias("n_rows"), *aggregates)
     return files.join(contents, FILE, "left").select(
@@ -47,31 +55,29 @@ def file_layout(
         F.col("bytes").alias("file_bytes"),
         F.zeroifnull("n_rows").alias("n_rows"),
         *statistics,
-        (F.col("small") & F.col("partition").isin(crowded)).alias("compact"),
+        "compact",
     )
 
 
 def compact(table: VersionedTable, target_bytes: int = TARGET_BYTES) -> int:
     """Rewrite the small files into files of about the target size; return how many it replaced.
 
-    Large files are not read, so the work follows what was added since the last run. If that is
-    nothing, nothing is rewritten. Readers see the old files or the new ones, never a mix.
+    Each new file is one task's copy of files that were written one after the other. So nothing is
+    shuffled, and ranges of ids and times stay narrow enough to skip by. Large files are not read.
+    Passes go on until no merge would lower the number of files, and are published together.
     """
-    base = table.version()
-    files = _mergeable(_sized_files(table, base, target_bytes))
-    names = [unquote(file[FILE]) for file in files]
-    if {name.rpartition("/")[0] for name in names} <= set(base.notes.get(_LAST_OUTPUT, ())):
-        return 0
-
-    # Ranges that end in a row's place are even under any skew, and keep neighbours together.
-    order = [*table.layout, FILE, ROW_IN_FILE]
-    rows = (
-        table.locate(base, names)
-        .withColumn(FILE, F.xxhash64(FILE))
-        .repartitionByRange(math.ceil(sum(file.bytes for file in files) / target_bytes), *order)
-        .sortWithinPartitions(*order)
-        .drop(FILE, ROW_IN_FILE)
-    )
-    draft = table.stage_files(base, names, rows)
-    table.publish(draft, {_LAST_OUTPUT: sorted(set(draft.paths) - set(base.paths))})
-    return len(names)
+
+    def merged(files: list[str]) -> DataFrame:
+        rows = table.read(draft, files).coalesce(1)
+        return rows.sortWithinPartitions(*table.layout) if table.cluster_by else rows
+
+    draft, n_replaced = table.version(), 0
+    # Spark would otherwise run a union of single partitions as one task.
+    with setting(table.spark, "spark.sql.unionOutputPartitioning", "false"):
+        while groups := _neighbours(table, draft, target_bytes):
+            names = [name for files in groups for name in files]
+            draft = table.stage_files(draft, names, union_all(map(merged, groups)))
+            n_replaced += len(names)
+    if n_replaced:
+        table.publish(draft)
+    return n_replaced

@@ -70,17 +70,24 @@ def _verdict_sql(spec: TableSpec) -> str:
     """
 
 
-def decode(records: DataFrame, spec: TableSpec, images: Collection[str] = ()) -> DataFrame:
+def decode(
+    records: DataFrame, spec: TableSpec, images: Collection[str] = (), with_origin: bool = False
+) -> DataFrame:
     """Add `op`, `lsn`, `commit_ms`, `before`, `after` and a `verdict` to every record.
 
     Values stay as they were sent. An absent or mistyped field is null while the others survive,
     and unknown fields are ignored. The verdict is `sound`, `tombstone` or the first fault found.
     Text fields are read only for the `images` named, which saves work where they are not needed.
+    `with_origin` adds the transaction's `tx_id`, and `in_snapshot` for the rows of a first dump.
     """
+    source, origin = StructType().add("lsn", LongType()).add("ts_ms", LongType()), []
+    if with_origin:
+        source.add("txId", LongType()).add("snapshot", StringType())
+        origin = ["payload.source.txId AS tx_id", "payload.source.snapshot <=> 'true' AS in_snapshot"]
     payload = (
         StructType()
         .add("op", StringType())
-        .add("source", StructType().add("lsn", LongType()).add("ts_ms", LongType()))
+        .add("source", source)
         .add("before", _image_schema(spec, "before" in images))
         .add("after", _image_schema(spec, "after" in images))
     )
@@ -91,6 +98,7 @@ def decode(records: DataFrame, spec: TableSpec, images: Collection[str] = ()) ->
         "payload.source.ts_ms AS commit_ms",
         "payload.before",
         "payload.after",
+        *origin,
     )
     return members.selectExpr(
         "* EXCEPT (is_utf8, is_object, flawless, payload)", f"{_verdict_sql(spec)} AS verdict"
@@ -117,6 +125,13 @@ def key_columns(spec: TableSpec) -> list[Column]:
     return [from_wire(F.expr(_key_sql(f.name)), f.data_type).alias(f.name) for f in spec.key_fields]
 
 
+def message_keys(spec: TableSpec) -> list[Column]:
+    """The typed primary key in a record's own key, which tombstones have too."""
+    members = StructType([StructField(f.name, wire_type(f.data_type)) for f in spec.key_fields])
+    sent = F.from_json(F.col("msg_key").cast("string"), StructType().add("payload", members))
+    return [from_wire(sent["payload"][f.name], f.data_type).alias(f.name) for f in spec.key_fields]
+
+
 def commit_time() -> Column:
     """When the source database committed a decoded record's change."""
     return from_epoch_millis(F.col("commit_ms")).alias("commit_time")
@@ -145,6 +160,17 @@ def sound_changes(records: DataFrame, spec: TableSpec, images: Collection[str] =
     return sound.select(*records.columns, *key_columns(spec), "lsn", "op", commit_time(), *rows)
 
 
+def keyed_changes(records: DataFrame, spec: TableSpec) -> DataFrame:
+    """The typed changes in a log that this library published, with `in_snapshot`.
+
+    Keys come from the records, so a change counts even if it lacks its image.
+    """
+    messages = of_topic(records, spec.topic).where(F.isnotnull("msg_value"))
+    row = _typed_row("after", spec).alias("after_row")
+    decoded = decode(messages, spec, AFTER, with_origin=True)
+    return decoded.select(*message_keys(spec), "lsn", "op", commit_time(), row, "in_snapshot")
+
+
 def after_images(
     decoded: DataFrame, spec: TableSpec, lineage: Sequence[Column | str] = (), exact: bool = False
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from rowtide.operators.columns import any_of
 from rowtide.operators.joins import lookup
 from rowtide.operators.state import latest_versions
 from rowtide.session import cached
-from rowtide.sinks.versioned import Notes, Version, VersionedTable, by_file, file_names
+from rowtide.sinks.versioned import Notes, Version, VersionedTable, by_file, count_files, file_names
 
 # A search for keys is narrowed to this many ranges, in tables with more files than that.
 KEY_RANGES = 32
@@ -34,7 +34,7 @@ def near_keys(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     batch of recent rows and a few old ones thus skips all the files in between.
     """
     is_integer = isinstance(incoming.schema[key].dataType, IntegralType)
-    if not is_integer or len(stored.inputFiles()) <= KEY_RANGES:
+    if not is_integer or count_files(stored) <= KEY_RANGES:
         return stored
     lowest, highest = incoming.agg(F.min(key), F.max(key)).first()
     width = ((highest or 0) - (lowest or 0)) // KEY_RANGES + 1
@@ -55,9 +55,10 @@ class TouchedFiles:
         base = table.version()
         self._table, self._base = table, base
         stored = table.locate(base)
-        self._files = table.names_of(stored.inputFiles())
-        if len(self._files) > 1:
+        if count_files(stored) > 1:
             self._files = file_names(affected(stored))
+        else:
+            self._files = table.names_of(stored.inputFiles())
         self.rows = table.read(base, self._files)
 
     def replace_with(self, rows: DataFrame, notes: Notes | None = None) -> None:
@@ -102,7 +103,7 @@ def _files_to_merge(
     n_staying = rows.agg(F.count_if(_STAYS)).first()[0]
     files = {}
     stored = table.locate(base)
-    if stored.inputFiles():
+    if count_files(stored):
         offers = rows.select(*keys, F.struct(*order).alias("_offered"), _STAYS)
         files = by_file(
             lookup(near_keys(stored, rows, keys[0]), offers, keys, "inner"),

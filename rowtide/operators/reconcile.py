@@ -3,12 +3,57 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.changes import distinct_events
+from rowtide.operators.joins import lookup
+from rowtide.operators.merge import TouchedFiles
 from rowtide.operators.state import latest_versions
+from rowtide.session import cached
+from rowtide.sinks.versioned import VersionedTable
+
+
+def compare_rows(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], labels: Sequence[str]
+) -> DataFrame:
+    """For each key of either table, the columns of `rows` and a `finding` about those of `other`.
+
+    The four `labels` stand for: only in `rows`, only in `other`, different, and the same.
+    """
+    only_here, only_there, different, same = labels
+    image = F.struct(*(name for name in other.columns if name not in keys))
+    theirs = other.select(*keys, image.alias("_there"))
+    both = rows.withColumn("_here", image).join(theirs, list(keys), "full")
+    here, there = F.col("_here"), F.col("_there")
+    finding = F.when(there.isNull(), only_here).when(here.isNull(), only_there)
+    finding = finding.when(here.eqNullSafe(there), same).otherwise(different)
+    return both.select(*rows.columns, finding.alias("finding"))
+
+
+def repair_from_dump(
+    replica: VersionedTable, dump: DataFrame, keys: Sequence[str], taken_at: datetime
+) -> None:
+    """Make a replica agree with a dump of its source, except where a key has changed since.
+
+    The replica needs `deleted` markers and each key's last `commit_time`, or a later delete would
+    be undone. Only files with a wrong row are rewritten, all in one version; if there are none,
+    nothing is.
+    """
+    fields = [name for name in dump.columns if name not in keys]
+    stored = replica.read()
+    both = stored.join(dump.select(*keys, F.struct(*fields).alias("_dumped")), list(keys), "full")
+    held, dumped = F.when(~F.col("deleted"), F.struct(*fields)), F.col("_dumped")
+    is_newer = F.coalesce(F.col("commit_time") >= taken_at, F.lit(False))
+    wrong = both.where(~is_newer & ~held.eqNullSafe(dumped))
+    right = {"deleted": dumped.isNull(), **{name: dumped[name] for name in fields}}
+    with cached(wrong.withColumns(right).select(*stored.columns)) as fixes:
+        if fixes.count():
+            fixed = fixes.select(*keys)
+            touched = TouchedFiles(replica, lambda rows: lookup(rows, fixed, keys, "left_semi"))
+            touched.replace_with(lookup(touched.rows, fixed, keys, "left_anti").unionByName(fixes))
 
 
 def replica_differences(changes: DataFrame, dump: DataFrame, keys: Sequence[str]) -> DataFrame:

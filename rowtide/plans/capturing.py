@@ -9,12 +9,27 @@ from rowtide.operators.capture import diff_snapshots, encode_changes, initial_lo
 from rowtide.operators.changes import distinct_events
 from rowtide.operators.columns import prefixed
 from rowtide.operators.constraints import apply_defaults, load_requests, violations
-from rowtide.operators.envelope import AFTER, decode
-from rowtide.session import work_folder
-from rowtide.shop import CUSTOMER_ACCOUNTS, ORDER_FIELDS, ORDER_KEY, ORDERS, PREVIOUS_DUMP_TAKEN
+from rowtide.operators.envelope import AFTER, BOTH_IMAGES, decode, keyed_changes, message_keys
+from rowtide.operators.merge import merge_changes
+from rowtide.operators.reconcile import compare_rows
+from rowtide.session import materialize, work_folder
+from rowtide.shop import (
+    CUSTOMER_ACCOUNTS,
+    DUMP_TAKEN,
+    MONTH_STARTS,
+    ORDER_FIELDS,
+    ORDER_KEY,
+    ORDERS,
+    PREVIOUS_DUMP_TAKEN,
+)
 from rowtide.sinks.folders import write_folder
+from rowtide.sinks.topics import BrokerTopic, StoredTopic
 from rowtide.sinks.versioned import VersionedTable
+from rowtide.sources.change_log import POSITION
+from rowtide.sources.file_stream import Replay
 from rowtide.sources.tables import read_table
+from rowtide.streaming.consumer import Consumer
+from rowtide.streaming.publisher import publisher
 
 
 def apply_order_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,13 +81,65 @@ def encode_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.select(*ORDER_KEY, "lsn", "tombstone", "topic", "msg_key", "msg_value")
 
 
-def capture_source_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the earlier dump and all later changes as one ordered log, and decode that again."""
+def _captured_log(spark: SparkSession, data_dir: str) -> DataFrame:
     dump = read_table(spark, data_dir, "source_orders_prev")
     changes = read_table(spark, data_dir, "order_changes").withColumnRenamed("order_id", "id")
     records = initial_log(dump, changes, ORDERS, taken_at=PREVIOUS_DUMP_TAKEN)
-    log = write_folder(records, work_folder(spark, "captured-log"))
-    key = F.from_json(F.col("msg_key").cast("string"), "payload struct<id: bigint>")
+    return write_folder(records, work_folder(spark, "captured-log"))
+
+
+def capture_source_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the earlier dump and all later changes as one ordered log, and decode that again."""
+    decoded = decode(_captured_log(spark, data_dir), ORDERS, AFTER)
     image = prefixed("after", ORDER_FIELDS, "")
-    decoded = decode(log, ORDERS, AFTER)
-    return decoded.select("log_offset", key["payload"]["id"].alias("id"), "op", "lsn", *image)
+    return decoded.select("log_offset", *message_keys(ORDERS), "op", "lsn", *image)
+
+
+def bootstrap_replica_from_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start a replica from the captured log's snapshot, and follow the log to its end.
+
+    Stage `at_dump` holds the replica against the later dump, at the time when that was taken.
+    Stage `final` is the replica after the whole log. Untouched snapshot rows have no `lsn`.
+    """
+    captured = materialize(keyed_changes(_captured_log(spark, data_dir), ORDERS), "changes")
+    replica = VersionedTable(spark, work_folder(spark, "orders"))
+    no_lsn = F.lit(None).cast("bigint").alias("lsn")
+    replica.overwrite(captured.where("in_snapshot").select(*ORDERS.keys, "after_row.*", no_lsn))
+    changes = captured.where(~F.col("in_snapshot"))
+
+    merge_changes(replica, changes.where(F.col("commit_time") < DUMP_TAKEN), ORDERS.keys)
+    dump = read_table(spark, data_dir, "source_orders")
+    findings = ("extra", "missing", "different", "same")
+    compared = compare_rows(replica.read(), dump, ORDERS.keys, findings)
+    at_dump = compared.select(F.lit("at_dump").alias("stage"), "*")
+    # Commit times can step back, so an earlier delete must be seen again beside the later changes.
+    merge_changes(replica, changes, ORDERS.keys)
+    final = replica.read().withColumn("stage", F.lit("final"))
+    return at_dump.unionByName(final, allowMissingColumns=True)
+
+
+def publish_changes_to_topic(
+    spark: SparkSession, data_dir: str, destination: StoredTopic | BrokerTopic | None = None
+) -> DataFrame:
+    """Publish the order changes month by month, restarting in between, and decode the topic.
+
+    Without a `destination`, a stored log stands in for the broker.
+    """
+    topic = destination or StoredTopic(spark, work_folder(spark, "topic"))
+    changes = read_table(spark, data_dir, "order_changes").withColumnRenamed("order_id", "id")
+    arrivals = Replay(changes.drop("prior_id"), F.col("commit_time"), MONTH_STARTS)
+    writer = publisher(arrivals.whole_deliveries(), ORDERS, topic)
+    consumer = Consumer(work_folder(spark, "checkpoint"))
+    for _ in arrivals.deliveries():
+        consumer.drain(writer)
+    return decode(topic.read(), ORDERS, BOTH_IMAGES, with_origin=True).select(
+        "topic",
+        *POSITION,
+        *message_keys(ORDERS),
+        "op",
+        "tx_id",
+        "lsn",
+        "commit_ms",
+        *prefixed("before", ORDER_FIELDS, "before_"),
+        *prefixed("after", ORDER_FIELDS, "after_"),
+    )

@@ -1,6 +1,6 @@
 """The results of `capturing`, stated in DuckDB SQL."""
 
-from rowtide.plans.shared_sql import EVENTS, NUMBER_PATTERN, ORDER_FIELDS, instant
+from rowtide.plans.shared_sql import EVENTS, NUMBER_PATTERN, ORDER_FIELDS, instant, last_events
 
 _NUMERIC_PRICE = f"regexp_full_match(price, '{NUMBER_PATTERN}')"
 
@@ -92,7 +92,9 @@ CAPTURE_SOURCE_TABLE = f"""
     WITH later AS (
         SELECT * FROM {EVENTS} WHERE commit_time >= {instant("2024-03-11")}
     ), records AS (
-        SELECT 0 AS part, id, 'r' AS op, {ORDER_FIELDS} FROM source_orders_prev
+        SELECT 0 AS part, id, 'r' AS op, (SELECT coalesce(min(lsn) - 1, 0) FROM later) AS lsn,
+               {ORDER_FIELDS}
+        FROM source_orders_prev
         UNION ALL BY NAME
         SELECT 1 AS part, lsn AS place, order_id AS id, op, lsn, after_row.* FROM later
         UNION ALL BY NAME
@@ -103,3 +105,52 @@ CAPTURE_SOURCE_TABLE = f"""
            CAST(price AS VARCHAR) AS price, quantity, status
     FROM records
 """
+
+
+def _replica(condition: str) -> str:
+    applied = last_events(f"commit_time >= {instant('2024-03-11')} AND {condition}")
+    return f"""(
+        SELECT order_id AS id, after_row.*, lsn FROM {applied} WHERE op <> 'd'
+        UNION ALL
+        SELECT *, NULL FROM source_orders_prev WHERE id NOT IN (SELECT order_id FROM {applied})
+    )"""
+
+
+def _sent_image(side: str) -> str:
+    forms = {"order_date": "epoch_us({})", "price": "CAST({} AS VARCHAR)"}
+    return ", ".join(
+        f"{forms.get(name, '{}').format(f'{side}_row.{name}')} AS {side}_{name}"
+        for name in ORDER_FIELDS.split(", ")
+    )
+
+
+BOOTSTRAP_REPLICA_FROM_CAPTURE = f"""
+    SELECT 'at_dump' AS stage, id, {ORDER_FIELDS}, lsn,
+           CASE WHEN held IS NULL THEN 'missing' WHEN dumped IS NULL THEN 'extra'
+                WHEN held IS DISTINCT FROM dumped THEN 'different' ELSE 'same' END AS finding
+    FROM (
+        SELECT *, struct_pack({ORDER_FIELDS}) AS held
+        FROM {_replica(f"commit_time < {instant('2024-03-18')}")}
+    )
+    FULL JOIN (SELECT id, struct_pack({ORDER_FIELDS}) AS dumped FROM source_orders) USING (id)
+    UNION ALL
+    SELECT 'final', *, NULL FROM {_replica("true")}
+"""
+
+PUBLISH_CHANGES_TO_TOPIC = f"""
+    WITH events AS (
+        SELECT *, order_id AS id, lsn AS place,
+               if(commit_time < {instant("2024-02-01")}, 1,
+                  if(commit_time < {instant("2024-03-01")}, 2, 3)) AS delivery
+        FROM {EVENTS}
+    ), records AS (
+        SELECT * FROM events
+        UNION ALL BY NAME
+        SELECT delivery, place, id FROM events WHERE op = 'd'
+    )
+    SELECT 'shop.public.orders' AS topic, 0 AS log_partition,
+           row_number() OVER (ORDER BY delivery, place, id, op NULLS LAST) - 1 AS log_offset,
+           id, op, tx_id, lsn, CAST(floor(epoch_us(commit_time) / 1000) AS BIGINT) AS commit_ms,
+           {_sent_image("before")}, {_sent_image("after")}
+    FROM records
+"""

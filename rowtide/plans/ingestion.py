@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from rowtide.functions.times import utc, utc_day
-from rowtide.operators.columns import prefixed
-from rowtide.operators.compaction import compact
-from rowtide.operators.envelope import AFTER, BOTH_IMAGES, after_images, commit_time, decode
-from rowtide.session import shuffle_tasks, work_folder
+from rowtide.operators.columns import prefixed, union_all
+from rowtide.operators.envelope import (
+    AFTER,
+    BOTH_IMAGES,
+    after_images,
+    commit_time,
+    decode,
+    row_versions,
+)
+from rowtide.session import materialize, work_folder
 from rowtide.shop import MONTH_STARTS, ORDERS
-from rowtide.sinks.lake import Lake
+from rowtide.sinks.lake import LAKE_FORMATS, Lake
 from rowtide.sinks.serving import ServingTable
 from rowtide.sinks.versioned import VersionedTable
 from rowtide.sources.change_log import POSITION, of_topic
@@ -20,11 +26,20 @@ from rowtide.sources.file_stream import Replay
 from rowtide.sources.tables import read_table, stream_table
 from rowtide.spec import Field
 from rowtide.streaming.consumer import Consumer
+from rowtide.streaming.drills import crash, run_into_crash
 from rowtide.streaming.ingest import lake_ingest
 from rowtide.streaming.progress import read_progress, recording_progress
 
 INGEST_PAUSED = utc("2024-02-15")
 CHANNEL_ADOPTED = utc("2024-03-08")
+MONTH_MIDDLES = (utc("2024-01-16"), utc("2024-02-15"), utc("2024-03-16"))
+
+_STATUS_TOTALS = """
+    SELECT :stage AS stage, status, count(*) AS n_rows, count(DISTINCT id) AS n_orders,
+           sum(quantity) AS units, max(order_date) AS last_order
+    FROM IDENTIFIER(:orders)
+    GROUP BY status
+"""
 
 _PAID_SALES = """
     SELECT product_name,
@@ -112,21 +127,59 @@ def ingest_added_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_lake_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the log month by month, compacting in between, and return the lake by its SQL name."""
-    records = _order_log(spark, data_dir)
-    if len(records.inputFiles()) < shuffle_tasks(spark):
-        # A live log gives every task a share of every batch, which is what leaves small files.
-        records = records.repartition(shuffle_tasks(spark), *POSITION)
-    log = Replay(records, F.col("log_time"), MONTH_STARTS)
+    """Ingest the log month by month, compacting in between, and return the lake by its SQL name.
+
+    Each month lands in two batches. The name is registered before the first of them.
+    """
+    halves = sorted([*MONTH_STARTS, *MONTH_MIDDLES])
+    log = Replay(_order_log(spark, data_dir), F.col("log_time"), halves)
     lake = Lake(spark, work_folder(spark, "lake"))
     writer = lake_ingest(log.stream, ORDERS, lake, POSITION)
+    orders = ServingTable.in_new_database(lake, "orders", serving_types=False)
+    orders.register()
     consumer = Consumer(work_folder(spark, "checkpoint"))
-    for month in log.deliveries():
+    for half in log.deliveries():
         consumer.drain(writer)
-        if month < log.parts:
-            compact(lake)
-    orders = ServingTable.in_new_database(lake, "orders", serving_types=False)
-    return orders.sql(f"SELECT * FROM {orders.sql_name}")
+        if half % 2 == 0 and half < log.parts:
+            lake.compact()
+    return spark.table(orders.sql_name)
+
+
+def serve_committed_lake(
+    spark: SparkSession, data_dir: str, location: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
+    """Ask a lake, registered once, the same plain SQL at four stages of its life.
+
+    It is `loaded` up to March and `compacted`. Then a batch is `interrupted` between writing its
+    files and committing them, and the ingest is `resumed`. Only the last stage changes the answer.
+    """
+    log = Replay(_order_log(spark, data_dir), F.col("log_time"), MONTH_STARTS)
+    lake = LAKE_FORMATS[table_format](spark, location or work_folder(spark, "lake"))
+    writer = lake_ingest(log.stream, ORDERS, lake)
+    consumer = Consumer(work_folder(spark, "checkpoint"))
+    orders = ServingTable.in_new_database(lake, "orders")
+
+    def answer(stage: str) -> DataFrame:
+        found = spark.sql(_STATUS_TOTALS, {"stage": stage, "orders": orders.sql_name})
+        return materialize(found, stage)
+
+    def write_without_commit(rows: DataFrame, _number: int) -> None:
+        lake.write_files(rows)
+        crash()
+
+    for _ in MONTH_STARTS:
+        log.deliver()
+        consumer.drain(writer)
+    orders.register()
+    answers = [answer("loaded")]
+    lake.compact()
+    answers.append(answer("compacted"))
+    log.deliver()
+    failing = row_versions(log.stream, ORDERS).writeStream.foreachBatch(write_without_commit)
+    run_into_crash(consumer, failing)
+    answers.append(answer("interrupted"))
+    consumer.drain(writer)
+    return union_all([*answers, answer("resumed")])
 
 
 def stream_ingest_progress(spark: SparkSession, data_dir: str) -> DataFrame:

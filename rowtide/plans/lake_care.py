@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +13,13 @@ from rowtide.operators.joins import lookup
 from rowtide.operators.merge import delete_keys
 from rowtide.operators.ordered import scan_in_order, sum_before
 from rowtide.operators.reconcile import lake_discrepancies
-from rowtide.operators.retention import reclaimable_files
 from rowtide.operators.sales import lake_overcount
 from rowtide.operators.state import current_state, deleted_keys
 from rowtide.session import materialize, work_folder
 from rowtide.shop import ORDER_KEY, ORDERS, order_amount, order_units
 from rowtide.sinks.lake import Lake
 from rowtide.sinks.serving import ServingTable
+from rowtide.sinks.versioned import count_files
 from rowtide.sources.file_stream import Replay
 from rowtide.sources.tables import read_table
 from rowtide.streaming.fan_out import FanOut
@@ -95,7 +93,7 @@ def _control_totals(lake: Lake, stage: str) -> DataFrame:
     copies = F.col("count")
     return rows.groupBy(*rows.columns).count().agg(
         F.lit(stage).alias("stage"),
-        F.lit(len(rows.inputFiles())).cast("bigint").alias("n_files"),
+        F.lit(count_files(rows)).cast("bigint").alias("n_files"),
         F.zeroifnull(F.sum(copies)).alias("n_rows"),
         F.count("*").alias("n_distinct_rows"),
         F.zeroifnull(F.sum(order_units() * copies)).alias("units"),
@@ -114,25 +112,14 @@ def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(totals)
 
 
-def _purge(lake: Lake, changes: DataFrame) -> None:
-    delete_keys(lake, deleted_keys(changes, ORDER_KEY).toDF(*ORDERS.keys), ORDERS.keys)
-
-
 def purge_deleted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from the lake every version of the orders that the source has deleted."""
     lake = _new_lake(read_table(spark, data_dir, "lake_orders"))
-    _purge(lake, read_table(spark, data_dir, "order_changes"))
+    deleted = deleted_keys(read_table(spark, data_dir, "order_changes"), ORDER_KEY)
+    delete_keys(lake, deleted.toDF(*ORDERS.keys), ORDERS.keys)
     return lake.read()
 
 
-def list_reclaimable_lake_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purge deleted orders, then list the replaced files that still hold them on storage."""
-    lake = _new_lake(_in_original_files(read_table(spark, data_dir, "lake_orders")))
-    _purge(lake, read_table(spark, data_dir, "order_changes"))
-    files = reclaimable_files(lake, retention=timedelta(0))
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "bytes")
-
-
 def audit_lake_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders of which the lake lost a version, or holds one too often or in a wrong form."""
     changes = read_table(spark, data_dir, "order_changes").withColumnRenamed("order_id", "id")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +9,15 @@ from rowtide.functions.text import Template, single_line
 from rowtide.functions.times import utc, utc_day
 from rowtide.operators.notifications import delivery_findings, render_inserts, sort_message_files
 from rowtide.session import work_folder
-from rowtide.shop import NEW_ORDER_MESSAGE, ORDER_KEY, ORDERS
+from rowtide.shop import MONTH_STARTS, NEW_ORDER_MESSAGE, ORDER_KEY, ORDERS
 from rowtide.sinks.folders import by_partition, write_folder, write_lines
 from rowtide.sinks.lake import Lake
+from rowtide.sinks.texts import TextOutbox
 from rowtide.sources.change_log import POSITION, of_topic
 from rowtide.sources.file_stream import Replay
 from rowtide.sources.tables import read_table, stream_table
-from rowtide.streaming.consumer import Batch, Consumer
+from rowtide.streaming.consumer import Consumer
+from rowtide.streaming.drills import crash, run_into_crash
 from rowtide.streaming.fan_out import FanOut
 from rowtide.streaming.ingest import lake_ingest
 from rowtide.streaming.notifier import Notifier, from_committed
@@ -32,8 +33,6 @@ OLD_MESSAGE = Template(
     "Customer {customer_name} ordered {product_name} for {price} at {order_date}", null_text="None"
 )
 
-_DRILL_FAILURE = "recovery drill: stopping between a write and its checkpoint"
-
 
 def notify_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a notification for every new order into an outbox, setting bad messages aside."""
@@ -49,24 +48,34 @@ def resume_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     The first run fails after writing a batch and before storing its position. The restart gets
     that batch again and must not notify anyone twice.
     """
-
-    def crash(_batch: Batch) -> None:
-        raise RuntimeError(_DRILL_FAILURE)
-
     log = stream_table(spark, data_dir, "change_log")
     commits = read_table(spark, data_dir, "consumer_commits")
     unread = from_committed(log, commits, NOTIFIER_GROUP, ORDERS.topic)
     notifier = Notifier(unread, ORDERS, NEW_ORDER_MESSAGE, work_folder(spark, "notifier"))
     consumer = Consumer(work_folder(spark, "checkpoint"))
-    try:
-        consumer.drain(notifier.writer(after_write=crash))
-    except StreamingQueryException as failure:
-        if _DRILL_FAILURE not in str(failure):
-            raise
+    run_into_crash(consumer, notifier.writer(after_write=crash))
     consumer.drain(notifier.writer())
     return notifier.outbox.read().select(*POSITION, "id", "body")
 
 
+def stream_notification_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver new orders' notifications as text files from the stream, and count what they say.
+
+    The log arrives month by month. The first batch fails after its files are delivered and before
+    its position is stored; the restart must not deliver them again.
+    """
+    records = of_topic(read_table(spark, data_dir, "change_log"), ORDERS.topic)
+    log = Replay(records, F.col("log_time"), MONTH_STARTS)
+    texts = TextOutbox(spark, work_folder(spark, "texts"))
+    notifier = Notifier(log.stream, ORDERS, NEW_ORDER_MESSAGE, work_folder(spark, "outbox"), texts)
+    consumer = Consumer(work_folder(spark, "checkpoint"))
+    log.deliver()
+    run_into_crash(consumer, notifier.writer(after_write=crash))
+    for _ in log.deliveries():
+        consumer.drain(notifier.writer())
+    return texts.read().groupBy("body").agg(F.count("*").alias("n_written"))
+
+
 def fan_out_lake_and_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the lake and the outbox from one log, and count what each holds per order.
 

@@ -35,6 +35,11 @@ RESUME_NOTIFICATIONS = f"""
     WHERE op = 'c' AND (next_offset IS NULL OR log_offset >= next_offset)
 """
 
+STREAM_NOTIFICATION_TEXTS = f"""
+    SELECT {_BODY} AS body, count(*) AS n_written
+    FROM {SOUND_ORDER_MESSAGES} WHERE op = 'c' GROUP BY body
+"""
+
 FAN_OUT_LAKE_AND_OUTBOX = f"""
     SELECT after_id AS id, count(*) AS lake_rows,
            count(*) FILTER (reason IS NULL AND op = 'c') AS notifications

@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 from rowtide.functions.times import utc
 from rowtide.operators import history, state
 from rowtide.operators.merge import merge_changes
-from rowtide.operators.reconcile import replica_differences
+from rowtide.operators.reconcile import compare_rows, repair_from_dump, replica_differences
 from rowtide.operators.renumbering import trace_key_changes
 from rowtide.session import work_folder
-from rowtide.shop import CUSTOMERS, DUMP_TAKEN, MONTH_STARTS, ORDER_KEY, ORDERS, PREVIOUS_DUMP_TAKEN
+from rowtide.shop import (
+    CUSTOMERS,
+    DUMP_TAKEN,
+    MONTH_STARTS,
+    ORDER_FIELDS,
+    ORDER_KEY,
+    ORDERS,
+    PREVIOUS_DUMP_TAKEN,
+)
 from rowtide.sinks.folders import write_folder
 from rowtide.sinks.versioned import VersionedTable
 from rowtide.sources.tables import read_table
@@ -64,6 +72,25 @@ def reconcile_replica_with_source(spark: SparkSession, data_dir: str) -> DataFra
     return replica_differences(changes, read_table(spark, data_dir, "source_orders"), ORDERS.keys)
 
 
+def repair_replica_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heal a stored replica from the later dump, and tell what that did to each order.
+
+    Orders that changed after the dump stay as they are. A second repair finds nothing to do.
+    """
+    replica = VersionedTable(spark, work_folder(spark, "orders"))
+    latest = state.latest_versions(_changes_by_id(spark, data_dir), ORDERS.keys, ["commit_time"])
+    damaged = replica.overwrite(latest)
+    dump = read_table(spark, data_dir, "source_orders")
+    repair_from_dump(replica, dump, ORDERS.keys, DUMP_TAKEN)
+    repair_from_dump(replica, dump, ORDERS.keys, DUMP_TAKEN)
+    before, after = (
+        replica.read(version).where(~F.col("deleted")).select(*ORDERS.names)
+        for version in (damaged, replica.version())
+    )
+    compared = compare_rows(after, before, ORDERS.keys, ("added", "removed", "corrected", "kept"))
+    return compared.select(*ORDERS.keys, F.col("finding").alias("action"), *ORDER_FIELDS)
+
+
 def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every order, with the interval in which it held."""
     return history.version_history(read_table(spark, data_dir, "order_changes"), ORDER_KEY)

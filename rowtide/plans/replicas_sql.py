@@ -44,6 +44,24 @@ MERGE_CHANGES_INTO_SNAPSHOT = f"""
     WHERE id NOT IN (SELECT order_id FROM applied)
 """
 
+REPAIR_REPLICA_FROM_DUMP = f"""
+    WITH newer AS (
+        SELECT * FROM {last_events()} WHERE commit_time >= {instant("2024-03-18")}
+    ), repaired AS (
+        SELECT order_id AS id, after_row.* FROM newer WHERE op <> 'd'
+        UNION ALL
+        SELECT * FROM source_orders WHERE id NOT IN (SELECT order_id FROM newer)
+    )
+    SELECT id,
+           CASE WHEN was IS NULL THEN 'added' WHEN now IS NULL THEN 'removed'
+                WHEN was IS DISTINCT FROM now THEN 'corrected' ELSE 'kept' END AS action,
+           {ORDER_FIELDS}
+    FROM (SELECT *, struct_pack({ORDER_FIELDS}) AS now FROM repaired)
+    FULL JOIN (
+        SELECT order_id AS id, struct_pack({ORDER_FIELDS}) AS was FROM {existing_orders()}
+    ) USING (id)
+"""
+
 REWIND_SOURCE_TABLE = f"""
     WITH undone AS (
         SELECT * FROM order_changes

@@ -2,27 +2,41 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from rowtide.operators.compaction import TARGET_BYTES
+from rowtide.session import setting
+
 
 @dataclass(frozen=True)
 class DeltaLake:
-    """Takes the place of `Lake` in the ingest. Delta's own log covers appends and compaction."""
+    """Takes the place of `Lake`. Delta's own log covers appends, compaction and what SQL sees."""
 
     spark: SparkSession
     path: str
 
+    provider: ClassVar[str] = "delta"
+
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends each batch of a stream, and any column that it has gained."""
-        return rows.writeStream.format("delta").options(path=self.path, mergeSchema=True)
+        return rows.writeStream.format(self.provider).options(path=self.path, mergeSchema=True)
+
+    def write_files(self, rows: DataFrame) -> None:
+        """Put data files under the table without committing them, as an interrupted write does."""
+        with setting(rows.sparkSession, "spark.databricks.delta.formatCheck.enabled", "false"):
+            rows.write.parquet(f"{self.path}/{uuid.uuid4().hex}")
 
     def read(self) -> DataFrame:
         """The rows of the latest version."""
-        return self.spark.read.format("delta").load(self.path)
+        return self.spark.read.format(self.provider).load(self.path)
 
-    def compact(self) -> None:
-        """Merge small files."""
-        self.spark.sql("OPTIMIZE delta.`" + self.path.replace("`", "``") + "`")
+    def compact(self, target_bytes: int = TARGET_BYTES) -> int:
+        """Merge small files, and return how many were replaced."""
+        with setting(self.spark, "spark.databricks.delta.optimize.maxFileSize", str(target_bytes)):
+            report = self.spark.sql("OPTIMIZE delta.`" + self.path.replace("`", "``") + "`")
+        return report.first().metrics.numFilesRemoved

@@ -2,56 +2,96 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from rowtide.sinks.versioned import Version, VersionedTable
+from rowtide.operators.compaction import TARGET_BYTES, compact
+from rowtide.sinks.delta import DeltaLake
+from rowtide.sinks.versioned import LANDINGS_HELD, Notes, Version, VersionedTable
+from rowtide.streaming.consumer import Batch, table_writer
 
-LANDING = "landing"
-
-_ABSORBED = "absorbed_landing_files"
+# Per session and lake, what to call after each change.
+_FOLLOWERS: dict[tuple[SparkSession, str], dict[str, Callable[[], None]]] = defaultdict(dict)
 
 
 class Lake(VersionedTable):
-    """A landing folder that ingestion appends to, plus the files that maintenance made from it.
+    """A table that ingestion appends to while compaction and purges rewrite it.
 
-    Ingestion is Spark's own exactly-once file sink. Compaction and purges never touch its folder:
-    they publish their files as a version and note which landed files those stand for. Landing a
-    batch publishes nothing, so maintenance can run while the stream does.
+    Ingestion numbers its landings in a sequence of its own, so the two never compete for a
+    version. A version notes how many landings its paths account for, and readers add the later
+    ones. Neither list remembers a file that was replaced.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self.landing_path = f"{self.data_path}/{LANDING}"
+        self._landings = VersionedTable(spark, f"{self.path}/landings")
+
+    def version(self, number: int | None = None) -> Version:
+        """The given version or else the latest, with all that landed before the next one."""
+        # The landings are read first: they drop a folder only after a version has taken it over.
+        landings = self._landings.version()
+        latest = self._latest_number()
+        version = self._stored(latest if number is None else number)
+        if version.number < latest:
+            landings = self._landings.version(self._held(self._stored(version.number + 1)))
+        held = {LANDINGS_HELD: max(landings.number, self._held(version))}
+        paths = [*version.paths, *self._landed_after(version, landings)]
+        return replace(version, paths=paths, notes={**version.notes, **landings.notes, **held})
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer that lands each batch of a stream."""
+        """A writer that lands each batch of a stream exactly once."""
+
+        def land(batch_rows: DataFrame, batch: Batch) -> None:
+            self._commit_landing(self.write_files(batch_rows), batch.receipt)
+
         self._declare_columns(rows)
-        return rows.writeStream.format("parquet").option("path", self.landing_path)
+        return table_writer(rows, [self], land, batches_per_compaction=None)
 
     def land(self, rows: DataFrame) -> None:
-        """Land rows from a batch job, one file per task."""
-        if self._data.has(f"{LANDING}/_spark_metadata"):
-            raise ValueError(f"readers see only the stream's files in {self.landing_path}")
+        """Land rows from a batch job, one file per task. One job or stream may land at a time."""
         self._declare_columns(rows)
-        rows.write.mode("append").parquet(self.landing_path)
+        self._commit_landing(self.write_files(rows))
+
+    def compact(self, target_bytes: int = TARGET_BYTES) -> int:
+        """Merge small files, and return how many were replaced."""
+        return compact(self, target_bytes)
+
+    def follow(self, name: str, on_change: Callable[[], None]) -> None:
+        """Call `on_change` whenever this session has changed the lake; once per `name`."""
+        _FOLLOWERS[self.spark, self.path][name] = on_change
 
-    def absorbed(self, version: Version) -> Sequence[str]:
-        """The landed files that maintenance has replaced and that readers must skip."""
-        return version.notes.get(_ABSORBED, ())
+    def publish(self, draft: Version, notes: Notes | None = None) -> Version:
+        """Publish as any table does, and tell the followers."""
+        version = super().publish(draft, notes)
+        self._tell_followers()
+        return version
 
     def stage_all(self, base: Version, rows: DataFrame) -> Version:
-        """Refused: rows that landed in the meantime would be lost or doubled."""
+        """Refused: rows that land in the meantime would miss the change."""
         raise TypeError("a lake is changed file by file, never as a whole")
 
-    def stage_files(self, base: Version, files: Collection[str], rows: DataFrame) -> Version:
-        """Write rows, and return a draft in which they replace landed or rewritten `files`."""
-        landed = [name for name in files if name.startswith(f"{LANDING}/")]
-        notes = {**base.notes, _ABSORBED: [*self.absorbed(base), *landed]}
-        return super().stage_files(replace(base, notes=notes), files, rows)
+    def _held(self, version: Version) -> int:
+        if version.number and LANDINGS_HELD not in version.notes:
+            raise TypeError(f"{self.path} is not a lake")
+        return version.notes.get(LANDINGS_HELD, 0)
+
+    def _landed_after(self, version: Version, landings: Version) -> list[str]:
+        n_later = landings.number - self._held(version)
+        return list(landings.paths[len(landings.paths) - n_later :])
+
+    def _commit_landing(self, written: list[str], notes: Notes | None = None) -> None:
+        landings = self._landings.version()
+        waiting = self._landed_after(self._stored(self._latest_number()), landings)
+        self._landings.publish(replace(landings, paths=[*waiting, *written]), notes)
+        self._tell_followers()
+
+    def _tell_followers(self) -> None:
+        for on_change in list(_FOLLOWERS.get((self.spark, self.path), {}).values()):
+            on_change()
 
     def _declare_columns(self, rows: DataFrame) -> None:
         """Record new columns before any file has them, so that maintenance cannot drop them.
@@ -65,12 +105,5 @@ class Lake(VersionedTable):
         if len(known) < len(rows.columns):
             self.publish(replace(base, schema=rows.schema.jsonValue()))
 
-    def _live_paths(self, version: Version) -> Sequence[str]:
-        if not self._data.has(LANDING):
-            return version.paths
-        if not version.paths and not self.absorbed(version):
-            return [LANDING]
-        # Spark skips a stream's uncommitted files only when their folder is read on its own.
-        landing = self.spark.read.schema(self.schema(version)).parquet(self.landing_path)
-        landed = {f"{LANDING}/{uri.rpartition('/')[2]}" for uri in landing.inputFiles()}
-        return [*version.paths, *sorted(landed.difference(self.absorbed(version)))]
+
+LAKE_FORMATS = {"parquet": Lake, "delta": DeltaLake}

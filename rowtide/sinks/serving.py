@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
@@ -10,102 +11,152 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType, StringType, StructField, StructType, TimestampType
 
+from rowtide.sinks.delta import DeltaLake
+from rowtide.sinks.files import Folder
 from rowtide.sinks.lake import Lake
-from rowtide.sinks.versioned import Version
+from rowtide.sinks.versioned import LANDINGS_HELD, WRITE, Version
 
 # Properties of the view: which lake it shows, and the state of the lake that it was defined for.
 _LAKE_KEY = "rowtide.lake"
 _STATE_KEY = "rowtide.state"
 
+# An ingest and a compaction in one application may both want to update a view.
+_CATALOG_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class ServingTable:
-    """`database.name` in Spark's catalog: a view over external tables on the lake's folders.
+    """`database.name` in Spark's catalog: a view over an external table on the lake's files.
 
     With `serving_types`, times are cut to whole seconds and no value is null, as dashboards
     expect: a missing time shows as the epoch, missing text as empty and a missing number as 0.
     """
 
-    lake: Lake
+    lake: Lake | DeltaLake
     database: str
     name: str
     serving_types: bool = True
     database_path: str | None = None
 
     @classmethod
-    def in_new_database(cls, lake: Lake, name: str, serving_types: bool = True) -> ServingTable:
+    def in_new_database(
+        cls, lake: Lake | DeltaLake, name: str, serving_types: bool = True
+    ) -> ServingTable:
         """A table in a database of its own, for a run that must not meet any other."""
-        return cls(lake, f"rowtide_{uuid.uuid4().hex}", name, serving_types, f"{lake.path}/sql")
+        return cls(lake, f"rowtide_{uuid.uuid4().hex}", name, serving_types, f"{lake.path}/_sql")
 
     @property
     def sql_name(self) -> str:
         """The name to use in SQL."""
-        return self._qualified(self.name)
+        return f"{_name(self.database)}.{_name(self.name)}"
 
     def register(self) -> None:
-        """Create what is absent, and follow the lake's new columns and maintenance, if any."""
-        spark = self.lake.spark
-        version = self.lake.version()
-        state = f"{version.number} {self.serving_types}"
-        registered = self._properties()
-        if registered is not None and registered.get(_LAKE_KEY) != self.lake.path:
-            raise ValueError(f"{self.sql_name} exists and does not show {self.lake.path}")
-        if registered is not None and registered.get(_STATE_KEY) == state:
-            return
-        location = f"LOCATION {_text(self.database_path)}" if self.database_path else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(self.database)} {location}")
-        properties = f"'{_LAKE_KEY}' = {_text(self.lake.path)}, '{_STATE_KEY}' = '{state}'"
-        rows = " UNION ALL ".join(self._selects(version))
-        spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name} TBLPROPERTIES ({properties}) AS {rows}")
+        """Create what is absent, and bring the view up to date.
+
+        From then on it follows every landing, compaction and purge that this session makes, so
+        plain SQL shows exactly the committed rows. A Delta table sees to that itself.
+        """
+        with _CATALOG_LOCK:
+            if isinstance(self.lake, DeltaLake):
+                self._register_delta(self._registered_state())
+            else:
+                self._register_live_files(self._registered_state())
+                self.lake.follow(self.sql_name, self._follow)
 
     def sql(self, query: str, args: Mapping[str, Any] | None = None) -> DataFrame:
-        """Run SQL that sees every row landed so far. `args` fill its `:name` markers."""
+        """Run SQL that also sees what other applications have landed. `args` fill its `:name`s."""
         self.register()
-        # Spark lists a table's files once per session, which would hide later batches.
-        for table in (self._qualified(f"{self.name}_landed"), self.sql_name):
-            self.lake.spark.catalog.refreshTable(table)
         return self.lake.spark.sql(query, args=dict(args or {}))
 
-    def _qualified(self, name: str) -> str:
-        return f"{_name(self.database)}.{_name(name)}"
+    @property
+    def _table(self) -> str:
+        return f"{_name(self.database)}.{_name(f'{self.name}_files')}"
+
+    def _follow(self) -> None:
+        if self.lake.spark.catalog.tableExists(self.sql_name):
+            self.register()
 
-    def _properties(self) -> dict[str, str] | None:
-        spark = self.lake.spark
-        if not spark.catalog.tableExists(self.sql_name):
+    def _run(self, statement: str) -> DataFrame:
+        return self.lake.spark.sql(statement)
+
+    def _registered_state(self) -> str | None:
+        if not self.lake.spark.catalog.tableExists(self.sql_name):
+            location = f"LOCATION {_text(self.database_path)}" if self.database_path else ""
+            self._run(f"CREATE DATABASE IF NOT EXISTS {_name(self.database)} {location}")
             return None
-        return dict(spark.sql(f"SHOW TBLPROPERTIES {self.sql_name}").collect())
+        properties = dict(self._run(f"SHOW TBLPROPERTIES {self.sql_name}").collect())
+        if properties.get(_LAKE_KEY) != self.lake.path:
+            raise ValueError(f"{self.sql_name} exists and does not show {self.lake.path}")
+        return properties[_STATE_KEY]
 
-    def _selects(self, version: Version) -> list[str]:
-        """SQL for the live rows. Filters on file metadata skip files before they are opened."""
+    def _define_view(self, columns: StructType, condition: str, state: str, exists: bool) -> None:
         present = _serving_column if self.serving_types else lambda column: _name(column.name)
+        rows = f"SELECT {', '.join(map(present, columns))} FROM {self._table} WHERE {condition}"
+        properties = f"('{_LAKE_KEY}' = {_text(self.lake.path)}, '{_STATE_KEY}' = {_text(state)})"
+        if exists:
+            self._run(f"ALTER VIEW {self.sql_name} AS {rows}")
+            self._run(f"ALTER VIEW {self.sql_name} SET TBLPROPERTIES {properties}")
+        else:
+            self._run(f"CREATE VIEW {self.sql_name} TBLPROPERTIES {properties} AS {rows}")
+
+    def _register_delta(self, registered: str | None) -> None:
+        columns = self.lake.read().schema
+        state = f"{columns.simpleString()} {self.serving_types}"
+        if state != registered:
+            uri = Folder(self.lake.spark, self.lake.path).uri
+            source = f"USING {self.lake.provider} LOCATION {_text(uri)}"
+            self._run(f"CREATE TABLE IF NOT EXISTS {self._table} {source}")
+            self._define_view(columns, "true", state, exists=bool(registered))
+
+    def _register_live_files(self, registered: str | None) -> None:
+        """Each write's folder is a partition of the external table; the view picks the live ones.
+
+        A query thus lists no replaced folder, and sees a whole version or the next.
+        """
+        version = self.lake.version()
+        state = f"{version.number} {version.notes[LANDINGS_HELD]} {self.serving_types}"
+        if state == registered:
+            return
         columns = self.lake.schema(version)
-        select = f"SELECT {', '.join(map(present, columns))} FROM"
-        landed = f"{select} {self._external_table('landed', columns, self.lake.landing_path)}"
-        if absorbed := self.lake.absorbed(version):
-            names = _texts(path.rpartition("/")[2] for path in absorbed)
-            landed += f" WHERE _metadata.file_name NOT IN ({names})"
-        if not version.paths:
-            return [landed]
-        rewritten = self._external_table("rewritten", columns, self.lake.data_path, recursive=True)
-        file = "substring_index(_metadata.file_path, '/', -2)"
-        live = _texts(version.paths)
-        is_live = f"{file} IN ({live}) OR substring_index({file}, '/', 1) IN ({live})"
-        return [landed, f"{select} {rewritten} WHERE {is_live}"]
-
-    def _external_table(
-        self, suffix: str, columns: StructType, location: str, recursive: bool = False
-    ) -> str:
-        spark = self.lake.spark
-        table = self._qualified(f"{self.name}_{suffix}")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({_definitions(columns)}) USING parquet "
-            f"OPTIONS (recursiveFileLookup {recursive}) LOCATION {_text(location)}"
+        self._run(
+            f"CREATE TABLE IF NOT EXISTS {self._table} ({_definitions(columns)}, {WRITE} string) "
+            f"USING parquet PARTITIONED BY ({WRITE}) LOCATION {_text(self.lake.data_path)}"
         )
-        known = spark.table(table).columns
+        known = self.lake.spark.table(self._table).columns
         if added := [column for column in columns if column.name not in known]:
-            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({_definitions(added)})")
-        spark.catalog.refreshTable(table)
-        return table
+            self._run(f"ALTER TABLE {self._table} ADD COLUMNS ({_definitions(added)})")
+        listed = _writes(name for (name,) in self._run(f"SHOW PARTITIONS {self._table}").collect())
+        if new := _partitions(_writes(version.paths) - listed):
+            self._run(f"ALTER TABLE {self._table} ADD IF NOT EXISTS {' '.join(new)}")
+        self._define_view(columns, _is_live(version), state, exists=bool(registered))
+
+        if registered and (shown := int(registered.split()[0])) < version.number:
+            # Folders that were live until now stay for one more version, for running queries.
+            needed = _writes([*version.paths, *self.lake.version(shown).paths])
+            if dead := _partitions(listed - needed):
+                self._run(f"ALTER TABLE {self._table} DROP IF EXISTS {', '.join(dead)}")
+
+
+def _writes(paths: Iterable[str]) -> set[str]:
+    return {path.partition("/")[0].partition("=")[2] for path in paths}
+
+
+def _partitions(writes: Iterable[str]) -> list[str]:
+    return [f"PARTITION ({WRITE} = {_text(write)})" for write in sorted(writes)]
+
+
+def _is_live(version: Version) -> str:
+    """A condition on folders and, in those that have lost some files, on file names."""
+
+    def among(column: str, values: set[str]) -> str:
+        return f"{column} IN ({', '.join(map(_text, sorted(values)))})" if values else "false"
+
+    in_live_folder = among(WRITE, _writes(version.paths))
+    files = {path.partition("/")[2] for path in version.paths if "/" in path}
+    if not files:
+        return in_live_folder
+    in_whole_folder = among(WRITE, _writes(path for path in version.paths if "/" not in path))
+    return f"{in_live_folder} AND ({in_whole_folder} OR {among('_metadata.file_name', files)})"
 
 
 def _serving_column(column: StructField) -> str:
@@ -130,7 +181,3 @@ def _name(identifier: str) -> str:
 
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _texts(values: Iterable[str]) -> str:
-    return ", ".join(map(_text, values))

@@ -8,6 +8,7 @@ the table as it was. Nothing is ever deleted or overwritten, so running readers
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -22,10 +23,13 @@ from rowtide.sinks.files import Folder
 from rowtide.sinks.folders import by_partition, save
 
 FILE = "_file"
-ROW_IN_FILE = "_row_in_file"
+WRITE = "_write"
 
 Notes = Mapping[str, Any]
 
+# The note by which a lake's versions are known: how many of its landings they account for.
+LANDINGS_HELD = "landings_held"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -77,12 +81,9 @@ class VersionedTable:
 
     def version(self, number: int | None = None) -> Version:
         """The given version or else the latest. A table that was never written is at version 0."""
-        number = self._latest_number() if number is None else number
-        if number == 0:
-            return Version(partition_by=self.partition_by)
-        version = Version(**json.loads(self._versions.read_text(_version_name(number))))
-        if version.partition_by != self.partition_by:
-            raise ValueError(f"{self.path} needs partition_by={version.partition_by!r}")
+        version = self._stored(self._latest_number() if number is None else number)
+        if LANDINGS_HELD in version.notes:
+            raise TypeError(f"{self.path} is a lake; as a plain table it would lack its new rows")
         return version
 
     def schema(self, version: Version) -> StructType:
@@ -99,19 +100,23 @@ class VersionedTable:
         self, version: Version | None = None, files: Collection[str] | None = None
     ) -> DataFrame:
         """The rows of a version, by default the latest, or of some of its files."""
-        return self.locate(version or self.version(), files).drop(FILE, ROW_IN_FILE)
+        return self.locate(version or self.version(), files).drop(FILE)
+
+    def read_partitions(self, values: Collection[str | None]) -> DataFrame:
+        """The latest rows of the partitions with the given values, as text."""
+        version = self.version()
+        return self.read(version, [p for p in version.paths if _partition_value(p) in values])
 
     def locate(self, version: Version, files: Collection[str] | None = None) -> DataFrame:
-        """Like `read`, but each row also tells its file and its place in it."""
+        """Like `read`, but each row also tells its file."""
         schema = self.schema(version)
-        paths = self._live_paths(version) if files is None else files
-        return self._load(self.spark.read.format("parquet").schema(schema), paths).select(
-            *schema.names, self._file_name(), F.col("_metadata.row_index").alias(ROW_IN_FILE)
-        )
+        paths = version.paths if files is None else files
+        rows = self._load(self.spark.read.format("parquet").schema(schema), paths)
+        return rows.select(*schema.names, self._file_name())
 
     def files(self, version: Version) -> DataFrame:
         """The data files of a version and their `bytes`, from a listing that opens none of them."""
-        listing = self._load(self.spark.read.format("binaryFile"), self._live_paths(version))
+        listing = self._load(self.spark.read.format("binaryFile"), version.paths)
         return listing.select(self._file_name(), F.col("length").alias("bytes"))
 
     def stored_files(self) -> DataFrame:
@@ -152,12 +157,14 @@ class VersionedTable:
 
     def stage_all(self, base: Version, rows: DataFrame) -> Version:
         """Write rows, and return a draft of `base` that holds only them."""
-        return replace(base, schema=rows.schema.jsonValue(), paths=self._write(self.arrange(rows)))
+        paths = self.write_files(self.arrange(rows))
+        return replace(base, schema=rows.schema.jsonValue(), paths=paths)
 
     def stage_files(self, base: Version, files: Collection[str], rows: DataFrame) -> Version:
         """Write rows as they are partitioned, and return a draft in which they replace `files`."""
         base = self._accept(base, rows)
-        return replace(base, paths=[*self._without(base.paths, set(files)), *self._write(rows)])
+        kept = self._without(base.paths, set(files))
+        return replace(base, paths=[*kept, *self.write_files(rows)])
 
     def stage_partitions(
         self, base: Version, rows: DataFrame, also_drop: Collection[str | None] = ()
@@ -169,11 +176,17 @@ class VersionedTable:
         if self.partition_by is None:
             raise ValueError(f"the table at {self.path} has no partitions")
         base = self._accept(base, rows)
-        written = self._write(self.arrange(rows))
+        written = self.write_files(self.arrange(rows))
         outdated = {*also_drop, *map(_partition_value, written)}
         kept = [path for path in base.paths if _partition_value(path) not in outdated]
         return replace(base, paths=[*kept, *written])
 
+    def write_files(self, rows: DataFrame) -> list[str]:
+        """Write rows to a new folder that no version names yet. Folders sort by their age."""
+        folder = f"{WRITE}={time.time_ns():x}-{uuid.uuid4().hex[:12]}"
+        save(rows, f"{self.data_path}/{folder}", self.partition_by)
+        return self._data.matches(f"{folder}/*=*") if self.partition_by else [folder]
+
     def publish(self, draft: Version, notes: Notes | None = None) -> Version:
         """Make a draft of the latest version the next version, with further notes."""
         version = replace(draft, number=draft.number + 1, notes={**draft.notes, **(notes or {})})
@@ -197,8 +210,13 @@ class VersionedTable:
         self._last_seen = number
         return number
 
-    def _live_paths(self, version: Version) -> Sequence[str]:
-        return version.paths
+    def _stored(self, number: int) -> Version:
+        if number == 0:
+            return Version(partition_by=self.partition_by)
+        version = Version(**json.loads(self._versions.read_text(_version_name(number))))
+        if version.partition_by != self.partition_by:
+            raise ValueError(f"{self.path} needs partition_by={version.partition_by!r}")
+        return version
 
     def _file_name(self) -> Column:
         """A file's path below the data folder, so that a table can be moved or copied whole."""
@@ -221,11 +239,6 @@ class VersionedTable:
             raise ValueError(f"{self.path} has the columns {stored}, not {dict(rows.dtypes)}")
         return base
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"_write={uuid.uuid4()}"
-        save(rows, f"{self.data_path}/{folder}", self.partition_by)
-        return self._data.matches(f"{folder}/*=*") if self.partition_by else [folder]
-
     def _without(self, paths: Sequence[str], files: set[str]) -> list[str]:
         """The paths without some files. A folder that loses one is listed file by file."""
         losing = {name.rpartition("/")[0] for name in files}
@@ -242,6 +255,11 @@ def by_file(located: DataFrame, **aggregates: Column) -> dict[str, Row]:
     return {unquote(row[FILE]): row for row in located.groupBy(FILE).agg(*named).collect()}
 
 
+def count_files(stored: DataFrame) -> int:
+    """How many files a frame reads, without fetching their names from Spark."""
+    return len(stored._jdf.inputFiles())
+
+
 def file_names(located: DataFrame) -> list[str]:
     """The files that located rows lie in."""
     return list(by_file(located, n_rows=F.count("*")))

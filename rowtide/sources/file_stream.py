@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,17 +51,32 @@ class Replay:
         self._folder = Folder(spark, path)
         self.parts = len(bounds) + 1
         self.delivered = 0
-        self.stream = stream_parquet(spark, f"{path}/inbox/*", rows.schema)
+        self._inbox = f"{path}/inbox/*"
+        self.stream = stream_parquet(spark, self._inbox, rows.schema)
 
     @classmethod
     def as_stored(cls, table: DataFrame, parts: int) -> Replay:
-        """Replay a Parquet table in consecutive parts of each of its files.
+        """Replay a Parquet table in equal parts, file after file in the order of their names.
 
         This keeps the order of arrival, so late and repeated rows fall into later deliveries.
         """
-        position = F.col("_metadata.row_index")
-        length = (table.select(position.alias("place")).agg(F.max("place")).first()[0] or 0) + 1
-        return cls(table, position, [length * part // parts for part in range(1, parts)])
+        file = F.col("_metadata.file_path").alias("file")
+        files = table.groupBy(file).count()
+        # These windows hold one row per file.
+        before = F.sum("count").over(Window.orderBy("file")) - F.col("count")
+        total = F.sum("count").over(Window.partitionBy())
+        rows = F.array(*(F.floor(total * part / parts) - before for part in range(1, parts)))
+        starts = files.withColumn("rows", rows).withColumn("row", F.explode("rows"))
+        found = sorted(starts.where("row >= 0 AND row < count").select("file", "row").collect())
+        bounds = [
+            F.struct(F.lit(name).alias("file"), F.lit(row).cast("bigint").alias("row"))
+            for name, row in found or [("", 0)] * (parts - 1)
+        ]
+        return cls(table, F.struct(file, F.col("_metadata.row_index").alias("row")), bounds)
+
+    def whole_deliveries(self) -> DataFrame:
+        """Like `stream`, but all that has arrived is one batch, however large it is."""
+        return self.stream.sparkSession.readStream.schema(self.stream.schema).parquet(self._inbox)
 
     def deliver(self) -> None:
         """Let the next part arrive. It may hold no rows."""

@@ -18,6 +18,9 @@ from rowtide.session import cached
 from rowtide.shop import PENDING
 from rowtide.sinks.versioned import VersionedTable
 from rowtide.streaming.consumer import Batch, table_writer
+from rowtide.streaming.memory import RangedTable
+
+ORDERS_PER_BUCKET = 2**22
 
 _CLOCK = "latest_commit_micros"
 
@@ -42,7 +45,7 @@ class UnpaidOrderWatch:
         self._keys = keys
         self._patience = patience
         self.unsettled = VersionedTable(spark, f"{path}/unsettled", cluster_by=["lsn", *keys])
-        self.settlements = VersionedTable(spark, f"{path}/settlements")
+        self.settlements = RangedTable(spark, f"{path}/settlements", keys[0], ORDERS_PER_BUCKET)
         settles = has_op(DELETE) | ~F.col("after_row.status").eqNullSafe(PENDING)
         events = changes.select(
             *keys,
@@ -73,17 +76,21 @@ class UnpaidOrderWatch:
 
     def _apply(self, events: DataFrame, batch: Batch) -> None:
         with cached(events):
-            first_lsn, now = events.agg(F.min("lsn"), F.unix_micros(F.max("commit_time"))).first()
-            if first_lsn is None:
+            now = events.agg(F.unix_micros(F.max("commit_time"))).first()[0]
+            if now is None:
                 return
             clock = max(now, self.unsettled.version().notes.get(_CLOCK, now))
             is_due = F.col("deadline") < F.timestamp_micros(F.lit(clock))
             settling = events.where("settles").select(*self._keys, "lsn", "commit_time")
-            batch.append_once(self.settlements, settling)
+            if not batch.is_in(self.settlements):
+                self.settlements.add(settling, batch.receipt)
 
             touched = TouchedFiles(self.unsettled, partial(self._affected, events, is_due))
-            inserts = touched.rows.unionByName(self._opened(events))
-            with cached(self._with_settlements(inserts, first_lsn)) as histories:
+            opened = self._opened(events)
+            inserts = touched.rows.unionByName(opened)
+            # Stored inserts have met the earlier settlements, so only new ones look those up.
+            settlements = settling.unionByName(self.settlements.around(opened))
+            with cached(self._with_settlements(inserts, settlements)) as histories:
                 waiting = self._not_settled_in_time(histories).select(*inserts.columns)
                 notes = {**batch.receipt, _CLOCK: clock}
                 touched.replace_with(waiting.withColumn("overdue", is_due), notes)
@@ -94,13 +101,10 @@ class UnpaidOrderWatch:
         concerned = F.col("soonest") <= F.col("deadline")
         return lookup(stored, soonest, self._keys).where(concerned | (is_due & ~F.col("overdue")))
 
-    def _with_settlements(self, inserts: DataFrame, first_lsn: int) -> DataFrame:
-        """The inserts, and the settlements of their orders from the batch's `first_lsn` on.
-
-        Earlier ones do not matter: stored inserts have met them, and new ones came after them.
-        """
-        recent = self.settlements.read().where(F.col("lsn") >= first_lsn)
-        relevant = lookup(recent, inserts.select(*self._keys).distinct(), self._keys, "left_semi")
+    def _with_settlements(self, inserts: DataFrame, settlements: DataFrame) -> DataFrame:
+        """The inserts, and the settlements of their orders."""
+        orders = inserts.select(*self._keys).distinct()
+        relevant = lookup(settlements, orders, self._keys, "left_semi")
         return distinct_events(inserts.unionByName(relevant, allowMissingColumns=True), self._keys)
 
     def _not_settled_in_time(self, histories: DataFrame) -> DataFrame:

@@ -66,10 +66,10 @@ class Batch:
             table.append(rows, self.receipt)
 
 
-class LiveTable(NamedTuple):
+class LiveTable[Table](NamedTuple):
     """A stored table, and the stream that keeps it up to date."""
 
-    table: VersionedTable
+    table: Table
     writer: DataStreamWriter
 
 
@@ -77,12 +77,12 @@ def table_writer(
     stream: DataFrame,
     tables: Sequence[VersionedTable],
     apply: Callable[[DataFrame, Batch], None],
-    batches_per_compaction: int = BATCHES_PER_COMPACTION,
+    batches_per_compaction: int | None = BATCHES_PER_COMPACTION,
 ) -> DataStreamWriter:
     """Have `apply` bring `tables` up to date with each batch, and publish its receipt in them.
 
-    A batch that all tables hold is skipped. The stream is their only writer, so it also merges
-    their small files from time to time.
+    A batch that all tables hold is skipped. As their only writer, the stream also merges their
+    small files from time to time, unless `batches_per_compaction` is `None`.
     """
 
     def run_batch(rows: DataFrame, number: int) -> None:
@@ -95,7 +95,7 @@ def table_writer(
                 rows.write.format("noop").mode("append").save()
             else:
                 apply(rows, batch)
-        if (number + 1) % batches_per_compaction == 0:
+        if batches_per_compaction and (number + 1) % batches_per_compaction == 0:
             for table in tables:
                 compact(table)
 

@@ -3,12 +3,13 @@
 Without a limit on lateness, Spark's streaming `dropDuplicates` would keep every key in its state
 store for ever, and it sends all copies of an event to one task. Here copies are merged before the
 shuffle, and the keys seen so far are a Parquet table. Only an event at or below the highest `lsn`
-seen can be a repeat, so just those few are looked up, and only in files recent enough to hold them.
+seen can be a repeat, so just those few are looked up, each in its own bucket of `lsn`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +19,12 @@ from rowtide.operators.changes import distinct_events
 from rowtide.session import cached
 from rowtide.sinks.versioned import VersionedTable
 from rowtide.streaming.consumer import Batch, LiveTable, table_writer
+from rowtide.streaming.memory import RangedTable
 
 # Up to this many possible repeats are broadcast; more are joined through a shuffle.
 BROADCAST_KEYS = 500_000
+# Positions count bytes of the database's log, so a bucket holds some millions of events.
+LSNS_PER_BUCKET = 2**30
 
 _HIGHEST_LSN = "highest_lsn"
 
@@ -42,26 +46,27 @@ def once_per_event(
         recent = changes.withWatermark("commit_time", horizon)
         return table_writer(recent.dropDuplicatesWithinWatermark(event), [table], apply)
 
-    seen = VersionedTable(changes.sparkSession, f"{table.path}/seen")
+    seen = RangedTable(changes.sparkSession, f"{table.path}/seen", "lsn", LSNS_PER_BUCKET)
 
     def apply_to_new(rows: DataFrame, batch: Batch) -> None:
         if batch.is_in(seen):
             return
         mark = seen.version().notes.get(_HIGHEST_LSN)
         suspect = F.col("lsn") <= F.lit(mark)
-        with cached(distinct_events(rows, keys)) as events:
-            extent = [F.min("lsn"), F.greatest(F.max("lsn"), F.lit(mark)), F.count_if(suspect)]
-            lowest, highest, n_suspects = events.agg(*extent).first()
-            new = events
+        with ExitStack() as caches:
+            new = caches.enter_context(cached(distinct_events(rows, keys)))
+            extent = F.greatest(F.max("lsn"), F.lit(mark)), F.count_if(suspect)
+            highest, n_suspects = new.agg(*extent).first()
             if n_suspects:
-                suspects = events.where(suspect).select(*event)
+                suspects = new.where(suspect).select(*event)
+                known = seen.around(suspects)
                 suspects = F.broadcast(suspects) if n_suspects <= BROADCAST_KEYS else suspects
-                known = seen.read().where(F.col("lsn") >= lowest)
-                new = events.join(known.join(suspects, event, "left_semi"), event, "left_anti")
+                repeats = known.join(suspects, event, "left_semi")
+                new = caches.enter_context(cached(new.join(repeats, event, "left_anti")))
             if not batch.is_in(table):
                 apply(new, batch)
             # The keys are stored last: after a crash in between, the events must still be new.
-            seen.append(events.select(*event), {**batch.receipt, _HIGHEST_LSN: highest})
+            seen.add(new.select(*event), {**batch.receipt, _HIGHEST_LSN: highest})
 
     return table_writer(changes, [table, seen], apply_to_new)
 

@@ -15,6 +15,7 @@ from rowtide.operators.envelope import AFTER, decode, is_rejected, is_sound, key
 from rowtide.operators.log_audit import committed_positions
 from rowtide.operators.notifications import notification_body, notification_id
 from rowtide.session import cached
+from rowtide.sinks.texts import TextOutbox
 from rowtide.sinks.versioned import VersionedTable
 from rowtide.sources.change_log import POSITION, RECORD_COLUMNS, of_topic
 from rowtide.spec import TableSpec
@@ -25,9 +26,18 @@ class Notifier:
     """Writes a notification per sound insert to `outbox`, and faulty records to `quarantine`.
 
     Both tables lie under `path`. Snapshot reads, updates, deletes and tombstones notify nobody.
+    With `texts`, each batch's notifications are also delivered there as text files.
     """
 
-    def __init__(self, records: DataFrame, spec: TableSpec, template: Template, path: str) -> None:
+    def __init__(
+        self,
+        records: DataFrame,
+        spec: TableSpec,
+        template: Template,
+        path: str,
+        texts: TextOutbox | None = None,
+    ) -> None:
+        self._texts = texts
         self.outbox = VersionedTable(records.sparkSession, f"{path}/outbox")
         self.quarantine = VersionedTable(records.sparkSession, f"{path}/quarantine")
         self._triaged = _triage(records, spec, template)
@@ -42,6 +52,9 @@ class Notifier:
 
         def store(triaged: DataFrame, batch: Batch) -> None:
             with cached(triaged):
+                if self._texts:
+                    bodies = triaged.select("notification.body").dropna()
+                    self._texts.deliver(bodies, f"{batch.stream}-{batch.number}")
                 for kind, table in self._tables.items():
                     batch.append_once(table, triaged.where(F.isnotnull(kind)).select(f"{kind}.*"))
             if after_write:

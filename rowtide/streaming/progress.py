@@ -23,7 +23,7 @@ _SCHEMA = (
     "records_read bigint, rows_written bigint, rows_dropped bigint, "
     "first_offset bigint, last_offset bigint, source_position string"
 )
-_FLUSH_SECONDS = 60
+FLUSH_SECONDS = 60
 
 
 class _Recorder(StreamingQueryListener):
@@ -64,12 +64,13 @@ class _Recorder(StreamingQueryListener):
     def flush(self, still_active: set[str]) -> None:
         """Wait for the last events of the streams that have ended; events arrive with a delay."""
         with self._changed:
-            self._changed.wait_for(lambda: self._running <= still_active, _FLUSH_SECONDS)
+            if not self._changed.wait_for(lambda: self._running <= still_active, FLUSH_SECONDS):
+                raise TimeoutError(f"the journal in {self._folder.uri} may lack its last batches")
 
 
 @contextmanager
 def recording_progress(spark: SparkSession, path: str) -> Iterator[None]:
-    """Record under `path` every ingest batch that runs during the block."""
+    """Record under `path` every ingest batch that runs during the block, or raise."""
     folder = Folder(spark, path)
     folder.create()
     recorder = _Recorder(folder)
@@ -77,8 +78,10 @@ def recording_progress(spark: SparkSession, path: str) -> Iterator[None]:
     try:
         yield
     finally:
-        recorder.flush({query.runId for query in spark.streams.active})
-        spark.streams.removeListener(recorder)
+        try:
+            recorder.flush({query.runId for query in spark.streams.active})
+        finally:
+            spark.streams.removeListener(recorder)
 
 
 def read_progress(spark: SparkSession, path: str) -> DataFrame:

@@ -3,47 +3,73 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators.changes import DELETE, distinct_events, has_op
+from rowtide.operators.changes import DELETE, has_op, last_per_key
 from rowtide.operators.envelope import AFTER, sound_changes
 from rowtide.operators.joins import lookup
-from rowtide.operators.merge import TouchedFiles, near_keys, upsert
-from rowtide.operators.ordered import next_row, scan_in_order
+from rowtide.operators.ordered import SlicedWindow, next_row
 from rowtide.operators.state import latest_versions
-from rowtide.session import cached
-from rowtide.sinks.versioned import VersionedTable
 from rowtide.sources.change_log import POSITION
 from rowtide.spec import TableSpec
-from rowtide.streaming.consumer import Batch, LiveTable, table_writer
+from rowtide.streaming.buffered import BufferedTable
+from rowtide.streaming.consumer import LiveTable
 
 
-def live_replica(records: DataFrame, spec: TableSpec, path: str) -> LiveTable:
-    """One row per key of a captured table: its latest version by `lsn`, from a raw log.
+class Replica(BufferedTable):
+    """One row per key: its latest version by `lsn`.
 
     A deleted key stays as a row marked `deleted`, or a late update would bring it back.
     """
-    changes = sound_changes(records, spec, AFTER)
-    changes = changes.select(*spec.keys, "lsn", "op", "after_row", *POSITION)
-    table = VersionedTable(records.sparkSession, path, cluster_by=spec.keys)
-    table.create(latest_versions(changes, spec.keys, POSITION).schema)
 
-    def merge(rows: DataFrame, batch: Batch) -> None:
-        latest = latest_versions(rows, spec.keys, POSITION)
-        upsert(table, latest, spec.keys, ["lsn", *POSITION], notes=batch.receipt)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+        super().__init__(spark, path, keys, cluster_by=keys)
 
-    return LiveTable(table, table_writer(changes, [table], merge))
+    def concerned(self, stored: DataFrame, recent: DataFrame, how: str) -> DataFrame:
+        return lookup(stored, recent.select(*self.keys), self.keys, how)
 
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self.keys, ["lsn", *POSITION])
 
-def live_history(changes: DataFrame, keys: Sequence[str], path: str) -> LiveTable:
+
+class History(BufferedTable):
     """One row per event, valid until the key's next event by `lsn`.
 
     Deletes are kept as rows marked `deleted`, so that one which arrives early still closes the
     version before it. Closed versions are filed apart from open ones and in the order in which
-    they closed, so a batch reads and rewrites them only as far back as its latest straggler.
+    they closed, so a fold rewrites them only as far back as its latest straggler.
     """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+        super().__init__(spark, path, keys, cluster_by=["next_lsn", *keys])
+
+    def concerned(self, stored: DataFrame, recent: DataFrame, how: str) -> DataFrame:
+        earliest = recent.groupBy(*self.keys).agg(F.min("lsn").alias("earliest_new"))
+        is_reached = F.isnull("next_lsn") | (F.col("next_lsn") >= F.col("earliest_new"))
+        return lookup(stored, earliest, self.keys, how, is_reached)
+
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        events = rows.drop("next_lsn", "valid_to").distinct()
+        window = SlicedWindow.fit(rows, self.keys, ["lsn"])
+        linked = window.scan(events, successor=next_row("lsn", "valid_from"))
+        links = {"next_lsn": F.col("successor.lsn"), "valid_to": F.col("successor.valid_from")}
+        return linked.withColumns(links).select(*rows.columns)
+
+
+def live_replica(records: DataFrame, spec: TableSpec, path: str) -> LiveTable[Replica]:
+    """Keep a `Replica` of a captured table up to date from a raw log."""
+    changes = sound_changes(records, spec, AFTER)
+    changes = changes.select(*spec.keys, "lsn", "op", "after_row", *POSITION)
+    table = Replica(records.sparkSession, path, spec.keys)
+    latest = partial(latest_versions, keys=spec.keys, tiebreak=POSITION)
+    return LiveTable(table, table.writer(changes, latest))
+
+
+def live_history(changes: DataFrame, keys: Sequence[str], path: str) -> LiveTable[History]:
+    """Keep a `History` up to date from typed changes, whose repeats are exact copies."""
     unlinked = changes.select(
         *keys,
         "lsn",
@@ -53,35 +79,5 @@ def live_history(changes: DataFrame, keys: Sequence[str], path: str) -> LiveTabl
         "after_row.*",
         has_op(DELETE).alias("deleted"),
     )
-    table = VersionedTable(changes.sparkSession, path, cluster_by=["next_lsn", *keys])
-    table.create(unlinked.schema)
-
-    def merge(events: DataFrame, batch: Batch) -> None:
-        with cached(events):
-            _extend_history(table, events, keys, batch)
-
-    return LiveTable(table, table_writer(unlinked, [table], merge))
-
-
-def _extend_history(
-    table: VersionedTable, events: DataFrame, keys: Sequence[str], batch: Batch
-) -> None:
-    """Relink each key's versions from the one in which its earliest new event falls."""
-    first_lsn = events.agg(F.min("lsn")).first()[0]
-    if first_lsn is None:
-        return
-    earliest = events.groupBy(*keys).agg(F.min("lsn").alias("earliest_new"))
-    is_open, end = F.isnull("next_lsn"), F.col("next_lsn")
-    is_reached = is_open | (end >= F.col("earliest_new"))
-
-    def reached(stored: DataFrame) -> DataFrame:
-        candidates = stored.where(is_open | (end >= first_lsn))
-        return lookup(candidates, earliest, keys, "left_semi", is_reached)
-
-    touched = TouchedFiles(table, lambda stored: reached(near_keys(stored, events, keys[0])))
-    unchanged = lookup(touched.rows, earliest, keys, "left_anti", is_reached)
-    with cached(distinct_events(reached(touched.rows).unionByName(events), keys)) as versions:
-        scanned = scan_in_order(versions, keys, ["lsn"], successor=next_row("lsn", "valid_from"))
-        links = {"next_lsn": F.col("successor.lsn"), "valid_to": F.col("successor.valid_from")}
-        relinked = scanned.withColumns(links).drop("successor")
-        touched.replace_with(unchanged.unionByName(relinked), batch.receipt)
+    table = History(changes.sparkSession, path, keys)
+    return LiveTable(table, table.writer(unlinked, lambda events: events.distinct()))

@@ -37,16 +37,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _export(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A small export of the shop's tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _export("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """An export large enough to measure estimates and models on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _export("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,10 +1,18 @@
 """The command line, end to end."""
 
+import pytest
+
 from rowtide.cli import main
 from rowtide.plans.index import all_jobs
+from rowtide.shop import ORDERS
+from rowtide.sinks.lake import Lake
+from rowtide.sinks.texts import TextOutbox
 from rowtide.sinks.versioned import VersionedTable
+from rowtide.sources.database import SourceDatabase
+from rowtide.sources.tables import SCHEMAS
 from rowtide.streaming.progress import read_progress
-from tests.builders import envelope, log_of, rows_of
+from rowtide.streaming.replica import Replica
+from tests.builders import envelope, frame, log_of, rows_of
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -39,3 +47,31 @@ def test_sql_files_migrate_a_table(spark, tmp_path):
     (tmp_path / "V1.2__add_one.sql").write_text("SELECT id + 1 AS id FROM {table}")
     main(["migrate", table.path, str(tmp_path)])
     assert rows_of(table.read()) == [(4,), (6,)]
+
+
+def test_migrating_a_lake_is_refused_before_anything_is_published(spark, tmp_path):
+    archive, output = str(tmp_path / "archive"), str(tmp_path / "output")
+    log_of(spark, [envelope(product_name="lamp", price="2.50")]).write.parquet(archive)
+    main(["consume", "--archive", archive, output, "--once"])
+    lake = Lake(spark, f"{output}/lake")
+    before = lake.version()
+    (tmp_path / "V1__rename.sql").write_text("SELECT id, product_name AS product FROM {table}")
+    with pytest.raises(TypeError, match="is a lake"):
+        main(["migrate", lake.path, str(tmp_path)])
+    assert lake.version() == before
+    assert rows_of(lake.read(), "id", "product_name", "price") == [(1, "lamp", 2.5)]
+
+
+def test_a_replica_starts_from_a_database_dump_and_follows_the_log(spark, tmp_path, monkeypatch):
+    # These rows stand in for the JDBC read; the address is made up.
+    dump = frame(spark, SCHEMAS["source_orders"], [{"id": n, "status": "OLD"} for n in (1, 2)])
+    monkeypatch.setattr(SourceDatabase, "read", lambda *_arguments: dump)
+    archive, output = str(tmp_path / "archive"), str(tmp_path / "output")
+    main(["snapshot", "jdbc:postgresql://db.invalid/shop", archive])
+    later = [envelope("d", key=2), envelope("c", key=3, status="NEW")]
+    log_of(spark, later, first_offset=2).write.mode("append").parquet(archive)
+    main(["consume", "--archive", archive, output, "--once", "--replica", "--texts"])
+
+    replica = Replica(spark, f"{output}/replica", ORDERS.keys)
+    assert rows_of(replica.read().where("NOT deleted"), "id", "status") == [(1, "OLD"), (3, "NEW")]
+    assert TextOutbox(spark, f"{output}/texts").read().count() == 1

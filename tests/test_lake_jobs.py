@@ -3,7 +3,6 @@
 import pytest
 
 from rowtide.plans import ingestion, ingestion_sql, lake_care, lake_care_sql
-from rowtide.plans.shared_sql import last_events
 from tests.builders import rows_of
 from tests.comparison import assert_matches_sql, run_sql
 
@@ -34,15 +33,6 @@ def test_compaction_changes_the_file_count_and_nothing_else(spark, data_dir):
     }
 
 
-def test_every_file_that_held_a_deleted_order_is_reclaimable(spark, sample_dir):
-    holding = f"""
-        SELECT DISTINCT batch_no FROM lake_orders
-        WHERE id IN (SELECT order_id FROM {last_events()} WHERE op = 'd')
-    """
-    listed = lake_care.list_reclaimable_lake_files(spark, sample_dir)
-    assert listed.count() == run_sql(sample_dir, holding).num_rows > 0
-
-
 def test_analysts_see_the_lake_grow_until_it_is_whole(spark, data_dir):
     answers = lake_care.adhoc_sql_over_lake(spark, data_dir)
     sizes = [size for _, size in rows_of(answers.groupBy("after_delivery").sum("n_versions"))]

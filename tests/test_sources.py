@@ -6,6 +6,7 @@ import pytest
 
 from rowtide.session import apply_default_settings, shared_folder, work_folder
 from rowtide.shop import ORDERS
+from rowtide.sinks.topics import BrokerTopic, to_kafka_columns
 from rowtide.sources.change_log import ArchivedLog, KafkaLog, from_kafka_columns
 from rowtide.sources.database import SourceDatabase
 from rowtide.sources.tables import read_table
@@ -36,6 +37,19 @@ def test_kafka_rows_become_log_records(spark):
     assert (records.dtypes, rows_of(records)) == (expected.dtypes, rows_of(expected))
 
 
+def test_records_go_to_kafka_in_the_order_of_their_offsets(spark, tmp_path):
+    values = [b"%d" % n for n in range(50)] + [None]
+    messages = to_kafka_columns(log_of(spark, values).repartition(5))
+    assert messages.columns == ["topic", "partition", "key", "value"]
+    assert messages.toArrow()["value"].to_pylist() == values
+    topic = BrokerTopic(spark, str(tmp_path), KafkaLog("broker.invalid:9092", [ORDERS.topic]))
+    assert topic.options() == {
+        "kafka.bootstrap.servers": "broker.invalid:9092",
+        "kafka.acks": "all",
+        "kafka.enable.idempotence": "true",
+    }
+
+
 def test_an_archived_log_reads_as_a_batch_too(spark, sample_dir):
     archive = ArchivedLog(f"{sample_dir}/change_log.parquet")
     assert rows_of(archive.read(spark)) == rows_of(read_table(spark, sample_dir, "change_log"))

@@ -1,20 +1,24 @@
 """Versioned tables, the lake, and the operators that change them."""
 
+import json
 import os
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from rowtide.operators import compaction
 from rowtide.operators.compaction import compact, file_layout
 from rowtide.operators.constraints import load_requests
 from rowtide.operators.merge import KEY_RANGES, delete_keys, merge_changes, near_keys, upsert
 from rowtide.operators.retention import reclaimable_files
 from rowtide.operators.state import current_state
 from rowtide.shop import ORDER_KEY, ORDERS
+from rowtide.sinks.delta import DeltaLake
 from rowtide.sinks.lake import Lake
 from rowtide.sinks.serving import ServingTable
 from rowtide.sinks.versioned import ConcurrentChange, VersionedTable
@@ -150,6 +154,78 @@ def test_compaction_merges_small_files_evenly_and_leaves_large_ones(spark, lake)
     assert len(merged) == 3 and min(merged) > 50_000
     assert rows_of(lake.read()) == rows_of(reader_before) == rows
     assert compact(lake, target_bytes=100_000) == 0
+    assert (compact(lake), len(files_of(lake))) == (4, 1)
+
+
+@pytest.mark.parametrize("files_per_pass", [2, compaction.FILES_PER_PASS])
+def test_compacted_files_keep_disjoint_id_ranges(spark, lake, monkeypatch, files_per_pass):
+    monkeypatch.setattr(compaction, "FILES_PER_PASS", files_per_pass)
+    for start in range(0, 80_000, 20_000):
+        lake.land(spark.range(start, start + 20_000, 1, 10).selectExpr("id", "xxhash64(id) AS lsn"))
+    compact(lake, target_bytes=220_000)
+    spans = rows_of(file_layout(lake, low=F.min("id"), high=F.max("id")), "low", "high", "n_rows")
+    assert 4 <= len(spans) <= 6
+    assert [high - low + 1 for low, high, _ in spans] == [n_rows for _, _, n_rows in spans]
+    assert lake.read().count() == 80_000
+
+
+def test_bookkeeping_follows_the_live_files_however_many_were_replaced(spark, lake):
+    def bookkeeping():
+        view = spark.sql(f"SHOW CREATE TABLE {served.sql_name}").first()[0]
+        partitions = spark.sql(f"SHOW PARTITIONS {served.database}.orders_files")
+        folders = (Path(urlparse(lake.path).path, name) for name in ("versions", "landings/versions"))
+        latest = [json.loads(max(folder.glob("*.json")).read_text()) for folder in folders]
+        return len(view), partitions.count(), *(len(str(version)) for version in latest)
+
+    served, sizes = ServingTable.in_new_database(lake, "orders"), []
+    for cycle in range(20):
+        lake.land(numbers(spark, 2 * cycle, 2 * cycle + 2, files=2))
+        served.register()
+        compact(lake)
+        sizes.append(bookkeeping())
+    assert sizes[-1] == pytest.approx(sizes[2], abs=2)
+    assert rows_of(spark.table(served.sql_name), "id") == [(n,) for n in range(40)]
+
+
+def test_plain_sql_follows_a_purge_and_later_landings(spark, lake):
+    lake.land(numbers(spark, 0, 20, files=4))
+    served = ServingTable.in_new_database(lake, "orders")
+    served.register()
+    planned_before = spark.sql(f"SELECT id FROM {served.sql_name}")
+    delete_keys(Lake(spark, lake.path), spark.range(3), ["id"])
+    assert spark.sql(f"SELECT id FROM {served.sql_name}").count() == 17
+    lake.land(numbers(spark, 20, 22))
+    assert rows_of(spark.sql(f"SELECT id FROM {served.sql_name}")) == [(n,) for n in range(3, 22)]
+    assert planned_before.count() == 20
+
+
+def test_lakes_and_plain_tables_are_not_mistaken_for_each_other(spark, lake, table):
+    lake.land(numbers(spark, 0, 1))
+    table.append(numbers(spark, 0, 1))
+    for mistaken in (VersionedTable(spark, lake.path), Lake(spark, table.path)):
+        with pytest.raises(TypeError, match="a lake"):
+            mistaken.read()
+
+
+def test_a_delta_lake_is_served_through_an_external_table(spark, tmp_path, monkeypatch):
+    # Parquet stands in for the Delta connector; the statements are otherwise the same.
+    monkeypatch.setattr(DeltaLake, "provider", "parquet")
+    frame(spark, "id long, status string", [(1, None)]).write.parquet(str(tmp_path / "lake"))
+    served = ServingTable.in_new_database(DeltaLake(spark, str(tmp_path / "lake")), "orders")
+    served.register()
+    assert rows_of(served.sql(f"SELECT * FROM {served.sql_name}")) == [(1, "")]
+    kinds = {table.tableType for table in spark.catalog.listTables(served.database)}
+    assert kinds == {"EXTERNAL", "VIEW"}
+
+
+def test_a_delta_lake_appends_and_compacts_through_its_connector():
+    session, rows = Mock(), Mock()
+    lake = DeltaLake(session, "/lakes/a`b")
+    lake.stream_writer(rows)
+    lake.compact(target_bytes=99)
+    rows.writeStream.format.assert_called_once_with("delta")
+    session.sql.assert_called_once_with("OPTIMIZE delta.`/lakes/a``b`")
+    session.conf.set.assert_any_call("spark.databricks.delta.optimize.maxFileSize", "99")
 
 
 def test_a_failed_compaction_leaves_the_lake_as_it_was(spark, lake, monkeypatch):

@@ -1,5 +1,6 @@
 """Streams under restarts, crashes, late events and concurrent maintenance."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from decimal import Decimal
@@ -9,20 +10,27 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rowtide.functions.identifiers import UUID7_PATTERN
+from rowtide.functions.text import Template
 from rowtide.operators.commission import rate_card
 from rowtide.operators.compaction import compact
+from rowtide.session import setting
 from rowtide.shop import NEW_ORDER_MESSAGE, ORDER_KEY, ORDERS
 from rowtide.sinks.lake import Lake
+from rowtide.sinks.texts import TextOutbox
+from rowtide.sinks.topics import StoredTopic
 from rowtide.sinks.versioned import VersionedTable
-from rowtide.sources.file_stream import stream_parquet
+from rowtide.sources.file_stream import Replay, stream_parquet
 from rowtide.sources.tables import SCHEMAS
-from rowtide.streaming import dedupe
+from rowtide.streaming import alerts, dedupe, progress
 from rowtide.streaming.alerts import UnpaidOrderWatch
 from rowtide.streaming.consumer import Consumer, table_writer
 from rowtide.streaming.digests import live_digests
 from rowtide.streaming.fan_out import FanOut
 from rowtide.streaming.ingest import lake_ingest
+from rowtide.streaming.memory import RangedTable
 from rowtide.streaming.notifier import Notifier
+from rowtide.streaming.publisher import publisher
 from rowtide.streaming.replica import live_history, live_replica
 from rowtide.streaming.totals import live_commission, live_net_sales
 from tests.builders import START, change, changes_of, envelope, frame, log_of, rows_of
@@ -90,17 +98,142 @@ def test_compaction_beside_a_running_ingest_loses_and_doubles_nothing(spark, log
     assert rows_of(lake.read(), "id") == [(n,) for n in range(40)]
 
 
-def test_files_of_a_failed_ingest_task_stay_invisible(spark, log):
+def test_files_of_a_failed_ingest_batch_stay_invisible(spark, log):
     lake = Lake(spark, log.output)
     writer = lake_ingest(log.stream, ORDERS, lake)
     for key in (1, 2):
         log.run(writer, log_of(spark, [envelope(key=key)]))
-    landed = next(Path(urlparse(lake.landing_path).path).glob("*.parquet"))
-    landed.with_name("part-uncommitted.parquet").write_bytes(landed.read_bytes())
+    lake.write_files(lake.read())
     assert compact(lake) == 2
     assert rows_of(lake.read(), "id") == [(1,), (2,)]
 
 
+def test_a_batch_that_landed_just_before_a_crash_does_not_land_again(spark, log):
+    lake = Lake(spark, log.output)
+    writer = lake_ingest(log.stream, ORDERS, lake)
+    for key in (1, 2):
+        log.crash_after(writer, log_of(spark, [envelope(key=key)]), lake._landings)
+        compact(lake)
+    assert rows_of(lake.read(), "id") == [(1,), (2,)]
+
+
+def test_a_journal_that_may_be_incomplete_is_an_error(spark, log, monkeypatch):
+    monkeypatch.setattr(progress, "FLUSH_SECONDS", 0.1)
+    monkeypatch.setattr(progress._Recorder, "onQueryTerminated", lambda *_event: None)
+    writer = lake_ingest(log.stream, ORDERS, Lake(spark, log.output))
+    with pytest.raises(TimeoutError), progress.recording_progress(spark, f"{log.output}/journal"):
+        log.run(writer, log_of(spark, [envelope()]))
+
+
+def test_a_replay_delivers_files_in_their_order(spark, tmp_path):
+    spark.range(0, 90, 1, 7).write.parquet(str(tmp_path / "table"))
+    replay = Replay.as_stored(spark.read.parquet(str(tmp_path / "table")), parts=3)
+    batches = []
+    writer = replay.stream.writeStream.foreachBatch(lambda rows, _: batches.append(rows_of(rows)))
+    for _ in replay.deliveries():
+        Consumer(str(tmp_path / "checkpoint")).drain(writer)
+    assert batches == [[(n,) for n in range(start, start + 30)] for start in (0, 30, 60)]
+
+
+def test_texts_are_delivered_once_and_read_back_unchanged(spark, log):
+    texts = TextOutbox(spark, f"{log.output}/texts")
+    notifier = Notifier(log.stream, ORDERS, Template("{customer_name}", "?"), log.output, texts)
+    names = ["", "Bảo\r\nLê", "\\n", "\\\n\\\\r\\", "twice", "twice"]
+    records = log_of(spark, [*(envelope(customer_name=name) for name in names), None, b"{cut"])
+    log.crash_after(notifier.writer(), records, notifier.quarantine)
+    assert rows_of(texts.read()) == [(name,) for name in sorted(names)]
+    (file,) = Path(urlparse(texts.delivered_path).path).glob("*/[!._]*")
+    assert re.fullmatch(rf"{UUID7_PATTERN}\.txt", file.name)
+    assert "Bảo\\r\\nLê\n" in file.read_text(encoding="utf-8")
+
+
+def test_a_publisher_continues_its_offsets_through_a_crash_and_repeats(spark, changes):
+    topic = StoredTopic(spark, changes.output)
+    writer = publisher(changes.stream.withColumnRenamed("order_id", "id"), ORDERS, topic)
+    first = [change(1, 9, "d"), change(1, 5, "c")]
+    changes.crash_after(writer, changes_of(spark, first), topic.journal)
+    changes.run(writer, changes_of(spark, first))
+    changes.run(writer, changes_of(spark, [*first, change(2, 7, "c")]))
+    published = topic.read().selectExpr("log_offset", "string(msg_key)", "msg_value IS NULL")
+    one, two = '{"payload":{"id":1}}', '{"payload":{"id":2}}'
+    assert rows_of(published) == [(0, one, False), (1, one, False), (2, one, True), (3, two, False)]
+
+
+def rows_on_disk(spark, path):
+    files = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    return files.schema("lsn long").parquet(path).count()
+
+
+def fold_into_64_files(spark, table):
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", "64"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        table.main.overwrite(table.read())
+    table.recent.overwrite(table.recent.read().limit(0))
+    assert len(table.main.read().inputFiles()) == 64
+
+
+def test_scattered_updates_to_a_replica_write_only_their_own_rows(spark, log):
+    table, writer = live_replica(log.stream, ORDERS, log.output)
+    log.run(writer, log_of(spark, [envelope(key=n, status="NEW") for n in range(6400)]))
+    fold_into_64_files(spark, table)
+    before = rows_on_disk(spark, log.output)
+    updates = [envelope("u", key=n, lsn=20, status="PAID") for n in range(0, 6400, 32)]
+    log.run(writer, log_of(spark, updates, 6400))
+    assert rows_on_disk(spark, log.output) - before == 200
+    assert rows_of(table.read().groupBy("status").count()) == [("NEW", 6200), ("PAID", 200)]
+
+
+def test_scattered_events_write_only_their_own_rows_and_survive_a_broken_fold(spark, changes):
+    table, writer = live_history(changes.stream, ORDER_KEY, changes.output)
+    changes.run(writer, changes_of(spark, [change(n, n, "c") for n in range(6400)]))
+    fold_into_64_files(spark, table)
+    before = rows_on_disk(spark, changes.output)
+    changes.run(writer, changes_of(spark, [change(n, 9999, "u") for n in range(0, 6400, 32)]))
+    assert rows_on_disk(spark, changes.output) - before == 200
+
+    combined = rows_of(table.read())
+    assert sum(next_lsn == 9999 for _, _, next_lsn, *_ in combined) == 200
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(table.recent, "publish", lambda _draft: 1 / 0)
+        table.fold()
+    assert rows_of(table.read()) == combined
+    table.fold()
+    assert rows_of(table.read()) == rows_of(table.main.read()) == combined
+
+
+@pytest.fixture
+def files_looked_up(monkeypatch):
+    files, around = [], RangedTable.around
+
+    def recording(table, wanted):
+        found = around(table, wanted)
+        files[:] = found.inputFiles()
+        return found
+
+    monkeypatch.setattr(RangedTable, "around", recording)
+    return files
+
+
+def test_a_very_old_repeat_reads_only_its_own_bucket(spark, changes, files_looked_up):
+    table, writer = dedupe.live_events(changes.stream, ORDER_KEY, changes.output)
+    events = [change(n, n * dedupe.LSNS_PER_BUCKET, "c") for n in range(11)]
+    changes.run(writer, changes_of(spark, events[:-1]))
+    changes.run(writer, changes_of(spark, [events[0], events[-1]]))
+    assert len(files_looked_up) == 1 and "=0/" in files_looked_up[0]
+    assert table.read().count() == rows_on_disk(spark, f"{changes.output}/seen") == 11
+
+
+def test_a_late_insert_reads_only_the_settlements_near_it(spark, changes, files_looked_up):
+    watch = UnpaidOrderWatch(changes.stream, ORDER_KEY, changes.output)
+    payments = [change(n * alerts.ORDERS_PER_BUCKET, 9, "u", status="PAID") for n in range(10)]
+    changes.run(watch.writer, changes_of(spark, [*payments, change(5, 10, "d", minute=2 * DAY)]))
+    changes.run(watch.writer, changes_of(spark, [change(0, 1, "c"), change(1, 2, "c")]))
+    assert len(files_looked_up) == 1
+    assert rows_of(watch.alerts(), "order_id") == [(1,)]
+
+
 def test_a_crash_between_quarantine_and_outbox_repeats_neither(spark, log):
     notifier = Notifier(log.stream, ORDERS, NEW_ORDER_MESSAGE, log.output)
     order = envelope(customer_name="Bảo", price="12,50", order_date=0)
@@ -132,7 +265,7 @@ def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, log, tmp_path):
 def test_late_changes_neither_overwrite_nor_revive(spark, log):
     table, writer = live_replica(log.stream, ORDERS, log.output)
     newer = [envelope("u", key=1, lsn=20, status="PAID"), envelope("d", key=2, lsn=21)]
-    log.crash_after(writer, log_of(spark, newer), table)
+    log.crash_after(writer, log_of(spark, newer), table.recent)
     log.run(writer, log_of(spark, [envelope(key=key, lsn=5, status="NEW") for key in (1, 2, 3)], 2))
     assert rows_of(table.read(), "id", "status", "deleted") == [
         (1, "PAID", False),
@@ -144,7 +277,7 @@ def test_late_changes_neither_overwrite_nor_revive(spark, log):
 def test_a_late_event_splits_the_version_that_it_falls_into(spark, changes):
     table, writer = live_history(changes.stream, ORDER_KEY, changes.output)
     changes.run(writer, changes_of(spark, [change(1, 9, "d", minute=9)]))
-    changes.crash_after(writer, changes_of(spark, [change(1, 1, "c", minute=1)]), table)
+    changes.crash_after(writer, changes_of(spark, [change(1, 1, "c", minute=1)]), table.recent)
     assert rows_of(table.read(), "lsn", "next_lsn") == [(1, 9), (9, None)]
     changes.run(writer, changes_of(spark, [change(1, 5, "u", 5), change(1, 1, "c", 1)]))
     assert rows_of(table.read(), "lsn", "next_lsn") == [(1, 5), (5, 9), (9, None)]
