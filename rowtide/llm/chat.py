@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rowtide.llm.chat_template import ChatTokenizer, parse_turns, unescape
 from rowtide.llm.sieve import Sieve
 from rowtide.llm.workers import map_rows, map_slices
+from rowtide.operators.joins import lookup
 from rowtide.session import materialize
 
 _INTERVAL = "start: int, end: int"
@@ -109,14 +110,15 @@ def _in_depth_first_order(turns: DataFrame) -> DataFrame:
         text.alias("text"),
         F.xxhash64(role, text).alias("digest"),
     )
-    ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text", "digest")))
-    conversations = rows.groupBy("conv_id").agg(ordered.alias("turns"))
-    conversations = conversations.withColumn("opening", F.col("turns")[0]["digest"])
-
     firsts = rows.groupBy("conv_id").agg(F.min("turn").alias("turn"))
-    openings = rows.join(firsts, ["conv_id", "turn"], "left_semi").groupBy("digest").count()
-    common = materialize(openings.where(F.col("count") > 1).select("digest"), "openings")
-    sharing, alone = Sieve(common).split(conversations, "opening")
+    openings = rows.select("conv_id", "turn", "digest").join(firsts, ["conv_id", "turn"], "left_semi")
+    openings = materialize(openings, "openings")
+    common = openings.groupBy("digest").count().where(F.col("count") > 1)
+    related = lookup(openings, common, ["digest"], "left_semi").select("conv_id")
+
+    said = F.sort_array(F.collect_list(F.struct("turn", "role", "text", "digest"))).alias("turns")
+    parts = Sieve(materialize(related, "related")).split(rows, "conv_id")
+    sharing, alone = (part.groupBy("conv_id").agg(said) for part in parts)
     order = F.col("turns.digest"), F.col("conv_id")
     return sharing.repartitionByRange(*order).sortWithinPartitions(*order).union(alone)
 
