@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.sieve import one_row_per_id
 from rowtide.operators.joins import lookup
-from rowtide.operators.ordered import scan_in_order, sum_before
-from rowtide.session import materialize
+from rowtide.session import materialize, shuffle_tasks
+
+MAX_DOCS_PER_RANGE = 1_000_000
 
 _SPACE = r"\x20\x09-\x0D"
 
@@ -56,15 +57,14 @@ def plan_mix(
     sized = materialize(sized, "sizes")
     targets = materialize(_targets(sized, weight, share, max_epochs), "targets")
     size, source_size = F.col("size"), F.col("source_size")
-    placed = scan_in_order(sized, ["source"], ["draw", "doc_id"], before=sum_before(size))
+    docs_per_range = min(MAX_DOCS_PER_RANGE, sized.count() // shuffle_tasks(docs.sparkSession) + 1)
+    placed = _with_words_before(lookup(sized, targets, ["source"]), docs_per_range)
 
     budget = F.least(F.round("target").cast("bigint"), F.floor(max_epochs * source_size))
     epochs = F.call_function("div", budget, F.greatest(source_size, F.lit(1)))
     left = budget - epochs * source_size - F.col("before")
     taken = epochs * size + F.least(size, F.greatest(left, F.lit(0)))
-    return lookup(placed, targets, ["source"]).select(
-        "doc_id", size, source_size, "target", taken.alias("taken"), "source"
-    )
+    return placed.select("doc_id", size, source_size, "target", taken.alias("taken"), "source")
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
@@ -84,6 +84,26 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return epochs.select(F.col("row").withField("text", cut).alias("row")).select("row.*")
 
 
+def _with_words_before(sized: DataFrame, docs_per_range: int) -> DataFrame:
+    """Add `before`: the words of the source's documents with a lesser draw.
+
+    Draws are uniform, so equal ranges of them hold equal shares of a source. Each range is sorted
+    on its own, and a second prefix sum, over one total per range, tells it where it starts.
+    """
+    n_ranges = F.ceil(F.col("n_docs") / docs_per_range)
+    ranged = sized.withColumn("range", F.floor((F.col("draw") / 2.0**64 + 0.5) * n_ranges))
+
+    def earlier(partition: list[str], *order: str) -> Column:
+        rows = Window.partitionBy(*partition).orderBy(*order)
+        return F.sum("size").over(rows.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+
+    keys = ["source", "range"]
+    totals = ranged.groupBy(*keys).agg(F.sum("size").alias("size"))
+    bases = totals.select(*keys, earlier(["source"], "range").alias("base"))
+    summed = ranged.withColumn("within", earlier(keys, "draw", "doc_id"))
+    return lookup(summed, bases, keys).withColumn("before", F.col("base") + F.col("within"))
+
+
 def _targets(sized: DataFrame, weight: Column, share: float, max_epochs: float) -> DataFrame:
     """Fill the sources to a common level of words per weight, each up to its limit.
 
@@ -91,7 +111,8 @@ def _targets(sized: DataFrame, weight: Column, share: float, max_epochs: float)
     full gives a lower bound of the level, and the right few give the level itself. These windows
     hold one row per source.
     """
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    measures = F.sum("size").alias("source_size"), F.count("*").alias("n_docs")
+    sources = sized.groupBy("source").agg(*measures)
     sources = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
     limit = F.when(F.col("weight") > 0, float(max_epochs) * F.col("source_size")).otherwise(0.0)
     filling = Window.orderBy(F.try_divide(limit, F.col("weight")), "source")
@@ -101,4 +122,4 @@ def _targets(sized: DataFrame, weight: Column, share: float, max_epochs: float)
     weight_left = F.sum("weight").over(every) - F.zeroifnull(F.sum("weight").over(earlier))
     bounded = sources.withColumn("bound", F.try_divide(words_left, weight_left))
     target = F.least(limit, F.col("weight") * F.max("bound").over(every))
-    return bounded.select("source", "source_size", target.alias("target"))
+    return bounded.select("source", "source_size", "n_docs", target.alias("target"))
