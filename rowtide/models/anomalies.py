@@ -52,11 +52,10 @@ def hourly_counts(records: DataFrame, spec: TableSpec) -> DataFrame:
     counts = counted.groupBy(*_SERIES, "hour").agg(F.count("*").alias("observed"))
     counts = materialize(counts, "hourly-counts")
     business_kinds = [BULK_INSERT, MASS_DELETE]
-    kinds = F.when(F.col("kind") == OUTAGE, F.lit([OUTAGE, *business_kinds]))
+    by_log_time = F.when(F.col("kind") == OUTAGE, F.lit([OUTAGE, *business_kinds]))
+    kind = F.explode(by_log_time.otherwise(F.lit(business_kinds)))
     midnight = F.col("hour") - F.pmod("hour", F.lit(_DAY))
-    days = counts.select(
-        "topic", F.explode(kinds.otherwise(F.lit(business_kinds))).alias("kind"), midnight.alias("hour")
-    ).distinct()
+    days = counts.select("topic", kind.alias("kind"), midnight.alias("hour")).distinct()
     hours = days.withColumn("hour", F.explode(F.sequence("hour", F.col("hour") + _DAY - 1)))
     return hours.join(counts, [*_SERIES, "hour"], "left").fillna(0, "observed")
 
@@ -86,7 +85,7 @@ def with_rhythm(counts: DataFrame) -> DataFrame:
 
 
 def _with_silent_days(hours: DataFrame) -> DataFrame:
-    """Intervals from `hour` to `end`: the hours, and each stretch of silent days as a single one."""
+    """Intervals from `hour` to `end`: the hours, and each stretch of silent days as one."""
     series = Window.partitionBy(*_SERIES)
     resumed = F.lead("hour").over(series.orderBy("hour"))
     gaps = hours.where(F.col("kind") == OUTAGE).select(
@@ -131,7 +130,7 @@ def incidents(records: DataFrame, spec: TableSpec) -> DataFrame:
             F.min("witnessed").alias("witnessed"),
         )
     )
-    credible = F.when(is_outage, F.least(expected, observed + F.col("witnessed"))).otherwise(expected)
+    credible = F.least(expected, F.when(is_outage, observed + F.col("witnessed")))
     scored = runs.withColumn("score", F.abs(_surprise(credible)) / F.col("spread"))
     is_sale = (F.col("kind") == BULK_INSERT) & (F.col("topic") == spec.topic)
     named = scored.withColumn("kind", F.when(is_sale, FLASH_SALE).otherwise(F.col("kind")))

@@ -79,12 +79,12 @@ class CancellationModel:
         cancelled = F.coalesce(F.col("cancelled_at") < cutoff, F.lit(False))
         settled = outcomes.where(F.col("opened_at") < cutoff - settling_time)
         labelled = settled.withColumns({**features, "label": cancelled.cast("double")})
-        # Equal examples become one with a weight, so the optimiser's passes do not grow with orders.
+        # Equal examples become one with a weight, so the optimiser's work does not grow with orders.
         examples = materialize(labelled.groupBy(*features, "label").count(), "examples")
         counts = dict(examples.groupBy("label").sum("count").collect())
         n_examples = sum(counts.values())
-        regression = _learner(list(features), n_examples).fit(examples) if len(counts) == 2 else None
-        return cls(regression, (counts.get(1.0, 0) + 1) / (n_examples + 2))
+        fitted = _learner(list(features), n_examples).fit(examples) if len(counts) == 2 else None
+        return cls(fitted, (counts.get(1.0, 0) + 1) / (n_examples + 2))
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add a `cancel_probability` to every row with `opening` and `opened_at`, even if null."""
@@ -113,8 +113,8 @@ def score_open_orders(orders: DataFrame, changes: DataFrame, keys: Sequence[str]
 
     An order is judged as it stands now, so it needs no insert among the changes.
     """
-    now = F.timestamp_micros(F.lit(changes.agg(F.unix_micros(F.max("commit_time"))).first()[0] or 0))
-    model = CancellationModel.fit(order_outcomes(changes, keys), now)
+    now = changes.agg(F.unix_micros(F.max("commit_time"))).first()[0] or 0
+    model = CancellationModel.fit(order_outcomes(changes, keys), F.timestamp_micros(F.lit(now)))
     standing = orders.select(F.struct("*").alias("opening"), F.col("order_date").alias("opened_at"))
     return model.score(standing).select("opening.*", "cancel_probability")
 

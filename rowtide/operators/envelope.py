@@ -83,7 +83,8 @@ def decode(
     source, origin = StructType().add("lsn", LongType()).add("ts_ms", LongType()), []
     if with_origin:
         source.add("txId", LongType()).add("snapshot", StringType())
-        origin = ["payload.source.txId AS tx_id", "payload.source.snapshot <=> 'true' AS in_snapshot"]
+        origin.append("payload.source.txId AS tx_id")
+        origin.append("payload.source.snapshot <=> 'true' AS in_snapshot")
     payload = (
         StructType()
         .add("op", StringType())

@@ -56,8 +56,12 @@ BACKFILL_LAKE_WITH_LINEAGE = f"""
 SERVE_COMMITTED_LAKE = f"""
     SELECT stage, coalesce(after_status, '') AS status, count(*) AS n_rows,
            count(DISTINCT after_id) AS n_orders, {whole("sum(after_quantity)")} AS units,
-           {utc_period("second", "make_timestamp(max(coalesce(after_order_date, 0)))")} AS last_order
-    FROM (SELECT *, unnest(['loaded', 'compacted', 'interrupted', 'resumed']) AS stage {_FROM_VERSIONS})
+           {utc_period("second", "make_timestamp(max(coalesce(after_order_date, 0)))")}
+               AS last_order
+    FROM (
+        SELECT *, unnest(['loaded', 'compacted', 'interrupted', 'resumed']) AS stage
+        {_FROM_VERSIONS}
+    )
     WHERE stage = 'resumed' OR log_time < {instant("2024-03-01")}
     GROUP BY 1, 2
 """

@@ -203,10 +203,13 @@ class VersionedTable:
         return by_partition(rows, self.partition_by) if self.partition_by else rows
 
     def _latest_number(self) -> int:
-        """List the versions once; after that, look only for the next one. Streams make many."""
-        number = self._last_seen or int((self._versions.last_match("*.json") or "0").split(".")[0])
-        while self._versions.has(_version_name(number + 1)):
-            number += 1
+        """Versions have no gaps, so a few growing and shrinking strides find the last one."""
+        number, stride = self._last_seen, 1
+        while stride:
+            if self._versions.has(_version_name(number + stride)):
+                number, stride = number + stride, 2 * stride
+            else:
+                stride //= 2
         self._last_seen = number
         return number
 

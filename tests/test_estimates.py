@@ -144,7 +144,8 @@ def test_the_projection_follows_trend_and_weekdays_but_not_a_flash_sale():
 
 def test_old_history_counts_in_the_forecast(spark):
     recent = dict.fromkeys(range(1, 183), 100)
-    assert project_totals(recent | dict.fromkeys(range(183, 300), 80), 1) > project_totals(recent, 1)
+    earlier = dict.fromkeys(range(183, 300), 80)
+    assert project_totals(recent | earlier, 1) > project_totals(recent, 1)
     old = changes_of(spark, [change(n, n, "c", 60 * n, product_name="lamp") for n in range(228)])
     a_year_later = (START + timedelta(days=365)).date()
     ((_, _, past_orders, expected),) = rows_of(product_forecast(old, ORDER_KEY, a_year_later, 1))

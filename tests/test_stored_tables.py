@@ -173,7 +173,7 @@ def test_bookkeeping_follows_the_live_files_however_many_were_replaced(spark, la
     def bookkeeping():
         view = spark.sql(f"SHOW CREATE TABLE {served.sql_name}").first()[0]
         partitions = spark.sql(f"SHOW PARTITIONS {served.database}.orders_files")
-        folders = (Path(urlparse(lake.path).path, name) for name in ("versions", "landings/versions"))
+        folders = sorted(Path(urlparse(lake.path).path).glob("**/versions"))
         latest = [json.loads(max(folder.glob("*.json")).read_text()) for folder in folders]
         return len(view), partitions.count(), *(len(str(version)) for version in latest)
 
