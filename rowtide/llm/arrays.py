@@ -11,7 +11,9 @@ import pyarrow.compute as pc
 # The increment and the two multipliers of the SplitMix64 generator.
 _INCREMENT, _FIRST, _SECOND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
-CACHE_BYTES = 48 * 1024 * 1024
+CACHE_BYTES = 32 * 1024 * 1024
+
+_WORDS_PER_STEP = 32_768
 
 
 def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -67,7 +69,9 @@ class WordCache:
         is_new = places < 0
         new_words = coded.dictionary.filter(is_new)
         places[is_new] = len(self._words) + np.arange(len(new_words))
-        results = pa.concat_arrays([self._results, self._compute(new_words)])
+        starts = range(0, len(new_words), _WORDS_PER_STEP)
+        computed = (self._compute(new_words.slice(start, _WORDS_PER_STEP)) for start in starts)
+        results = pa.concat_arrays([self._results, *computed])
         if self._words.nbytes + new_words.nbytes + results.nbytes <= self._max_bytes:
             self._words, self._results = pa.concat_arrays([self._words, new_words]), results
         return results.take(places[coded.indices.to_numpy()])

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.workers import ship_package
+from rowtide.llm.workers import prepare_workers
 from rowtide.operators.joins import lookup
 from rowtide.session import materialize
 
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Roots have no row of their own. The result is stored, and is itself a valid set of links.
     """
-    ship_package(links.sparkSession)
+    prepare_workers(links.sparkSession)
     edges = links.toDF("node", "root")
     while True:
         contracted = edges.mapInArrow(_contract, "node bigint, root bigint")

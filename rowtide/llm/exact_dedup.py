@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.perfect_hash import PerfectHash
 from rowtide.llm.sieve import Sieve, identified_texts, one_row_per_id
-from rowtide.llm.workers import ship_package
+from rowtide.llm.workers import prepare_workers
 from rowtide.operators.joins import lookup
 from rowtide.session import materialize, shuffle_tasks, work_folder
 
@@ -61,7 +61,7 @@ class DigestIndex:
     def build(cls, history: DigestedTexts, path: str) -> DigestIndex:
         """Index `history` in a new folder, in shards of at most about `KEYS_PER_SHARD` digests."""
         spark = history.digests.sparkSession
-        ship_package(spark)
+        prepare_workers(spark)
         n_shards = _n_groups(history.digests)
         winners = history.digests.groupBy("digest").agg(_winner().alias("winner_id"))
         by_shard = winners.withColumn("shard", _shard_of(n_shards)).groupBy("shard")
@@ -98,7 +98,7 @@ class DigestIndex:
         Each distinct digest is looked up once. A batch that outnumbers the index is spread over
         copies of the shards, so that no task gets more than a shard's worth of lookups.
         """
-        ship_package(digests.sparkSession)
+        prepare_workers(digests.sparkSession)
         n_copies = math.ceil(_n_groups(digests) / self._n_shards)
         distinct = digests.groupBy("digest").agg(F.count("*").alias("n_alike"))
         copy = F.pmod(F.hash("digest"), n_copies)

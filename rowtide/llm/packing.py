@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import offsets_of
 from rowtide.llm.tokens import ENCODE_BYTES, DocumentEncoder
-from rowtide.llm.workers import ship_package, slices
+from rowtide.llm.workers import prepare_workers, slices
 from rowtide.operators.ordered import scan_in_order, sum_before
 from rowtide.session import work_folder
 
@@ -43,7 +43,7 @@ def pack_documents(
     spark = docs.sparkSession
     folder = folder or work_folder(spark, "sequences")
     shared_encoder = spark.sparkContext.broadcast(encoder)
-    ship_package(spark)
+    prepare_workers(spark)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _cut_task(batches, shared_encoder.value, max_length)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import WordCache, offsets_of, split_words
 from rowtide.llm.string_kernel import KernelMachine, SubsequenceKernel
-from rowtide.llm.workers import ship_package, slices
+from rowtide.llm.workers import prepare_workers, slices
 from rowtide.session import materialize
 
 REJECT_SCORE = 0.7
@@ -128,7 +128,7 @@ def fit_toxicity(
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
     """The score of each whole text, from 0 to 1; 0 for a text that is null or has no words."""
-    ship_package(spark)
+    prepare_workers(spark)
     shared_model = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

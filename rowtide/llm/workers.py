@@ -17,17 +17,23 @@ from pyspark.sql.types import StructType
 from rowtide.session import work_folder
 from rowtide.sinks.files import Folder
 
+# A batch exists several times over on its way from the JVM to Python, all outside the heap.
+BATCH_BYTES = 6 * 1024 * 1024
 SLICE_BYTES = 2 * 1024 * 1024
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on all present and future executors.
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable on all present and future executors, and keep batches small.
 
-    A library that was itself imported from an archive is taken to be distributed already.
+    A library that was itself imported from an archive is taken to be distributed already, and a
+    batch size that the cluster or the caller has chosen stays.
     """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     context = spark.sparkContext
     if context in _supplied_contexts or not _PACKAGE.is_dir():
         return
@@ -64,7 +70,7 @@ def map_slices(
             for part in slices(batch, max_bytes):
                 yield pa.record_batch(list(compute(part)), schema=target)
 
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 
@@ -89,7 +95,7 @@ def map_rows(
         if ready:
             yield pa.RecordBatch.from_pylist(ready, target)
 
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 
