@@ -15,20 +15,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.chat_template import ChatTokenizer, parse_turns, unescape
+from rowtide.llm.chat_template import MARKERS, ChatTokenizer, parse_turns, unescape
 from rowtide.llm.sieve import Sieve
 from rowtide.llm.workers import map_rows, map_slices
 from rowtide.operators.joins import lookup
+from rowtide.operators.ordered import scan_in_order, sum_before
 from rowtide.session import materialize
 
 _INTERVAL = "start: int, end: int"
 _TREE_SCHEMA = (
-    "tree_id bigint, token_ids array<int>, position_ids array<int>, loss_weights array<int>, "
+    "token_ids array<int>, position_ids array<int>, loss_weights array<int>, "
     f"nodes array<struct<{_INTERVAL}, ancestors: array<struct<{_INTERVAL}>>>>, "
-    "conversations array<struct<conv_id: bigint, last_node: int>>"
+    "conversations array<struct<conv_id: bigint, part: bigint, last_node: int>>"
 )
 _CONVERSATION_SCHEMA = (
-    "conv_id bigint, tree_id bigint, formatted string, "
+    "conv_id bigint, part bigint, formatted string, "
     "turns array<struct<role: string, text: string>>, loss_text string"
 )
 
@@ -38,12 +39,14 @@ class TreeLayout:
     """The size of a tree, and what the loss covers.
 
     A conversation that would take a tree over a limit starts the next one, which repeats the
-    shared turns. No conversation is cut: one that exceeds `max_tokens` has a tree to itself.
+    shared turns; one that exceeds `max_tokens` has a tree to itself. Only a conversation of more
+    than `part_bytes`, far beyond any context length, is cut between turns into numbered parts.
     The loss covers the texts of `loss_roles` and, with `loss_on_close`, their closing marker.
     """
 
     max_tokens: int = 16_384
     max_conversations: int = 1_024
+    part_bytes: int = 4 * 1024 * 1024
     loss_roles: Collection[str] = ("assistant",)
     loss_on_close: bool = False
 
@@ -53,12 +56,11 @@ def build_trees(
 ) -> DataFrame:
     """Merge conversations, given as rows of `conv_id`, `turn`, `role` and `text`, into trees.
 
-    Returns `tree_id` (its first conversation), `token_ids`, `position_ids`, `loss_weights` (0 off
-    the mask, else the conversations that share the token), `nodes` and `conversations`.
+    Returns `token_ids`, `position_ids`, `loss_weights` (0 off the mask, else the conversations
+    that share the token), `nodes` and `conversations`, whose `part` is null if they are whole.
 
     A null role or text is empty. Rows without a turn number come last, ties go by role and text,
-    and a repeated row is a repeated turn. Rows without a `conv_id` are left out. One conversation
-    must fit in a task's memory; any number may share an opening.
+    and a repeated row is a repeated turn. Rows without a `conv_id` are left out.
     """
     shared_tokenizer = turns.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -66,20 +68,22 @@ def build_trees(
         tree = _Tree(shared_tokenizer.value, layout)
         for conversation in conversations:
             said = [(turn["role"], turn["text"]) for turn in conversation["turns"]]
-            if not tree.add(conversation["conv_id"], said):
+            name = conversation["conv_id"], conversation["part"]
+            if not tree.add(name, said):
                 yield tree.as_row()
                 tree = _Tree(shared_tokenizer.value, layout)
-                tree.add(conversation["conv_id"], said)
+                tree.add(name, said)
         if tree.conversations:
             yield tree.as_row()
 
-    return map_rows(_in_depth_first_order(turns), grow, _TREE_SCHEMA)
+    ordered = _in_depth_first_order(_in_parts(_filled(turns), layout.part_bytes))
+    return map_rows(ordered, grow, _TREE_SCHEMA)
 
 
 def read_conversations(trees: DataFrame, tokenizer: ChatTokenizer) -> DataFrame:
     """Each conversation as its last token sees it, decoded from the trees alone.
 
-    Returns `conv_id`, `tree_id`, `formatted`, and unescaped `turns` and `loss_text`.
+    Returns `conv_id`, `part`, `formatted`, and unescaped `turns` and `loss_text`.
     """
     shared_tokenizer = trees.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -91,35 +95,51 @@ def read_conversations(trees: DataFrame, tokenizer: ChatTokenizer) -> DataFrame:
         ]
         return [list(column) for column in zip(*unfolded, strict=True)]
 
-    needed = trees.select("tree_id", "token_ids", "loss_weights", "nodes", "conversations")
+    needed = trees.select("token_ids", "loss_weights", "nodes", "conversations")
     return map_slices(needed, compute, _CONVERSATION_SCHEMA, max_bytes=128 * 1024)
 
 
-def _in_depth_first_order(turns: DataFrame) -> DataFrame:
-    """A row per conversation, with those that start alike next to each other.
-
-    Sorting by the hashes of the turns walks the prefix tree depth-first, and its range partitions
-    cut through a common opening like any other. Conversations whose opening no other one has are
-    found beforehand from hashes alone, and skip that shuffle.
-    """
+def _filled(turns: DataFrame) -> DataFrame:
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    rows = turns.where(F.col("conv_id").isNotNull()).select(
+    return turns.where(F.col("conv_id").isNotNull()).select(
         F.col("conv_id").cast("bigint"),
         F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1)).alias("turn"),
         role.alias("role"),
         text.alias("text"),
         F.xxhash64(role, text).alias("digest"),
     )
-    firsts = rows.groupBy("conv_id").agg(F.min("turn").alias("turn"))
-    openings = rows.select("conv_id", "turn", "digest").join(firsts, ["conv_id", "turn"], "left_semi")
-    openings = materialize(openings, "openings")
+
+
+def _in_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
+    """Add `part`, so that no task has to gather more than about `part_bytes` of a conversation."""
+    n_bytes = F.octet_length("role") + F.octet_length("text") + sum(map(len, MARKERS))
+    sizes = rows.groupBy("conv_id").agg(F.sum(n_bytes).alias("n_bytes"))
+    long = materialize(sizes.where(F.col("n_bytes") > part_bytes).select("conv_id"), "long-chats")
+    sieve = Sieve(long)
+    whole = sieve.remove_from(rows, "conv_id").withColumn("part", F.lit(None).cast("bigint"))
+    if not sieve.n_keys:
+        return whole
+    cut = materialize(sieve.narrow(rows, "conv_id").join(long, "conv_id"), "long-chat-turns")
+    placed = scan_in_order(cut, ["conv_id"], ["turn", "digest"], part=sum_before(n_bytes))
+    return whole.unionByName(placed.withColumn("part", F.floor(F.col("part") / part_bytes)))
+
+
+def _in_depth_first_order(rows: DataFrame) -> DataFrame:
+    """A row per conversation or part, with those that start alike next to each other.
+
+    Sorting by the hashes of the turns walks the prefix tree depth-first, and its range partitions
+    cut through a common opening like any other. Conversations whose opening no other one has are
+    found beforehand from hashes alone, and skip that shuffle.
+    """
+    first = F.min(F.struct("turn", "digest"))["digest"].alias("digest")
+    openings = materialize(rows.groupBy("conv_id").agg(first), "openings")
     common = openings.groupBy("digest").count().where(F.col("count") > 1)
     related = lookup(openings, common, ["digest"], "left_semi").select("conv_id")
 
     said = F.sort_array(F.collect_list(F.struct("turn", "role", "text", "digest"))).alias("turns")
-    parts = Sieve(materialize(related, "related")).split(rows, "conv_id")
-    sharing, alone = (part.groupBy("conv_id").agg(said) for part in parts)
-    order = F.col("turns.digest"), F.col("conv_id")
+    sides = Sieve(materialize(related, "related")).split(rows, "conv_id")
+    sharing, alone = (side.groupBy("conv_id", "part").agg(said) for side in sides)
+    order = "turns.digest", "conv_id", "part"
     return sharing.repartitionByRange(*order).sortWithinPartitions(*order).union(alone)
 
 
@@ -153,9 +173,9 @@ class _Tree:
         self._nodes: list[_Node] = []
         self._path: list[_Node] = []
         self._n_tokens = 0
-        self.conversations: list[tuple[int, int]] = []
+        self.conversations: list[tuple[int, int | None, int]] = []
 
-    def add(self, conv_id: int, turns: list[tuple[str, str]]) -> bool:
+    def add(self, name: tuple[int, int | None], turns: list[tuple[str, str]]) -> bool:
         """Add a conversation if it shares the root and fits. An empty tree takes any."""
         depth = 0
         while depth < min(len(turns), len(self._path)) and self._path[depth].said == turns[depth]:
@@ -171,7 +191,7 @@ class _Tree:
             self._descend(said, ids, in_loss)
         for node in self._path:
             node.n_conversations += 1
-        self.conversations.append((conv_id, self._path[-1].number))
+        self.conversations.append((*name, self._path[-1].number))
         return True
 
     def as_row(self) -> dict:
@@ -179,7 +199,6 @@ class _Tree:
         nodes = self._nodes
         positions = [np.arange(len(node.ids), dtype=np.int32) + node.position for node in nodes]
         return {
-            "tree_id": self.conversations[0][0],
             "token_ids": np.concatenate([node.ids for node in nodes]),
             "position_ids": np.concatenate(positions),
             "loss_weights": np.concatenate([node.in_loss * node.n_conversations for node in nodes]),
@@ -206,7 +225,6 @@ class _Tree:
 
 def _unfold(
     tokenizer: ChatTokenizer,
-    tree_id: pa.Scalar,
     token_ids: pa.ListScalar,
     loss_weights: pa.ListScalar,
     nodes: pa.ListScalar,
@@ -220,5 +238,5 @@ def _unfold(
         formatted = tokenizer.decode(ids.tolist())
         edges = np.flatnonzero(np.diff(weights[seen] > 0, prepend=False, append=False))
         masked = (tokenizer.decode(ids[start:end].tolist()) for start, end in edges.reshape(-1, 2))
-        loss_text = "".join(map(unescape, masked))
-        yield conversation["conv_id"], tree_id.as_py(), formatted, parse_turns(formatted), loss_text
+        texts = formatted, parse_turns(formatted), "".join(map(unescape, masked))
+        yield conversation["conv_id"], conversation["part"], *texts

@@ -6,7 +6,7 @@ import io
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
 from pathlib import Path
 
 import pyarrow as pa
@@ -88,7 +88,7 @@ def map_rows(
         ready, n_bytes = [], 0
         for row in compute(given):
             ready.append(row)
-            n_bytes += sum(len(value) for value in row.values() if isinstance(value, bytes | str))
+            n_bytes += sum(len(value) for value in row.values() if isinstance(value, Sized))
             if len(ready) == batch_rows or n_bytes > SLICE_BYTES:
                 yield pa.RecordBatch.from_pylist(ready, target)
                 ready, n_bytes = [], 0

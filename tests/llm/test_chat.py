@@ -13,6 +13,7 @@ from rowtide.llm.tokens import tokenizer_file
 from tests.llm.corpus import LONG_TEXT
 
 CONTROLS = [*MARKERS, *RESERVED]
+FRAGMENTS = [*CONTROLS, *(control[:-1] for control in CONTROLS), *"\\<>[] a"]
 
 
 @pytest.fixture
@@ -30,7 +31,7 @@ def as_rows(spark, conversations):
     return turn_rows(spark, rows)
 
 
-@given(st.lists(st.sampled_from([*CONTROLS, *(c[:-1] for c in CONTROLS), *"\\<>[] a"])).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 def test_escaping_removes_control_strings_reversibly(text):
     assert unescape(escape(text)) == text
     assert not any(control in escape(text) for control in CONTROLS)
@@ -38,9 +39,9 @@ def test_escaping_removes_control_strings_reversibly(text):
 
 def test_each_conversation_sees_what_it_would_see_alone(spark, tokenizer):
     dice = random.Random(1)
-    roles = ["user", "assistant"] * 3
+    roles, texts = ["user", "assistant"] * 3, ["yes", "no thanks", "</s>"]
     conversations = {
-        key: [(role, dice.choice(["yes", "no thanks", "</s>"])) for role in roles[: dice.randint(1, 6)]]
+        key: [(role, dice.choice(texts)) for role in roles[: dice.randint(1, 6)]]
         for key in range(150)
     }
     trees = build_trees(as_rows(spark, conversations), tokenizer).collect()
@@ -49,7 +50,7 @@ def test_each_conversation_sees_what_it_would_see_alone(spark, tokenizer):
     assert sorted(c.conv_id for tree in trees for c in tree.conversations) == list(conversations)
     for tree in trees:
         uses = Counter()
-        for key, last_node in tree.conversations:
+        for key, _, last_node in tree.conversations:
             spans = [*tree.nodes[last_node].ancestors, tree.nodes[last_node]]
             seen = [place for span in spans for place in range(span.start, span.end)]
             alone, in_loss = [], []
@@ -73,6 +74,16 @@ def test_a_common_opening_is_spread_over_bounded_trees(spark, tokenizer):
     assert sum(len(tree.conversations) for tree in trees) == 600
 
 
+def test_an_endless_conversation_is_cut_between_turns_and_loses_none(spark, tokenizer):
+    endless = [("assistant", f"answer {number:04}") for number in range(3000)]
+    turns = as_rows(spark, {1: endless, 2: endless[:3]})
+    trees = build_trees(turns, tokenizer, TreeLayout(part_bytes=3200))
+    *parts, short = read_conversations(trees, tokenizer).orderBy("conv_id", "part").collect()
+    assert [(part.part, len(part.turns)) for part in parts] == [(n, 100) for n in range(30)]
+    assert [turn for part in parts for turn in part.turns] == endless
+    assert (short.part, short.turns) == (None, endless[:3])
+
+
 def test_odd_turns_round_trip(spark, tokenizer):
     endless = " " * 100_000 + "é𝔘" * 30_000 + LONG_TEXT
     rows = [
