@@ -13,7 +13,7 @@ import tiktoken
 OPEN, SEPARATE, CLOSE = MARKERS = ("<s>", "<sep>", "</s>")
 
 # Control strings of other common templates, which no text should be able to pass on either.
-RESERVED = ("[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|im_start|>", "<|im_end|>", "<|endoftext|>")
+RESERVED = "[INST] [/INST] <<SYS>> <</SYS>> <|im_start|> <|im_end|> <|endoftext|>".split()
 
 # How the byte-level vocabularies expect a text to be split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -30,7 +30,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     prepare_workers(links.sparkSession)
     edges = links.toDF("node", "root")
     while True:
-        contracted = edges.mapInArrow(_contract, "node bigint, root bigint")
+        # In a fixed order, a task that is run again contracts the same blocks as before.
+        ordered = edges.sortWithinPartitions("root", "node")
+        contracted = ordered.mapInArrow(_contract, "node bigint, root bigint")
         edges = materialize(contracted.distinct(), "components")
         if _are_stars(edges):
             return edges

@@ -24,7 +24,9 @@ from rowtide.session import materialize, shuffle_tasks, work_folder
 
 KEYS_PER_SHARD = 250_000
 
-_SHARD_SCHEMA = "shard bigint, level_sizes array<bigint>, bits binary, digests binary, winners binary"
+_SHARD_SCHEMA = (
+    "shard bigint, level_sizes array<bigint>, bits binary, digests binary, winners binary"
+)
 _PROBE_SCHEMA = "digest binary, n_alike bigint, winner_id bigint"
 
 

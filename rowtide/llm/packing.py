@@ -93,7 +93,7 @@ def _pieces(spark: SparkSession, folder: str) -> DataFrame:
 def _cut_task(
     batches: Iterable[pa.RecordBatch], encoder: DocumentEncoder, max_length: int
 ) -> Iterator[pa.RecordBatch]:
-    """The pieces of a task's documents, each with its rank among the task's pieces of its length."""
+    """The pieces of a task's documents, each with its rank among those of its length."""
     n_earlier: dict[int, int] = {}
     for docs in (part for batch in batches for part in slices(batch, ENCODE_BYTES)):
         ids, offsets = encoder.encode(docs["text"])

@@ -138,7 +138,8 @@ def _grow_tree(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
         names = _branch_names(steps, settings)
         named = steps.join(names, ["host", "template", "segment"], "left")
         template = F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*")))
-        grown = named.withColumns({"template": template, "rest": F.slice("rest", 2, F.size("rest"))})
+        rest = F.slice("rest", 2, F.size("rest"))
+        grown = named.withColumns({"template": template, "rest": rest})
         level = materialize(grown.select(level.columns), "paths")
         levels.append(level)
     return union_all(levels).where(F.size("rest") == 0)
@@ -158,7 +159,8 @@ def _branch_names(steps: DataFrame, settings: TreeSettings) -> DataFrame:
     rate = F.col("rate")
     tolerance = settings.max_z * F.sqrt(labelled * rate * (1 - rate))
     alike = F.abs(blocked - labelled * rate) <= tolerance
-    compared = materialize(lookup(branches, pooled, siblings).withColumn("alike", alike), "siblings")
+    compared = lookup(branches, pooled, siblings).withColumn("alike", alike)
+    compared = materialize(compared, "siblings")
 
     span = F.format_string("{%s..%s}", F.min("segment"), F.max("segment"))
     merging = compared.where("alike").groupBy(*siblings, "alike")

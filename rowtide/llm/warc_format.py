@@ -15,7 +15,7 @@ from typing import BinaryIO
 
 import zstandard
 
-# Magic numbers: of a Zstandard frame, and of the skippable frame that holds an archive's dictionary.
+# Magic numbers: of a Zstandard frame, and of the skippable frame that holds a dictionary.
 FRAME_MAGIC = struct.pack("<I", 0xFD2FB528)
 DICTIONARY_MAGIC = struct.pack("<I", 0x184D2A5D)
 

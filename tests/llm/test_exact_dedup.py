@@ -28,7 +28,8 @@ def test_repeated_keys_are_refused():
 def test_odd_rows_ties_and_a_large_group(spark):
     more = {20: "a b", 21: "a  b", 22: "a\t\nb", 23: "a b"} | dict.fromkeys(range(100, 900), "x")
     found = exact_duplicates(documents(spark, [*ODD_ROWS, *more.items()]))
-    assert rows_of(found) == sql_rows(EXACT_DUPLICATE_GROUPS, documents=documents(spark, ODD_TEXTS | more))
+    identified = documents(spark, ODD_TEXTS | more)
+    assert rows_of(found) == sql_rows(EXACT_DUPLICATE_GROUPS, documents=identified)
 
 
 def test_the_job_matches_its_sql(spark, sample_dir):
@@ -44,7 +45,8 @@ def test_a_large_batch_defers_to_history_and_groups_its_new_texts(spark, tmp_pat
     batch = DigestedTexts.of(documents(spark, new | {n: f"text {n}" for n in range(100, 300)}))
     monkeypatch.setattr(exact_dedup, "KEYS_PER_SHARD", 10)
     index = DigestIndex(spark, str(tmp_path / "index"))
-    found = dict(rows_of(index.deduplicate(batch, history.where("doc_id = 1")), "doc_id", "keep_id"))
+    decided = index.deduplicate(batch, history.where("doc_id = 1"))
+    found = dict(rows_of(decided, "doc_id", "keep_id"))
     assert found == {10: 1, 11: 12, 12: 12, 13: 13} | {n: n for n in range(100, 300)}
 
 

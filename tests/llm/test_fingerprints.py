@@ -26,7 +26,7 @@ def test_an_edit_needs_only_the_changed_paragraphs(spark):
         (3, None, None, "new", "new"),
         (4, f"{many}\nend", many, "", "end"),
     ]
-    rows = spark.createDataFrame(edits, "doc_id int, old string, gone string, new string, text string")
+    rows = spark.createDataFrame(edits, ["doc_id", "old", "gone", "new", "text"])
     before = fingerprint_texts(rows, ["doc_id", "gone", "new"], fingerprint="old")
     revised = revise_fingerprints(before, ["doc_id"], removed="gone", added="new")
     assert rows_of(revised) == rows_of(fingerprint_texts(rows, ["doc_id"], fingerprint="text"))

@@ -44,7 +44,8 @@ def test_every_source_is_cut_at_its_exact_budget(skewed):
     assert max(partial.values()) == 1
     assert taken == pytest.approx(targets, abs=0.5)
     for row in plan:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         epochs = taken[row.source] // max(1, row.source_size)
         assert epochs * row.size <= row.taken <= min(2, epochs + 1) * row.size
 

@@ -93,7 +93,8 @@ def test_the_threshold_is_inclusive(spark):
 
 def test_odd_rows(spark):
     docs = documents(spark, ODD_ROWS)
-    expected = sql_rows(NEAR_DUPLICATE_GROUPS, documents=documents(spark, ODD_TEXTS).where("doc_id < 99"))
+    shorter = documents(spark, ODD_TEXTS).where("doc_id < 99")
+    expected = sql_rows(NEAR_DUPLICATE_GROUPS, documents=shorter)
     assert set(rows_of(near_duplicates(docs))) == {*expected, (2**62, 59_996, 2**62, True)}
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -30,7 +30,7 @@ def encoder(end_id, name=WORDS):
 @pytest.fixture(scope="module")
 def plain_ids():
     tokenizer = Tokenizer.from_file(tokenizer_file(WORDS))
-    return lambda text, end_id: [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]
+    return lambda text, end: [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
 
 
 def crc(ids):
@@ -81,7 +81,8 @@ def test_token_files_hold_all_ids_in_id_order(spark, tmp_path, plain_ids, end_id
     (tmp_path / "shard-of-a-lost-attempt.bin").write_bytes(b"made up")
     encoded = {key: plain_ids(text, end_id) for key, text in sorted((ODD_TEXTS | more).items())}
     starts = accumulate(map(len, encoded.values()), initial=0)
-    expected = [(key, at, len(ids), crc(ids), ids) for (key, ids), at in zip(encoded.items(), starts)]
+    placed = zip(encoded.items(), starts, strict=False)
+    expected = [(key, start, len(ids), crc(ids), ids) for (key, ids), start in placed]
     assert sorted(read_token_files(spark, str(tmp_path)).collect()) == expected
 
     shards = task_files.read_manifest(spark, str(tmp_path)).orderBy("base").collect()

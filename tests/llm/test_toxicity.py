@@ -40,7 +40,8 @@ def test_the_kernel_counts_weighted_common_subsequences(words, landmarks):
     kernel = SubsequenceKernel()
     rows, columns = ([unit_vector(word, kernel) for word in side] for side in (words, landmarks))
     expected = [[sum(w * c.get(p, 0) for p, w in r.items()) ** 2 for c in columns] for r in rows]
-    np.testing.assert_allclose(np.vstack(list(kernel.blocks(words, landmarks))), expected, atol=1e-9)
+    (matrix,) = kernel.blocks(words, landmarks)
+    np.testing.assert_allclose(matrix, expected, atol=1e-9)
 
 
 @pytest.fixture(scope="module")

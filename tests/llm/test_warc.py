@@ -9,11 +9,11 @@ from pathlib import Path
 import pytest
 import zstandard
 
-from rowtide.llm import warc, warc_format
+from rowtide.llm import warc
 from rowtide.llm.warc_format import DamagedRecord, format_record, parse_record, read_frames
 from tests.llm.corpus import LONG_TEXT, rows_of
 
-FIELDS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:1>", "WARC-Date": "2024-01-02T03:04:05Z"}
+FIELDS = {"WARC-Type": "resource", "WARC-Record-ID": "<x:1>", "WARC-Date": "2024-01-02T03:04:05Z"}
 RECORD = format_record(FIELDS, b"one\r\n\r\ntwo")
 
 PAGES = [
@@ -48,7 +48,7 @@ def test_pages_round_trip_and_repeats_become_revisits(spark, tmp_path, min_bytes
         assert record.payload == payloads[int(record.headers["page-id"])]
 
 
-def test_archives_roll_over_and_start_with_their_dictionary(spark, tmp_path, monkeypatch):
+def test_archives_roll_over_and_start_with_their_dictionary(spark, tmp_path):
     many = [(n, f"http://a.example/{n}", f"<p>{LONG_TEXT[n * 99 :][:4000]}") for n in range(900)]
     archives = warc.write_archives(pages(spark, many).coalesce(1), str(tmp_path), archive_bytes=1)
     assert archives.count() > 2
@@ -87,7 +87,7 @@ def test_a_raw_dictionary_and_extension_frames_are_understood():
     samples = [format_record(FIELDS, str(number).encode() * 30) for number in range(200)]
     dictionary = zstandard.train_dictionary(4096, samples)
     frame = zstandard.ZstdCompressor(dict_data=dictionary).compress(RECORD)
-    leading = warc_format.DICTIONARY_MAGIC + struct.pack("<I", len(dictionary)) + dictionary.as_bytes()
+    leading = struct.pack("<II", 0x184D2A5D, len(dictionary)) + dictionary.as_bytes()
     extension = struct.pack("<II", 0x184D2A50, 3) + b"abc"
     found = read_frames(io.BytesIO(leading + frame + extension + frame), 10_000)
     assert [content for _, content in found] == [RECORD, RECORD]
@@ -100,7 +100,7 @@ def test_reading_goes_on_after_damage_unless_strict(spark, tmp_path):
     (tmp_path / "damaged.warc.zst").write_bytes(b"".join(parts))
     archives = warc.list_archives(spark, str(tmp_path))
     records = warc.read_archives(archives, strict=False, max_record_bytes=10_000).orderBy("offset")
-    faults = [None, "corrupt frame", "wrong content-length", "frame too large", None, "truncated frame"]
-    assert [record.error for record in records.collect()] == faults
+    faults = ["corrupt frame", "wrong content-length", "frame too large"]
+    assert [row.error for row in records.collect()] == [None, *faults, None, "truncated frame"]
     with pytest.raises(Exception, match=f"corrupt frame at byte {len(good)}"):
         warc.read_archives(archives).collect()
