@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 # The increment and the two multipliers of the SplitMix64 generator.
 _INCREMENT, _FIRST, _SECOND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
-CACHE_BYTES = 32 * 1024 * 1024
+CACHE_BYTES = 24 * 1024 * 1024
 
 _WORDS_PER_STEP = 32_768
 

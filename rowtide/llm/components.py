@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.workers import prepare_workers
+from rowtide.llm.workers import map_batches
 from rowtide.operators.joins import lookup
 from rowtide.session import materialize
 
@@ -27,12 +27,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Roots have no row of their own. The result is stored, and is itself a valid set of links.
     """
-    prepare_workers(links.sparkSession)
     edges = links.toDF("node", "root")
     while True:
         # In a fixed order, a task that is run again contracts the same blocks as before.
         ordered = edges.sortWithinPartitions("root", "node")
-        contracted = ordered.mapInArrow(_contract, "node bigint, root bigint")
+        contracted = map_batches(ordered, _contract, "node bigint, root bigint")
         edges = materialize(contracted.distinct(), "components")
         if _are_stars(edges):
             return edges

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import offsets_of
 from rowtide.llm.tokens import ENCODE_BYTES, DocumentEncoder
-from rowtide.llm.workers import prepare_workers, slices
+from rowtide.llm.workers import map_batches, slices
 from rowtide.operators.ordered import scan_in_order, sum_before
 from rowtide.session import work_folder
 
@@ -43,13 +43,12 @@ def pack_documents(
     spark = docs.sparkSession
     folder = folder or work_folder(spark, "sequences")
     shared_encoder = spark.sparkContext.broadcast(encoder)
-    prepare_workers(spark)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _cut_task(batches, shared_encoder.value, max_length)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    texts.mapInArrow(cut, _PIECE_SCHEMA).write.partitionBy("length").parquet(f"{folder}/buckets")
+    map_batches(texts, cut, _PIECE_SCHEMA).write.partitionBy("length").parquet(f"{folder}/buckets")
     counts = _pieces(spark, folder).groupBy("length", "task").count()
     bases = scan_in_order(counts, [], ["length", "task"], base=sum_before(F.col("count")))
     bases.write.parquet(f"{folder}/bases")

@@ -18,7 +18,7 @@ from rowtide.llm.arrays import offsets_of, ranges, scramble
 
 MAX_LANDMARKS = 4096
 
-_WORDS_PER_BLOCK = 1024
+_WORDS_PER_BLOCK = 768
 _NEWTON_STEPS = 15
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from rowtide.llm import task_files
 from rowtide.llm.sieve import identified_texts
 from rowtide.llm.tokens import ENCODE_BYTES, DocumentEncoder
-from rowtide.llm.workers import map_rows, prepare_workers, slices
+from rowtide.llm.workers import map_batches, map_rows, slices
 from rowtide.operators.ordered import scan_in_order, sum_before
 from rowtide.session import materialize
 from rowtide.sinks.files import Folder
@@ -47,7 +47,6 @@ def write_token_files(
     spark = docs.sparkSession
     uri = Folder(spark, folder).uri
     shared_encoder = spark.sparkContext.broadcast(encoder)
-    prepare_workers(spark)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in slices(batch, ENCODE_BYTES))
@@ -56,7 +55,7 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([shard])
 
     ordered = identified_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    shards = materialize(ordered.mapInArrow(write, _SHARD_SCHEMA), "token-shards")
+    shards = materialize(map_batches(ordered, write, _SHARD_SCHEMA), "token-shards")
     based = scan_in_order(shards, [], ["first_doc_id"], base=sum_before(F.col("n_tokens")))
     task_files.write_manifest(based, folder)
 

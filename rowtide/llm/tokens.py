@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import batched
 from pathlib import Path
 
@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from rowtide.llm.arrays import WordCache, offsets_of, split_words
 
-ENCODE_BYTES = 8 * 1024 * 1024
+ENCODE_BYTES = 5 * 1024 * 1024
 
 _WORDS_PER_CALL = 512
 _SPACING_PROBE = " One  word's\tnext\n\nline,\r\n12 34 !? \x0b\x0cend "
@@ -41,7 +41,7 @@ class DocumentEncoder:
         """The ids of all texts in one array, and the offsets of each text's ids in it."""
         if self._word_cache is None:
             encoded = (self._ids(text or "") for text in texts.to_pylist())
-            lists, bounds = pa.array(encoded, self._list_type), np.arange(len(texts) + 1)
+            lists, bounds = pa.array(encoded, _lists_of(self.dtype)), np.arange(len(texts) + 1)
         else:
             words, bounds = split_words(texts)
             lists = self._word_cache(words)
@@ -49,10 +49,6 @@ class DocumentEncoder:
         ids = np.insert(lists.values.to_numpy(), offsets[1:], self.end_id)
         return ids.astype(self.dtype, copy=False), offsets + np.arange(len(offsets))
 
-    @property
-    def _list_type(self) -> pa.DataType:
-        return pa.list_(pa.from_numpy_dtype(self.dtype))
-
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -65,16 +61,20 @@ class DocumentEncoder:
         """Only a tokenizer that discards white space encodes a word the same in every context."""
         by_word = np.concatenate([self._ids(word) for word in _SPACING_PROBE.split()])
         discards = np.array_equal(by_word, self._ids(_SPACING_PROBE))
-        return WordCache(self._encode_words) if discards else None
+        return WordCache(partial(_encode_words, self._tokenizer, self.dtype)) if discards else None
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        parts = [pa.array([], self._list_type)]
-        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some))
-            ids = np.array(encoded.ids, self.dtype)
-            parts.append(pa.ListArray.from_arrays(offsets_of(lengths), ids))
-        return pa.concat_arrays(parts)
+
+def _lists_of(dtype: np.dtype) -> pa.DataType:
+    return pa.list_(pa.from_numpy_dtype(dtype))
+
+
+def _encode_words(tokenizer: Tokenizer, dtype: np.dtype, words: pa.Array) -> pa.Array:
+    parts = [pa.array([], _lists_of(dtype))]
+    for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
+        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some))
+        parts.append(pa.ListArray.from_arrays(offsets_of(lengths), np.array(encoded.ids, dtype)))
+    return pa.concat_arrays(parts)

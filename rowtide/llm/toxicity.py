@@ -16,9 +16,9 @@ import random
 import re
 import string
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import chain, pairwise
 
 import numpy as np
@@ -26,14 +26,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm.arrays import WordCache, offsets_of, split_words
+from rowtide.llm.arrays import CACHE_BYTES, WordCache, offsets_of, split_words
 from rowtide.llm.string_kernel import KernelMachine, SubsequenceKernel
-from rowtide.llm.workers import prepare_workers, slices
+from rowtide.llm.workers import prepare_workers, slices, task_memory
 from rowtide.session import materialize
 
 REJECT_SCORE = 0.7
 
-SCORE_BYTES = 8 * 1024 * 1024
+SCORE_BYTES = 5 * 1024 * 1024
 WINDOW_LETTERS = 24
 MIN_SPACED_LETTERS = 4
 
@@ -86,21 +86,8 @@ class ToxicityModel:
 
     @cached_property
     def _word_hits(self) -> WordCache:
-        """How sure a word is to be an insult, from 0 to 1; -1 marks a lone letter."""
-
-        def rate_spellings(spellings: pa.Array) -> pa.Array:
-            margins = self.machine.margins(spellings.to_numpy(zero_copy_only=False))
-            return pa.array(np.clip(margins + 0.5, 0, 1).astype(np.float32))
-
-        spelling_hits = WordCache(rate_spellings)
-
-        def rate_words(words: pa.Array) -> pa.Array:
-            readings = [_spellings(word) for word in words.to_numpy(zero_copy_only=False)]
-            hits = spelling_hits(pa.array(chain.from_iterable(readings), pa.string())).to_numpy()
-            best = np.maximum.reduceat(hits, offsets_of(list(map(len, readings)))[:-1])
-            return pa.array(np.where([len(r[0]) == 1 for r in readings], np.float32(-1), best))
-
-        return WordCache(rate_words)
+        spelling_hits = WordCache(partial(_rate_spellings, self.machine), CACHE_BYTES // 2)
+        return WordCache(partial(_rate_words, spelling_hits), CACHE_BYTES // 3)
 
     def __getstate__(self) -> dict:
         return {"machine": self.machine, "weights": self.weights}
@@ -132,8 +119,9 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> C
     shared_model = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(shared_model.value.scores(texts))
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with task_memory():
+            yield from (pa.array(shared_model.value.scores(texts)) for texts in batches)
 
     return score(text.cast("string"))
 
@@ -143,6 +131,19 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_at: float = REJECT_
     return docs.where(toxicity_score(docs.sparkSession, model, F.col("text")) < reject_at)
 
 
+def _rate_spellings(machine: KernelMachine, spellings: pa.Array) -> pa.Array:
+    margins = machine.margins(spellings.to_numpy(zero_copy_only=False))
+    return pa.array(np.clip(margins + 0.5, 0, 1).astype(np.float32))
+
+
+def _rate_words(spelling_hits: WordCache, words: pa.Array) -> pa.Array:
+    """How sure each word is to be an insult, from 0 to 1; -1 marks a lone letter."""
+    readings = [_spellings(word) for word in words.to_numpy(zero_copy_only=False)]
+    hits = spelling_hits(pa.array(chain.from_iterable(readings), pa.string())).to_numpy()
+    best = np.maximum.reduceat(hits, offsets_of(list(map(len, readings)))[:-1])
+    return pa.array(np.where([len(r[0]) == 1 for r in readings], np.float32(-1), best))
+
+
 def _spellings(word: str) -> list[str]:
     """The ways to read a word: its letters, each run of them, and windows of a very long one."""
     runs = _LETTERS.findall(word.lower())

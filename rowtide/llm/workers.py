@@ -7,6 +7,7 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ from rowtide.session import work_folder
 from rowtide.sinks.files import Folder
 
 # A batch exists several times over on its way from the JVM to Python, all outside the heap.
-BATCH_BYTES = 6 * 1024 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
 SLICE_BYTES = 2 * 1024 * 1024
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -47,6 +48,34 @@ def prepare_workers(spark: SparkSession) -> None:
     _supplied_contexts.add(context)
 
 
+@contextmanager
+def task_memory() -> Iterator[None]:
+    """Have Arrow and NumPy share one heap, and give back its free pages before and after a task.
+
+    Workers are reused, and would otherwise hold the peaks of all the operators they have run.
+    """
+    pool = pa.system_memory_pool()
+    pa.set_memory_pool(pool)
+    pool.release_unused()
+    yield
+    pool.release_unused()
+
+
+def map_batches(
+    rows: DataFrame,
+    compute: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """Stream each partition through `compute` as Arrow batches."""
+
+    def run_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with task_memory():
+            yield from compute(batches)
+
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(run_task, schema)
+
+
 def slices[T: (pa.Array, pa.RecordBatch)](data: T, max_bytes: int = SLICE_BYTES) -> Iterator[T]:
     """Consecutive non-empty slices that hold one row or at most `max_bytes`."""
     if len(data) > 1 and data.nbytes > max_bytes:
@@ -70,8 +99,7 @@ def map_slices(
             for part in slices(batch, max_bytes):
                 yield pa.record_batch(list(compute(part)), schema=target)
 
-    prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(apply, schema)
+    return map_batches(rows, apply, schema)
 
 
 def map_rows(
@@ -95,8 +123,7 @@ def map_rows(
         if ready:
             yield pa.RecordBatch.from_pylist(ready, target)
 
-    prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(apply, schema)
+    return map_batches(rows, apply, schema)
 
 
 def _arrow_schema(schema: StructType | str) -> pa.Schema:
