@@ -5,8 +5,9 @@ a clean sentence may cross the margin, and a toxic sentence needs a witness that
 also be given for whole documents; the sentences to blame are then found first. A text's score is
 a logistic function of its words' margins, fitted to the same labels.
 
-Disguised insults are caught in two ways. Punctuation inside a word is ignored and letters set
-apart by spaces are joined; inserted or doubled letters are left to the kernel.
+Disguised insults are caught in two ways. Gaps are closed first: punctuation inside a word is
+ignored, and lone letters or the halves of an insult are joined. Inserted or doubled letters are
+left to the kernel.
 """
 
 from __future__ import annotations
@@ -15,18 +16,19 @@ import math
 import random
 import re
 import string
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm.arrays import CACHE_BYTES, WordCache, offsets_of, split_words
+from rowtide.llm.arrays import CACHE_BYTES, WordCache, offsets_of, ranges, split_words
 from rowtide.llm.string_kernel import KernelMachine, SubsequenceKernel
 from rowtide.llm.workers import prepare_workers, slices, task_memory
 from rowtide.session import materialize
@@ -36,8 +38,13 @@ REJECT_SCORE = 0.7
 SCORE_BYTES = 5 * 1024 * 1024
 WINDOW_LETTERS = 24
 MIN_SPACED_LETTERS = 4
+# One common insult must not incriminate all words that start like it.
+MAX_STEM_VOTES = 3
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+# What a word may be of a gapped insult.
+_LETTER, _FIRST_HALF, _SECOND_HALF, _WHOLE = 1, 2, 4, 8
+
+_LETTER_RUNS = re.compile(r"[^\W\d_]+")
 _SENTENCE_BREAK = re.compile(r"[.!?]\s|\n")
 
 
@@ -59,9 +66,13 @@ class Training:
 
 @dataclass
 class ToxicityModel:
-    """A machine that rates words, and the logistic weights that turn their margins into a score."""
+    """A machine that rates words, and the logistic weights that turn their margins into a score.
+
+    `halves` tells which fragments are worth joining with a neighbour, and what they must spell.
+    """
 
     machine: KernelMachine
+    halves: Mapping[str, int]
     weights: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -74,23 +85,43 @@ class ToxicityModel:
         rows = []
         for part in slices(texts, SCORE_BYTES):
             words, offsets = split_words(part)
-            hits = self._word_hits(words).to_numpy(zero_copy_only=False, writable=True)
-            starts, joined = _spaced_words(words, offsets, hits < 0)
-            hits = np.maximum(hits, 0)
-            hits[starts] = self._word_hits(pa.array(joined, pa.string())).to_numpy()
+            hits = self._hits(words, offsets)
             for start, end in pairwise(offsets.tolist()):
                 strongest = [0.0, 0.0, *np.sort(hits[start:end])[-2:]][-2:]
                 total = math.log1p(hits[start:end].sum(dtype=np.float64))
                 rows.append((1.0, *strongest, total, math.log1p((end - start) / 100)))
         return np.array(rows).reshape(len(texts), 5)
 
+    def _hits(self, words: pa.Array, offsets: np.ndarray) -> np.ndarray:
+        """How sure each word is to be an insult, or the start of a gapped one."""
+        hits, roles = (np.array(field) for field in self._word_ratings(words).flatten())
+
+        def continues(before: int, after: int) -> np.ndarray:
+            marks = np.zeros(len(words) + 1, bool)
+            marks[1:-1] = (roles[:-1] & before > 0) & (roles[1:] & after > 0)
+            marks[offsets] = False
+            return marks
+
+        def joined(starts: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+            parts = words.take(ranges(starts, lengths))
+            whole = pc.binary_join(pa.ListArray.from_arrays(offsets_of(lengths), parts), "")
+            return list(map(np.array, self._word_ratings(whole).flatten()))
+
+        firsts, lasts = np.flatnonzero(np.diff(continues(_LETTER, _LETTER))).reshape(-1, 2).T
+        spaced = lasts - firsts + 1 >= MIN_SPACED_LETTERS
+        hits[firsts[spaced]], _ = joined(firsts[spaced], (lasts - firsts + 1)[spaced])
+        firsts = np.flatnonzero(continues(_FIRST_HALF, _SECOND_HALF)) - 1
+        pair_hits, pair_roles = joined(firsts, np.full_like(firsts, 2))
+        np.maximum.at(hits, firsts, pair_hits * (pair_roles & _WHOLE > 0))
+        return hits
+
     @cached_property
-    def _word_hits(self) -> WordCache:
+    def _word_ratings(self) -> WordCache:
         spelling_hits = WordCache(partial(_rate_spellings, self.machine), CACHE_BYTES // 2)
-        return WordCache(partial(_rate_words, spelling_hits), CACHE_BYTES // 3)
+        return WordCache(partial(_rate_words, spelling_hits, self.halves), CACHE_BYTES // 3)
 
     def __getstate__(self) -> dict:
-        return {"machine": self.machine, "weights": self.weights}
+        return {"machine": self.machine, "halves": self.halves, "weights": self.weights}
 
 
 def fit_toxicity(
@@ -105,12 +136,13 @@ def fit_toxicity(
     witnesses, clean_words = _label_sentences(clean, toxic)
     if not witnesses or not clean_words:
         blind = KernelMachine(training.kernel, [""], np.zeros(1))
-        return ToxicityModel(blind, np.array([-np.inf, 0, 0, 0, 0]))
-    model = ToxicityModel(_fit_machine(witnesses, clean_words, training), np.zeros(5))
+        return ToxicityModel(blind, {}, np.array([-np.inf, 0, 0, 0, 0]))
+    machine = _fit_machine(witnesses, clean_words, training)
+    model = ToxicityModel(machine, _halves(witnesses, clean_words), np.zeros(5))
     labels = np.repeat([0, 1], [len(clean), len(toxic)])
     weights = _fit_logistic(model.evidence(pa.array(clean + toxic)), labels)
     weights[0] += log_odds_shift
-    return ToxicityModel(model.machine, weights)
+    return replace(model, weights=weights)
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
@@ -136,17 +168,18 @@ def _rate_spellings(machine: KernelMachine, spellings: pa.Array) -> pa.Array:
     return pa.array(np.clip(margins + 0.5, 0, 1).astype(np.float32))
 
 
-def _rate_words(spelling_hits: WordCache, words: pa.Array) -> pa.Array:
-    """How sure each word is to be an insult, from 0 to 1; -1 marks a lone letter."""
+def _rate_words(spelling_hits: WordCache, roles: Mapping[str, int], words: pa.Array) -> pa.Array:
+    """Each word's `hit`, how sure it is to be an insult from 0 to 1, and its `role` in a gap."""
     readings = [_spellings(word) for word in words.to_numpy(zero_copy_only=False)]
     hits = spelling_hits(pa.array(chain.from_iterable(readings), pa.string())).to_numpy()
     best = np.maximum.reduceat(hits, offsets_of(list(map(len, readings)))[:-1])
-    return pa.array(np.where([len(r[0]) == 1 for r in readings], np.float32(-1), best))
+    found = [roles.get(first, 0) | _LETTER * (len(first) == 1) for first, *_ in readings]
+    return pa.StructArray.from_arrays([best, np.array(found, np.uint8)], ["hit", "role"])
 
 
 def _spellings(word: str) -> list[str]:
     """The ways to read a word: its letters, each run of them, and windows of a very long one."""
-    runs = _LETTERS.findall(word.lower())
+    runs = _LETTER_RUNS.findall(word.lower())
     letters = "".join(runs)
     if len(letters) <= WINDOW_LETTERS:
         return runs if len(runs) == 1 else [letters, *runs]
@@ -155,17 +188,6 @@ def _spellings(word: str) -> list[str]:
     return list(dict.fromkeys(chain(windows, (r for r in runs if len(r) <= WINDOW_LETTERS))))
 
 
-def _spaced_words(
-    words: pa.Array, offsets: np.ndarray, is_letter: np.ndarray
-) -> tuple[np.ndarray, list[str]]:
-    """Where a text has a run of lone letters, and the word that they spell."""
-    continues = np.concatenate(([False], is_letter[1:] & is_letter[:-1], [False]))
-    continues[offsets] = False
-    spans = np.flatnonzero(np.diff(continues)).reshape(-1, 2) + (0, 1)
-    spans = spans[spans[:, 1] - spans[:, 0] >= MIN_SPACED_LETTERS]
-    return spans[:, 0], ["".join(words[start:end].to_pylist()) for start, end in spans]
-
-
 def _sample(
     texts: DataFrame, labels: DataFrame, training: Training
 ) -> tuple[list[list[str]], float]:
@@ -198,7 +220,7 @@ def _sentence_words(texts: Sequence[str]) -> Counter:
 
 
 def _words_of(text: str) -> set[str]:
-    return {word for word in _LETTERS.findall(text) if 1 < len(word) <= WINDOW_LETTERS}
+    return {word for word in _LETTER_RUNS.findall(text) if 1 < len(word) <= WINDOW_LETTERS}
 
 
 def _stems(word: str) -> list[str]:
@@ -219,8 +241,10 @@ def _label_sentences(clean: Sequence[str], toxic: Sequence[str]) -> tuple[Counte
     clean_stems, toxic_stems = Counter(), Counter()
     for words, stems in ((clean_words, clean_stems), (toxic_words, toxic_stems)):
         for word, count in words.items():
-            for stem in _stems(word):
-                stems[stem] += count
+            whole, *prefixes = _stems(word)
+            stems[whole] = count
+            for prefix in prefixes:
+                stems[prefix] += min(count, MAX_STEM_VOTES)
 
     def surprise(n_toxic: int, n_clean: int, min_ratio: float) -> float:
         if n_toxic * (1 - chance) < min_ratio * n_clean * chance:
@@ -241,6 +265,17 @@ def _label_sentences(clean: Sequence[str], toxic: Sequence[str]) -> tuple[Counte
     return Counter({word: toxic_words[word] for word in blamed}), clean_words
 
 
+def _halves(witnesses: Counter, clean_words: Counter) -> dict[str, int]:
+    """The insults and their halves, except where a gap would merely leave two harmless words."""
+    roles = defaultdict(int, dict.fromkeys(witnesses, _WHOLE))
+    for insult in witnesses:
+        for first, second in ((insult[:gap], insult[gap:]) for gap in range(1, len(insult))):
+            if any(len(half) > 1 and half not in clean_words for half in (first, second)):
+                roles[first] |= _FIRST_HALF
+                roles[second] |= _SECOND_HALF
+    return dict(roles)
+
+
 def _fit_machine(witnesses: Counter, clean_words: Counter, training: Training) -> KernelMachine:
     """Separate the witnesses, also with a letter inserted, from the clean words most like them."""
     insults = sorted(witnesses, key=lambda word: (-witnesses[word], word))[: training.n_examples]

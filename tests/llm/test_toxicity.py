@@ -61,10 +61,11 @@ def model(sentences):
     return fit_toxicity(*sentences)
 
 
-@pytest.mark.parametrize(
-    "word",
-    ["IDIOT!", "i.d.i.o.t", "i d i o t", "stu-pid", "stuupid", "mo1ron", "morxon", "so,worthless"],
-)
+GAPPED = ["i.d.i.o.t", "i d i o t", "stu-pid", "stu pid", "m oron", "m o r r o n"]
+PADDED = ["IDIOT!", "stuupid", "mo1ron", "morxon", "so,worthless"]
+
+
+@pytest.mark.parametrize("word", GAPPED + PADDED)
 def test_disguised_insults_are_caught(model, word):
     assert model.scores(pa.array([f"You are the {word} my friend"]))[0] >= REJECT_SCORE
 
