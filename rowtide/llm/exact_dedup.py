@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.llm.identity import identified_texts, one_row_per_id
 from rowtide.llm.perfect_hash import PerfectHash
-from rowtide.llm.sieve import Sieve, identified_texts, one_row_per_id
+from rowtide.llm.sieve import Sieve
 from rowtide.llm.workers import prepare_workers
 from rowtide.operators.joins import lookup
 from rowtide.session import materialize, shuffle_tasks, work_folder

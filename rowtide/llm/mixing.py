@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.llm.sieve import one_row_per_id
+from rowtide.llm.identity import one_row_per_id
 from rowtide.operators.joins import lookup
 from rowtide.session import materialize, shuffle_tasks
 

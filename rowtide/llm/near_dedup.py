@@ -17,7 +17,6 @@ So two similar documents that share any bucket always end up in one component.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +25,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.llm.components import connected_components
-from rowtide.llm.sieve import Sieve, identified_texts, one_row_per_id
-from rowtide.llm.sketch import band_keys, fast_sketches, shingle_hashes, shingle_set
+from rowtide.llm.identity import identified_texts, one_row_per_id
+from rowtide.llm.sieve import Sieve
+from rowtide.llm.sketch import band_keys, fast_sketches, shingle_hashes, shingle_numbers
 from rowtide.llm.workers import map_slices
 from rowtide.operators.joins import lookup
 from rowtide.session import materialize
@@ -127,10 +127,13 @@ def _confirm(candidates: DataFrame, texts: DataFrame, similarity: Similarity) ->
     paired = pairs.join(needed, "doc_id").join(needed.toDF("other_id", "other_text"), "other_id")
 
     def compute(batch: pa.RecordBatch) -> list:
-        shingles = lru_cache(maxsize=4)(partial(shingle_set, width=similarity.shingle_words))
-        sides = (batch[name].cast(pa.binary()).to_pylist() for name in ("text", "other_text"))
-        sets = ((shingles(one), shingles(other)) for one, other in zip(*sides, strict=True))
-        similar = [similarity.is_met(len(one & other), len(one), len(other)) for one, other in sets]
+        both = pa.concat_arrays([batch["text"], batch["other_text"]]).dictionary_encode()
+        sets = shingle_numbers(both.dictionary, similarity.shingle_words)
+        compared = ((sets[a], sets[b]) for a, b in both.indices.to_numpy().reshape(2, -1).T)
+        similar = [
+            similarity.is_met(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b))
+            for a, b in compared
+        ]
         return batch.select(["doc_id", "other_id"]).filter(similar).columns
 
     return map_slices(paired, compute, "doc_id bigint, other_id bigint")

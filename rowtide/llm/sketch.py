@@ -9,6 +9,7 @@ Chernoff bounds, and a set costs O(t log t + size) hashes instead of t per shing
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -21,22 +22,48 @@ from rowtide.llm.arrays import scramble, split_words
 EMPTY_BIN = np.iinfo(np.uint64).max
 
 
-def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
-    """The distinct runs of `width` words, with A-Z in lower case. A shorter text is one run."""
-    words = text.lower().split()
-    return set(zip(*(words[skip:] for skip in range(min(width, len(words)))), strict=False))
+def shingle_hashes(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """Each text's set of shingles, as sorted 64-bit hashes that are the same everywhere.
+
+    A shingle is a run of `width` words, with A-Z in lower case. A shorter text is one shingle.
+    """
+    words, offsets = _coded_words(texts)
+    spellings = words.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
 
+    def extend(runs: np.ndarray, following: np.ndarray) -> np.ndarray:
+        return scramble(runs[:-1]) + following
 
-def shingle_hashes(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """For each text, the sorted 64-bit hashes of its `shingle_set`."""
+    return _sets(hashes[words.indices.to_numpy()], offsets, width, extend)
+
+
+def shingle_numbers(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """Like `shingle_hashes`, but free of collisions: the shingles of these texts are numbered."""
+    words, offsets = _coded_words(texts)
+
+    def extend(runs: np.ndarray, following: np.ndarray) -> np.ndarray:
+        pairs = runs[:-1].astype(np.int64) << 32 | following
+        first_unused = runs.max(initial=0) + 1
+        return first_unused + pa.array(pairs).dictionary_encode().indices.to_numpy()
+
+    return _sets(words.indices.to_numpy(), offsets, width, extend)
+
+
+def _coded_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     words, offsets = split_words(pc.ascii_lower(texts))
-    coded = words.cast(pa.binary()).dictionary_encode()
-    spellings = coded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
-    # runs[k][i] is the hash of the k + 1 words that start at word i.
-    runs = [hashes[coded.indices.to_numpy()]]
+    return words.cast(pa.binary()).dictionary_encode(), offsets
+
+
+def _sets(
+    words: np.ndarray,
+    offsets: np.ndarray,
+    width: int,
+    extend: Callable[[np.ndarray, np.ndarray], np.ndarray],
+) -> list[np.ndarray]:
+    # runs[k][i] stands for the k + 1 words that start at word i.
+    runs = [words]
     for skip in range(1, width):
-        runs.append(scramble(runs[-1][:-1]) + runs[0][skip:])
+        runs.append(extend(runs[-1], words[skip:]))
     sets = []
     for start, end in pairwise(offsets.tolist()):
         skip = max(0, min(width, end - start) - 1)

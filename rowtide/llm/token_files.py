@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm import task_files
-from rowtide.llm.sieve import identified_texts
+from rowtide.llm.identity import identified_texts
 from rowtide.llm.tokens import ENCODE_BYTES, DocumentEncoder
 from rowtide.llm.workers import map_batches, map_rows, slices
 from rowtide.operators.ordered import scan_in_order, sum_before

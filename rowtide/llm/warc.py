@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm import task_files, warc_format
-from rowtide.llm.sieve import Sieve, one_row_per_id
+from rowtide.llm.identity import one_row_per_id
+from rowtide.llm.sieve import Sieve
 from rowtide.llm.warc_format import DamagedRecord
 from rowtide.llm.workers import map_rows
 from rowtide.operators.joins import lookup

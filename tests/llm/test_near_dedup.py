@@ -12,15 +12,23 @@ from rowtide.llm import near_dedup, queries
 from rowtide.llm.components import connected_components
 from rowtide.llm.near_dedup import drop_near_duplicates, near_duplicates
 from rowtide.llm.queries_sql import NEAR_DUPLICATE_GROUPS
-from rowtide.llm.sketch import EMPTY_BIN, fast_sketches, shingle_hashes, shingle_set
+from rowtide.llm.sketch import EMPTY_BIN, fast_sketches, shingle_hashes, shingle_numbers
 from rowtide.session import setting
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, random_words, rows_of, sql_rows
 
 
+def shingle_set(text):
+    words = text.encode().lower().split()
+    return {tuple(words[start : start + 5]) for start in range(max(1, len(words) - 4)) if words}
+
+
+@pytest.mark.parametrize("encode", [shingle_hashes, shingle_numbers])
 @given(st.lists(st.text("abAÉé \n\x0b\x1c\xa0", max_size=40), min_size=1, max_size=6))
-def test_hashes_count_the_same_shingles_as_sets(texts):
-    hashed = shingle_hashes(pa.array(texts), 5)
-    assert [len(found) for found in hashed] == [len(shingle_set(t.encode(), 5)) for t in texts]
+def test_encoded_shingles_overlap_exactly_as_sets_do(encode, texts):
+    found, expected = list(map(set, encode(pa.array(texts), 5))), list(map(shingle_set, texts))
+    assert [len(a & b) for a in found for b in found] == [
+        len(a & b) for a in expected for b in expected
+    ]
 
 
 @pytest.mark.parametrize("size", [8, 80, 4000])

@@ -5,7 +5,8 @@ import pyarrow.compute as pc
 import pytest
 
 from rowtide.llm.arrays import WordCache, split_words
-from rowtide.llm.sieve import MAX_KEYS, Sieve, identified_texts, one_row_per_id
+from rowtide.llm.identity import identified_texts, one_row_per_id
+from rowtide.llm.sieve import MAX_KEYS, Sieve
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, rows_of
 
 
