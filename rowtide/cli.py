@@ -139,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
 
     merge = command("compact", compact_lake)
     merge.add_argument("lake")
-    merge.add_argument("--target-bytes", type=int, default=TARGET_BYTES)
+    merge.add_argument("--target-bytes", type=int, help=f"by default {TARGET_BYTES}")
 
     sql = command("sql", query_lake)
     sql.add_argument("lake")

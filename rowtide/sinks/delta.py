@@ -9,9 +9,6 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from rowtide.operators.compaction import TARGET_BYTES
-from rowtide.session import setting
-
 
 @dataclass(frozen=True)
 class DeltaLake:
@@ -28,15 +25,15 @@ class DeltaLake:
 
     def write_files(self, rows: DataFrame) -> None:
         """Put data files under the table without committing them, as an interrupted write does."""
-        with setting(rows.sparkSession, "spark.databricks.delta.formatCheck.enabled", "false"):
-            rows.write.parquet(f"{self.path}/{uuid.uuid4().hex}")
+        rows.write.parquet(f"{self.path}/{uuid.uuid4().hex}")
 
     def read(self) -> DataFrame:
         """The rows of the latest version."""
         return self.spark.read.format(self.provider).load(self.path)
 
-    def compact(self, target_bytes: int = TARGET_BYTES) -> int:
+    def compact(self, target_bytes: int | None = None) -> int:
         """Merge small files, and return how many were replaced."""
-        with setting(self.spark, "spark.databricks.delta.optimize.maxFileSize", str(target_bytes)):
-            report = self.spark.sql("OPTIMIZE delta.`" + self.path.replace("`", "``") + "`")
+        if target_bytes is not None:
+            raise ValueError("a Delta lake takes its file size from the connector's settings")
+        report = self.spark.sql("OPTIMIZE delta.`" + self.path.replace("`", "``") + "`")
         return report.first().metrics.numFilesRemoved

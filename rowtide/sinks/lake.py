@@ -56,9 +56,9 @@ class Lake(VersionedTable):
         self._declare_columns(rows)
         self._commit_landing(self.write_files(rows))
 
-    def compact(self, target_bytes: int = TARGET_BYTES) -> int:
+    def compact(self, target_bytes: int | None = None) -> int:
         """Merge small files, and return how many were replaced."""
-        return compact(self, target_bytes)
+        return compact(self, target_bytes or TARGET_BYTES)
 
     def follow(self, name: str, on_change: Callable[[], None]) -> None:
         """Call `on_change` whenever this session has changed the lake; once per `name`."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.times import in_micros
 from rowtide.operators.changes import DELETE, INSERT, distinct_events, has_op
 from rowtide.operators.joins import lookup
-from rowtide.operators.merge import TouchedFiles
+from rowtide.operators.merge import TouchedFiles, near_keys
 from rowtide.operators.ordered import min_before, scan_in_order
 from rowtide.session import cached
 from rowtide.shop import PENDING
@@ -99,7 +99,9 @@ class UnpaidOrderWatch:
         """The stored inserts that a batch may settle or repeat, or that fall due with it."""
         soonest = events.groupBy(*self._keys).agg(F.min("commit_time").alias("soonest"))
         concerned = F.col("soonest") <= F.col("deadline")
-        return lookup(stored, soonest, self._keys).where(concerned | (is_due & ~F.col("overdue")))
+        nearby = near_keys(stored, events, self._keys[0])
+        falling_due = stored.where(is_due & ~F.col("overdue"))
+        return lookup(nearby, soonest, self._keys, "left_semi", concerned).union(falling_due)
 
     def _with_settlements(self, inserts: DataFrame, settlements: DataFrame) -> DataFrame:
         """The inserts, and the settlements of their orders."""

@@ -222,10 +222,11 @@ def test_a_delta_lake_appends_and_compacts_through_its_connector():
     session, rows = Mock(), Mock()
     lake = DeltaLake(session, "/lakes/a`b")
     lake.stream_writer(rows)
-    lake.compact(target_bytes=99)
+    lake.compact()
     rows.writeStream.format.assert_called_once_with("delta")
     session.sql.assert_called_once_with("OPTIMIZE delta.`/lakes/a``b`")
-    session.conf.set.assert_any_call("spark.databricks.delta.optimize.maxFileSize", "99")
+    with pytest.raises(ValueError, match="file size"):
+        lake.compact(target_bytes=99)
 
 
 def test_a_failed_compaction_leaves_the_lake_as_it_was(spark, lake, monkeypatch):
