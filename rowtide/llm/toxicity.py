@@ -20,7 +20,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
-from itertools import chain, pairwise
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -137,10 +137,12 @@ def fit_toxicity(
     if not witnesses or not clean_words:
         blind = KernelMachine(training.kernel, [""], np.zeros(1))
         return ToxicityModel(blind, {}, np.array([-np.inf, 0, 0, 0, 0]))
-    machine = _fit_machine(witnesses, clean_words, training)
-    model = ToxicityModel(machine, _halves(witnesses, clean_words), np.zeros(5))
+    with task_memory():
+        machine = _fit_machine(witnesses, clean_words, training)
+        model = ToxicityModel(machine, _halves(witnesses, clean_words), np.zeros(5))
+        evidence = [model.evidence(pa.array(some)) for some in batched(clean + toxic, 500)]
     labels = np.repeat([0, 1], [len(clean), len(toxic)])
-    weights = _fit_logistic(model.evidence(pa.array(clean + toxic)), labels)
+    weights = _fit_logistic(np.vstack(evidence), labels)
     weights[0] += log_odds_shift
     return replace(model, weights=weights)
 
