@@ -97,6 +97,18 @@ def min_before(value: Column) -> Measure:
     return _running(value, F.min, F.least)
 
 
+def count_up_to(ascending: Sequence, item_type: str, value: Column) -> Column:
+    """How many of some sorted constants are at most `value`, by binary search."""
+    items = F.from_json(F.lit(json.dumps(ascending)), f"array<{item_type}>")
+    steps = F.lit([2**power for power in reversed(range(len(ascending).bit_length()))])
+
+    def advance(found: Column, step: Column) -> Column:
+        further = found + step
+        return F.when(F.try_element_at(items, further) <= value, further).otherwise(found)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 @dataclass(frozen=True)
 class SlicedWindow:
     """A window by `keys` in ascending `order`, with the points at which large keys are cut.
@@ -170,18 +182,11 @@ class SlicedWindow:
         return self._key_hash().isin(sorted({cut[0] for cut in self.cuts}))
 
     def _slice_number(self) -> Column:
-        """The number of cuts at or before a row, by binary search; 0 if its key was not cut."""
+        """The number of cuts at or before a row; 0 if its key was not cut."""
         if not self.cuts:
             return F.lit(0)
-        cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
-        steps = F.lit([2**power for power in reversed(range(len(self.cuts).bit_length()))])
-
-        def advance(found: Column, step: Column) -> Column:
-            further = found + step
-            reached = F.try_element_at(cuts, further) <= self._point()
-            return F.when(reached, further).otherwise(found)
-
-        return F.when(self._was_cut(), F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+        passed = count_up_to(self.cuts, "array<bigint>", self._point())
+        return F.when(self._was_cut(), passed).otherwise(0)
 
     def _carried(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """For each slice of a key that was cut, the measures over the key's other slices."""

@@ -20,8 +20,6 @@ from rowtide.sinks.versioned import VersionedTable
 from rowtide.streaming.consumer import Batch, table_writer
 from rowtide.streaming.memory import RangedTable
 
-ORDERS_PER_BUCKET = 2**22
-
 _CLOCK = "latest_commit_micros"
 
 
@@ -45,7 +43,7 @@ class UnpaidOrderWatch:
         self._keys = keys
         self._patience = patience
         self.unsettled = VersionedTable(spark, f"{path}/unsettled", cluster_by=["lsn", *keys])
-        self.settlements = RangedTable(spark, f"{path}/settlements", keys[0], ORDERS_PER_BUCKET)
+        self.settlements = RangedTable(spark, f"{path}/settlements", keys[0])
         settles = has_op(DELETE) | ~F.col("after_row.status").eqNullSafe(PENDING)
         events = changes.select(
             *keys,

@@ -23,10 +23,6 @@ from rowtide.streaming.memory import RangedTable
 
 # Up to this many possible repeats are broadcast; more are joined through a shuffle.
 BROADCAST_KEYS = 500_000
-# Positions count bytes of the database's log, so a bucket holds some millions of events.
-LSNS_PER_BUCKET = 2**30
-
-_HIGHEST_LSN = "highest_lsn"
 
 
 def once_per_event(
@@ -46,19 +42,15 @@ def once_per_event(
         recent = changes.withWatermark("commit_time", horizon)
         return table_writer(recent.dropDuplicatesWithinWatermark(event), [table], apply)
 
-    seen = RangedTable(changes.sparkSession, f"{table.path}/seen", "lsn", LSNS_PER_BUCKET)
+    seen = RangedTable(changes.sparkSession, f"{table.path}/seen", "lsn")
 
     def apply_to_new(rows: DataFrame, batch: Batch) -> None:
         if batch.is_in(seen):
             return
-        mark = seen.version().notes.get(_HIGHEST_LSN)
-        suspect = F.col("lsn") <= F.lit(mark)
         with ExitStack() as caches:
             new = caches.enter_context(cached(distinct_events(rows, keys)))
-            extent = F.greatest(F.max("lsn"), F.lit(mark)), F.count_if(suspect)
-            highest, n_suspects = new.agg(*extent).first()
-            if n_suspects:
-                suspects = new.where(suspect).select(*event)
+            suspects = new.where(F.col("lsn") <= F.lit(seen.highest())).select(*event)
+            if n_suspects := suspects.count():
                 known = seen.around(suspects)
                 suspects = F.broadcast(suspects) if n_suspects <= BROADCAST_KEYS else suspects
                 repeats = known.join(suspects, event, "left_semi")
@@ -66,7 +58,7 @@ def once_per_event(
             if not batch.is_in(table):
                 apply(new, batch)
             # The keys are stored last: after a crash in between, the events must still be new.
-            seen.add(new.select(*event), {**batch.receipt, _HIGHEST_LSN: highest})
+            seen.add(new.select(*event), batch.receipt)
 
     return table_writer(changes, [table, seen], apply_to_new)
 

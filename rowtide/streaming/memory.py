@@ -5,28 +5,51 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.operators.ordered import count_up_to
 from rowtide.sinks.versioned import Notes, VersionedTable
 
+ROWS_PER_BUCKET = 5_000_000
+
 _BUCKET = "bucket"
+_LEAST, _GREATEST = -(2**63), 2**63 - 1
 
 
 class RangedTable(VersionedTable):
-    """An append-only table with a partition for each run of `width` values of an integer column."""
+    """An append-only table, partitioned into ranges of an integer column that mostly grows.
+
+    The last bucket is open-ended, and is closed at its highest value once it is full. Buckets thus
+    hold similar numbers of rows, however dense or sparse the values are.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, column: str, width: int) -> None:
-        super().__init__(spark, path, partition_by=f"{_BUCKET}_of_{width}")
-        self._column, self._width = column, width
+    def __init__(self, spark: SparkSession, path: str, column: str) -> None:
+        super().__init__(spark, path, partition_by=_BUCKET)
+        self._value = F.col(column).cast("bigint")
 
-    def add(self, rows: DataFrame, notes: Notes | None = None) -> None:
+    def highest(self) -> int | None:
+        """The greatest value stored."""
+        return self.version().notes.get("highest")
+
+    def add(self, rows: DataFrame, notes: Notes) -> None:
         """Store rows in their buckets."""
-        self.append(rows.withColumn(self.partition_by, self._bucket()), notes)
+        known, starts = self.version().notes, self._starts()
+        highest = F.greatest(F.max(self._value), F.lit(known.get("highest")))
+        highest, n_added = rows.agg(highest, F.count_if(self._value >= starts[-1])).first()
+        state = {"highest": highest, "open_rows": known.get("open_rows", 0) + n_added}
+        if state["open_rows"] >= ROWS_PER_BUCKET and highest < _GREATEST:
+            state |= {"bucket_starts": [*starts, highest + 1], "open_rows": 0}
+        self.append(rows.withColumn(_BUCKET, self._bucket(starts)), {**notes, **state})
 
     def around(self, wanted: DataFrame) -> DataFrame:
         """The stored rows in the buckets that `wanted` falls in. No other file is even listed."""
-        spans = wanted.groupBy(self._bucket()).agg(F.min(self._column), F.max(self._column))
-        buckets, lows, highs = list(zip(*spans.collect(), strict=True)) or ((), (0,), (0,))
-        stored = self.read_partitions(set(map(str, buckets))).drop(self.partition_by)
-        return stored.where(F.col(self._column).between(min(lows), max(highs)))
-
-    def _bucket(self) -> Column:
-        return F.call_function("div", F.col(self._column), F.lit(self._width))
+        by_bucket = wanted.groupBy(self._bucket(self._starts()))
+        spans = by_bucket.agg(F.min(self._value), F.max(self._value)).collect()
+        buckets, lows, highs = list(zip(*spans, strict=True)) or ((), (0,), (0,))
+        stored = self.read_partitions(set(map(str, buckets))).drop(_BUCKET)
+        return stored.where(self._value.between(min(lows), max(highs)))
+
+    def _starts(self) -> list[int]:
+        return self.version().notes.get("bucket_starts", [_LEAST])
+
+    def _bucket(self, starts: list[int]) -> Column:
+        in_open_bucket = F.when(self._value >= starts[-1], len(starts))
+        return in_open_bucket.otherwise(count_up_to(starts, "bigint", self._value))

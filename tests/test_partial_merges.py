@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rowtide.plans import live_tables, live_tables_sql
 from rowtide.session import setting
 from rowtide.sources.file_stream import Replay
-from rowtide.streaming import alerts, buffered, dedupe
+from rowtide.streaming import buffered, memory
 from tests.comparison import assert_matches_sql
 
 JOBS = [
@@ -26,8 +26,6 @@ def bulk_then_stragglers(table, _parts):
 def test_stragglers_are_merged_without_rewriting_every_file(spark, sample_dir, monkeypatch, job):
     monkeypatch.setattr(Replay, "as_stored", bulk_then_stragglers)
     monkeypatch.setattr(buffered, "BATCHES_PER_FOLD", 1)
-    monkeypatch.setattr(dedupe, "LSNS_PER_BUCKET", 2**17)
-    monkeypatch.setattr(alerts, "ORDERS_PER_BUCKET", 64)
     with (
         setting(spark, "spark.sql.shuffle.partitions", "36"),
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
@@ -42,3 +40,10 @@ def test_recent_batches_are_combined_with_folded_ones(spark, awkward_dir, monkey
     monkeypatch.setattr(buffered, "BATCHES_PER_FOLD", 2)
     expected = getattr(live_tables_sql, job.__name__.upper())
     assert_matches_sql(job(spark, awkward_dir), awkward_dir, expected)
+
+
+@pytest.mark.parametrize("job", JOBS[2:4], ids=lambda job: job.__name__)
+def test_late_rows_are_found_in_closed_buckets(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(memory, "ROWS_PER_BUCKET", 1)
+    expected = getattr(live_tables_sql, job.__name__.upper())
+    assert_matches_sql(job(spark, awkward_dir), awkward_dir, expected)

@@ -22,7 +22,7 @@ from rowtide.sinks.topics import StoredTopic
 from rowtide.sinks.versioned import VersionedTable
 from rowtide.sources.file_stream import Replay, stream_parquet
 from rowtide.sources.tables import SCHEMAS
-from rowtide.streaming import alerts, dedupe, progress
+from rowtide.streaming import dedupe, memory, progress
 from rowtide.streaming.alerts import UnpaidOrderWatch
 from rowtide.streaming.consumer import Consumer, table_writer
 from rowtide.streaming.digests import live_digests
@@ -213,22 +213,25 @@ def files_looked_up(monkeypatch):
         return found
 
     monkeypatch.setattr(RangedTable, "around", recording)
+    monkeypatch.setattr(memory, "ROWS_PER_BUCKET", 2)
     return files
 
 
 def test_a_very_old_repeat_reads_only_its_own_bucket(spark, changes, files_looked_up):
     table, writer = dedupe.live_events(changes.stream, ORDER_KEY, changes.output)
-    events = [change(n, n * dedupe.LSNS_PER_BUCKET, "c") for n in range(11)]
-    changes.run(writer, changes_of(spark, events[:-1]))
-    changes.run(writer, changes_of(spark, [events[0], events[-1]]))
-    assert len(files_looked_up) == 1 and "=0/" in files_looked_up[0]
-    assert table.read().count() == rows_on_disk(spark, f"{changes.output}/seen") == 11
+    events = [change(n, n * 10**15, "c") for n in range(9)]
+    for first in range(0, 8, 2):
+        changes.run(writer, changes_of(spark, events[first : first + 2]))
+    changes.run(writer, changes_of(spark, [events[0], events[8]]))
+    assert len(files_looked_up) == 1 and "bucket=1/" in files_looked_up[0]
+    assert table.read().count() == rows_on_disk(spark, f"{changes.output}/seen") == 9
 
 
 def test_a_late_insert_reads_only_the_settlements_near_it(spark, changes, files_looked_up):
     watch = UnpaidOrderWatch(changes.stream, ORDER_KEY, changes.output)
-    payments = [change(n * alerts.ORDERS_PER_BUCKET, 9, "u", status="PAID") for n in range(10)]
-    changes.run(watch.writer, changes_of(spark, [*payments, change(5, 10, "d", minute=2 * DAY)]))
+    for orders in ((0, 5), (10, 15), (20, 25)):
+        payments = [change(n, 9, "u", minute=n * DAY, status="PAID") for n in orders]
+        changes.run(watch.writer, changes_of(spark, payments))
     changes.run(watch.writer, changes_of(spark, [change(0, 1, "c"), change(1, 2, "c")]))
     assert len(files_looked_up) == 1
     assert rows_of(watch.alerts(), "order_id") == [(1,)]
