@@ -79,7 +79,7 @@ class CancellationModel:
         cancelled = F.coalesce(F.col("cancelled_at") < cutoff, F.lit(False))
         settled = outcomes.where(F.col("opened_at") < cutoff - settling_time)
         labelled = settled.withColumns({**features, "label": cancelled.cast("double")})
-        # Equal examples become one with a weight, so the optimiser's work does not grow with orders.
+        # Equal examples become one with a weight, so fitting does not grow with the orders.
         examples = materialize(labelled.groupBy(*features, "label").count(), "examples")
         counts = dict(examples.groupBy("label").sum("count").collect())
         n_examples = sum(counts.values())
