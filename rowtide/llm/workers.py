@@ -9,6 +9,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,7 @@ def prepare_workers(spark: SparkSession) -> None:
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
     folder, name = Folder(spark, work_folder(spark, "code")), f"rowtide-{uuid.uuid4().hex}.zip"
     folder.publish_bytes(name, content.getvalue())
-    context.addPyFile(f"{folder.uri}/{name}")
+    context.addPyFile(quote(f"{folder.uri}/{name}", safe=":/@"))
     _supplied_contexts.add(context)
 
 
