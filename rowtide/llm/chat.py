@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.chat_template import MARKERS, ChatTokenizer, parse_turns, unescape
 from rowtide.llm.sieve import Sieve
+from rowtide.llm.texts import as_text
 from rowtide.llm.workers import map_rows, map_slices
 from rowtide.operators.joins import lookup
 from rowtide.operators.ordered import scan_in_order, sum_before
@@ -100,7 +101,7 @@ def read_conversations(trees: DataFrame, tokenizer: ChatTokenizer) -> DataFrame:
 
 
 def _filled(turns: DataFrame) -> DataFrame:
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
+    role, text = as_text("role"), as_text("text")
     return turns.where(F.col("conv_id").isNotNull()).select(
         F.col("conv_id").cast("bigint"),
         F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1)).alias("turn"),

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from rowtide.llm.texts import as_text
 from rowtide.llm.workers import map_slices
 
 N_LANES = 1024
@@ -59,7 +60,7 @@ def revise_fingerprints(
     not needed. Null stands for no paragraphs, and a null fingerprint for an empty document.
     """
 
-    def revise(earlier: dict | None, gone: bytes | None, new: bytes | None) -> tuple:
+    def revise(earlier: dict | None, gone: bytes, new: bytes) -> tuple:
         change = _paragraphs(new)
         change.subtract(_paragraphs(gone))
         lanes, tally = _multiset_hash(change)
@@ -98,7 +99,7 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def _as_bytes(text: Column | str) -> Column:
-    return (F.col(text) if isinstance(text, str) else text).cast("string").cast("binary")
+    return as_text(text).cast("binary")
 
 
 def _schema(rows: DataFrame, keep: Sequence[str], names: Sequence[str]) -> StructType:
@@ -106,8 +107,8 @@ def _schema(rows: DataFrame, keep: Sequence[str], names: Sequence[str]) -> Struc
     return StructType([*rows.select(*keep).schema, *prints])
 
 
-def _paragraphs(text: bytes | None) -> Counter:
-    return Counter(filter(None, (text or b"").split(b"\n")))
+def _paragraphs(text: bytes) -> Counter:
+    return Counter(filter(None, text.split(b"\n")))
 
 
 def _multiset_hash(paragraphs: Mapping[bytes, int]) -> tuple[np.ndarray, np.ndarray]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.sieve import Sieve
+from rowtide.llm.texts import as_text
 from rowtide.session import materialize
 
 
@@ -26,6 +27,6 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", rank: str = "text") ->
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
-    """One `text` per `doc_id`, as chosen by `one_row_per_id`, with null texts made empty."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    """One `text` per `doc_id`, as read by `as_text` and chosen by `one_row_per_id`."""
+    text = as_text("text").alias("text")
     return one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), text))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import offsets_of
+from rowtide.llm.texts import as_text
 from rowtide.llm.tokens import ENCODE_BYTES, DocumentEncoder
 from rowtide.llm.workers import map_batches, slices
 from rowtide.operators.ordered import scan_in_order, sum_before
@@ -47,7 +48,7 @@ def pack_documents(
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _cut_task(batches, shared_encoder.value, max_length)
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), as_text("text").alias("text"))
     map_batches(texts, cut, _PIECE_SCHEMA).write.partitionBy("length").parquet(f"{folder}/buckets")
     counts = _pieces(spark, folder).groupBy("length", "task").count()
     bases = scan_in_order(counts, [], ["length", "task"], base=sum_before(F.col("count")))

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import CACHE_BYTES, WordCache, offsets_of, ranges, split_words
 from rowtide.llm.string_kernel import KernelMachine, SubsequenceKernel
+from rowtide.llm.texts import as_text
 from rowtide.llm.workers import prepare_workers, slices, task_memory
 from rowtide.session import materialize
 
@@ -157,7 +158,7 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> C
         with task_memory():
             yield from (pa.array(shared_model.value.scores(texts)) for texts in batches)
 
-    return score(text.cast("string"))
+    return score(as_text(text))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_at: float = REJECT_SCORE) -> DataFrame:
@@ -203,7 +204,7 @@ def _sample(
         for label in (False, True)
     )
     drawn = texts.dropna().join(F.broadcast(clean.union(toxic)), "doc_id")
-    drawn = drawn.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    drawn = drawn.groupBy("doc_id", "toxic").agg(F.max(as_text("text")).alias("text"))
     drawn = materialize(drawn.where(F.octet_length("text") <= training.max_bytes), "sample")
     n_bytes = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(draw))
     fitting = drawn.select("doc_id", (n_bytes <= training.max_bytes).alias("fits")).where("fits")

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.llm.texts import as_text
 from rowtide.operators.columns import union_all
 from rowtide.operators.joins import lookup
 from rowtide.session import materialize
@@ -78,7 +79,7 @@ def judge_urls(
     host and path.
     """
     label = (F.lit(None) if is_bad is None else is_bad).cast("boolean")
-    urls = pages.select("page_id", *_host_and_path(F.col("url").cast("string")), label.alias("bad"))
+    urls = pages.select("page_id", *_host_and_path(as_text("url")), label.alias("bad"))
     urls = urls.withColumns({"fit": _longest_rule(rules), "shape": _shape(F.col("path"))})
     urls = materialize(urls, "urls")
     blocked = F.coalesce("bad", F.col("fit.verdict") == BLOCK)
@@ -101,8 +102,7 @@ def judge_urls(
 
 
 def _host_and_path(url: Column) -> tuple[Column, Column]:
-    known = F.coalesce(url, F.lit(""))
-    host, path = (F.regexp_extract(known, r"://([^/?#]*)([^?#]*)", group) for group in (1, 2))
+    host, path = (F.regexp_extract(url, r"://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     lowered = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     return lowered.alias("host"), path.alias("path")
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rowtide.llm import task_files, warc_format
 from rowtide.llm.identity import one_row_per_id
 from rowtide.llm.sieve import Sieve
+from rowtide.llm.texts import as_text
 from rowtide.llm.warc_format import DamagedRecord
 from rowtide.llm.workers import map_rows
 from rowtide.operators.joins import lookup
@@ -49,14 +50,14 @@ def write_archives(
     Of pages with the same payload of at least `min_revisit_bytes`, the least id is the response
     and the others revisit it. Responses are written where they are read, without a shuffle. Null
     html is an empty payload and a null url is `about:blank`; what a header cannot hold is
-    percent-encoded. Rows without an id are left out, and of rows that share an id the one with the
-    greatest html counts.
+    percent-encoded, while a payload keeps its bytes, UTF-8 or not. Rows without an id are left
+    out, and of rows that share an id the one with the greatest html counts.
     """
     spark = pages.sparkSession
     uri, crawl = Folder(spark, folder).uri, uuid.uuid4()
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload")
-    columns = F.col("page_id").cast("bigint"), F.col("url").cast("string"), payload
+    columns = F.col("page_id").cast("bigint"), as_text("url").alias("url"), payload
     captures = one_row_per_id(pages.select(*columns), "page_id", "payload")
     revisits = _find_revisits(captures, min_revisit_bytes)
     suspects, responses = Sieve(revisits.select("page_id")).split(captures, "page_id")
