@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from rowtide.llm.identity import identified_texts, one_row_per_id
 from rowtide.llm.perfect_hash import PerfectHash
 from rowtide.llm.sieve import Sieve
-from rowtide.llm.workers import prepare_workers
+from rowtide.llm.texts import as_text
+from rowtide.llm.workers import map_slices, prepare_workers
 from rowtide.operators.joins import lookup
 from rowtide.session import materialize, shuffle_tasks, work_folder
 
@@ -63,24 +64,30 @@ class DigestIndex:
     @classmethod
     def build(cls, history: DigestedTexts, path: str) -> DigestIndex:
         """Index `history` in a new folder, in shards of at most about `KEYS_PER_SHARD` digests."""
-        spark = history.digests.sparkSession
-        prepare_workers(spark)
-        n_shards = _n_groups(history.digests)
         winners = history.digests.groupBy("digest").agg(_winner().alias("winner_id"))
-        by_shard = winners.withColumn("shard", _shard_of(n_shards)).groupBy("shard")
-        shards = by_shard.applyInArrow(_build_shard, _SHARD_SCHEMA)
-        # A shard is a row of megabytes; with few to a file, readers never batch many of them.
-        stored = shards.withColumn("n_shards", F.lit(n_shards)).write.option("maxRecordsPerFile", 8)
-        stored.parquet(path)
-        return cls(spark, path)
+        return cls._store(winners, _n_groups(history.digests), path)
+
+    def extended(self, decided: DataFrame, path: str) -> DigestIndex:
+        """A new index that also holds the documents that `deduplicate` kept of a batch.
+
+        A perfect hash cannot take more keys, so it is built again, from its own slots: no text is
+        read. A kept document takes over the slot of a winner that is gone. This index stays valid.
+        """
+        stored = self._shards.select("digests", "winners")
+        old = map_slices(stored, _slots_of, "digest binary, winner_id bigint")
+        new = decided.where("kept").select(F.unhex("text_sha256"), "doc_id")
+        both = old.withColumn("is_old", F.lit(True)).union(new.withColumn("is_old", F.lit(False)))
+        newest = F.min_by("winner_id", F.struct("is_old", "winner_id")).alias("winner_id")
+        winners = materialize(both.groupBy("digest").agg(newest), "winners")
+        return self._store(winners, _n_groups(winners), path)
 
     def deduplicate(self, batch: DigestedTexts, history: DataFrame) -> DataFrame:
         """Decide which document stays for each one of `batch`.
 
-        `history` has the `doc_id` and `text` of the indexed documents. An indexed text stays with
-        its winner. Other texts, and those whose winner is gone or has other bytes, are grouped
-        among themselves. Returns `doc_id`, `keep_id`, `group_size` (documents of the batch with
-        that `keep_id`), `kept` and `text_sha256`.
+        `history` has the `doc_id` and `text` of the indexed documents, and may repeat an id. An
+        indexed text stays with its winner. Other texts, and those whose winner is gone or has no
+        row with their bytes, are grouped among themselves. Returns `doc_id`, `keep_id`,
+        `group_size` (documents of the batch with that `keep_id`), `kept` and `text_sha256`.
         """
         located = materialize(self._locate(batch.digests), "located")
         regrouped = self._group_nonmembers(located, batch.texts, history)
@@ -95,6 +102,16 @@ class DigestIndex:
             F.lower(F.hex("digest")).alias("text_sha256"),
         )
 
+    @classmethod
+    def _store(cls, winners: DataFrame, n_shards: int, path: str) -> DigestIndex:
+        prepare_workers(winners.sparkSession)
+        by_shard = winners.withColumn("shard", _shard_of(n_shards)).groupBy("shard")
+        shards = by_shard.applyInArrow(_build_shard, _SHARD_SCHEMA)
+        # A shard is a row of megabytes; with few to a file, readers never batch many of them.
+        stored = shards.withColumn("n_shards", F.lit(n_shards)).write.option("maxRecordsPerFile", 8)
+        stored.parquet(path)
+        return cls(winners.sparkSession, path)
+
     def _locate(self, digests: DataFrame) -> DataFrame:
         """Add `winner_id`, null for nonmembers, and `n_alike`, the rows with the same digest.
 
@@ -119,12 +136,12 @@ class DigestIndex:
         needed = Sieve(repeats.select(F.explode(F.array("doc_id", "winner_id"))))
 
         def compared(docs: DataFrame, *names: str) -> DataFrame:
-            content = without_white_space(F.coalesce("text", F.lit("")))
+            content = without_white_space(as_text("text"))
             return needed.narrow(docs, "doc_id").select("doc_id", content).toDF(*names)
 
         paired = repeats.join(compared(texts, "doc_id", "content"), "doc_id")
-        paired = paired.join(compared(history, "winner_id", "winning"), "winner_id", "left")
-        unmatched = paired.where(~F.col("content").eqNullSafe(F.col("winning")))
+        same_bytes = ["winner_id", "content"]
+        unmatched = paired.join(compared(history, *same_bytes), same_bytes, "left_anti")
         unmatched = materialize(unmatched.select("doc_id", "n_chars", "content"), "nonmembers")
         winners = unmatched.groupBy("content").agg(_winner().alias("keep_id"))
         regrouped = lookup(unmatched, winners, ["content"]).select("doc_id", "keep_id")
@@ -179,6 +196,11 @@ def _build_shard(winners: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([shard])
 
 
+def _slots_of(shards: pa.RecordBatch) -> list:
+    digests, winners = (b"".join(column.to_pylist()) for column in shards.columns)
+    return [list(map(bytes, _as_keys(digests))), np.frombuffer(winners, "<i8")]
+
+
 def _probe_shard(probes: pa.Table, shards: pa.Table) -> pa.Table:
     winners = pa.nulls(len(probes), pa.int64())
     if len(shards) and len(probes):

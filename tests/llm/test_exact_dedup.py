@@ -57,3 +57,25 @@ def test_texts_whose_digests_collide_are_told_apart(spark, tmp_path):
     found = DigestIndex.build(corpus, str(tmp_path / "index")).deduplicate(corpus, corpus.texts)
     expected = [(1, 1, 2), (2, 1, 2), (3, 4, 2), (4, 4, 2)]
     assert rows_of(found, "doc_id", "keep_id", "group_size") == expected
+
+
+def test_a_history_that_repeats_an_id_gives_each_document_one_verdict(spark, tmp_path):
+    history = documents(spark, [(1, "a draft"), (1, None), (1, "the text"), (1, "the text")])
+    index = DigestIndex.build(DigestedTexts.of(history), str(tmp_path / "index"))
+    decided = index.deduplicate(DigestedTexts.of(documents(spark, {2: "the  text"})), history)
+    assert rows_of(decided, "doc_id", "keep_id", "group_size") == [(2, 1, 1)]
+
+
+def test_an_extended_index_remembers_what_each_batch_kept(spark, tmp_path):
+    history = {1: "old text"}
+    first = DigestedTexts.of(documents(spark, history | {2: "withdrawn text"}))
+    index = DigestIndex.build(first, str(tmp_path / "first"))
+    second = {10: "old  text", 11: "new text", 12: "new  text", 13: "withdrawn text"}
+    batch = DigestedTexts.of(documents(spark, second))
+    decided = index.deduplicate(batch, documents(spark, history))
+    index = index.extended(decided, str(tmp_path / "second"))
+
+    third = {20: "oldtext", 21: "new   text", 22: "withdrawn  text", 23: "unseen text"}
+    batch = DigestedTexts.of(documents(spark, third))
+    decided = index.deduplicate(batch, documents(spark, history | second))
+    assert dict(rows_of(decided, "doc_id", "keep_id")) == {20: 1, 21: 12, 22: 13, 23: 23}
