@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from rowtide.session import materialize
 ALLOW, BLOCK = "allow", "block"
 
 _HEX_ID = r"(?<![0-9A-Za-z])(?=[A-Fa-f]*+[0-9])[0-9A-Fa-f]{8,}+(?:-[0-9A-Fa-f]{4,}+)*+(?![G-Zg-z])"
+_RULE_SCHEMA = "verdict string, host string, path string"
 _COUNTS = ("n_urls", "n_labelled", "n_blocked")
 
 
@@ -42,9 +43,6 @@ class Rule:
         if self.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"a rule must allow or block, not {self.verdict!r}")
 
-    def __str__(self) -> str:
-        return self.host + self.path
-
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -66,22 +64,27 @@ class TreeSettings:
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[Rule] = (),
+    rules: Sequence[Rule] | DataFrame = (),
     is_bad: Column | None = None,
     settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
     """Allow or block each page (`page_id`, `url`).
 
-    The longest fitting rule decides; of equally long ones, the first. Other pages follow their
+    The longest fitting rule decides; of equally long ones, a blocking one. Other pages follow their
     template. Templates learn from `is_bad`, a label that may be null, and where it is null from
     the rules' verdicts. Returns `page_id`, `host`, `path`, `rule`, `verdict`, `template` and
     `purity` for every row, repeated or without id. A url that is null or has no `://` has an empty
     host and path.
+
+    A block list of any length can be given as a table with the fields of `Rule`. There a null path
+    fits every path, and rows without a host or a known verdict are ignored.
     """
+    if not isinstance(rules, DataFrame):
+        rules = pages.sparkSession.createDataFrame(list(map(astuple, rules)), _RULE_SCHEMA)
     label = (F.lit(None) if is_bad is None else is_bad).cast("boolean")
     urls = pages.select("page_id", *_host_and_path(as_text("url")), label.alias("bad"))
-    urls = urls.withColumns({"fit": _longest_rule(rules), "shape": _shape(F.col("path"))})
-    urls = materialize(urls, "urls")
+    urls = materialize(urls.withColumn("shape", _shape(F.col("path"))), "urls")
+    urls = _with_longest_rule(urls, rules)
     blocked = F.coalesce("bad", F.col("fit.verdict") == BLOCK)
     shapes = urls.groupBy("host", "shape").agg(
         F.count("*").alias("n_urls"),
@@ -103,20 +106,37 @@ def judge_urls(
 
 def _host_and_path(url: Column) -> tuple[Column, Column]:
     host, path = (F.regexp_extract(url, r"://([^/?#]*)([^?#]*)", group) for group in (1, 2))
-    lowered = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    return lowered.alias("host"), path.alias("path")
-
-
-def _longest_rule(rules: Sequence[Rule]) -> Column:
-    dotted_host = F.concat(F.lit("."), "host")
-    fits = [
-        F.when(
-            dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(str(rule)).alias("rule"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=lambda rule: -len(str(rule)))
-    ]
-    return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
+    return _lowered(host).alias("host"), path.alias("path")
+
+
+def _lowered(host: Column) -> Column:
+    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _with_longest_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add `fit`, the `rule` that decides a url and its `verdict`, through equality joins only.
+
+    A host is tried under each domain that has rules, and a path at each length that these rules'
+    prefixes have. The work for a url thus does not grow with the number of rules.
+    """
+    domain, prefix = _lowered(F.col("host")).alias("domain"), as_text("path").alias("prefix")
+    usable = rules.where(F.col("host").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
+    rules = materialize(usable.select(domain, prefix, "verdict").distinct(), "rules")
+    most_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+
+    def suffix(n_labels: Column) -> Column:
+        return F.call_function("substring_index", F.col("host"), F.lit("."), -n_labels)
+
+    domains = F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(most_labels)), suffix))
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    placed = urls.select("host", "path", F.explode(domains).alias("domain"))
+    tried = placed.join(materialize(lengths, "rule-lengths"), "domain")
+    prefixes = F.array_distinct(F.transform("lengths", lambda length: F.left("path", length)))
+    fitting = tried.withColumn("prefix", F.explode(prefixes)).join(rules, ["domain", "prefix"])
+    rule = F.concat("domain", "prefix")
+    ranked = F.struct(F.length(rule), F.col("verdict") == BLOCK, rule.alias("rule"), "verdict")
+    fits = fitting.groupBy("host", "path").agg(F.max(ranked).alias("fit"))
+    return materialize(lookup(urls, fits, ["host", "path"]), "ruled-urls")
 
 
 def _shape(path: Column) -> Column:

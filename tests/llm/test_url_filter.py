@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm import queries
 from rowtide.llm.queries_sql import URL_RULE_MATCHES
-from rowtide.llm.url_filter import TreeSettings, judge_urls
+from rowtide.llm.url_filter import ALLOW, BLOCK, TreeSettings, judge_urls
 from tests.llm.corpus import rows_of, sql_rows
 
 ODD_URLS = [
@@ -74,3 +74,29 @@ def test_templates_generalise_merge_and_need_evidence(spark):
 
 def test_no_pages_give_no_verdicts(spark):
     assert judge_urls(pages(spark, []), queries.URL_RULES).collect() == []
+
+
+def test_a_long_block_list_with_odd_rows_is_given_as_a_table(spark):
+    numbers = spark.range(100_000)
+    sites = numbers.selectExpr("'block'", "concat('site', id, '.example')", "'/'")
+    users = numbers.selectExpr("'block'", "'forum.example'", "concat('/user/', id, '/')")
+    odd = [
+        (ALLOW, "site7.example", "/"),
+        (ALLOW, "WWW.Site7.example", None),
+        (ALLOW, "WWW.Site7.example", None),
+        (BLOCK, None, "/"),
+        (None, "other.example", "/"),
+    ]
+    rules = spark.createDataFrame(odd, "verdict string, host string, path string")
+    expected = {
+        "http://site7.example/": ("site7.example/", BLOCK),
+        "http://www.site7.example/a": ("www.site7.example", ALLOW),
+        "http://a.b.c.site99999.example/a": ("site99999.example/", BLOCK),
+        "http://parasite7.example/": (None, ALLOW),
+        "http://forum.example/user/4711/posts": ("forum.example/user/4711/", BLOCK),
+        "http://forum.example/user/4711": (None, ALLOW),
+        "http://other.example/": (None, ALLOW),
+    }
+    given = pages(spark, [(number, url, None) for number, url in enumerate(expected)])
+    judged = judge_urls(given, rules.union(sites).union(users)).orderBy("page_id").collect()
+    assert [(row.rule, row.verdict) for row in judged] == list(expected.values())
