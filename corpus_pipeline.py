@@ -8,11 +8,16 @@ and of rows that share an id the one with the greatest text stays, until the mix
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm import exact_dedup, mixing, near_dedup, queries, toxicity
-from rowtide.session import materialize
+from rowtide.llm.stages import StageResults
+from rowtide.session import build_session, work_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +57,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored before the next starts."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is stored before the next starts.
+
+    Results go to `output`, by default a fresh folder in the shared one. A run that is given the
+    `output` of an earlier one continues after the stages which that one finished, so take a new
+    folder once the documents or the settings have changed.
+    """
+    results = StageResults(spark, output or work_folder(spark, "corpus"), sf_dir)
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = results.obtain(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn documents into training sequences, or continue an interrupted run."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    args = parser.parse_args(arguments)
+    sequences = run(build_session("corpus-pipeline"), args.data_dir, args.output)
+    sequences.groupBy("length").count().orderBy("length").show()
+
+
+if __name__ == "__main__":
+    main()
