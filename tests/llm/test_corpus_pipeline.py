@@ -45,3 +45,18 @@ def test_odd_rows_pass_all_stages(spark, sample_dir):
 
 def test_no_documents_pass_all_stages(spark, sample_dir):
     assert all(result.isEmpty() for result in staged(spark, documents(spark, []), sample_dir))
+
+
+def test_the_command_continues_after_the_last_finished_stage(
+    spark, sample_dir, tmp_path, monkeypatch, capsys
+):
+    def fail(*_arguments):
+        raise RuntimeError("this stage was run")
+
+    *_, (mixing, mix), (packing, pack) = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(mixing, mix), (packing, fail)])
+    with pytest.raises(RuntimeError, match="this stage was run"):
+        corpus_pipeline.main([sample_dir, str(tmp_path)])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(mixing, fail), (packing, pack)])
+    corpus_pipeline.main([sample_dir, str(tmp_path)])
+    assert " 256|" in capsys.readouterr().out
