@@ -19,6 +19,7 @@ from rowtide.session import materialize, shuffle_tasks
 MAX_DOCS_PER_RANGE = 1_000_000
 
 _SPACE = r"\x20\x09-\x0D"
+_WORD = f"[^{_SPACE}]++"
 
 
 def named_weights(weights: Mapping[str, float], default: float = 0.0) -> Column:
@@ -42,17 +43,17 @@ def plan_mix(
     with `source` and `source_size`. No source gives more than `max_epochs` times its size; what it
     cannot give is divided among the others. A weight that is null or not positive gives nothing.
 
-    Returns `doc_id`, `size`, `source_size`, `target`, `taken` (repeats counted) and `source`.
+    Returns `doc_id`, `size`, `source_size`, `target`, `taken` (repeats counted), `source` and `seed`.
     A source's `taken` add up to its rounded target, whatever the layout of the input. Rows without
     a source form one source, and a null text has no words. Rows without an id are left out, and of
     rows that share an id the one with the greatest text counts.
     """
-    words = F.regexp_count(F.col("text").cast("string"), F.lit(f"[^{_SPACE}]+"))
+    words = F.regexp_count(F.col("text").cast("string"), F.lit(_WORD))
     sized = one_row_per_id(docs).select(
         "doc_id",
         F.col("source").cast("string"),
         F.coalesce(words, F.lit(0)).cast("bigint").alias("size"),
-        F.xxhash64(F.lit(seed), F.col("doc_id").cast("bigint")).alias("draw"),
+        _draw(F.lit(seed)).alias("draw"),
     )
     sized = materialize(sized, "sizes")
     targets = materialize(_targets(sized, weight, share, max_epochs), "targets")
@@ -64,24 +65,50 @@ def plan_mix(
     epochs = F.call_function("div", budget, F.greatest(source_size, F.lit(1)))
     left = budget - epochs * source_size - F.col("before")
     taken = epochs * size + F.least(size, F.greatest(left, F.lit(0)))
-    return placed.select("doc_id", size, source_size, "target", taken.alias("taken"), "source")
+    planned = placed.withColumns({"taken": taken, "seed": F.lit(seed)})
+    return planned.select("doc_id", size, source_size, "target", "taken", "source", "seed")
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of the mix, with the columns of `docs` and the sources interleaved.
+    """The rows of the mix, with the columns of `docs`, given the whole plan for these documents.
 
     A document appears, under its own id, once for each epoch that takes it. The one at a source's
     cut ends after its last taken word. Documents without words are in no mix.
+
+    The plan is reduced to one cut per source, and each document compares its own draw with that.
+    Texts therefore stay where they are read, unless the sources are too many to broadcast.
     """
-    rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    wanted = plan.where(F.col("taken") > 0).select("doc_id", "size", "taken")
-    starts = F.sequence(F.lit(0), F.col("taken") - 1, F.col("size"))
-    epochs = rows.join(wanted, "doc_id").withColumn("start", F.explode(starts))
-    n_words = F.col("taken") - F.col("start")
-    first_words = F.format_string(f"^(?:[{_SPACE}]*+[^{_SPACE}]++){{%d}}+", n_words)
-    text = F.col("row.text")
-    cut = F.when(n_words < F.col("size"), F.regexp_substr(text, first_words)).otherwise(text)
-    return epochs.select(F.col("row").withField("text", cut).alias("row")).select("row.*")
+    text, source = F.col("row.text"), F.col("source").cast("string")
+    rows = one_row_per_id(docs).select("doc_id", source, F.struct("*").alias("row"))
+    placed = lookup(rows.where(text.rlike(_WORD)), materialize(_cuts(plan), "cuts"), ["source"])
+    place, epoch, last_epoch = _place(), F.col("epoch"), F.col("last_epoch")
+    epochs = placed.withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
+    taken = epochs.where((epoch < last_epoch) | (place <= F.col("place")))
+    is_cut = (epoch == last_epoch) & (place == F.col("place")) & (F.col("n_words") > 0)
+    first_words = F.format_string(f"^(?:[{_SPACE}]*+{_WORD}){{%d}}+", "n_words")
+    cut = F.when(is_cut, F.regexp_substr(text, first_words)).otherwise(text)
+    return taken.select(F.col("row").withField("text", cut).alias("row")).select("row.*")
+
+
+def _draw(seed: Column) -> Column:
+    return F.xxhash64(seed, F.col("doc_id").cast("bigint"))
+
+
+def _place() -> Column:
+    """What orders a source's documents within an epoch."""
+    return F.struct(_draw(F.col("seed")).alias("draw"), "doc_id")
+
+
+def _cuts(plan: DataFrame) -> DataFrame:
+    """Where the reading of each source ends. `n_words` is 0 if its last document is whole."""
+    size, taken = F.col("size"), F.col("taken")
+    end = F.struct(
+        F.call_function("div", taken - 1, size).alias("last_epoch"),
+        _place().alias("place"),
+        (taken % size).alias("n_words"),
+    )
+    ends = plan.where(taken > 0).groupBy("source", "seed").agg(F.max(end).alias("end"))
+    return ends.select("source", "seed", "end.*")
 
 
 def _with_words_before(sized: DataFrame, docs_per_range: int) -> DataFrame:

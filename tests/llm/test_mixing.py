@@ -75,3 +75,16 @@ def test_the_mix_holds_exactly_the_planned_words_of_odd_rows(spark):
     assert mixed.columns == docs.columns
     assert {doc_id: words[doc_id] for doc_id in ODD_TEXTS} == dict(rows_of(plan, "doc_id", "taken"))
     assert 60_000 < words[2**62] < 120_000
+
+
+@pytest.mark.parametrize("share, max_epochs, seed", [(0.2, 1, 0), (1.5, 2, 7), (9, 3.5, 2**40)])
+def test_the_mix_follows_its_plan_without_shuffling_texts(skewed, share, max_epochs, seed):
+    weights = named_weights({"hot": 3, "a": 0}, default=1)
+    plan = plan_mix(skewed, weights, share=share, max_epochs=max_epochs, seed=seed)
+    mixed = apply_mix(skewed, plan)
+    words = Counter()
+    for row in mixed.collect():
+        words[row.doc_id] += len(row.text.split())
+    assert dict(words) == dict(rows_of(plan.where("taken > 0"), "doc_id", "taken"))
+    physical = mixed._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in physical and "hashpartitioning" not in physical
