@@ -136,7 +136,9 @@ def _confirm(candidates: DataFrame, texts: DataFrame, similarity: Similarity) ->
         ]
         return batch.select(["doc_id", "other_id"]).filter(similar).columns
 
-    return map_slices(paired, compute, "doc_id bigint, other_id bigint")
+    # A task that went on to contract the links would need a second Python worker, and executors
+    # keep their workers, with all their memory, for the rest of the application.
+    return materialize(map_slices(paired, compute, "doc_id bigint, other_id bigint"), "links")
 
 
 def _settle(
