@@ -1,8 +1,8 @@
 """Preparing training data for language models: filtering, de-duplication, mixing and encoding.
 
 Operators read only the columns that they name, so other columns never clash with their results.
-A null text counts as empty, and bytes that are not UTF-8 are compared, scored and encoded as U+FFFD.
-An empty table gives an empty result with the usual columns.
+A null text counts as empty, and bytes that are not UTF-8 are compared, scored and encoded as
+U+FFFD. An empty table gives an empty result with the usual columns.
 
 Intermediate tables go to the shared folder (`spark.checkpoint.dir`), so losing an executor costs
 only its running tasks.
