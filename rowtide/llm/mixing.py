@@ -43,7 +43,7 @@ def plan_mix(
     with `source` and `source_size`. No source gives more than `max_epochs` times its size; what it
     cannot give is divided among the others. A weight that is null or not positive gives nothing.
 
-    Returns `doc_id`, `size`, `source_size`, `target`, `taken` (repeats counted), `source` and `seed`.
+    Returns `doc_id`, `size`, `source_size`, `target`, `taken` (with repeats), `source` and `seed`.
     A source's `taken` add up to its rounded target, whatever the layout of the input. Rows without
     a source form one source, and a null text has no words. Rows without an id are left out, and of
     rows that share an id the one with the greatest text counts.
