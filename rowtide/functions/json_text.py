@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import secrets
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -65,6 +65,19 @@ def _any_spelling(name: str) -> str:
     return "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in name)
 
 
+def _may_hold_number(text: Column, names: Sequence[str]) -> Column:
+    """False only if no member with one of the names has a number for its value.
+
+    This looks back from the few colons that a number follows, which is far cheaper than trying
+    every spelling of every name at every quote. Where a name may be escaped, or is set off from
+    its colon, the answer is true.
+    """
+    named = "|".join(f'(?<="{re.escape(name)}":)' for name in names)
+    codes = "|".join(sorted({f"{ord(letter):04x}" for name in names for letter in name}))
+    escaped = text.contains(r"\u") & text.rlike(rf"\\u(?i:{codes})")
+    return text.rlike(rf":(?={_SPACE}[-0-9])(?:{named}|(?<=[ \t\r\n]:))") | escaped
+
+
 def _with_quoted_numbers(text: Column, schema: StructType) -> Column:
     """Quote the bare numbers in text members, which the parser would respell: 19.90 as 19.9."""
     typed = {member.name for member in _members(schema) if member.dataType != StringType()}
@@ -72,7 +85,8 @@ def _with_quoted_numbers(text: Column, schema: StructType) -> Column:
     if not names:
         return text
     member = f'"(?:{"|".join(map(_any_spelling, names))})"{_SPACE}:{_SPACE}'
-    return F.regexp_replace(text, f"({member})({_NUMBER})(?={_SPACE}[,}}])", '$1"$2"')
+    quoted = F.regexp_replace(text, f"({member})({_NUMBER})(?={_SPACE}[,}}])", '$1"$2"')
+    return F.when(_may_hold_number(text, names), quoted).otherwise(text)
 
 
 def is_json_object(text: Column) -> Column:
@@ -85,13 +99,13 @@ def json_string_content(text: Column) -> Column:
     return _sole_value(text, '"')
 
 
-def parse_object(text: Column, schema: StructType) -> Column:
+def parse_object(text: Column, schema: StructType, keep_spelling: bool = True) -> Column:
     """Parse text against a schema into a struct of `is_object`, `flawless` and `fields`.
 
     `is_object` tells whether the text is exactly one JSON object; only then do the `fields` count.
     A mistyped field is null there, the others survive, and the object is not `flawless`. Only
     flawed text is parsed a second time, to tell a wrong type from broken syntax. A number in a
-    text field keeps its spelling.
+    text field keeps its spelling; without `keep_spelling`, the search for such numbers is saved.
     """
     frame = _Frame()
 
@@ -103,7 +117,7 @@ def parse_object(text: Column, schema: StructType) -> Column:
         )
 
     marked = StructType([*schema, StructField(frame.end, BooleanType())])
-    return frame.read(_with_quoted_numbers(text, schema), marked, assess)
+    return frame.read(_with_quoted_numbers(text, schema) if keep_spelling else text, marked, assess)
 
 
 def to_compact_json(value: Column) -> Column:

@@ -24,7 +24,7 @@ AFTER = ("after",)
 BOTH_IMAGES = ("before", "after")
 
 
-def parse_payload(records: DataFrame, payload: StructType) -> DataFrame:
+def parse_payload(records: DataFrame, payload: StructType, keep_spelling: bool = True) -> DataFrame:
     """Read the given members of each message's payload. Bytes that are not UTF-8 read as U+FFFD.
 
     Adds `is_utf8` (null for a tombstone), `is_object` (the value is one complete JSON object),
@@ -32,7 +32,7 @@ def parse_payload(records: DataFrame, payload: StructType) -> DataFrame:
     an object with a payload object.
     """
     text = F.expr("if(is_utf8, string(msg_value), make_valid_utf8(string(msg_value)))")
-    message = parse_object(text, StructType().add("payload", payload))
+    message = parse_object(text, StructType().add("payload", payload), keep_spelling)
     # Spark copies an expression into every filter on its result, but never through a generator.
     return (
         records.selectExpr("*", "is_valid_utf8(string(msg_value)) AS is_utf8")
@@ -71,7 +71,11 @@ def _verdict_sql(spec: TableSpec) -> str:
 
 
 def decode(
-    records: DataFrame, spec: TableSpec, images: Collection[str] = (), with_origin: bool = False
+    records: DataFrame,
+    spec: TableSpec,
+    images: Collection[str] = (),
+    with_origin: bool = False,
+    keep_spelling: bool = True,
 ) -> DataFrame:
     """Add `op`, `lsn`, `commit_ms`, `before`, `after` and a `verdict` to every record.
 
@@ -79,6 +83,7 @@ def decode(
     and unknown fields are ignored. The verdict is `sound`, `tombstone` or the first fault found.
     Text fields are read only for the `images` named, which saves work where they are not needed.
     `with_origin` adds the transaction's `tx_id`, and `in_snapshot` for the rows of a first dump.
+    Without `keep_spelling`, decoding is faster, but a bare 19.90 in a text field reads as "19.9".
     """
     source, origin = StructType().add("lsn", LongType()).add("ts_ms", LongType()), []
     if with_origin:
@@ -92,7 +97,7 @@ def decode(
         .add("before", _image_schema(spec, "before" in images))
         .add("after", _image_schema(spec, "after" in images))
     )
-    members = parse_payload(records, payload).selectExpr(
+    members = parse_payload(records, payload, keep_spelling).selectExpr(
         "*",
         "payload.op",
         "payload.source.lsn",
@@ -157,7 +162,10 @@ def _typed_row(image: str, spec: TableSpec) -> Column:
 def sound_changes(records: DataFrame, spec: TableSpec, images: Collection[str] = ()) -> DataFrame:
     """A table's sound records as typed changes, with their record columns kept."""
     rows = [_typed_row(image, spec).alias(f"{image}_row") for image in images]
-    sound = decode(of_topic(records, spec.topic), spec, images).where(is_sound())
+    # A sound change's op is a letter, so only images and keys can hold a number in place of text.
+    has_text = bool(images) or any(wire_type(f.data_type) == StringType() for f in spec.key_fields)
+    decoded = decode(of_topic(records, spec.topic), spec, images, keep_spelling=has_text)
+    sound = decoded.where(is_sound())
     return sound.select(*records.columns, *key_columns(spec), "lsn", "op", commit_time(), *rows)
 
 

@@ -45,6 +45,8 @@ def apply_default_settings(spark: SparkSession) -> None:
     defaults = {
         # Change messages compress tenfold and are costly to parse, so a megabyte is worth a task.
         "spark.sql.files.openCostInBytes": 512 * 1024,
+        # For the same reason, a task reads little, so that it can sort its rows in memory.
+        "spark.sql.files.maxPartitionBytes": 16 * 1024 * 1024,
         # Listing a table would otherwise start one task for each of its files or folders.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_tasks(spark),
         # A task that splits a log into a few folders need not sort the messages first.

@@ -12,9 +12,9 @@ from pyspark.sql.types import BooleanType, DateType, DecimalType, IntegerType, S
 
 from rowtide.operators import dead_letters
 from rowtide.operators.capture import diff_snapshots, initial_log
-from rowtide.operators.envelope import AFTER, decode, row_versions
+from rowtide.operators.envelope import AFTER, decode, row_versions, sound_changes
 from rowtide.operators.log_audit import field_inventory, offset_gaps
-from rowtide.operators.log_cleanup import last_per_message_key
+from rowtide.operators.log_cleanup import first_deliveries, last_per_message_key
 from rowtide.operators.state import replica_from_log
 from rowtide.shop import ORDERS
 from rowtide.sources.change_log import of_topic
@@ -112,6 +112,36 @@ def test_a_number_in_a_text_field_keeps_its_spelling(spark, name):
     ]
 
 
+@pytest.mark.parametrize(
+    "name", ['"price":', '"price":\t\r\n ', '"price" :', '"\\u0070rice":', '"product_\\u006Eame":']
+)
+def test_a_bare_number_is_noticed_however_its_name_is_written(spark, name):
+    value = envelope(note="#").replace(b'"note": "#"', f"{name}-19.90".encode())
+    found = decode(log_of(spark, [value]), ORDERS, AFTER)
+    assert rows_of(found.selectExpr("coalesce(after.price, after.product_name)")) == [("-19.90",)]
+
+
+def test_messages_without_numbers_in_text_fields_are_not_rewritten(spark, monkeypatch):
+    monkeypatch.setattr(F, "regexp_replace", lambda *_: F.raise_error("rewritten").cast("string"))
+    log = log_of(spark, [envelope(customer_name="Zoë", price="19.90", quantity=2, status=None)])
+    found = rows_of(decode(log, ORDERS, AFTER), "verdict", "after.customer_name", "after.price")
+    assert found == [("sound", "Zoë", "19.90")]
+
+
+def test_first_deliveries_are_found_without_searching_the_messages(spark):
+    values = [envelope("u"), envelope("c", price=19.9), envelope(op=1.5), envelope("d", key=2)]
+    firsts = first_deliveries(log_of(spark, values), ORDERS)
+    assert not re.search("regexp_replace|RLIKE", final_plan(firsts))
+    found = rows_of(firsts, "id", "op", "deliveries", "msg_value")
+    assert found == [(1, "u", 2, values[0]), (2, "d", 1, values[3])]
+
+
+def test_sound_changes_keep_the_spelling_of_text_keys_and_images(spark):
+    log = log_of(spark, [envelope(site="#", shelf=1, status="#").replace(b'"#"', b"1.50")])
+    assert rows_of(sound_changes(log, STOCK.on_topic(ORDERS.topic)), "site") == [("1.50",)]
+    assert rows_of(sound_changes(log, ORDERS, AFTER), "after_row.status") == [("1.50",)]
+
+
 def test_no_message_can_imitate_the_end_of_the_parsers_frame(spark):
     earlier_plan = final_plan(decode(log_of(spark, [envelope()]), ORDERS))
     marks = {"_frame_end", *re.findall(r'\{"(_\w+)":true\}', earlier_plan)}

@@ -85,3 +85,12 @@ def test_default_settings_yield_to_the_callers(spark):
     apply_default_settings(session)
     assert session.conf.get("spark.sql.files.openCostInBytes") == "123"
     assert "RocksDB" in session.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_a_long_log_is_read_in_small_shares_even_by_a_single_core(spark, tmp_path):
+    # The values are made-up filler: 40 MB that do not repeat.
+    filler = spark.range(0, 40_000, 1, 1).selectExpr("binary(lpad(id, 1000, '0')) AS msg_value")
+    filler.write.parquet(str(tmp_path / "change_log.parquet"), compression="none")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    assert read_table(session, str(tmp_path), "change_log").rdd.getNumPartitions() == 3
