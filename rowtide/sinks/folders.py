@@ -13,6 +13,9 @@ from rowtide.sinks.files import Folder
 # A file per partition takes longer to create than to fill, so even little data is worth many tasks.
 _SMALLEST_TASK = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
 
+# One task must read all of a row group. At Parquet's default size that is a whole compacted file.
+_ROW_GROUP_BYTES = ("parquet.block.size", 8 * 1024 * 1024)
+
 
 def by_partition(rows: DataFrame, column: str) -> DataFrame:
     """Arrange rows for a partitioned write: few files per value, yet many tasks for a huge one."""
@@ -22,12 +25,12 @@ def by_partition(rows: DataFrame, column: str) -> DataFrame:
 def save(
     rows: DataFrame, path: str, partition_by: str | None, file_format: str = "parquet"
 ) -> None:
-    """Write rows to a new folder."""
+    """Write rows to a new folder. Several tasks can share the reading of a large file."""
     with ExitStack() as settings:
         settings.enter_context(setting(rows.sparkSession, *TIMESTAMP_ENCODING))
         if partition_by:
             settings.enter_context(setting(rows.sparkSession, *_SMALLEST_TASK))
-        rows.write.save(path, file_format, partitionBy=partition_by)
+        rows.write.option(*_ROW_GROUP_BYTES).save(path, file_format, partitionBy=partition_by)
 
 
 def write_folder(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from rowtide.operators.constraints import load_requests
 from rowtide.operators.merge import KEY_RANGES, delete_keys, merge_changes, near_keys, upsert
 from rowtide.operators.retention import reclaimable_files
 from rowtide.operators.state import current_state
+from rowtide.session import setting
 from rowtide.shop import ORDER_KEY, ORDERS
 from rowtide.sinks.delta import DeltaLake
 from rowtide.sinks.lake import Lake
@@ -169,6 +170,17 @@ def test_compacted_files_keep_disjoint_id_ranges(spark, lake, monkeypatch, files
     assert lake.read().count() == 80_000
 
 
+def test_a_compacted_file_is_served_by_several_tasks(spark, lake):
+    lake.land(spark.range(0, 3_000_000, 1, 8).selectExpr("id", "xxhash64(id) AS lsn"))
+    served = ServingTable.in_new_database(lake, "orders")
+    served.register()
+    assert (lake.compact(), len(files_of(lake))) == (8, 1)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "4m"):
+        per_task = spark.table(served.sql_name).groupBy(F.spark_partition_id()).count()
+        shares = [n_rows for (n_rows,) in rows_of(per_task, "count")]
+    assert sum(shares) == 3_000_000 and max(shares) < 1_000_000
+
+
 def test_bookkeeping_follows_the_live_files_however_many_were_replaced(spark, lake):
     def bookkeeping():
         view = spark.sql(f"SHOW CREATE TABLE {served.sql_name}").first()[0]
