@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.session import shuffle_tasks, work_folder
+from rowtide.session import setting, shuffle_tasks, work_folder
 from rowtide.sinks.files import Folder
+from rowtide.sinks.folders import save
 
 BATCH_BYTES_PER_TASK = 256 * 1024 * 1024
 
 _PART = "delivery"
 
+# A task that has opened this many files sorts the rest of its rows. Each file buffers a row group.
+_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "16")
+
 
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
@@ -46,7 +50,8 @@ class Replay:
         spark = rows.sparkSession
         path = work_folder(spark, "replay")
         part = sum((F.when(position >= bound, 1).otherwise(0) for bound in bounds), F.lit(1))
-        rows.withColumn(_PART, part).write.parquet(f"{path}/staged", partitionBy=_PART)
+        with setting(spark, *_OPEN_FILES):
+            save(rows.withColumn(_PART, part), f"{path}/staged", _PART)
         Folder(spark, f"{path}/inbox").create()
         self._folder = Folder(spark, path)
         self.parts = len(bounds) + 1

@@ -9,12 +9,13 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from rowtide.functions.identifiers import UUID7_PATTERN
 from rowtide.functions.text import Template
 from rowtide.operators.commission import rate_card
 from rowtide.operators.compaction import compact
-from rowtide.session import setting
+from rowtide.session import setting, work_folder
 from rowtide.shop import NEW_ORDER_MESSAGE, ORDER_KEY, ORDERS
 from rowtide.sinks.lake import Lake
 from rowtide.sinks.texts import TextOutbox
@@ -378,3 +379,17 @@ def test_alerts_are_raised_by_the_clock_and_withdrawn_by_a_late_payment(spark, c
     in_time, too_late = change(1, 20, "d", minute=DAY), change(2, 31, "d", minute=DAY + 1)
     assert alerts_after(in_time, too_late) == [2]
     assert alerts_after(change(1, 1, "c"), change(2, 2, "c")) == [2]
+
+
+def test_a_delivery_that_one_task_staged_is_read_by_several(spark):
+    def count_per_task(rows, _number):
+        shares.extend(n for (n,) in rows_of(rows.groupBy("task").count(), "count"))
+
+    log = spark.range(0, 3_000_000, 1, 1).selectExpr("id", "xxhash64(id) AS lsn")
+    replay, shares = Replay(log, F.col("id"), [2_900_000]), []
+    replay.deliver()
+    tasks = replay.stream.select(F.spark_partition_id().alias("task"))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "4m"):
+        consumer = Consumer(work_folder(spark, "checkpoint"))
+        consumer.drain(tasks.writeStream.foreachBatch(count_per_task))
+    assert sum(shares) == 2_900_000 and max(shares) < 1_000_000
