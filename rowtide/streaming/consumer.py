@@ -21,6 +21,9 @@ BATCHES_PER_COMPACTION = 100
 
 _STREAM_ID_PROPERTY = "sql.streaming.queryId"
 
+# The steps of a stream's plan that are known to keep no state and to report no metrics.
+_PLAIN_STEPS = {"StreamingRelation", "StreamingRelationV2", "Project", "Filter", "Generate"}
+
 
 @dataclass(frozen=True)
 class Consumer:
@@ -81,8 +84,9 @@ def table_writer(
 ) -> DataStreamWriter:
     """Have `apply` bring `tables` up to date with each batch, and publish its receipt in them.
 
-    A batch that all tables hold is skipped. As their only writer, the stream also merges their
-    small files from time to time, unless `batches_per_compaction` is `None`.
+    A batch that all tables hold is skipped, and is not even read unless the stream may keep state
+    or report metrics. As their only writer, the stream also merges their small files from time to
+    time, unless `batches_per_compaction` is `None`.
     """
 
     def run_batch(rows: DataFrame, number: int) -> None:
@@ -90,14 +94,25 @@ def table_writer(
         batch = Batch(spark.sparkContext.getLocalProperty(_STREAM_ID_PROPERTY), number)
         # Stateful streams turn adaptive execution off; the batch jobs in here need it for skew.
         with setting(spark, "spark.sql.adaptive.enabled", "true"):
-            if all(map(batch.is_in, tables)):
-                # Reading the batch is what lets the stream's own state catch up.
-                rows.write.format("noop").mode("append").save()
-            else:
+            if not all(map(batch.is_in, tables)):
                 apply(rows, batch)
+            elif not _plan_steps(stream) <= _PLAIN_STEPS:
+                # Reading the batch is what lets the stream's own state and metrics catch up.
+                rows.write.format("noop").mode("append").save()
         if batches_per_compaction and (number + 1) % batches_per_compaction == 0:
             for table in tables:
                 compact(table)
 
     apply_default_settings(stream.sparkSession)
     return stream.writeStream.foreachBatch(run_batch)
+
+
+def _plan_steps(stream: DataFrame) -> set[str]:
+    """The kinds of step in a stream's logical plan."""
+    kinds, waiting = set(), [stream._jdf.queryExecution().analyzed()]
+    while waiting:
+        step = waiting.pop()
+        kinds.add(step.nodeName())
+        inputs = step.children()
+        waiting.extend(inputs.apply(n) for n in range(inputs.size()))
+    return kinds

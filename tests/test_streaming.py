@@ -28,7 +28,7 @@ from rowtide.streaming.alerts import UnpaidOrderWatch
 from rowtide.streaming.consumer import Consumer, table_writer
 from rowtide.streaming.digests import live_digests
 from rowtide.streaming.fan_out import FanOut
-from rowtide.streaming.ingest import lake_ingest
+from rowtide.streaming.ingest import READ_METRICS, WRITE_METRICS, lake_ingest
 from rowtide.streaming.memory import RangedTable
 from rowtide.streaming.notifier import Notifier
 from rowtide.streaming.publisher import publisher
@@ -56,7 +56,7 @@ class Feed:
         self.consumer.drain(writer)
 
     def crash_after(self, writer, rows, table):
-        """Fail a batch right after it was published in `table`, and then run it again."""
+        """Fail a batch right after it was published in `table`; return its rerun's progress."""
         publish = table.publish
 
         def publish_and_fail(*arguments):
@@ -66,7 +66,9 @@ class Feed:
         with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(table, "publish", publish_and_fail)
             self.run(writer, rows)
-        self.consumer.drain(writer)
+        rerun = self.consumer.start(writer, interval=None)
+        rerun.awaitTermination()
+        return rerun.recentProgress[0]
 
 
 @pytest.fixture
@@ -251,6 +253,39 @@ def test_a_crash_between_quarantine_and_outbox_repeats_neither(spark, log):
     assert body == "Khách hàng Bảo đã mua sản phẩm None với giá 12,50 vào lúc 1970-01-01 00:00:00"
 
 
+def test_a_batch_that_the_notifier_has_stored_is_not_read_again(spark, log):
+    texts = TextOutbox(spark, f"{log.output}/texts")
+    notifier = Notifier(log.stream, ORDERS, Template("{customer_name}", "?"), log.output, texts)
+    orders = [envelope(customer_name=name) for name in (None, "", "twice", "twice")]
+    # The damaged messages are made up for the test.
+    records = log_of(spark, [*orders, envelope(key=None), None, b"", b"\xff"])
+    rerun = log.crash_after(notifier.writer(), records, notifier.outbox)
+    log.run(notifier.writer(), log_of(spark, []))
+    log.run(notifier.writer(), log_of(spark, [envelope(customer_name="later")], 8))
+
+    bodies = [("",), ("?",), ("later",), ("twice",), ("twice",)]
+    assert rows_of(texts.read()) == rows_of(notifier.outbox.read(), "body") == bodies
+    reasons = [("bad_json",), ("bad_utf8",), ("no_key",)]
+    assert rows_of(notifier.quarantine.read(), "reason") == reasons
+    assert (rerun.batchId, rerun.numInputRows) == (0, 0)
+
+
+def test_a_stored_batch_still_reaches_state_ahead_of_the_notifier(spark, log):
+    records = log.stream.dropDuplicates(["log_offset"])
+    notifier = Notifier(records, ORDERS, NEW_ORDER_MESSAGE, log.output)
+    log.crash_after(notifier.writer(), log_of(spark, [envelope()]), notifier.outbox)
+    log.run(notifier.writer(), log_of(spark, [envelope(), envelope(key=2)]))
+    assert rows_of(notifier.outbox.read(), "id") == [(1,), (2,)]
+
+
+def test_a_batch_that_landed_just_before_a_crash_still_reports_its_counts(spark, log):
+    lake = Lake(spark, log.output)
+    writer = lake_ingest(log.stream, ORDERS, lake)
+    rerun = log.crash_after(writer, log_of(spark, [envelope(), None]), lake._landings)
+    assert rerun.observedMetrics[READ_METRICS].records_read == 2
+    assert rerun.observedMetrics[WRITE_METRICS].rows_written == 1
+
+
 def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, log, tmp_path):
     table = VersionedTable(spark, log.output)
     writer = table_writer(
