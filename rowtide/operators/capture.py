Measure each published batch in one pass

Symptom: publish_changes_to_topic went over each batch's cached events up to eight times; four of those passes only counted or summed them.
Evidence: On 749,286 changes it ran 58 stages with 23 cache scans. Possible repeats, the record count, the row count for slicing and the growth of the seen keys each had their own aggregate.
Fix: once_per_event takes all four in one aggregate and hands the values to the publisher, the slicing and the table of seen keys. Only a batch with possible repeats is measured again, after they are removed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 960 -> 1037 s, shuffle 1.51 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 12.83 -> 8.80 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 3444 -> 3626 s, shuffle 8.71 -> 8.71 GB, spill 0.00 -> 0.00 GB, read 76.49 -> 52.49 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 952 -> 979 s, shuffle 1.51 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 12.83 -> 8.80 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -95,19 +95,24 @@ def records_per_event() -> Column:
 
 
 def ordered_records(
-    events: DataFrame, spec: TableSpec, first_offset: int = 0, spread_like: DataFrame | None = None
+    events: DataFrame,
+    spec: TableSpec,
+    first_offset: int = 0,
+    spread_like: DataFrame | None = None,
+    n_events: int | None = None,
 ) -> DataFrame:
     """Distinct events as the records of a one-partition log, by `lsn` and then by key.
 
     Offsets have no gaps. They are a running total over slices of the log, so no task sees all of
     it. `spread_like` is a frame with about the same rows that is cheaper to find the slices in.
+    Giving `n_events`, if it is known, saves counting them.
     """
     place = {}
     for key in spec.key_fields:
         is_number = isinstance(key.data_type, IntegralType)
         place[f"_by_{key.name}"] = F.col(key.name) if is_number else F.xxhash64(key.name)
     probed = events if spread_like is None else spread_like
-    window = SlicedWindow.fit(probed.withColumns(place), [], ["lsn", *place])
+    window = SlicedWindow.fit(probed.withColumns(place), [], ["lsn", *place], n_rows=n_events)
     numbered = window.scan(events.withColumns(place), n_before=sum_before(records_per_event()))
     known = {"tx_id": "txId", "in_snapshot": "snapshot"}
     origin = [F.col(name).alias(member) for name, member in known.items() if name in events.columns]

@@ -128,15 +128,18 @@ class SlicedWindow:
         keys: Sequence[str],
         order: Sequence[str],
         slice_rows: int | None = None,
+        n_rows: int | None = None,
     ) -> SlicedWindow:
         """Find cuts that leave about `slice_rows` rows in a slice, as a range partitioner would.
 
-        This reads the key and order columns twice, so pass the cheapest frame that is spread like
-        the rows to scan. By default a slice is a fraction of one shuffle task's fair share, and
-        there are about `MAX_SLICES` cuts at most, however large the table is.
+        This reads the key and order columns twice, or once if `n_rows` is given, so pass the
+        cheapest frame that is spread like the rows to scan. By default a slice is a fraction of one
+        shuffle task's fair share, and there are about `MAX_SLICES` cuts at most, however large the
+        table is.
         """
         uncut = cls(keys, order)
-        n_rows = rows.count()
+        if n_rows is None:
+            n_rows = rows.count()
         if slice_rows is None:
             slices = min(MAX_SLICES, SLICES_PER_TASK * shuffle_tasks(rows.sparkSession))
             slice_rows = max(MIN_SLICE_ROWS, n_rows // slices)

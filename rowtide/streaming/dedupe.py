@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -29,18 +29,27 @@ def once_per_event(
     changes: DataFrame,
     keys: Sequence[str],
     table: VersionedTable,
-    apply: Callable[[DataFrame, Batch], None],
+    apply: Callable[..., None],
     horizon: str | None = None,
+    totals: Sequence[Column] = (),
 ) -> DataStreamWriter:
     """Have `apply` bring `table` up to date with the events of each batch that are new.
 
+    `apply` gets those events, the `Batch`, and the value of each aggregate in `totals` over the
+    events. Asking for them here lets them share the pass that looks for repeats.
+
     Where the source guarantees a greatest delay, give it as `horizon`, such as "7 days". A
     watermark then bounds what is remembered, and an event that arrives later still is dropped.
     """
     event = [*keys, "lsn"]
+
+    def apply_to_all(rows: DataFrame, batch: Batch) -> None:
+        values = rows.agg(*totals).first() if totals else ()
+        apply(rows, batch, *values)
+
     if horizon is not None:
         recent = changes.withWatermark("commit_time", horizon)
-        return table_writer(recent.dropDuplicatesWithinWatermark(event), [table], apply)
+        return table_writer(recent.dropDuplicatesWithinWatermark(event), [table], apply_to_all)
 
     seen = RangedTable(changes.sparkSession, f"{table.path}/seen", "lsn")
 
@@ -49,16 +58,20 @@ def once_per_event(
             return
         with ExitStack() as caches:
             new = caches.enter_context(cached(distinct_events(rows, keys)))
-            suspects = new.where(F.col("lsn") <= F.lit(seen.highest())).select(*event)
-            if n_suspects := suspects.count():
+            is_suspect = F.col("lsn") <= F.lit(seen.highest())
+            measures = [seen.growth(), *totals]
+            n_suspects, growth, *values = new.agg(F.count_if(is_suspect), *measures).first()
+            if n_suspects:
+                suspects = new.where(is_suspect).select(*event)
                 known = seen.around(suspects)
                 suspects = F.broadcast(suspects) if n_suspects <= BROADCAST_KEYS else suspects
                 repeats = known.join(suspects, event, "left_semi")
                 new = caches.enter_context(cached(new.join(repeats, event, "left_anti")))
+                growth, *values = new.agg(*measures).first()
             if not batch.is_in(table):
-                apply(new, batch)
+                apply(new, batch, *values)
             # The keys are stored last: after a crash in between, the events must still be new.
-            seen.add(new.select(*event), batch.receipt)
+            seen.add(new.select(*event), batch.receipt, growth)
 
     return table_writer(changes, [table, seen], apply_to_new)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators.ordered import count_up_to
@@ -29,11 +29,15 @@ class RangedTable(VersionedTable):
         """The greatest value stored."""
         return self.version().notes.get("highest")
 
-    def add(self, rows: DataFrame, notes: Notes) -> None:
-        """Store rows in their buckets."""
+    def growth(self) -> Column:
+        """Aggregate over rows to add: the new greatest value, and how many join the last bucket."""
+        highest = F.greatest(F.max(self._value), F.lit(self.highest()))
+        return F.struct(highest, F.count_if(self._value >= self._starts()[-1]))
+
+    def add(self, rows: DataFrame, notes: Notes, growth: Row | None = None) -> None:
+        """Store rows in their buckets. Giving their `growth`, if it is known, saves a pass."""
         known, starts = self.version().notes, self._starts()
-        highest = F.greatest(F.max(self._value), F.lit(known.get("highest")))
-        highest, n_added = rows.agg(highest, F.count_if(self._value >= starts[-1])).first()
+        highest, n_added = growth or rows.agg(self.growth()).first()[0]
         state = {"highest": highest, "open_rows": known.get("open_rows", 0) + n_added}
         if state["open_rows"] >= ROWS_PER_BUCKET and highest < _GREATEST:
             state |= {"bucket_starts": [*starts, highest + 1], "open_rows": 0}

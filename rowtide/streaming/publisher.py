@@ -23,10 +23,11 @@ def publisher(
     Offsets go on without a gap from batch to batch and from run to run.
     """
 
-    def send(events: DataFrame, batch: Batch) -> None:
+    def send(events: DataFrame, batch: Batch, n_events: int, n_records: int | None) -> None:
         first = topic.journal.version().notes.get(_NEXT_OFFSET, 0)
-        if n_records := events.agg(F.sum(records_per_event())).first()[0]:
+        if n_records:
             notes = {**batch.receipt, _NEXT_OFFSET: first + n_records}
-            topic.append(ordered_records(events, spec, first), notes)
+            topic.append(ordered_records(events, spec, first, n_events=n_events), notes)
 
-    return once_per_event(changes, spec.keys, topic.journal, send)
+    totals = [F.count("*"), F.sum(records_per_event())]
+    return once_per_event(changes, spec.keys, topic.journal, send, totals=totals)

@@ -15,6 +15,8 @@ from rowtide.functions.identifiers import UUID7_PATTERN
 from rowtide.functions.text import Template
 from rowtide.operators.commission import rate_card
 from rowtide.operators.compaction import compact
+from rowtide.operators.envelope import decode, message_keys
+from rowtide.operators.ordered import MIN_SLICE_ROWS
 from rowtide.session import setting, work_folder
 from rowtide.shop import NEW_ORDER_MESSAGE, ORDER_KEY, ORDERS
 from rowtide.sinks.lake import Lake
@@ -162,6 +164,53 @@ def test_a_publisher_continues_its_offsets_through_a_crash_and_repeats(spark, ch
     assert rows_of(published) == [(0, one, False), (1, one, False), (2, one, True), (3, two, False)]
 
 
+def test_a_publisher_measures_a_batch_in_one_pass(spark, changes, monkeypatch):
+    # Without a cache, every pass over the events shows as rows read from the source.
+    monkeypatch.setattr(type(changes.stream), "persist", lambda rows: rows)
+    topic = StoredTopic(spark, changes.output)
+    writer = publisher(changes.stream.withColumnRenamed("order_id", "id"), ORDERS, topic)
+    changes.send(changes_of(spark, [change(n, n, "c") for n in range(10)]))
+    query = changes.consumer.start(writer, interval=None)
+    query.awaitTermination()
+    # The other two passes write the records and the keys seen.
+    assert query.recentProgress[0].numInputRows == 3 * 10
+
+
+def test_offsets_count_only_new_events_whatever_a_batch_holds(spark, changes):
+    topic = StoredTopic(spark, changes.output)
+    writer = publisher(changes.stream.withColumnRenamed("order_id", "id"), ORDERS, topic)
+    many = [change(n, n, "c" if n % 3 else "d") for n in range(10, 3 * MIN_SLICE_ROWS)]
+    late = [change(None, 1, "c"), change(2, 2, "u", customer_name=None), change(2, 3, "d")]
+    last = [{**change(2, 9999, "u"), "after_row": None}]
+    for events in ([], many * 2, many[:5], [*many[:5], *late, *late], last):
+        changes.run(writer, changes_of(spark, events))
+
+    expected = []
+    for event in (*many, *late, *last):
+        expected.append((len(expected), event["order_id"], event["lsn"]))
+        if event["op"] == "d":
+            expected.append((len(expected), event["order_id"], None))
+    published = decode(topic.read(), ORDERS).select("log_offset", *message_keys(ORDERS), "lsn")
+    assert rows_of(published) == expected
+    seen = RangedTable(spark, f"{changes.output}/seen", "lsn")
+    assert seen.highest() == 9999
+    assert seen.version().notes["open_rows"] == seen.read().count() == len(many + late + last)
+
+
+@pytest.mark.parametrize("horizon", [None, "1 day"])
+def test_a_batch_comes_with_the_totals_of_its_new_events(spark, changes, horizon):
+    def append(events, batch, n_events):
+        counts.append(n_events)
+        table.append(events, batch.receipt)
+
+    table, counts, totals = VersionedTable(spark, changes.output), [], [F.count("*")]
+    writer = dedupe.once_per_event(changes.stream, ORDER_KEY, table, append, horizon, totals)
+    for orders in ((1, 1, 2), (2, 3)):
+        changes.run(writer, changes_of(spark, [change(n, n, "c") for n in orders]))
+    assert [n for n in counts if n] == [2, 1]
+    assert rows_of(table.read(), "order_id") == [(1,), (2,), (3,)]
+
+
 def rows_on_disk(spark, path):
     files = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
     return files.schema("lsn long").parquet(path).count()
